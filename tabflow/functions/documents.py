@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -28,6 +28,15 @@ def parse_document(text: Column, shape: str) -> Column:
     return F.get(F.transform(F.array(parsed), only_document), 0)
 
 
+def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+    """Add the result of `parse_document` as the column `name`.
+
+    Inside a variant, a repeated key is an error unless the session allows it, so this turns that setting on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, parse_document(text, shape))
+
+
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for any other JSON value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -51,3 +51,11 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`; null for an empty whole."""
     return F.try_divide(part * 100.0, whole)
+
+
+def variance_or_null(number: Column) -> Column:
+    """Aggregate to the population variance, or to null if all values are equal.
+
+    Merging partial variances leaves rounding noise in place of zero, so the extremes are compared instead.
+    """
+    return F.when(F.min(number) < F.max(number), F.var_pop(number))

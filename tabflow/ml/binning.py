@@ -30,10 +30,11 @@ class BinnedRows(NamedTuple):
 
 
 class Bins(NamedTuple):
-    """A histogram layout: the bins of all features in a row, and a last slot for the total.
+    """A histogram layout with one slot per bin, feature after feature; each feature's first slot is in `starts`.
 
-    Bin b of a feature holds the values above threshold b - 1 and at most threshold b. Rows are not added to a
-    feature's `commonest` slot, whose sum follows from the total; for indicators that skips nearly all cells.
+    Bin b of a feature holds the values above threshold b - 1 and at most threshold b. The first feature's bins add
+    up to the total. For the others, rows are not added to the `commonest` slot, whose sum follows from that total;
+    for indicators this skips nearly all cells.
     """
 
     thresholds: np.ndarray
@@ -42,24 +43,28 @@ class Bins(NamedTuple):
 
     @property
     def size(self) -> int:
-        return len(self.thresholds) + 1
+        return len(self.thresholds)
 
-    def feature_of(self, slots: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, slots, side="right") - 1
+    def place_of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The feature and the bin that each slot stands for."""
+        feature = np.searchsorted(self.starts, slots, side="right") - 1
+        return feature, slots - self.starts[feature]
 
     def encode(self, features: np.ndarray) -> BinnedRows:
         edges = np.split(self.thresholds, self.starts[1:])
         bins = np.array([np.searchsorted(limits[:-1], values) for limits, values in zip(edges, features.T)], np.uint8)
-        slots = np.column_stack([bins.T + self.starts, np.full(len(features), self.size - 1)])
-        listed = slots != np.append(self.commonest, -1)
+        slots = bins.T + self.starts
+        listed = slots != self.commonest
+        listed[:, 0] = True
         return BinnedRows(bins, slots[listed].astype(np.min_scalar_type(self.size)), listed.sum(axis=1, dtype=np.int32))
 
     def left_sums(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For histograms along the last axis: the sum at or below every threshold, and the total."""
-        counts, total = histograms[..., :-1].copy(), histograms[..., -1:]
-        counts[..., self.commonest] = total - np.add.reduceat(counts, self.starts, axis=-1)
+        counts, listed = histograms.copy(), np.add.reduceat(histograms, self.starts, axis=-1)
+        total = listed[..., :1]
+        counts[..., self.commonest] += total - listed
         counts[..., self.starts[1:]] -= total
-        return counts.cumsum(axis=-1), total
+        return counts.cumsum(axis=-1, out=counts), total
 
 
 def fit_bins(examples: Examples, max_bins: int) -> list[Bins]:

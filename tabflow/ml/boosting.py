@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 
@@ -39,6 +39,10 @@ class GradientBoosting(Learner):
     patience: int | None = None
     max_bins: int = 64
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.max_leaves <= 255:
+            raise ValueError("A tree must be allowed between 2 and 255 leaves")
+
     def fit(self, examples: Examples) -> TreeEnsemble:
         return self.fit_many([self], examples)[0][0]
 
@@ -55,137 +59,147 @@ class GradientBoosting(Learner):
         )
 
 
-class _Tree(NamedTuple):
-    """`splits` has a column per node: its feature, the highest bin that goes left, and its left child.
-
-    The right child follows the left one, and a leaf sends everything to itself. The last `open_nodes` nodes are
-    the level that may still be split.
-    """
+# A tree is a list of splits. Split s moves those rows of its leaf whose bin of its feature is above the highest
+# that stays into the new leaf s + 1. Splits that are not made yet have level 0 and move nothing.
+_LEAF, _FEATURE, _HIGHEST, _LEVEL = range(4)
+_NO_SPLIT = (0, 0, 255, 0)
 
-    splits: np.ndarray
-    depth: int = 0
-    open_nodes: int = 1
-    values: np.ndarray | None = None
 
-    @staticmethod
-    def leaves(first: int, count: int) -> np.ndarray:
-        return np.array([np.zeros(count, int), np.full(count, 255), np.arange(first, first + count)], np.int16)
+def _route(trees: np.ndarray, rows: BinnedRows) -> np.ndarray:
+    """The leaf of every row in each of the trees, given as an array of (tree, split, field)."""
+    leaves = np.zeros((len(trees), rows.bins.shape[1]), np.uint8)
+    narrow = trees.astype(np.uint8)[..., None]
+    for split in range((trees[..., _LEVEL] > 0).sum(axis=1).max(initial=0)):
+        moves = rows.bins[trees[:, split, _FEATURE]] > narrow[:, split, _HIGHEST]
+        moves &= leaves == narrow[:, split, _LEAF]
+        np.maximum(leaves, moves.view(np.uint8) * np.uint8(split + 1), out=leaves)
+    return leaves
 
-    @property
-    def size(self) -> int:
-        return self.splits.shape[1]
 
-    def route(self, rows: BinnedRows) -> np.ndarray:
-        """The node in which each row ends."""
-        count = rows.bins.shape[1]
-        feature, highest, left = self.splits.astype(np.intp)
-        cells, start, row, node = rows.bins.ravel(), feature * count, np.arange(count), np.zeros(count, np.intp)
-        if self.depth:
-            node += left[0] + (rows.bins[feature[0]] > highest[0])
-        for _ in range(1, self.depth):
-            node = left.take(node) + (cells.take(start.take(node) + row) > highest.take(node))
-        return node
+class _Booster(Solver):
+    """`growing` holds the unfinished trees, oldest first, and `open` marks their leaves that may still be split.
 
+    `recent` and `values` hold the finished trees that the carried margins do not include yet.
+    """
 
-class _Booster(Solver):
     carries = True
 
     def __init__(self, learner: GradientBoosting, limits: list[int], bins: Bins, classes: int):
         self.learner, self.limits, self.bins, self.classes = learner, limits, bins, classes
         self.patience = Patience(learner.patience, 1e-7) if learner.patience else None
         self.base: np.ndarray | None = None
-        self.growing: list[_Tree] = []
-        self.recent: list[_Tree] = []
+        self.growing = self.recent = np.zeros((0, learner.max_leaves - 1, len(_NO_SPLIT)), np.int16)
+        self.open = np.zeros((0, learner.max_leaves), bool)
+        self.values = np.zeros((0, learner.max_leaves, classes), np.float32)
         self.rounds = 0
 
     def carry(self, block: Block, carried: np.ndarray | None) -> np.ndarray:
-        margins = np.tile(self.base, (len(block.labels), 1)) if carried is None else carried.copy()
-        for tree in self.recent:
-            margins += tree.values.take(tree.route(block.features), axis=0)
+        return self._margins(carried, _route(self.recent, block.features))
+
+    def _margins(self, carried: np.ndarray | None, leaves: np.ndarray) -> np.ndarray:
+        margins = np.tile(self.base, (leaves.shape[1], 1)) if carried is None else carried.copy()
+        for values, leaf in zip(self.values, leaves):
+            margins += values.take(leaf, axis=0)
         return margins
 
-    def settle(self) -> list[_Tree]:
-        stored, self.recent = self.recent, []
-        return stored
+    def settle(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        stored = self.recent, self.values
+        self.recent, self.values = self.recent[:0], self.values[:0]
+        return [stored]
 
     def measure(self, block: Block, carried: np.ndarray | None) -> np.ndarray:
-        """The watched loss, the leaf sums of the oldest tree if it is grown, and the open nodes' histograms."""
+        """The watched loss, the leaf sums of the oldest tree, and the histograms of all open leaves."""
         rows, labels = block
         if self.base is None:
             return np.bincount(labels, minlength=self.classes)
+        growing, recent = np.split(_route(np.concatenate([self.growing, self.recent]), rows), [len(self.growing)])
+        chances = softmax(np.asfortranarray(self._margins(carried, recent)))
         watched = watched_rows(block) & bool(self.patience)
-        chances = softmax(np.asfortranarray(self.carry(block, carried), float))
-        sums = [[log_loss(chances[watched], labels[watched]), watched.sum()]]
         weight = 1.0 - watched
         residuals = ((labels == np.arange(self.classes)[:, None]) - chances.T) * weight
-        oldest = self.growing[0]
-        if not oldest.open_nodes:
-            leaf, curvatures = oldest.route(rows), chances.T * (1 - chances.T) * weight
-            sums += [np.bincount(leaf, amounts, oldest.size) for amounts in (*residuals, *curvatures)]
-        # A row's residuals add up to zero, so the last class needs no histogram.
+        curvatures = chances.T * (1 - chances.T) * weight
+        sums = [[log_loss(chances[watched], labels[watched]), watched.sum()]]
+        sums += [np.bincount(growing[0], amounts, self.learner.max_leaves) for amounts in (*residuals, *curvatures)]
+
+        # A row's residuals add up to zero, so the last class needs no histogram and the row count takes its place.
         amounts = np.repeat(np.vstack([weight, residuals[:-1]]), rows.lengths, axis=1)
-        for tree in (tree for tree in self.growing if tree.open_nodes):
-            # Rows in closed leaves are counted into one extra histogram in front, which is left out.
-            node = np.maximum(tree.route(rows) - (tree.size - tree.open_nodes) + 1, 0)
-            slots = np.repeat(node * self.bins.size, rows.lengths) + rows.slots
-            sums += [np.bincount(slots, a, (tree.open_nodes + 1) * self.bins.size)[self.bins.size :] for a in amounts]
-        return np.concatenate(sums)
+        size, histograms = self.bins.size, [[] for _ in amounts]
+        for leaves, is_open in zip(growing, self.open):
+            if is_open.any():
+                # Rows in closed leaves go to one extra histogram in front, which is left out.
+                starts = is_open.cumsum() * is_open * size
+                slots = np.repeat(starts.take(leaves), rows.lengths) + rows.slots
+                for found, amount in zip(histograms, amounts):
+                    found.append(np.bincount(slots, amount, starts.max() + size)[size:])
+        return np.concatenate([*sums, *chain(*histograms)])
 
     def advance(self, totals: np.ndarray) -> None:
         if self.base is None:
             self.base = np.log(np.maximum(totals, 0.5) / totals.sum()).astype(np.float32)
         else:
-            (loss, watched), totals = totals[:2], totals[2:]
-            if not self.growing[0].open_nodes:
-                if watched and self.patience.is_over(loss / watched):
-                    self.done = True
-                    return
-                totals = self._complete(self.growing.pop(0), totals)
-            for position, tree in enumerate(self.growing):
-                if tree.open_nodes:
-                    histograms, totals = np.split(totals, [self.classes * tree.open_nodes * self.bins.size])
-                    self.growing[position] = self._deepen(tree, histograms.reshape(self.classes, tree.open_nodes, -1))
+            (loss, watched), leaf_sums, histograms = np.split(totals, [2, 2 + 2 * self.classes * self.learner.max_leaves])
+            oldest_is_grown = not self.open[0].any()
+            if oldest_is_grown and watched and self.patience.is_over(loss / watched):
+                self.done = True
+                return
+            self._deepen(histograms.reshape(self.classes, -1, self.bins.size))
+            if oldest_is_grown:
+                self._complete_oldest(*leaf_sums.reshape(2, self.classes, -1))
         if self.rounds + len(self.growing) < self.limits[-1]:
-            self.growing.append(_Tree(_Tree.leaves(0, 1)))
-        self.done = not self.growing
+            self.growing = np.concatenate([self.growing, np.full((1, *self.growing.shape[1:]), _NO_SPLIT, np.int16)])
+            self.open = np.vstack([self.open, np.arange(self.learner.max_leaves) == 0])
+        self.done = not len(self.growing)
 
-    def _complete(self, tree: _Tree, totals: np.ndarray) -> np.ndarray:
-        """Give the tree its leaf values and return the totals that are left."""
-        sums, rest = np.split(totals, [2 * self.classes * tree.size])
-        residuals, curvatures = sums.reshape(2, self.classes, tree.size)
+    def _complete_oldest(self, residuals: np.ndarray, curvatures: np.ndarray) -> None:
         steps = np.clip(residuals / (curvatures + self.learner.l2 + 1e-12), -LARGEST_STEP, LARGEST_STEP)
-        self.recent.append(tree._replace(values=np.ascontiguousarray(self.learner.learning_rate * steps.T, np.float32)))
+        self.values = np.concatenate([self.values, [self.learner.learning_rate * steps.T]], dtype=np.float32)
+        self.recent = np.concatenate([self.recent, self.growing[:1]])
+        self.growing, self.open = self.growing[1:], self.open[1:]
         self.rounds += 1
-        return rest
 
-    def _deepen(self, tree: _Tree, histograms: np.ndarray) -> _Tree:
-        """Split the open nodes where that lowers the squared residuals most, as far as the leaf budget goes."""
+    def _deepen(self, histograms: np.ndarray) -> None:
+        """Split the open leaves where that lowers the squared residuals most, as far as each tree's budget goes."""
+        gains = self._gains(histograms)
+        best_gain, best_slot = np.zeros(self.open.shape), np.zeros(self.open.shape, int)
+        best_gain[self.open], best_slot[self.open] = gains.max(axis=1), gains.argmax(axis=1)
+
+        made, level = (self.growing[..., _LEVEL] > 0).sum(axis=1), self.growing[..., _LEVEL].max(axis=1) + 1
+        budget = self.learner.max_leaves - 1 - made
+        added = np.minimum(budget, (best_gain > 1e-12).sum(axis=1))
+        tree, rank = np.nonzero(np.arange(self.learner.max_leaves) < added[:, None])
+        leaf, split = np.argsort(-best_gain, axis=1, kind="stable")[tree, rank], made[tree] + rank
+        self.growing[tree, split] = np.column_stack([leaf, *self.bins.place_of(best_slot[tree, leaf]), level[tree]])
+
+        self.open[:] = False
+        self.open[tree, leaf] = self.open[tree, split + 1] = ((added < budget) & (level != self.learner.max_depth))[tree]
+
+    def _gains(self, histograms: np.ndarray) -> np.ndarray:
+        """For every open leaf and slot, the fall in squared residuals if the leaf were split above that slot."""
         left, total = self.bins.left_sums(histograms)
-        right = total - left
-
-        def explained(sums: np.ndarray) -> np.ndarray:
-            return ((sums[1:] ** 2).sum(axis=0) + sums[1:].sum(axis=0) ** 2) / np.maximum(sums[0], 1)
-
-        allowed = np.minimum(left[0], right[0]) >= self.learner.min_leaf_rows
-        gains = (explained(left) + explained(right) - explained(total)) * allowed
-        slots, best = gains.argmax(axis=1), gains.max(axis=1)
-        budget = self.learner.max_leaves - (tree.size + 1) // 2
-        chosen = np.argsort(-best, kind="stable")[: min(budget, (best > 1e-12).sum())]
-        if not len(chosen):
-            return tree._replace(open_nodes=0)
-        feature = self.bins.feature_of(slots[chosen])
-        splits = np.hstack([tree.splits, _Tree.leaves(tree.size, 2 * len(chosen))])
-        children = tree.size + 2 * np.arange(len(chosen))
-        splits[:, tree.size - tree.open_nodes + chosen] = feature, slots[chosen] - self.bins.starts[feature], children
-        full = len(chosen) == budget or tree.depth + 1 == self.learner.max_depth
-        return _Tree(splits, tree.depth + 1, 0 if full else 2 * len(chosen))
-
-    def result(self, settled: list[_Tree]) -> dict[int, TreeEnsemble]:
-        def unbinned(tree: _Tree) -> tuple:
-            feature, highest, left = tree.splits
-            inner = left != np.arange(tree.size)
-            threshold = self.bins.thresholds[self.bins.starts[feature] + highest * inner]
-            return feature, threshold, np.column_stack([left, left + inner]), tree.values
-
-        ensemble = TreeEnsemble.of([unbinned(tree) for tree in settled + self.recent], self.base, "softmax")
+        left_rows, right_rows = left[0], total[0] - left[0]
+        excess = left[1:] - left_rows * (total[1:] / np.maximum(total[0], 1))
+        allowed = np.minimum(left_rows, right_rows) >= self.learner.min_leaf_rows
+        squares = (excess**2).sum(axis=0) + excess.sum(axis=0) ** 2
+        return squares * allowed * total[0] / np.maximum(left_rows * right_rows, 1)
+
+    def result(self, settled: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, TreeEnsemble]:
+        trees, values = map(np.concatenate, zip(*settled, (self.recent, self.values)))
+        ensemble = TreeEnsemble.of(list(zip(*self._as_nodes(trees, values))), self.base, "softmax").cut(len(trees))
         return {limit: ensemble.cut(limit) if limit < self.rounds else ensemble for limit in self.limits}
+
+    def _as_nodes(self, trees: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Lists of splits as linked nodes: split s gives the node of its leaf the children 2s + 1 and 2s + 2."""
+        shape = len(trees), 2 * self.learner.max_leaves - 1
+        feature, threshold = np.zeros(shape, int), np.zeros(shape)
+        children = np.zeros((*shape, 2), int) + np.arange(shape[1])[:, None]
+        node_of_leaf = np.full(values.shape[:2], shape[1] - 1)
+        node_of_leaf[:, 0] = 0
+        for split in range(trees.shape[1]):
+            made = np.flatnonzero(trees[:, split, _LEVEL])
+            leaf, on_feature, highest, _ = trees[made, split].T
+            node = made, node_of_leaf[made, leaf]
+            feature[node], threshold[node] = on_feature, self.bins.thresholds[self.bins.starts[on_feature] + highest]
+            children[node] = node_of_leaf[made, leaf], node_of_leaf[made, split + 1] = 2 * split + 1, 2 * split + 2
+        node_values = np.zeros((*shape, self.classes), np.float32)
+        node_values[np.arange(len(trees))[:, None], node_of_leaf] = values
+        return feature, threshold, children, node_values

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import quoted
+from tabflow.functions.numbers import variance_or_null
 from tabflow.ml.stage import Stage
 from tabflow.ml.vocabulary import FOLD, Vocabulary
 from tabflow.operators.cells import commonest, number_cells, text_columns
@@ -29,7 +30,7 @@ class _Spread(NamedTuple):
     fill: float
     count: int = 0
     mean: float = 0.0
-    variance: float = 0.0
+    variance: float | None = None
 
     def once_filled(self, rows: int) -> tuple[float, float]:
         """The mean and population deviation after filling, so they need no further scan. A constant has scale 1."""
@@ -43,10 +44,11 @@ class _Spread(NamedTuple):
 class Preparation(Estimator):
     """How `columns` become `features`.
 
-    The `cleaners` run first and may be any savable transformers. Missing numbers take the exact median (0 without
-    `impute`), and missing text takes `text_fill` or else the commonest value. With 'one_hot' the numbers come first,
-    then one indicator per training value, all zero for an unseen one. With 'ordinal' the column order is kept and
-    text becomes its sorted position, 0 if unseen. `scale` standardises numbers and codes by population deviation.
+    The `cleaners` run first; they may be any savable transformers that pass the other columns on. Missing numbers
+    take the exact median (0 without `impute`), and missing text takes `text_fill` or else the commonest value.
+    With 'one_hot' the numbers come first, then one indicator per training value, all zero for an unseen one. With
+    'ordinal' the column order is kept and text becomes its sorted position, 0 if unseen. `scale` standardises
+    numbers and codes by their population deviation.
     """
 
     columns: Sequence[str]
@@ -60,11 +62,12 @@ class Preparation(Estimator):
         Estimator.__init__(self)
 
     def _fit(self, rows: DataFrame) -> FittedPreparation:
-        return self.fit_folds(rows.withColumn(FOLD, F.lit(0)), 1)
+        return self.fit_folds(rows, 1)
 
     def fit_folds(self, rows: DataFrame, folds: int) -> FittedPreparation:
         """Fit separately for each value of `FOLD`, in the same few scans that one fit takes."""
         rows = _clean(rows, self.cleaners)
+        rows = rows if folds > 1 else rows.withColumn(FOLD, F.lit(0))
         texts = [name for name in self.columns if name in text_columns(rows)]
         numbers = [name for name in self.columns if name not in texts]
         one_hot = self.encoding == "one_hot"
@@ -88,7 +91,7 @@ class Preparation(Estimator):
     def _number_spreads(self, rows: DataFrame, numbers: Sequence[str]) -> dict[tuple, _Spread]:
         keys = [FOLD, "column_name"]
         cells = number_cells(rows, numbers, [FOLD])
-        summary = cells.groupBy(keys).agg(F.count("*"), F.avg("value"), F.var_pop("value"))
+        summary = cells.groupBy(keys).agg(F.count("*"), F.avg("value"), variance_or_null(F.col("value")))
         medians, moments = concurrently(
             rows.sparkSession,
             [

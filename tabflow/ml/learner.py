@@ -13,7 +13,7 @@ from functools import partial
 from typing import Any, ClassVar, Self
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from tabflow.ml.stage import Stage
 from tabflow.session import concurrently
 from tabflow.sources.shipping import ship_package
 
+VECTOR = "_vector"
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -68,8 +70,16 @@ class SparkPredictor(Stage):
 
     model: Transformer
 
+    @classmethod
+    def fit(cls, estimator: Estimator, examples: Examples) -> SparkPredictor:
+        if examples.classes:
+            estimator.setParams(featuresCol=VECTOR, probabilityCol="_output", predictionCol="", rawPredictionCol="")
+        else:
+            estimator.setParams(featuresCol=VECTOR, predictionCol="_output")
+        return cls(estimator.fit(vector_table(examples)))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(rows.withColumn("_vector", array_to_vector(F.col("features"))))
+        scored = self.model.transform(rows.withColumn(VECTOR, array_to_vector(F.col("features"))))
         output = vector_to_array(F.col("_output")) if self.model.hasParam("probabilityCol") else F.array("_output")
         return scored.select(*map(quoted, rows.columns), output.alias("output"))
 
@@ -84,17 +94,10 @@ class ConstantPredictor(Stage):
         return rows.withColumn("output", constant(self.output, "array<double>"))
 
 
-def fit_estimator(estimator: Estimator, examples: Examples) -> Model:
-    """Fit a Spark ML estimator on the examples."""
-    # Declaring the classes and the width saves Spark ML a scan for each.
+def vector_table(examples: Examples) -> DataFrame:
+    """The examples as Spark ML takes them. Declaring the classes and the width saves it a scan for each."""
     label = {"ml_attr": {"type": "nominal", "num_vals": examples.classes}} if examples.classes else {}
-    vector = {"ml_attr": {"num_attrs": examples.width}}
-    table = examples.rows.select(
+    return examples.rows.select(
         F.col("label").cast("double").alias("label", metadata=label),
-        array_to_vector(F.col("features")).alias("_vector", metadata=vector),
+        array_to_vector(F.col("features")).alias(VECTOR, metadata={"ml_attr": {"num_attrs": examples.width}}),
     )
-    if examples.classes:
-        estimator.setParams(featuresCol="_vector", probabilityCol="_output", predictionCol="", rawPredictionCol="")
-    else:
-        estimator.setParams(featuresCol="_vector", predictionCol="_output")
-    return estimator.fit(table)

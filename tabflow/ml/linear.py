@@ -10,9 +10,10 @@ from pyspark.ml import classification, regression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.matrices import log_loss
 from tabflow.ml.examples import Examples
-from tabflow.ml.learner import Learner, SparkPredictor, fit_estimator
-from tabflow.ml.network import Layers, loss_and_gradient, penalised, weight_count
+from tabflow.ml.learner import VECTOR, Learner, SparkPredictor, vector_table
+from tabflow.ml.network import Layers, backward, forward, penalised, split_layers, weight_count
 from tabflow.ml.passes import Block, Solver, solve_to_limits
 from tabflow.ml.stage import Stage
 
@@ -37,7 +38,8 @@ class LeastSquares(Learner):
 
     def fit(self, examples: Examples) -> LinearTerms:
         # The limits matter only for collinear features, whose equations Spark ML solves iteratively.
-        model = fit_estimator(regression.LinearRegression(solver="normal", maxIter=1000, tol=1e-14), examples)
+        estimator = regression.LinearRegression(featuresCol=VECTOR, solver="normal", maxIter=1000, tol=1e-14)
+        model = estimator.fit(vector_table(examples))
         return LinearTerms(model.intercept, model.coefficients.toArray().tolist())
 
 
@@ -57,7 +59,7 @@ class LogisticRegression(Learner):
             standardization=False,
             maxIter=self.max_iter,
         )
-        return SparkPredictor(fit_estimator(estimator, examples))
+        return SparkPredictor.fit(estimator, examples)
 
     @classmethod
     def fit_many(cls, learners: Sequence[LogisticRegression], examples: Examples) -> list[list[Layers]]:
@@ -84,8 +86,10 @@ class _Lbfgs(Solver):
         self.at_limit: dict[int, np.ndarray] = {}
 
     def measure(self, block: Block, carried: None) -> np.ndarray:
-        loss, gradient = loss_and_gradient(self.sizes, self.point + self.step, block)
-        return np.concatenate([[len(block.labels), loss], gradient])
+        layers = split_layers(self.sizes, self.point + self.step)
+        signals = forward(layers, block.features)
+        sums = [len(block.labels), log_loss(signals[-1], block.labels)]
+        return np.concatenate([sums, backward(layers, signals, block.labels)])
 
     def advance(self, totals: np.ndarray) -> None:
         rows, trial = totals[0], self.point + self.step

@@ -2,16 +2,19 @@
 
 In each pass, tasks reduce their cached rows to a vector of sums, Spark adds the vectors up, and the totals move the
 fit one step. Only those sums and the model travel. All candidates and folds of a search share every pass, so a
-search takes as many passes as its slowest fit.
+search takes as many passes as its slowest fit. A fold that is small enough for a single partition has no sums to
+wait for, so it takes several steps per pass.
 """
 
 from __future__ import annotations
 
+import gc
 import pickle
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import cache, partial
 from itertools import count
 from typing import Any, ClassVar, NamedTuple
 
@@ -20,7 +23,9 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tabflow.functions.columns import constant
 from tabflow.functions.matrices import to_matrix
 from tabflow.ml.examples import Examples
 from tabflow.ml.learner import Learner
@@ -31,12 +36,14 @@ from tabflow.sources.shipping import ship_package
 # At most this many partial sums are added up in one place.
 FAN_IN = 32
 
-# Per-row state is cached anew after this many passes, and written to the shared folder after that many.
-CARRY_EVERY = 8
-CHECKPOINT_EVERY = 32
+# Per-row state is cached anew after this many steps, and written to the shared folder after that many.
+CARRY_EVERY = 16
+CHECKPOINT_EVERY = 64
 
-_BLOCKS = "fold int, block binary, carried binary"
-_RESULTS = "fold int, slot int, shard int, done boolean, content binary"
+_BLOCKS = pa.schema({"fold": pa.int32(), "slots": pa.list_(pa.int32()), "block": pa.binary(), "carried": pa.binary()})
+_RESULTS = pa.schema(
+    {"fold": pa.int32(), "slot": pa.int32(), "shard": pa.int32(), "done": pa.bool_(), "content": pa.binary()}
+)
 
 
 class Fit(NamedTuple):
@@ -86,9 +93,10 @@ def solve(examples: Examples, solvers: Mapping[Fit, Solver], encode: Callable[[i
     running = {fit: pickle.dumps(solver) for fit, solver in solvers.items()}
     carrying = any(solver.carries for solver in solvers.values())
     settled, results = defaultdict(list), {}
-    cached = [cut_lineage(_pack(examples, encode)).persist()]
+    stride = CARRY_EVERY if examples.shards == 1 else 1
+    cached = [cut_lineage(_pack(examples, encode, sorted({fit.slot for fit in solvers}))).persist()]
     try:
-        for number in count(1):
+        for steps in count(stride, stride):
             for fit, done, state in _one_pass(cached[-1], running, examples.shards):
                 running[fit] = state
                 if done:
@@ -97,10 +105,11 @@ def solve(examples: Examples, solvers: Mapping[Fit, Solver], encode: Callable[[i
                 return results
             while len(cached) > 1:
                 cached.pop(0).unpersist()
-            if carrying and number % CARRY_EVERY == 0:
+            if carrying and steps % CARRY_EVERY == 0:
                 blocks = _carry(cached[-1], dict(running))
-                cached.append((cut_lineage(blocks) if number % CHECKPOINT_EVERY == 0 else blocks).persist())
-                for fit, solver in _revive(running).items():
+                cached.append((cut_lineage(blocks) if steps % CHECKPOINT_EVERY == 0 else blocks).persist())
+                for fit, state in running.items():
+                    solver = pickle.loads(state)
                     settled[fit] += solver.settle()
                     running[fit] = pickle.dumps(solver)
     finally:
@@ -128,65 +137,58 @@ def solve_to_limits(
     return [[results[fold, slots[replace(learner, max_iter=0)]][learner.max_iter] for fold in folds] for learner in learners]
 
 
-def _batch(schema: str, *rows: tuple) -> pa.RecordBatch:
-    types = {"int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
-    fields = pa.schema([(name, types[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+def _batch(schema: pa.Schema, rows: Iterable[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _pack(examples: Examples, encode: Callable[[int, np.ndarray], Any]) -> DataFrame:
+def _pack(examples: Examples, encode: Callable[[int, np.ndarray], Any], slots: list[int]) -> DataFrame:
+    """One row per block, with the `slots` of the solvers that work on it."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fold = batch[FOLD][0].as_py()
             block = Block(encode(fold, to_matrix(batch["features"])), batch["label"].to_numpy())
-            yield _batch(_BLOCKS, (fold, pickle.dumps(block), pickle.dumps({})))
-
-    return examples.rows.select(FOLD, "label", "features").mapInArrow(pack, _BLOCKS)
+            yield _batch(_BLOCKS, [(fold, slots, pickle.dumps(block), pickle.dumps({}))])
 
-
-def _revive(states: Mapping[Fit, bytes], fold: int | None = None) -> dict[Fit, Solver]:
-    return {fit: pickle.loads(state) for fit, state in states.items() if fold in (None, fit.fold)}
+    blocks = examples.rows.select(FOLD, "label", "features").mapInArrow(pack, from_arrow_schema(_BLOCKS))
+    if examples.shards > 1 or examples.folds * len(slots) == 1:
+        return blocks
+    # Small folds are copied for groups of their solvers and dealt out, so that every core gets an even share.
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    lanes = min(len(slots), -(-4 * cores // examples.folds))
+    groups = F.posexplode(constant([slots[lane::lanes] for lane in range(lanes)], "array<array<int>>"))
+    copies = blocks.select("fold", groups.alias("lane", "slots"), "block", "carried")
+    turn = F.col("lane") * examples.folds + F.col("fold")
+    return copies.repartitionById(min(cores, lanes * examples.folds), turn).drop("lane")
 
 
 def _open(batches: Iterable[pa.RecordBatch], states: Mapping[Fit, bytes]) -> Iterator[tuple]:
-    """A partition's blocks, each with the running solvers of its fold. A partition holds a single fold."""
-    solvers = None
+    """Each block that a running fit works on: its stored row, the block, its carried values, and those fits."""
     for batch in batches:
-        for fold, packed, carried in zip(*batch.to_pydict().values()):
-            solvers = _revive(states, fold) if solvers is None else solvers
-            if solvers:
-                yield fold, packed, pickle.loads(packed), pickle.loads(carried), solvers
+        for row in batch.to_pylist():
+            if fits := [Fit(row["fold"], slot) for slot in row["slots"] if (row["fold"], slot) in states]:
+                yield row, pickle.loads(row["block"]), pickle.loads(row["carried"]), fits
 
 
 def _carry(blocks: DataFrame, states: Mapping[Fit, bytes]) -> DataFrame:
     # The states are part of the function, so a lost partition can be recomputed at any later time.
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold, packed, block, carried, solvers in _open(batches, states):
-            updated = {fit: solver.carry(block, carried.get(fit)) for fit, solver in solvers.items()}
-            yield _batch(_BLOCKS, (fold, packed, pickle.dumps(updated)))
-
-    return blocks.mapInArrow(carry, _BLOCKS)
+        for row, block, carried, fits in _open(batches, states):
+            updated = {fit: pickle.loads(states[fit]).carry(block, carried.get(fit)) for fit in fits}
+            yield _batch(_BLOCKS, [(row["fold"], row["slots"], row["block"], pickle.dumps(updated))])
 
-
-def _advance(state: bytes, totals: np.ndarray) -> tuple[bool, bytes]:
-    solver = pickle.loads(state)
-    solver.advance(totals)
-    return bool(solver.done), pickle.dumps(solver)
-
-
-def _add(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
-    """Add partial sums in shard order, so that rounding does not depend on which arrived first."""
-    return sum(np.frombuffer(content) for _, content in sorted(parts))
+    return blocks.mapInArrow(carry, from_arrow_schema(_BLOCKS))
 
 
 def _one_pass(blocks: DataFrame, states: Mapping[Fit, bytes], shards: int) -> list[tuple[Fit, bool, bytes]]:
-    """Advance every fit by one step, wherever its totals first come together."""
+    """Advance every fit, wherever its totals first come together, and say whether it is done."""
     shared = blocks.sparkSession.sparkContext.broadcast(states)
     try:
-        results = _scan(blocks, shared, shards)
+        work = partial(_step_small_folds, shared) if shards == 1 else partial(_sum_shard, shared, shards)
+        results = blocks.mapInArrow(work, from_arrow_schema(_RESULTS))
         while shards > 1 and shards * len(states) > FAN_IN:
             shards = -(-shards // FAN_IN)
-            results = _merge(results, shared, shards)
+            results = _merge(results, shared, final=shards == 1)
         collected = results.collect()
     finally:
         shared.destroy()
@@ -200,30 +202,52 @@ def _one_pass(blocks: DataFrame, states: Mapping[Fit, bytes], shards: int) -> li
     ]
 
 
-def _report(fit: Fit, shard: int, sums: np.ndarray, shared: Broadcast, shards: int) -> tuple:
-    return (*fit, shard, *(_advance(shared.value[fit], sums) if shards == 1 else (False, sums.tobytes())))
-
-
-def _scan(blocks: DataFrame, shared: Broadcast, shards: int) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(np.float64)
-        for _, _, block, carried, solvers in _open(batches, shared.value):
-            for fit, solver in solvers.items():
-                sums[fit] += solver.measure(block, carried.get(fit))
-        shard = TaskContext.get().partitionId() % shards
-        yield _batch(_RESULTS, *(_report(fit, shard, part, shared, shards) for fit, part in sums.items()))
-
-    return blocks.mapInArrow(scan, _RESULTS)
-
-
-def _merge(results: DataFrame, shared: Broadcast, shards: int) -> DataFrame:
+def _sum_shard(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker collects garbage after every task. Exempting the imported libraries halves a short pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    solver_of = cache(lambda fit: pickle.loads(shared.value[fit]))
+    sums = defaultdict(np.float64)
+    for _, block, carried, fits in _open(batches, shared.value):
+        for fit in fits:
+            sums[fit] += solver_of(fit).measure(block, carried.get(fit))
+    shard = TaskContext.get().partitionId() % shards
+    yield _batch(_RESULTS, ((*fit, shard, False, part.tobytes()) for fit, part in sums.items()))
+
+
+def _step_small_folds(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = defaultdict(list)
+    for _, block, carried, fits in _open(batches, shared.value):
+        for fit in fits:
+            held[fit].append((block, carried.get(fit)))
+    for fit, blocks in held.items():
+        solver = pickle.loads(shared.value[fit])
+        for _ in range(CARRY_EVERY):
+            if not solver.done:
+                solver.advance(sum((solver.measure(*block) for block in blocks), np.float64()))
+        yield _batch(_RESULTS, [(*fit, 0, bool(solver.done), pickle.dumps(solver))])
+
+
+def _merge(results: DataFrame, shared: Broadcast, final: bool) -> DataFrame:
     def merge(group: pa.Table) -> pa.Table:
         parts = group.to_pydict()
         fit, sums = Fit(parts["fold"][0], parts["slot"][0]), _add(zip(parts["shard"], parts["content"]))
-        return pa.Table.from_batches([_batch(_RESULTS, _report(fit, parts["merged"][0], sums, shared, shards))])
+        outcome = _advance(shared.value[fit], sums) if final else (False, sums.tobytes())
+        return pa.Table.from_batches([_batch(_RESULTS, [(*fit, parts["merged"][0], *outcome)])])
 
     grouped = results.withColumn("merged", F.expr(f"shard div {FAN_IN}")).groupBy("fold", "slot", "merged")
-    return grouped.applyInArrow(merge, _RESULTS)
+    return grouped.applyInArrow(merge, from_arrow_schema(_RESULTS))
+
+
+def _add(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
+    """Add partial sums in shard order, so that rounding does not depend on which arrived first."""
+    return sum(np.frombuffer(content) for _, content in sorted(parts))
+
+
+def _advance(state: bytes, totals: np.ndarray) -> tuple[bool, bytes]:
+    solver = pickle.loads(state)
+    solver.advance(totals)
+    return bool(solver.done), pickle.dumps(solver)
 
 
 class Patience:

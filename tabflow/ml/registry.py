@@ -66,6 +66,8 @@ class Registry:
     def transition(self, version: int, stage: str, archive_existing: bool = True) -> None:
         if stage not in STAGES:
             raise ValueError(f"The stage must be one of {STAGES}")
+        if not self.resolve(version):
+            raise ModelNotFound(f"Model {self.model_name!r} has no version {version}")
         self._append([("transition", None, version, stage, archive_existing, None)])
 
     def versions(self) -> DataFrame:

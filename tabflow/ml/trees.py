@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from tabflow.functions.matrices import to_matrix
 from tabflow.ml.ensemble import TreeEnsemble
-from tabflow.ml.examples import Examples
-from tabflow.ml.learner import Learner, SparkPredictor, fit_estimator
+from tabflow.ml.examples import SMALL_SHARDS, Examples, arrange
+from tabflow.ml.learner import VECTOR, Learner, SparkPredictor, vector_table
 from tabflow.operators.splits import SEED
 from tabflow.session import concurrently, shared_folder
 
@@ -37,7 +37,7 @@ class DecisionTree(Learner):
 
     def fit(self, examples: Examples) -> SparkPredictor:
         kind = DecisionTreeClassifier if examples.classes else DecisionTreeRegressor
-        return SparkPredictor(fit_estimator(kind(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed), examples))
+        return SparkPredictor.fit(kind(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed), examples)
 
 
 @dataclass(frozen=True)
@@ -50,20 +50,8 @@ class RandomForest(Learner):
     max_bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> SparkPredictor:
-        return SparkPredictor(self._grow(examples))
-
-    def _grow(self, examples: Examples) -> Model:
-        kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-        estimator = kind(
-            numTrees=self.trees,
-            maxDepth=self.max_depth or DEEPEST,
-            featureSubsetStrategy=str(self.max_features or "sqrt"),
-            maxBins=self.max_bins,
-            minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
-            seed=self.seed,
-        )
-        return fit_estimator(estimator, examples)
+    def fit(self, examples: Examples) -> TreeEnsemble:
+        return self._grow(_for_split_search(examples))
 
     @classmethod
     def fit_many(cls, learners: Sequence[RandomForest], examples: Examples) -> list[list[TreeEnsemble]]:
@@ -72,43 +60,65 @@ class RandomForest(Learner):
         Trees are independent and are grown from the top, so its first trees, cut off at a depth, are a forest of
         that size and depth.
         """
-        kinds = defaultdict(list)
+        examples, kinds = _for_split_search(examples), defaultdict(list)
         for learner in learners:
             kinds[replace(learner, trees=0, max_depth=0)].append(learner)
         fits = {}
         for kind, members in kinds.items():
             trees, depth = max(m.trees for m in members), max(m.max_depth or DEEPEST for m in members)
             for fold in range(examples.folds):
-                fits[kind, fold] = partial(replace(kind, trees=trees, max_depth=depth)._grow_flat, examples.fold(fold))
+                fits[kind, fold] = partial(replace(kind, trees=trees, max_depth=depth)._grow, examples.fold(fold))
         grown = dict(zip(fits, concurrently(examples.rows.sparkSession, fits.values())))
         return [
             [grown[replace(m, trees=0, max_depth=0), fold].cut(m.trees, m.max_depth) for fold in range(examples.folds)]
             for m in learners
         ]
 
-    def _grow_flat(self, examples: Examples) -> TreeEnsemble:
-        """Spark ML shows its nodes, inner ones included, only in the table of a saved model."""
+    def _grow(self, examples: Examples) -> TreeEnsemble:
+        depth = self.max_depth or DEEPEST
+        estimator = (RandomForestClassifier if examples.classes else RandomForestRegressor)(
+            featuresCol=VECTOR,
+            numTrees=self.trees,
+            maxDepth=depth,
+            featureSubsetStrategy=str(self.max_features or "sqrt"),
+            maxBins=self.max_bins,
+            minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
+            cacheNodeIds=depth >= 10,
+            seed=self.seed,
+        )
         spark = examples.rows.sparkSession
         path = f"{shared_folder(spark)}/forest-{uuid.uuid4().hex}"
-        self._grow(examples).write().session(spark).save(path)
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        nodes = nodes.selectExpr(
-            "treeID",
-            "id",
-            "greatest(split.featureIndex, 0) as feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
-            "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) as children",
-            f"{'impurityStats' if examples.classes else 'array(prediction)'} as values",
-        )
-        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        own_root = np.arange(len(table)) - table["id"].to_numpy()
-        values = to_matrix(table["values"])
-        return TreeEnsemble(
-            roots=np.unique(own_root),
-            feature=table["feature"].to_numpy(),
-            threshold=table["threshold"].to_numpy(),
-            children=to_matrix(table["children"]) + own_root[:, None],
-            values=values / values.sum(axis=1, keepdims=True) if examples.classes else values,
-            base=np.zeros(values.shape[1]),
-            combine="mean",
-        )
+        # `fit` would wrap every tree in a Python object, which takes longer than growing a small forest.
+        estimator._fit_java(vector_table(examples)).save(path)
+        return _read_forest(spark.read.parquet(f"{path}/data"), examples.classes > 0)
+
+
+def _read_forest(saved: DataFrame, classifier: bool) -> TreeEnsemble:
+    """The node table of a saved forest, which is the only place where Spark ML shows the values of inner nodes."""
+    nodes = saved.select("treeID", "nodeData.*").selectExpr(
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) as feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
+        "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) as children",
+        f"{'impurityStats' if classifier else 'array(prediction)'} as values",
+    )
+    table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    own_root = np.arange(len(table)) - table["id"].to_numpy()
+    values = to_matrix(table["values"])
+    return TreeEnsemble(
+        roots=np.unique(own_root),
+        feature=table["feature"].to_numpy(),
+        threshold=table["threshold"].to_numpy(),
+        children=to_matrix(table["children"]) + own_root[:, None],
+        values=values / values.sum(axis=1, keepdims=True) if classifier else values,
+        base=np.zeros(values.shape[1]),
+        combine="mean",
+    )
+
+
+def _for_split_search(examples: Examples) -> Examples:
+    """Spark ML shares a forest's nodes among as many tasks as there are partitions, so even few rows need several."""
+    if examples.folds > 1 or examples.shards >= SMALL_SHARDS:
+        return examples
+    return replace(examples, rows=arrange(examples.rows, 1, SMALL_SHARDS), shards=SMALL_SHARDS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import constant, quoted
-from tabflow.functions.numbers import clip, finite
+from tabflow.functions.numbers import clip, finite, variance_or_null
 from tabflow.operators.cells import as_array, name_at
 
 
@@ -24,9 +24,11 @@ def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, k
 def _pearson(rows: DataFrame, columns: Sequence[str], with_self: bool) -> DataFrame:
     pairs = column_pairs(rows, as_array(columns, "double"), len(columns), with_self)
     x, y = finite(F.col("value_a")), finite(F.col("value_b"))
+    pairs = pairs.select("a", "b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
     # `corr` raises on a constant column in ANSI mode; its parts do not.
-    coefficient = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    found = pairs.groupBy("a", "b").agg(F.regr_count(y, x).alias("pair_rows"), coefficient.alias("correlation"))
+    spread = F.sqrt(variance_or_null(F.col("x")) * variance_or_null(F.col("y")))
+    coefficient = F.try_divide(F.covar_pop("x", "y"), spread)
+    found = pairs.groupBy("a", "b").agg(F.count("x").alias("pair_rows"), coefficient.alias("correlation"))
     exact = F.when(F.col("a") == F.col("b"), F.signum("correlation")).otherwise(clip(F.col("correlation"), -1, 1))
     return found.withColumn("correlation", exact)
 

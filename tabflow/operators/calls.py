@@ -166,7 +166,9 @@ def _with_end(calls: DataFrame) -> DataFrame:
 def in_flight_gauge(calls: DataFrame, by: Sequence[str], seconds: int = 5) -> DataFrame:
     """The calls `in_flight` at every `tick`, a whole multiple of `seconds`, at which there is any."""
     ticks = F.explode(ticks_between(F.col("started_at"), F.col("ended_at"), seconds))
-    return _with_end(calls).select(ticks.alias("tick"), *by).groupBy("tick", *by).agg(F.count("*").alias("in_flight"))
+    # No tick comes before its call's start, so a stream's watermark on the starts holds for the ticks as well.
+    seen = _with_end(calls).select(ticks.alias("tick"), *by).withMetadata("tick", calls.schema["started_at"].metadata)
+    return seen.groupBy("tick", *by).agg(F.count("*").alias("in_flight"))
 
 
 def in_flight_timeline(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:

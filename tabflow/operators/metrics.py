@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, quoted
-from tabflow.functions.numbers import finite, ratio_or_zero
+from tabflow.functions.numbers import finite, ratio_or_zero, variance_or_null
 from tabflow.operators.ranking import running_totals
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -16,8 +16,9 @@ _SCORES = ("precision_score", "recall_score", "f1_score")
 
 def confusion_matrix(scored: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """`row_count` per true and predicted class, over the rows that have both."""
-    classes = [quoted(label), quoted(prediction)]
-    return scored.dropna(subset=classes).groupBy(*by, *classes).agg(F.count("*").alias("row_count"))
+    true, predicted = column(label), column(prediction)
+    complete = scored.where(true.isNotNull() & predicted.isNotNull())
+    return complete.groupBy(*by, true, predicted).agg(F.count("*").alias("row_count"))
 
 
 def _class_scores(scored: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
@@ -115,5 +116,5 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str, by: Seque
         F.count("*").alias("scored_rows"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        (1 - F.try_divide(mse, F.var_pop(quoted(label)))).alias("r2"),
+        (1 - F.try_divide(mse, variance_or_null(column(label)))).alias("r2"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, quoted
-from tabflow.functions.documents import json_string, parse_document
+from tabflow.functions.documents import json_string, with_document
 from tabflow.functions.numbers import parse_decimal
 
 
@@ -84,7 +84,7 @@ def validate_records(rows: DataFrame, record: str, fields: Sequence[Field]) -> D
 
 def validate_bodies(requests: DataFrame, fields: Sequence[Field], body: str = "body") -> DataFrame:
     """Parse and validate requests whose body is a single record."""
-    parsed = requests.withColumn("_record", parse_document(column(body), record_shape(fields)))
+    parsed = with_document(requests, "_record", column(body), record_shape(fields))
     return validate_records(parsed, "_record", fields)
 
 

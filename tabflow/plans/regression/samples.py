@@ -25,8 +25,11 @@ TARGET = _task("target", SERVED_FEATURES)
 PROGRESSION = _task("progression", FEATURES)
 
 
-def read_samples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+def complete_samples(samples: DataFrame, task: Task) -> DataFrame:
     """The samples in which the task's features and label are all finite."""
     needed = [*task.preparation.columns, task.label]
-    samples = read_dataset(spark, data_dir, "regression_samples").select(*task.key, *needed)
-    return samples.where(all_of(finite(F.col(name)).isNotNull() for name in needed))
+    return samples.select(*task.key, *needed).where(all_of(finite(F.col(name)).isNotNull() for name in needed))
+
+
+def read_samples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+    return complete_samples(read_dataset(spark, data_dir, "regression_samples"), task)

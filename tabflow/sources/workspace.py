@@ -59,6 +59,7 @@ class Execution:
         """
         marker = self._finished / f"{step}.json"
         if not marker.exists():
+            log.info("Starting step %s of execution %s", step, self.id)
             with marker.publishing() as pending:
                 pending.write_json(self._attempt(step, action))
         return marker.read_json()
