@@ -1,3 +1 @@
 """Tabular data from raw feed to monitored predictions, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabflow.functions.columns import quoted
+
 # The characters with the Unicode White_Space property. Spark's own `trim` removes only plain spaces.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -31,6 +33,12 @@ def parse_text(cell: Column) -> Column:
     return F.when(~F.lower(trimmed).isin(*MISSING_WORDS), trimmed)
 
 
+def null_if_listed(name: str, cells: Column) -> Column:
+    """The text column `name`, or null where it equals an element of the array `cells` exactly."""
+    text = F.expr(quoted(name))
+    return F.when(F.array_contains(cells, text), None).otherwise(text)
+
+
 def upper_case(text: Column) -> Column:
     """Trim and upper-case."""
     return F.upper(strip(text))

@@ -82,7 +82,9 @@ def fit_bins(examples: Examples, max_bins: int) -> list[Bins]:
             starts.append(len(thresholds))
             commonest.append(len(thresholds) + int(np.bincount(np.searchsorted(limits, values)).argmax()))
             thresholds += [*limits, np.finfo(float).max]
-        return pa.table({"fold": rows[FOLD][:1], "thresholds": [thresholds], "starts": [starts], "commonest": [commonest]})
+        return pa.table(
+            {"fold": rows[FOLD][:1], "thresholds": [thresholds], "starts": [starts], "commonest": [commonest]}
+        )
 
     schema = "fold int, thresholds array<double>, starts array<bigint>, commonest array<bigint>"
     found = sorted(sample.select(FOLD, "features").groupBy(FOLD).applyInArrow(describe, schema).collect())

@@ -137,7 +137,9 @@ class _Booster(Solver):
         if self.base is None:
             self.base = np.log(np.maximum(totals, 0.5) / totals.sum()).astype(np.float32)
         else:
-            (loss, watched), leaf_sums, histograms = np.split(totals, [2, 2 + 2 * self.classes * self.learner.max_leaves])
+            (loss, watched), leaf_sums, histograms = np.split(
+                totals, [2, 2 + 2 * self.classes * self.learner.max_leaves]
+            )
             oldest_is_grown = not self.open[0].any()
             if oldest_is_grown and watched and self.patience.is_over(loss / watched):
                 self.done = True
@@ -170,8 +172,9 @@ class _Booster(Solver):
         leaf, split = np.argsort(-best_gain, axis=1, kind="stable")[tree, rank], made[tree] + rank
         self.growing[tree, split] = np.column_stack([leaf, *self.bins.place_of(best_slot[tree, leaf]), level[tree]])
 
+        grows_on = (added < budget) & (level != self.learner.max_depth)
         self.open[:] = False
-        self.open[tree, leaf] = self.open[tree, split + 1] = ((added < budget) & (level != self.learner.max_depth))[tree]
+        self.open[tree, leaf] = self.open[tree, split + 1] = grows_on[tree]
 
     def _gains(self, histograms: np.ndarray) -> np.ndarray:
         """For every open leaf and slot, the fall in squared residuals if the leaf were split above that slot."""

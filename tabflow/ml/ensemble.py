@@ -53,7 +53,9 @@ class TreeEnsemble(ArrayPredictor):
             offset = np.tile(np.arange(rows) * width, len(roots))
             while len(walking):
                 for _ in range(3):
-                    node = children.take(2 * node + (cells.take(offset + self.feature.take(node)) > self.threshold.take(node)))
+                    node = children.take(
+                        2 * node + (cells.take(offset + self.feature.take(node)) > self.threshold.take(node))
+                    )
                 leaves[walking] = node
                 inner = np.flatnonzero(children.take(2 * node) != node)
                 walking, node, offset = walking[inner], node[inner], offset[inner]

@@ -60,6 +60,8 @@ class Preparation(Estimator):
 
     def __post_init__(self) -> None:
         Estimator.__init__(self)
+        if not self.columns:
+            raise ValueError("There are no columns to make features of")
 
     def _fit(self, rows: DataFrame) -> FittedPreparation:
         return self.fit_folds(rows, 1)
@@ -86,7 +88,9 @@ class Preparation(Estimator):
             fills[place] = spread.fill
             if self.scale and not (one_hot and name in texts):
                 centres[place], scales[place] = spread.once_filled(sizes[fold])
-        return FittedPreparation(list(self.cleaners), order, one_hot, vocabulary, fills.tolist(), centres.tolist(), scales.tolist())
+        return FittedPreparation(
+            list(self.cleaners), order, one_hot, vocabulary, fills.tolist(), centres.tolist(), scales.tolist()
+        )
 
     def _number_spreads(self, rows: DataFrame, numbers: Sequence[str]) -> dict[tuple, _Spread]:
         keys = [FOLD, "column_name"]
@@ -100,7 +104,8 @@ class Preparation(Estimator):
             ],
         )
         return {
-            key: _Spread(medians[key].values[0] if medians else 0.0, *moments.get(key, ())) for key in {*medians, *moments}
+            key: _Spread(medians[key].values[0] if medians else 0.0, *moments.get(key, ()))
+            for key in {*medians, *moments}
         }
 
     def _fit_texts(self, rows: DataFrame, texts: Sequence[str], folds: int) -> tuple[Vocabulary, dict[tuple, _Spread]]:
@@ -112,7 +117,9 @@ class Preparation(Estimator):
         vocabulary = Vocabulary.fit(rows, texts, folds)
         mean = "sum(double(code) * row_count) / sum(row_count)"
         variance = f"sum(double(code) * code * row_count) / sum(row_count) - pow({mean}, 2)"
-        spreads = vocabulary.codes.groupBy(FOLD, "column_name").agg(fill, F.sum("row_count"), F.expr(mean), F.expr(variance))
+        spreads = vocabulary.codes.groupBy(FOLD, "column_name").agg(
+            fill, F.sum("row_count"), F.expr(mean), F.expr(variance)
+        )
         return vocabulary, {(fold, name): _Spread(*rest) for fold, name, *rest in spreads.collect()}
 
 
@@ -166,7 +173,9 @@ class FittedPreparation(Stage):
         """Add `features` with one number per column. A column that the rows lack counts as missing."""
         texts = list(self.vocabulary.sizes) if self.vocabulary else []
         present = {name.lower() for name in rows.columns}
-        absent = {n: F.lit(None).cast("string" if n in texts else "double") for n in self.columns if n.lower() not in present}
+        absent = {
+            n: F.lit(None).cast("string" if n in texts else "double") for n in self.columns if n.lower() not in present
+        }
         rows = _clean(rows.withColumns(absent), self.cleaners)
         codes = {name: f"_code_{index}" for index, name in enumerate(texts)}
         if codes:

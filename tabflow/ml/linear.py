@@ -66,7 +66,10 @@ class LogisticRegression(Learner):
         """Spark ML would scan the rows for every iteration of every fit; here all fits share each scan."""
         sizes = [examples.width, examples.classes]
         return solve_to_limits(
-            learners, examples, lambda learner, _, limits: _Lbfgs(learner.c, limits, sizes), lambda _, features: features
+            learners,
+            examples,
+            lambda learner, _, limits: _Lbfgs(learner.c, limits, sizes),
+            lambda _, features: features,
         )
 
 

@@ -87,7 +87,9 @@ class Solver(ABC):
         return []
 
 
-def solve(examples: Examples, solvers: Mapping[Fit, Solver], encode: Callable[[int, np.ndarray], Any]) -> dict[Fit, Any]:
+def solve(
+    examples: Examples, solvers: Mapping[Fit, Solver], encode: Callable[[int, np.ndarray], Any]
+) -> dict[Fit, Any]:
     """Run all solvers to their end. `encode(fold, matrix)` gives the form in which a block's features are cached."""
     ship_package(examples.rows.sparkSession)
     running = {fit: pickle.dumps(solver) for fit, solver in solvers.items()}
@@ -132,9 +134,15 @@ def solve_to_limits(
         limits[replace(learner, max_iter=0)].add(learner.max_iter)
     slots = {learner: slot for slot, learner in enumerate(limits)}
     folds = range(examples.folds)
-    solvers = {Fit(fold, slot): start(learner, fold, sorted(limits[learner])) for learner, slot in slots.items() for fold in folds}
+    solvers = {
+        Fit(fold, slot): start(learner, fold, sorted(limits[learner]))
+        for learner, slot in slots.items()
+        for fold in folds
+    }
     results = solve(examples, solvers, encode)
-    return [[results[fold, slots[replace(learner, max_iter=0)]][learner.max_iter] for fold in folds] for learner in learners]
+    return [
+        [results[fold, slots[replace(learner, max_iter=0)]][learner.max_iter] for fold in folds] for learner in learners
+    ]
 
 
 def _batch(schema: pa.Schema, rows: Iterable[tuple]) -> pa.RecordBatch:

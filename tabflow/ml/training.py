@@ -77,7 +77,9 @@ class Prepared(NamedTuple):
     def examples_of(self, rows: DataFrame) -> DataFrame:
         """Labelled rows in the form of the examples, with their features still compact."""
         label = column(self.task.label)
-        label = label.cast("double") if self.labels is None else label_index(label, constant(self.labels, f"array<{self.label_type}>"))
+        label = label.cast("double") if self.labels is None else label_index(
+            label, constant(self.labels, f"array<{self.label_type}>")
+        )
         key = F.xxhash64(F.lit("examples"), *map(quoted, self.task.key))
         marked = rows.withColumns({"_key": key, "_label": label})
         return self.preparation.compact(marked).selectExpr(FOLD, "_key as key", "_label as label", "features")
@@ -117,7 +119,9 @@ def fit_models(train: DataFrame, task: Task, learners: Mapping[Name, Learner]) -
         predictor = ConstantPredictor([1.0]) if prepared.examples.classes == 1 else learner.fit(prepared.examples)
         return prepared.model(learner, predictor, time.perf_counter() - started)
 
-    return dict(zip(learners, concurrently(train.sparkSession, [partial(fit, learner) for learner in learners.values()])))
+    return dict(
+        zip(learners, concurrently(train.sparkSession, [partial(fit, learner) for learner in learners.values()]))
+    )
 
 
 def fit_model(train: DataFrame, task: Task, learner: Learner) -> TrainedModel:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import constant, quoted
@@ -18,18 +19,21 @@ from tabflow.session import cut_lineage
 # The column that tells apart the training sets of a cross-validation, which are fitted together.
 FOLD = "_fold"
 
-# A vocabulary is written into the plan if it is tiny, broadcast if it is small, and joined otherwise.
-INLINE_VALUES = 160
-INLINE_VALUE_BYTES = 4096
+# A column's vocabulary is written into the plan if it is tiny, broadcast if it is small, and joined otherwise.
+INLINE_BYTES = 256 << 10
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 48
 
+# Spark searches an array literal from its start, so a longer list of values is cut into buckets by a checksum.
+_VALUES_PER_BUCKET = 16
+
 
 @dataclass(eq=False)
 class Vocabulary(Stage):
     """Each column's distinct values, coded by their position in code point order.
 
-    As a transformer it replaces the columns by their codes: null stays null and an unseen value gets 0.
+    As a transformer it replaces the columns by their codes: null stays null and an unseen value gets 0. `codes`
+    lists all entries, `sizes` and `weights` give each column's count and bytes, and `inline` the tiny ones' values.
     """
 
     codes: DataFrame
@@ -42,41 +46,44 @@ class Vocabulary(Stage):
     def fit(cls, rows: DataFrame, columns: Sequence[str], folds: int = 1) -> Vocabulary:
         """Collect the vocabularies in one scan; with several `folds`, separately for each value of `FOLD`."""
         rows = rows if folds > 1 else rows.withColumn(FOLD, F.lit(0))
-        counts = count_values(rows, columns, [FOLD]).dropna(subset="value")
-        ranked = running_totals(counts, [FOLD, "column_name"], ["value"], {"code": F.lit(1)})
-        codes = cut_lineage(ranked.withColumn("code", F.expr("cast(code - 1 as int)")))
-        short = f"code < {INLINE_VALUES} and octet_length(value) <= {INLINE_VALUE_BYTES}"
-        summaries = codes.groupBy(FOLD, "column_name").agg(
-            F.count("*"),
-            F.expr(f"sum(octet_length(value) + {_BYTES_PER_ENTRY})"),
-            F.expr(f"sort_array(collect_list(value) filter (where {short}))"),
-        )
+        group = [FOLD, "column_name"]
+        counts = cut_lineage(count_values(rows, columns, [FOLD]).dropna(subset="value"))
         sizes, weights = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        inline = {name: [[] for _ in range(folds)] for name in columns}
-        for fold, name, size, weight, values in summaries.collect():
-            sizes[name] = max(sizes[name], size)
-            weights[name] += weight
-            if len(values) < size:
-                inline.pop(name, None)
-            elif name in inline:
-                inline[name][fold] = values
-        return cls(codes, sizes, weights, inline, folds)
+        measured = counts.groupBy(group).agg(F.count("*"), F.sum(F.octet_length("value") + _BYTES_PER_ENTRY))
+        for _, name, size, weight in measured.collect():
+            sizes[name], weights[name] = max(sizes[name], size), weights[name] + weight
+
+        inline = {name: [[] for _ in range(folds)] for name in columns if weights[name] <= INLINE_BYTES}
+        for fold, name, value, _ in sorted(counts.where(F.col("column_name").isin(list(inline))).collect()):
+            inline[name][fold].append(value)
+        if max(weights.values()) <= BROADCAST_BYTES:
+            ranked = counts.withColumn("code", F.row_number().over(Window.partitionBy(group).orderBy("value")))
+        else:
+            ranked = cut_lineage(running_totals(counts, group, ["value"], {"code": F.lit(1)}))
+        return cls(ranked.withColumn("code", F.expr("int(code - 1)")), sizes, weights, inline, folds)
 
     def look_up(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
         """Put each column's code in its target column; null for a null or unseen value."""
-        fold = F.col(FOLD) if self.folds > 1 else 0
-        places = {
-            target: F.array_position(F.get(constant(self.inline[name], "array<array<string>>"), fold), F.expr(quoted(name)))
-            for name, target in targets.items()
-            if name in self.inline
-        }
-        rows = rows.withColumns(places).withColumns({t: F.expr(f"int(case when {t} > 0 then {t} - 1 end)") for t in places})
         for name, target in targets.items():
             if name not in self.inline:
                 rows = self._join(rows, name, "value", F.col("code").alias(target))
-        return rows
-
-    def _join(self, rows: DataFrame, name: str, match: str, wanted) -> DataFrame:
+        return rows.withColumns({targets[name]: self._inline_code(name) for name in targets if name in self.inline})
+
+    def _inline_code(self, name: str) -> Column:
+        buckets = self.sizes[name] // _VALUES_PER_BUCKET + 1
+        values, codes = [[] for _ in range(self.folds * buckets)], [[None] for _ in range(self.folds * buckets)]
+        for fold, known in enumerate(self.inline[name]):
+            for code, value in enumerate(known):
+                place = fold * buckets + zlib.crc32(value.encode()) % buckets
+                values[place].append(value)
+                codes[place].append(code)
+        own = f"int(crc32(binary({quoted(name)})) % {buckets})" if buckets > 1 else "0"
+        bucket = F.expr(f"{FOLD} * {buckets} + {own}" if self.folds > 1 else own)
+        # A value that is not found is at position 0, where every bucket has a null code.
+        position = F.array_position(F.get(constant(values, "array<array<string>>"), bucket), F.expr(quoted(name)))
+        return F.get(F.get(constant(codes, "array<array<int>>"), bucket), position.cast("int"))
+
+    def _join(self, rows: DataFrame, name: str, match: str, wanted: Column) -> DataFrame:
         keys = [FOLD, name] if self.folds > 1 else [name]
         entries = self.codes.where(F.col("column_name") == name).select(*keys[:-1], F.col(match).alias(name), wanted)
         # A frequent value makes the larger join skewed, which adaptive execution splits.
@@ -102,6 +109,8 @@ class Vocabulary(Stage):
         """One-hot encode sparsely: add the `width` of all vocabularies in a row and the `active` indicators."""
         targets = self._targets()
         offsets = accumulate(self.sizes.values(), initial=0)
-        active = F.array_compact(F.array(*(F.col(target) + offset for target, offset in zip(targets.values(), offsets))))
+        active = F.array_compact(
+            F.array(*(F.col(target) + offset for target, offset in zip(targets.values(), offsets)))
+        )
         encoded = self.look_up(rows, targets).withColumns({"width": F.lit(sum(self.sizes.values())), "active": active})
         return encoded.drop(*targets.values())

@@ -18,7 +18,9 @@ def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, k
     pairs = (combinations_with_replacement if with_self else combinations)(range(width), 2)
     listed = constant([{"a": a, "b": b} for a, b in pairs], "array<struct<a int, b int>>")
     paired = rows.select(*keep, values.alias("_values")).select("*", F.inline(listed))
-    return paired.select(*keep, "a", "b", F.get("_values", "a").alias("value_a"), F.get("_values", "b").alias("value_b"))
+    return paired.select(
+        *keep, "a", "b", F.get("_values", "a").alias("value_a"), F.get("_values", "b").alias("value_b")
+    )
 
 
 def _pearson(rows: DataFrame, columns: Sequence[str], with_self: bool) -> DataFrame:
@@ -34,7 +36,8 @@ def _pearson(rows: DataFrame, columns: Sequence[str], with_self: bool) -> DataFr
 
 
 def _named(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return pairs.select(name_at(columns, "a").alias("column_a"), name_at(columns, "b").alias("column_b"), "*").drop("a", "b")
+    names = (name_at(columns, side).alias(f"column_{side}") for side in "ab")
+    return pairs.select(*names, "*").drop("a", "b")
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

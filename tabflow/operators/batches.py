@@ -46,7 +46,9 @@ def batch_manifest(batched: DataFrame) -> DataFrame:
 def check_manifest(manifest: DataFrame, total_rows: int, size: int) -> None:
     """Fail unless the cumulative counts, and with them the batch counts, are those of `total_rows` cut by `size`."""
     stored = manifest.select("batch_id", F.col("cumulative_rows").alias("actual_rows"))
-    require_match(reconcile_counts(_planned_totals(manifest.sparkSession, total_rows, size), stored, ["batch_id"]), True)
+    require_match(
+        reconcile_counts(_planned_totals(manifest.sparkSession, total_rows, size), stored, ["batch_id"]), True
+    )
 
 
 def _planned_totals(spark: SparkSession, total_rows: int, size: int) -> DataFrame:

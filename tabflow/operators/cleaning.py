@@ -58,7 +58,10 @@ class BoundedRecipe:
     def fit(self, rows: DataFrame) -> BoundedCleaning:
         medians, modes = concurrently(
             rows.sparkSession,
-            [lambda: median_fills(rows, [*self.measurements, *self.codes]), lambda: mode_fills(rows, [*self.text_styles])],
+            [
+                lambda: median_fills(rows, [*self.measurements, *self.codes]),
+                lambda: mode_fills(rows, [*self.text_styles]),
+            ],
         )
         fills = {name: math.floor(fill + 0.5) if name in self.codes else fill for name, fill in medians.items()} | modes
         fenced = fill_gaps(rows.select(*map(quoted, self.fenced)), {n: fills[n] for n in self.fenced if n in fills})
@@ -108,7 +111,11 @@ def decide_columns(
     constant, which is how looking for constants before or after blanking it out differ.
     """
     total, numbers, texts = concurrently(
-        rows.sparkSession, [rows.count, lambda: _number_facts(rows, identifiers), lambda: _text_facts(rows, identifiers)]
+        rows.sparkSession, [
+            rows.count,
+            lambda: _number_facts(rows, identifiers),
+            lambda: _text_facts(rows, identifiers),
+        ]
     )
     judged = {*numeric_columns(rows), *text_columns(rows)}
     decisions = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.numbers import finite, parse_decimal
 from tabflow.functions.times import add_seconds, floor_time, ticks_between
-from tabflow.operators.calls import PERCENTILES, within_bucket
+from tabflow.operators.calls import PERCENTILES, per_window, within_bucket
 
 LABELS = ("method", "endpoint", "status", "prediction_class", "error_type", "le")
 SERIES = ("instance", "metric", *LABELS)
@@ -69,10 +69,23 @@ def counter_rates(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def instant_totals(samples: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+def sliding_means(samples: DataFrame, histogram: str, by: Sequence[str], minutes: int = 5) -> DataFrame:
+    """Per label and window of `minutes`, moving every minute: a histogram's `observations` and their `mean`.
+
+    They are the increases of its `_count` and `_sum` series. A window without observations has no row.
+    """
+    parts = {name: F.col("metric") == f"{histogram}_{name}" for name in ("sum", "count")}
+    increases = counter_increases(samples.where(parts["sum"] | parts["count"]))
+    labelled = increases.withColumns({name: label_text(name) for name in by})
+    total, count = (F.sum(F.when(part, F.col("increase"))) for part in parts.values())
+    figures = [count.alias("observations"), F.try_divide(total, count).alias("mean")]
+    return per_window(labelled, by, figures, minutes * MINUTE, MINUTE, time="window_start").where("observations > 0")
+
+
+def instant_totals(samples: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
     """At each whole minute, the sum of every series' latest reading that is not yet stale.
 
-    `labels` maps each wanted metric to the label that its total is broken down by.
+    `labels` maps each wanted metric to the labels that its total is broken down by; their values are joined by '|'.
     """
     # Within a minute only the last reading can be seen. It holds until the next one or until it goes stale.
     minute = F.floor((F.unix_micros("scraped_at") - 1) / (MINUTE * 1_000_000))
@@ -84,7 +97,8 @@ def instant_totals(samples: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     )
     superseded = F.lead("scraped_at").over(Window.partitionBy(*SERIES).orderBy("scraped_at"))
     held = closing.withColumn("until", F.least(superseded, add_seconds(F.col("scraped_at"), F.lit(STALE_SECONDS))))
-    label = F.coalesce(*(F.when(F.col("metric") == metric, F.col(name)) for metric, name in labels.items()), F.lit(""))
+    joined = {metric: F.concat_ws("|", *map(label_text, names)) for metric, names in labels.items()}
+    label = F.coalesce(*(F.when(F.col("metric") == metric, text) for metric, text in joined.items()))
     instants = F.explode(ticks_between(F.col("scraped_at"), F.col("until"), MINUTE))
     return (
         held.select(instants.alias("evaluated_at"), "metric", label.alias("label"), "reading")

@@ -53,7 +53,9 @@ def select_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Seque
         spans = local_table(cells.sparkSession, pending, search.schema).toDF(*target, "start", "stop", "skipped")
         inside = cells.join(F.broadcast(spans), list(keys)).where("value between start and stop")
         finer = F.expr(f"floor((value - start) / (stop - start) * {RESOLUTION})")
-        search = holding(_histogram(inside, [*target, "skipped"], finer).withColumn("before", F.expr("before + skipped")))
+        search = holding(
+            _histogram(inside, [*target, "skipped"], finer).withColumn("before", F.expr("before + skipped"))
+        )
 
     def interpolate(group: tuple, probability: float) -> float:
         position = probability * (group[-1] - 1)

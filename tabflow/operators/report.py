@@ -86,7 +86,9 @@ def _facts(profiles: Mapping[str, Mapping[str, Any]], total: int, duplicates: in
     if duplicates:
         yield "alert", None, None, "duplicates", float(duplicates)
     for name, profile in profiles.items():
-        yield from (("statistic", name, None, item, float(profile[item])) for item in _STATISTICS if profile[item] is not None)
+        yield from (
+            ("statistic", name, None, item, float(profile[item])) for item in _STATISTICS if profile[item] is not None
+        )
         yield from (("alert", name, None, item, float(value)) for item, value in _alerts(profile, total))
 
 

@@ -40,10 +40,8 @@ def run_table(runs: DataFrame, log: DataFrame) -> DataFrame:
         .select("run_id", "kind", "name", "entry.*")
     )
     described = ["run_id", "experiment", "run_name", "parent_run_id", "status"]
-    lists = (
-        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("name", value.alias("value"))))).alias(f"{kind}s")
-        for kind, value in values.items()
-    )
+    entries = {kind: F.when(F.col("kind") == kind, F.struct("name", v.alias("value"))) for kind, v in values.items()}
+    lists = (F.sort_array(F.collect_list(entry)).alias(f"{kind}s") for kind, entry in entries.items())
     return runs.join(in_force, "run_id", "left").groupBy(*described).agg(*lists)
 
 

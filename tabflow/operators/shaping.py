@@ -8,9 +8,9 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import column, quoted
+from tabflow.functions.columns import column, constant, quoted
 from tabflow.functions.numbers import parse_decimal
-from tabflow.functions.text import SENTINEL, strip
+from tabflow.functions.text import SENTINEL, null_if_listed, strip
 from tabflow.operators.cells import numeric_columns, text_columns
 
 
@@ -48,11 +48,8 @@ def align_columns(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataF
 def blank_out(rows: DataFrame, cells: Sequence[str] = (SENTINEL,), columns: Sequence[str] | None = None) -> DataFrame:
     """Turn text cells that equal one of `cells` exactly into null, in the given columns or in all."""
     targets = [name for name in text_columns(rows) if columns is None or name in columns]
-    listed = F.array(*map(F.lit, cells))
-    null = F.lit(None)
-    return rows.withColumns(
-        {name: F.call_function("if", F.array_contains(listed, F.expr(quoted(name))), null, quoted(name)) for name in targets}
-    )
+    listed = constant(list(cells), "array<string>")
+    return rows.withColumns({name: null_if_listed(name, listed) for name in targets})
 
 
 def fill_constants(rows: DataFrame, text: str = "Unknown", number: float = 0) -> DataFrame:

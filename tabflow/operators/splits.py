@@ -119,7 +119,9 @@ def _cut(
     schema = wanted.select(F.col(_CLASS).alias("_cut_class")).schema
     for part in quotas:
         schema = schema.add(f"_last_{part}", draw_type)
-    cuts = local_table(spark, [(name, *(ends.get((name, part)) for part in quotas)) for name in sizes], schema.toNullable())
+    cuts = local_table(
+        spark, [(name, *(ends.get((name, part)) for part in quotas)) for name in sizes], schema.toNullable()
+    )
 
     split = F.coalesce(*(F.when(order <= F.col(f"_last_{part}"), part) for part in quotas), F.lit("train"))
     if label:

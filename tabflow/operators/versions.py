@@ -81,6 +81,8 @@ def publish_versions(versions: DataFrame, winners: DataFrame) -> DataFrame:
             F.coalesce("holders", F.array().cast("array<int>")).alias("archived_versions"),
         )
     )
-    displaced = additions.select("model_name", F.explode("archived_versions").alias("version"), F.lit("Archived").alias("now"))
-    earlier = versions.join(displaced, ["model_name", "version"], "left").withColumn("stage", F.coalesce("now", "stage"))
-    return earlier.drop("now").unionByName(additions)
+    displaced = additions.select(
+        "model_name", F.explode("archived_versions").alias("version"), F.lit("Archived").alias("now")
+    )
+    earlier = versions.join(displaced, ["model_name", "version"], "left")
+    return earlier.withColumn("stage", F.coalesce("now", "stage")).drop("now").unionByName(additions)

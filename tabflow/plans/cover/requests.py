@@ -25,15 +25,17 @@ def sort_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:
     """Store the valid requests as typed rows and the others with their body and reasons; return every verdict."""
     checked = cut_lineage(validate_bodies(requests, FIELDS).withColumn("is_valid", is_valid()))
     workspace.table("cover_valid_requests").replace(checked.where("is_valid").select("request_id", *schema.FEATURES))
-    workspace.table("cover_rejected_requests").replace(checked.where("not is_valid").select("request_id", "body", "problems"))
+    workspace.table("cover_rejected_requests").replace(
+        checked.where("not is_valid").select("request_id", "body", "problems")
+    )
     return checked.select("request_id", "is_valid", "problems")
 
 
 def score_requests(workspace: Workspace, requests: DataFrame, choice: str | int = PRODUCTION) -> DataFrame:
     """Answer the requests with the model of a stage, version or path, and store the answers."""
     served = Registry(workspace, schema.MODEL_NAME).load(choice)
-    answers = answer(validate_bodies(requests, FIELDS), is_valid(), served).withColumnRenamed("prediction", schema.LABEL)
-    return workspace.table("cover_answers").replace(answers).read()
+    answers = answer(validate_bodies(requests, FIELDS), is_valid(), served)
+    return workspace.table("cover_answers").replace(answers.withColumnRenamed("prediction", schema.LABEL)).read()
 
 
 def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

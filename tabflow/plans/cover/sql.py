@@ -73,10 +73,11 @@ def _cleaning(raw: str) -> str:
 
 CLEAN_ROWS = f"WITH {_cleaning('SELECT * FROM cover_raw')} SELECT * FROM clean"
 
+_STAGE = "SELECT # + 1 AS stage, '@' AS stage_name, (SELECT count(*) FROM left#) AS rows_in, * FROM fence#"
 CLEANING_STAGES = f"""
 WITH {_cleaning("SELECT * FROM cover_raw")},
 entering AS (
-    {union_of("SELECT # + 1 AS stage, '@' AS stage_name, (SELECT count(*) FROM left#) AS rows_in, * FROM fence#", FENCED)}
+    {union_of(_STAGE, FENCED)}
     UNION ALL SELECT 6, 'duplicates', count(*), NULL, NULL FROM left5
 )
 SELECT stage, stage_name, rows_in, rows_in - rows_out AS rows_removed, rows_out, low AS lower_fence, high AS upper_fence
@@ -103,7 +104,9 @@ CASE WHEN (doc ->> '@') IS NULL THEN '@:missing'
      WHEN '@' = 'aspect' AND {_SENT_NUMBER} NOT BETWEEN 0 AND 360 OR '@' = 'slope' AND {_SENT_NUMBER} < 0
        OR '@' LIKE 'hillshade%' AND {_SENT_NUMBER} NOT BETWEEN 0 AND 255 THEN '@:range' END
 """
-_TEXT_PROBLEM = "CASE WHEN (doc ->> '@') IS NULL THEN '@:missing' WHEN json_type(doc, '@') <> 'VARCHAR' THEN '@:type' END"
+_TEXT_PROBLEM = """
+CASE WHEN (doc ->> '@') IS NULL THEN '@:missing' WHEN json_type(doc, '@') <> 'VARCHAR' THEN '@:type' END
+"""
 
 REQUEST_VERDICTS = f"""
 SELECT request_id, len(problems) = 0 AS is_valid, problems

@@ -31,7 +31,9 @@ def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best runs of each experiment by validation F1, then ROC AUC."""
     params, metrics = ["model_type", "cumulative_idx"], [*_RANKING, "val_accuracy"]
     values = reports.run_values(*_tracked(spark, data_dir), params, metrics)
-    return reports.leaderboard(values, ["experiment"], _RANKING).select("experiment", "place", "run_id", *params, *metrics)
+    return reports.leaderboard(values, ["experiment"], _RANKING).select(
+        "experiment", "place", "run_id", *params, *metrics
+    )
 
 
 def best_run_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,8 @@ WITH ordered AS (
 ),
 moves AS (
     SELECT ordered.*, stage FROM ordered
-    JOIN (VALUES ('None'), ('Staging'), ('Production'), ('Archived')) AS known(stage) ON lower(stage) = lower(target_stage)
+    JOIN (VALUES ('None'), ('Staging'), ('Production'), ('Archived')) AS known(stage)
+      ON lower(stage) = lower(target_stage)
     WHERE event_kind = 'transition' AND target_version BETWEEN 1 AND registered
 ),
 outcomes AS (

@@ -31,7 +31,9 @@ def _named(table: str, findings: DataFrame) -> DataFrame:
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and column kinds of each training table."""
-    return union_results(_named(name, profiling.table_shape(read_dataset(spark, data_dir, name))) for name in TRAINING_TABLES)
+    return union_results(
+        _named(name, profiling.table_shape(read_dataset(spark, data_dir, name))) for name in TRAINING_TABLES
+    )
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ def measurement_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_by_island(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penguins of each species on each island; null where a species was never seen."""
-    return distributions.crosstab(read_sheets(spark, data_dir), "species", "island").withColumnRenamed("row_count", "penguins")
+    counts = distributions.crosstab(read_sheets(spark, data_dir), "species", "island")
+    return counts.withColumnRenamed("row_count", "penguins")
 
 
 def species_by_island_wide(spark: SparkSession, data_dir: str) -> DataFrame:

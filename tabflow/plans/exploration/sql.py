@@ -20,14 +20,16 @@ SELECT '@' AS table_name, (SELECT count(*) FROM @) AS row_count, count(*)::INTEG
        coalesce(list(name ORDER BY cid) FILTER (kind = 'text'), []) AS text_names
 FROM (
     SELECT *, CASE WHEN type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT') THEN 'integer'
-                   WHEN type IN ('FLOAT', 'DOUBLE') THEN 'float' WHEN type = 'VARCHAR' THEN 'text' ELSE 'other' END AS kind
+                   WHEN type IN ('FLOAT', 'DOUBLE') THEN 'float'
+                   WHEN type = 'VARCHAR' THEN 'text' ELSE 'other' END AS kind
     FROM pragma_table_info('@')
 )
 """
 TABLE_SHAPES = union_of(_SHAPE, ["cover_raw", "encounters", "penguin_sheets", "regression_samples"])
 
 _DISTINCT_ROWS = " UNION ALL ".join(
-    f"SELECT '{table}', '{scope}', count(*), (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {table})) FROM {table}"
+    f"""SELECT '{table}', '{scope}', count(*), (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {table}))
+        FROM {table}"""
     for table, identity in [("encounters", "encounter_id, patient_nbr"), ("cover_raw", "id, inserted_at")]
     for scope, columns in [("all_columns", "*"), ("without_ids", f"* EXCLUDE ({identity})")]
 )
@@ -90,7 +92,9 @@ SELECT * FROM ({_correlations("cover_raw", combinations(cover.MEASUREMENTS, 2))}
 """
 
 _PLOTTED = ("elevation", "slope", "hillshade_9am", "hillshade_3pm")
-_BIN = "least(20 * (@::BIGINT - min(@) OVER ()) // greatest(max(@::BIGINT) OVER () - min(@) OVER (), 1), 19)::INTEGER AS @"
+_BIN = """
+least(20 * (@::BIGINT - min(@) OVER ()) // greatest(max(@::BIGINT) OVER () - min(@) OVER (), 1), 19)::INTEGER AS @
+"""
 _BIN_PAIRS = " UNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, cover_type, {a} AS bin_a, {b} AS bin_b, count(*) AS row_count
         FROM binned GROUP BY ALL"""
@@ -108,12 +112,15 @@ WITH counts AS (
     SELECT species, island, count(*) AS penguins FROM ({PARSED_SHEETS})
     WHERE species IS NOT NULL AND island IS NOT NULL GROUP BY ALL
 )
-SELECT * FROM (SELECT species, unnest((SELECT list(DISTINCT island) FROM counts)) AS island FROM counts GROUP BY species)
+SELECT *
+FROM (SELECT species, unnest((SELECT list(DISTINCT island) FROM counts)) AS island FROM counts GROUP BY species)
 LEFT JOIN counts USING (species, island)
 """
 
 BODY_MASS_BOXES = f"""
-WITH masses AS (SELECT species, body_mass_g AS mass FROM ({PARSED_SHEETS}) WHERE species IS NOT NULL AND mass IS NOT NULL),
+WITH masses AS (
+    SELECT species, body_mass_g AS mass FROM ({PARSED_SHEETS}) WHERE species IS NOT NULL AND mass IS NOT NULL
+),
 boxes AS (
     SELECT species, count(*) AS penguins, quantile_cont(mass, 0.25) AS q1, median(mass) AS median,
            quantile_cont(mass, 0.75) AS q3
@@ -133,10 +140,13 @@ _CODE = "CASE WHEN @ IS NOT NULL THEN (dense_rank() OVER (ORDER BY @ NULLS LAST)
 ORDINAL_CODES = f"SELECT encounter_id, {each(_CODE, _TEXTS)} FROM encounters"
 
 _KNOWN = "SELECT DISTINCT # AS turn, coalesce(@, 'missing') AS text FROM cover_raw"
-_ASKED = "SELECT request_id, # AS turn, if(json_type(doc, '@') = 'VARCHAR', doc ->> '@', 'missing') AS text FROM objects"
+_ASKED = """
+SELECT request_id, # AS turn, if(json_type(doc, '@') = 'VARCHAR', doc ->> '@', 'missing') AS text FROM objects
+"""
 REQUEST_INDICATORS = f"""
 WITH indicators AS (
-    SELECT *, (row_number() OVER (ORDER BY turn, text) - 1)::INTEGER AS number FROM ({union_of(_KNOWN, cover.CATEGORIES)})
+    SELECT *, (row_number() OVER (ORDER BY turn, text) - 1)::INTEGER AS number
+    FROM ({union_of(_KNOWN, cover.CATEGORIES)})
 ),
 objects AS (SELECT * FROM ({requests_to("cover")}) WHERE doc IS NOT NULL)
 SELECT request_id, (SELECT count(*)::INTEGER FROM indicators) AS width,

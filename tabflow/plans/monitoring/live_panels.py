@@ -64,7 +64,9 @@ TOTALS = Panel("call_totals", ["breakdown", "label"], _totals)
 REQUEST_RATE = Panel("request_rate", ["window_start", *_ROUTE], lambda calls: figures.call_rate(calls, _ROUTE))
 ERROR_RATE = Panel("error_rate", ["window_start", "error_type", "endpoint"], _error_rate)
 MEAN_LATENCY = Panel(
-    "mean_latency", ["window_start", "instance", "endpoint"], lambda calls: figures.mean_latency(calls, ["instance", "endpoint"])
+    "mean_latency",
+    ["window_start", "instance", "endpoint"],
+    lambda calls: figures.mean_latency(calls, ["instance", "endpoint"]),
 )
 LATENCY_QUANTILES = Panel(
     "latency_quantiles", ["window_start", "endpoint"], lambda calls: figures.histogram_quantiles(calls, ["endpoint"])

@@ -14,9 +14,10 @@ REQUESTS = "predict_requests_total"
 PREDICTIONS = "predictions_total"
 ERRORS = "predict_errors_total"
 IN_PROGRESS = "predict_requests_in_progress"
-LATENCY_BUCKETS = "predict_latency_seconds_bucket"
+LATENCY = "predict_latency_seconds"
 
-TOTALS_BY = {REQUESTS: "status", PREDICTIONS: "prediction_class", ERRORS: "error_type", IN_PROGRESS: "endpoint"}
+TOTALS_BY = {REQUESTS: ["status"], PREDICTIONS: ["prediction_class"], ERRORS: ["error_type"], IN_PROGRESS: ["endpoint"]}
+OUTCOMES_BY = {PREDICTIONS: ["prediction_class", "status"], ERRORS: ["error_type", "endpoint"]}
 
 # Percentages divide by at least this rate, so an idle minute shows 0 and not a gap.
 SMALLEST_RATE = 0.0001
@@ -60,7 +61,18 @@ def totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.instant_totals(read_dataset(spark, data_dir, "metric_samples"), TOTALS_BY)
 
 
+def outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each minute, the predictions so far by class and outcome, and the errors so far by type and endpoint."""
+    return counters.instant_totals(read_dataset(spark, data_dir, "metric_samples"), OUTCOMES_BY)
+
+
+def mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean latency over five minutes, moving every minute, of every instance and endpoint."""
+    means = counters.sliding_means(read_dataset(spark, data_dir, "metric_samples"), LATENCY, ["instance", "endpoint"])
+    return means.withColumnRenamed("mean", "mean_latency")
+
+
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's p50, p95 and p99 per minute, from the histogram buckets of all instances."""
-    samples = read_dataset(spark, data_dir, "metric_samples").where(F.col("metric") == LATENCY_BUCKETS)
+    samples = read_dataset(spark, data_dir, "metric_samples").where(F.col("metric") == f"{LATENCY}_bucket")
     return counters.bucket_quantiles(samples, ["endpoint"])

@@ -64,7 +64,8 @@ GROUP BY breakdown, label
 """
 
 REQUEST_RATE = f"""
-SELECT {_MINUTE} AS window_start, instance, method, endpoint, status, count(*) AS calls, count(*) / 60 AS rate_per_second
+SELECT {_MINUTE} AS window_start, instance, method, endpoint, status, count(*) AS calls,
+       count(*) / 60 AS rate_per_second
 FROM api_calls GROUP BY ALL
 """
 
@@ -83,8 +84,10 @@ SELECT {_MINUTE} AS window_start, count(*) AS calls, count(outcome) AS predictio
        100 * count(*) FILTER (outcome = 'success') / greatest(predictions, 1) AS success_percent,
        100 * count(*) FILTER (outcome = 'failed') / greatest(predictions, 1) AS failure_percent,
        100 * errors / calls AS error_percent,
-       CASE WHEN success_percent < 70 THEN 'red' WHEN success_percent < 90 THEN 'yellow' ELSE 'green' END AS success_band,
-       CASE WHEN failure_percent < 10 THEN 'green' WHEN failure_percent < 30 THEN 'yellow' ELSE 'red' END AS failure_band,
+       CASE WHEN success_percent < 70 THEN 'red' WHEN success_percent < 90 THEN 'yellow' ELSE 'green' END
+           AS success_band,
+       CASE WHEN failure_percent < 10 THEN 'green' WHEN failure_percent < 30 THEN 'yellow' ELSE 'red' END
+           AS failure_band,
        CASE WHEN error_percent < 1 THEN 'green' WHEN error_percent < 5 THEN 'yellow' ELSE 'red' END AS error_band
 FROM api_calls GROUP BY window_start
 """
@@ -147,22 +150,44 @@ FROM {_RISES} WHERE metric IN ('predict_requests_total', 'predictions_total', 'p
 GROUP BY window_start
 """
 
+_LATEST_READINGS = f"""
+(SELECT * FROM (SELECT *, {_floor("scraped_at")} + to_minutes(unnest(range(6))) AS evaluated_at FROM {_READINGS})
+ WHERE scraped_at <= evaluated_at AND evaluated_at < scraped_at + INTERVAL 5 MINUTE
+ QUALIFY row_number() OVER (PARTITION BY {_SERIES}, evaluated_at ORDER BY scraped_at DESC) = 1)
+"""
+
 TOTALS_OVER_TIME = f"""
 SELECT evaluated_at, metric,
        coalesce(CASE metric WHEN 'predict_requests_total' THEN status WHEN 'predictions_total' THEN prediction_class
                             WHEN 'predict_errors_total' THEN error_type ELSE endpoint END, '') AS label,
        sum(reading) AS total, count(*) AS series_count
-FROM (
-    SELECT * FROM (SELECT *, {_floor("scraped_at")} + to_minutes(unnest(range(6))) AS evaluated_at FROM {_READINGS})
-    WHERE scraped_at <= evaluated_at AND evaluated_at < scraped_at + INTERVAL 5 MINUTE
-    QUALIFY row_number() OVER (PARTITION BY {_SERIES}, evaluated_at ORDER BY scraped_at DESC) = 1
-)
+FROM {_LATEST_READINGS}
 WHERE metric IN ('predict_requests_total', 'predictions_total', 'predict_errors_total', 'predict_requests_in_progress')
 GROUP BY ALL
 """
 
+OUTCOME_TOTALS = f"""
+SELECT evaluated_at, metric,
+       if(metric = 'predictions_total', concat(prediction_class, '|', status), concat(error_type, '|', endpoint))
+           AS label,
+       sum(reading) AS total, count(*) AS series_count
+FROM {_LATEST_READINGS}
+WHERE metric IN ('predictions_total', 'predict_errors_total')
+GROUP BY ALL
+"""
+
+SCRAPED_MEAN_LATENCY = f"""
+SELECT start AS window_start, instance, coalesce(endpoint, '') AS endpoint,
+       sum(rise) FILTER (metric = 'predict_latency_seconds_count') AS observations,
+       sum(rise) FILTER (metric = 'predict_latency_seconds_sum') / observations AS mean_latency
+FROM (SELECT *, window_start - to_minutes(unnest(range(5))) AS start FROM {_RISES})
+GROUP BY 1, 2, 3
+HAVING observations > 0
+"""
+
 _SCRAPED_BUCKETS = f"""
-SELECT window_start, endpoint, bound, max(sum(rise)) OVER (PARTITION BY window_start, endpoint ORDER BY bound) AS reached
+SELECT window_start, endpoint, bound,
+       max(sum(rise)) OVER (PARTITION BY window_start, endpoint ORDER BY bound) AS reached
 FROM (
     SELECT window_start, coalesce(endpoint, '') AS endpoint, le, {_BOUND} AS bound, rise FROM {_RISES}
     WHERE metric = 'predict_latency_seconds_bucket'

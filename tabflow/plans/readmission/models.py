@@ -1,4 +1,4 @@
-"""Single model families on all 47 features of the uncleaned encounters."""
+"""Single model families on all 47 features of the uncleaned encounters, and what their coding cannot know."""
 
 from __future__ import annotations
 
@@ -8,14 +8,18 @@ from tabflow.ml.cleaners import PlaceholderCleaner
 from tabflow.ml.features import Preparation
 from tabflow.ml.learner import Learner
 from tabflow.ml.training import Task, fit_model, predict_holdout
-from tabflow.operators.splits import holdout_split
+from tabflow.operators.profiling import unseen_values
+from tabflow.operators.shaping import blank_out
+from tabflow.operators.splits import holdout_split, three_way_split
 from tabflow.plans.readmission.schema import FEATURES, LABEL, TEXT_FEATURES
 from tabflow.plans.readmission.storage import ROW_KEY, keyed
 from tabflow.plans.readmission.training import CANDIDATES
 from tabflow.sources.frames import read_dataset
 
 # Trees do not care about scale.
-_TASK = Task(LABEL, ROW_KEY, Preparation(FEATURES, "ordinal", scale=False, cleaners=[PlaceholderCleaner(TEXT_FEATURES)]))
+_TASK = Task(
+    LABEL, ROW_KEY, Preparation(FEATURES, "ordinal", scale=False, cleaners=[PlaceholderCleaner(TEXT_FEATURES)])
+)
 
 
 def _holdout_predictions(encounters: DataFrame, learner: Learner) -> DataFrame:
@@ -32,3 +36,10 @@ def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every encounter from 100 boosted trees that did not see the fifth marked `is_test`."""
     return _holdout_predictions(read_dataset(spark, data_dir, "encounters"), CANDIDATES["gradient_boosting"])
+
+
+def unseen_in_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text values of validation rows that no training row holds, and that a model therefore takes for code 0."""
+    split = three_way_split(keyed(read_dataset(spark, data_dir, "encounters")), ROW_KEY, LABEL)
+    unseen = unseen_values(split.part("train"), blank_out(split.part("validation")), TEXT_FEATURES, "encounter_id")
+    return unseen.withColumnsRenamed({"value": "unseen_value", "first_id": "first_encounter_id"})

@@ -63,7 +63,8 @@ FEATURES = tuple(FEATURE_TYPES)
 TEXT_FEATURES = tuple(name for name, data_type in FEATURE_TYPES.items() if data_type == "string")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
 
-COLUMN_TYPES = {**dict.fromkeys(IDENTIFIERS, "bigint"), **FEATURE_TYPES, LABEL: "string"}
+# Cleaning turns the numbers into doubles, because a median may be a half.
+CLEANED_SCHEMA = ", ".join(f"{n} {'double' if n in NUMERIC_FEATURES else 'string'}" for n in (*FEATURES, LABEL))
 
 SPLITS = ("train", "validation", "test")
 

@@ -32,7 +32,9 @@ _DASHBOARD_CLASSES = {"predicted_no": "NO", "predicted_under_30": "<30", "predic
 def score_requests(workspace: Workspace, requests: DataFrame, choice: str | int = PRODUCTION) -> DataFrame:
     """Answer the requests with the model of a stage, version or path, and store the answers."""
     served = Registry(workspace, MODEL_NAME).load(choice)
-    return workspace.table("readmission_answers").replace(answer(request_features(requests), F.col("usable"), served)).read()
+    return workspace.table("readmission_answers").replace(
+        answer(request_features(requests), F.col("usable"), served)
+    ).read()
 
 
 def outcome_events(requests: DataFrame, model: TrainedModel | None) -> DataFrame:
@@ -40,13 +42,14 @@ def outcome_events(requests: DataFrame, model: TrainedModel | None) -> DataFrame
     parsed = request_features(requests)
     scored = model.transform(parsed) if model else parsed.withColumn("prediction", F.lit(None))
     status = F.when(~F.col("usable"), INVALID).otherwise(OK if model else NO_SUCH_MODEL)
+    error = F.when(status == INVALID, "invalid_request").when(status == NO_SUCH_MODEL, "model_not_found")
     return scored.select(
         "request_id",
         "received_at",
         status.alias("status"),
         F.when(status == OK, "success").otherwise("failed").alias("outcome"),
         F.when(status == OK, F.col("prediction").cast("string")).otherwise("unknown").alias("prediction_class"),
-        F.when(status == INVALID, "invalid_request").when(status == NO_SUCH_MODEL, "model_not_found").alias("error_type"),
+        error.alias("error_type"),
     )
 
 

@@ -102,7 +102,8 @@ texts AS MATERIALIZED (
 ),
 numbers AS (
     SELECT column_name, coalesce(cell, middle) AS code
-    FROM ({union_of("SELECT '@' AS column_name, @ AS cell FROM cells", NUMERIC_FEATURES)}) JOIN facts USING (column_name)
+    FROM ({union_of("SELECT '@' AS column_name, @ AS cell FROM cells", NUMERIC_FEATURES)})
+    JOIN facts USING (column_name)
 ),
 scales AS (
     SELECT column_name, avg(code) AS centre, coalesce(nullif(stddev_pop(code), 0), 1) AS scale

@@ -40,7 +40,9 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_sizes(workspace: Workspace, split: Split) -> DataFrame:
     """Fit forests of growing size and record them as the child runs of one parent."""
-    models = {f"trees-{forest.trees}": model for forest, model in zip(SIZES, sweep(split.part("train"), PROGRESSION, SIZES))}
+    models = {
+        f"trees-{forest.trees}": model for forest, model in zip(SIZES, sweep(split.part("train"), PROGRESSION, SIZES))
+    }
     comparison = Comparison.of(split, models, PROGRESSION.label)
     parent = Run(EXPERIMENT, Execution(workspace).id, "size_sweep", {"candidates": len(SIZES)})
     children = list(comparison.runs(EXPERIMENT, parent.execution_id, parent).values())
@@ -48,10 +50,17 @@ def sweep_sizes(workspace: Workspace, split: Split) -> DataFrame:
     return local_table(
         workspace.spark,
         [
-            {"n_estimators": forest.trees, "run_id": run.id, "parent_run_id": parent.id, **comparison.sizes, **run.metrics}
+            {
+                "n_estimators": forest.trees,
+                "run_id": run.id,
+                "parent_run_id": parent.id,
+                **comparison.sizes,
+                **run.metrics,
+            }
             for forest, run in zip(SIZES, children)
         ],
-        "n_estimators int, run_id string, parent_run_id string, train_rows bigint, test_rows bigint, mse double, r2 double",
+        "n_estimators int, run_id string, parent_run_id string, train_rows bigint, test_rows bigint, "
+        "mse double, r2 double",
     )
 
 
@@ -65,7 +74,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, split = Workspace.fresh(spark), _split(spark, data_dir)
     scores, best, model = search(split.part("train"), PROGRESSION, SETTINGS, folds=5)
     params = {"candidates": len(SETTINGS), "folds": 5}
-    Tracker(workspace).record([Run(EXPERIMENT, Execution(workspace).id, "grid_search", params, {"cv_r2": scores[best]}, model)])
+    Tracker(workspace).record(
+        [Run(EXPERIMENT, Execution(workspace).id, "grid_search", params, {"cv_r2": scores[best]}, model)]
+    )
     return local_table(
         spark,
         [

@@ -21,7 +21,10 @@ MEASUREMENTS = ("bill_length_mm", "bill_depth_mm", "flipper_length_mm", "body_ma
 CATEGORIES = ("island", "sex")
 FEATURES = (*MEASUREMENTS, *CATEGORIES)
 
-SCHEMA = f"record_id bigint, species string, island string, {', '.join(f'{name} double' for name in MEASUREMENTS)}, sex string"
+SCHEMA = (
+    "record_id bigint, species string, island string, bill_length_mm double, bill_depth_mm double, "
+    "flipper_length_mm double, body_mass_g double, sex string"
+)
 
 
 def parse_sheets(sheets: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from tabflow.plans.sql import each, parsed_number, parsed_text, requests_to, tri
 _MEASURED = parsed_number(f"replace({trimmed('@')}, ',', '.')")
 
 PARSED_SHEETS = f"""
-SELECT * REPLACE ({each(f"{parsed_text('@')} AS @", ["species", "island", "sex"])}, {each(f"{_MEASURED} AS @", MEASUREMENTS)})
+SELECT * REPLACE ({each(f"{parsed_text('@')} AS @", ["species", "island", "sex"])},
+                  {each(f"{_MEASURED} AS @", MEASUREMENTS)})
 FROM penguin_sheets
 """
 
-CLEAN_ROWS = f"SELECT * FROM ({PARSED_SHEETS}) WHERE species IS NOT NULL AND coalesce({each('@', MEASUREMENTS)}) IS NOT NULL"
+CLEAN_ROWS = f"""
+SELECT * FROM ({PARSED_SHEETS}) WHERE species IS NOT NULL AND coalesce({each('@', MEASUREMENTS)}) IS NOT NULL
+"""
 
 _INDICATORS = "list_transform(all_@, lambda known: (known = @)::DOUBLE)"
 
@@ -48,7 +51,9 @@ GROUP BY record_id
 
 _SENT = "(record ->> '@')"
 _NUMBER = parsed_number(_SENT)
-_NUMBER_PROBLEM = f"CASE WHEN {_SENT} IS NOT NULL AND {_NUMBER} IS NULL THEN '@:type' WHEN {_NUMBER} < 0 THEN '@:range' END"
+_NUMBER_PROBLEM = f"""
+CASE WHEN {_SENT} IS NOT NULL AND {_NUMBER} IS NULL THEN '@:type' WHEN {_NUMBER} < 0 THEN '@:range' END
+"""
 _KNOWN_ISLAND = "(record ->> 'island') IN ('Biscoe', 'Dream', 'Torgersen')"
 _KNOWN_SEX = "(record ->> 'sex') IN ('male', 'female')"
 

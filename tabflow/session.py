@@ -15,25 +15,48 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+# Settings that only take effect when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has far more distinct stages than the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing a Python call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that affect speed only, and that a running session accepts.
+TUNING = {
+    # The JVM does not compile longer methods, and a fused stage over 50 columns then runs up to nine times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# On a cluster, streaming state is kept on disk so that its size is not limited by the executors' memory.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
-    builder = SparkSession.builder.appName("tabflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tabflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session those of the tuning settings that its owner has not chosen."""
+    for name, value in (TUNING if runs_in_one_process(spark) else TUNING | CLUSTER_TUNING).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabflow.functions.columns import quoted
+from tabflow.functions.columns import constant, quoted
 from tabflow.functions.numbers import parse_decimal
-from tabflow.functions.text import MISSING_CELLS
+from tabflow.functions.text import MISSING_CELLS, null_if_listed
 from tabflow.sources.frames import as_schema
 from tabflow.sources.tables import Snapshots, cast_to
 
@@ -61,16 +61,18 @@ def read_csv(
     """
     cells = spark.read.options(multiLine="true", nullValue=_NO_CELL, **_DIALECT).csv(path)
     cells = cells.toDF(*(name.lower() for name in cells.columns))
-    if missing:
-        cells = cells.replace(list(missing), None)
-    return cast_to(cells, as_schema(schema or _infer_schema(cells, keep_text)))
+    schema = as_schema(schema or _infer_schema(cells, missing, keep_text))
+    listed = constant(list(missing), "array<string>")
+    return cast_to(cells.withColumns({name: null_if_listed(name, listed) for name in cells.columns if missing}), schema)
 
 
-def _infer_schema(cells: DataFrame, keep_text: Collection[str]) -> str:
+def _infer_schema(cells: DataFrame, missing: Sequence[str], keep_text: Collection[str]) -> str:
     cell = F.col("cell")
     whole = cell.rlike(r"\A-?[0-9]+\z")
+    # Most text gives itself away by its first character, which spares it the patterns.
+    textual = (F.ascii(cell) > ord("9")) | parse_decimal(cell).isNull() | cell.rlike(r"\A[+-]?0[0-9]")
     narrowest = (
-        F.when(parse_decimal(cell).isNull() | cell.rlike(r"\A[+-]?0[0-9]"), _WIDENING.index("string"))
+        F.when(textual, _WIDENING.index("string"))
         .when(~whole, _WIDENING.index("double"))
         .when(cell.try_cast("bigint").between(-(2**31), 2**31 - 1), _WIDENING.index("int"))
         .when(cell.try_cast("bigint").isNotNull(), _WIDENING.index("bigint"))
@@ -78,7 +80,7 @@ def _infer_schema(cells: DataFrame, keep_text: Collection[str]) -> str:
     )
     widest = dict(
         cells.select(F.posexplode(F.array(*map(quoted, cells.columns))).alias("position", "cell"))
-        .where(cell.isNotNull())
+        .where(cell.isNotNull() & ~cell.isin(list(missing)))
         .groupBy("position")
         .agg(F.max(narrowest))
         .collect()

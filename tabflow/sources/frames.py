@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabflow.session import tuned
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -17,14 +19,14 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the same dataset as a stream: the files that are there, then those that are added."""
-    reader = spark.readStream.schema(schema)
+    reader = tuned(spark).readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may match either.

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tabflow.session import shared_folder
+from tabflow.session import shared_folder, tuned
 from tabflow.sources.csv_files import CsvExport
 from tabflow.sources.files import Location
 from tabflow.sources.tables import Table
@@ -21,7 +21,7 @@ class Workspace:
     """Everything a job stores lies under one root, on storage that all executors share."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = Location(spark, root)
 
     @classmethod

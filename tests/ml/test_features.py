@@ -16,9 +16,14 @@ def matrix(prepared):
     return np.array([row[1] for row in rows_of(prepared, "id", "features")])
 
 
-@pytest.mark.parametrize("inline, broadcast", [(160, 1 << 20), (0, 1 << 20), (0, 0)], ids=["inline", "broadcast", "joined"])
-def test_codes_follow_code_point_order_however_they_are_looked_up(table, workspace, scattered, monkeypatch, inline, broadcast):
-    monkeypatch.setattr(vocabulary, "INLINE_VALUES", inline)
+@pytest.mark.parametrize(
+    "inline, broadcast", [(1 << 20, 1 << 20), (0, 1 << 20), (0, 0)], ids=["inline", "broadcast", "joined"]
+)
+def test_codes_follow_code_point_order_however_they_are_looked_up(
+    table, workspace, scattered, monkeypatch, inline, broadcast
+):
+    monkeypatch.setattr(vocabulary, "INLINE_BYTES", inline)
+    monkeypatch.setattr(vocabulary, "_VALUES_PER_BUCKET", 2)
     monkeypatch.setattr(vocabulary, "BROADCAST_BYTES", broadcast)
     known = ["", "<30", ">30", "NO", "\N{FULLWIDTH TILDE}", "😀"]
     fitted = Vocabulary.fit(table("`a-b` string", [*reversed(known), "NO", None]), ["a-b"])
@@ -31,7 +36,9 @@ def test_codes_follow_code_point_order_however_they_are_looked_up(table, workspa
 
 def test_one_hot_puts_scaled_numbers_before_indicators(table):
     schema = "id int, t string, x double, same double, blank double"
-    train = table(schema, [(i, t, x, 0.1, None) for i, (t, x) in enumerate(zip([*"bacb", None] * 7, [0, 1, 2, 9, None] * 7))])
+    train = table(
+        schema, [(i, t, x, 0.1, None) for i, (t, x) in enumerate(zip([*"bacb", None] * 7, [0, 1, 2, 9, None] * 7))]
+    )
     fitted = Preparation(["t", "x", "same", "blank"]).fit(train)
     filled = np.array([0, 1, 2, 9, 1.5])
     scaled = (filled - filled.mean()) / filled.std()
@@ -52,7 +59,8 @@ def test_ordinal_codes_are_scaled_after_filling(table):
 def test_a_fill_word_that_training_never_needed_sets_no_indicator(table):
     asked = table("id int, t string", [(0, None)])
     for known, expected in [(["z", None], [1, 0]), (["y", "z"], [0, 0])]:
-        assert matrix(Preparation(["t"], text_fill="missing").fit(table("t string", known)).transform(asked)).tolist() == [expected]
+        fitted = Preparation(["t"], text_fill="missing").fit(table("t string", known))
+        assert matrix(fitted.transform(asked)).tolist() == [expected]
 
 
 def test_folds_fitted_together_equal_folds_fitted_alone(table):

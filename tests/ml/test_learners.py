@@ -50,7 +50,8 @@ def test_a_planted_signal_is_learned_and_survives_saving(rings, models, workspac
     held_out = rings.where("id >= 700")
     scored = models[name].transform(held_out).orderBy("id").collect()
     assert_probabilities(scored, LABELS)
-    assert len(scored) == 200 and np.mean([row.prediction == row.label for row in scored]) > (0.6 if name == "adaboost" else 0.85)
+    assert len(scored) == 200
+    assert np.mean([row.prediction == row.label for row in scored]) > (0.6 if name == "adaboost" else 0.85)
     reloaded = load_stage(save_next(models[name], workspace.root / name))
     assert reloaded.transform(held_out).orderBy("id").collect() == scored
 
@@ -59,7 +60,9 @@ def test_fits_do_not_depend_on_row_order_or_partitioning(rings, models):
     names = ["forest", "boosting", "network"]
     reordered = rings.where("id < 700").orderBy(F.desc("id")).repartition(3)
     for name, model in fit_models(reordered, RINGS, {name: LEARNERS[name] for name in names}).items():
-        assert rows_of(model.transform(rings), "id", "prediction") == rows_of(models[name].transform(rings), "id", "prediction")
+        assert rows_of(model.transform(rings), "id", "prediction") == rows_of(
+            models[name].transform(rings), "id", "prediction"
+        )
 
 
 @pytest.mark.parametrize("fan_in", [32, 2], ids=["summed at once", "summed in a tree"])
@@ -75,7 +78,21 @@ def test_sharding_does_not_change_a_fit(rings, examples, arrays, monkeypatch, fa
         monkeypatch.setattr(module, name, value)
     sharded = prepare(rings, RINGS).examples
     assert (examples.shards, sharded.shards) == (1, 3)
-    np.testing.assert_allclose([learner.fit(sharded).predict(arrays[0]) for learner in (boosting, adaboost)], expected, atol=1e-6)
+    np.testing.assert_allclose(
+        [learner.fit(sharded).predict(arrays[0]) for learner in (boosting, adaboost)], expected, atol=1e-6
+    )
+
+
+def test_a_fit_survives_losing_all_cached_rows(spark, examples, arrays, monkeypatch):
+    learner, one_pass = GradientBoosting(max_iter=80, max_depth=2), passes._one_pass
+    expected = learner.fit(examples).predict(arrays[0])
+
+    def after_losing_the_cache(*args):
+        spark.catalog.clearCache()
+        return one_pass(*args)
+
+    monkeypatch.setattr(passes, "_one_pass", after_losing_the_cache)
+    np.testing.assert_array_equal(learner.fit(examples).predict(arrays[0]), expected)
 
 
 def test_a_network_is_learned_from_mixed_shards(rings, arrays, monkeypatch):
@@ -93,7 +110,9 @@ def test_both_logistic_solvers_reach_the_minimum(examples, arrays):
     learner, expected = LogisticRegression(c=0.01), softmax(design @ weights)
     single = [row.output for row in learner.fit(examples).transform(examples.rows).collect()]
     np.testing.assert_allclose(single, expected, atol=2e-3)
-    np.testing.assert_allclose(LogisticRegression.fit_many([learner], examples)[0][0].predict(features), expected, atol=2e-3)
+    np.testing.assert_allclose(
+        LogisticRegression.fit_many([learner], examples)[0][0].predict(features), expected, atol=2e-3
+    )
 
 
 def test_adaboost_follows_samme_round_by_round(examples, arrays):
@@ -106,7 +125,9 @@ def test_adaboost_follows_samme_round_by_round(examples, arrays):
 
     for stump in AdaBoost(rounds=8).stumps(examples):
         goes_left = features[:, stump.feature] <= stump.threshold
-        assert impurity(goes_left) <= 0.005 + min(impurity(values <= cut) for values in features.T for cut in np.unique(values))
+        assert impurity(goes_left) <= 0.005 + min(
+            impurity(values <= cut) for values in features.T for cut in np.unique(values)
+        )
         assert stump.left_class == np.bincount(labels[goes_left], weights[goes_left]).argmax()
         guesses = np.where(goes_left, stump.left_class, stump.right_class)
         error = weights[guesses != labels].sum()
@@ -147,7 +168,8 @@ def test_boosting_stops_early_and_shorter_limits_share_the_fit(examples):
 
 def test_backpropagation_matches_finite_differences():
     generator, sizes = np.random.default_rng(13), [3, 5, 4, 3]
-    weights, features, labels = generator.normal(size=weight_count(sizes)), generator.normal(size=(8, 3)), np.arange(8) % 3
+    weights = generator.normal(size=weight_count(sizes))
+    features, labels = generator.normal(size=(8, 3)), np.arange(8) % 3
 
     def loss(point):
         return -np.log(forward(split_layers(sizes, point), features)[-1][np.arange(8), labels]).sum()

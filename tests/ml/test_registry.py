@@ -32,7 +32,10 @@ def test_a_promotion_archives_the_previous_holder(workspace, model):
     registry.tracker.record(runs)
     assert [registry.publish(run.id, {"name": run.name}) for run in [*runs, runs[1]]] == [1, 2, 2]
     assert Registry(workspace, "other").register({runs[1].id: {}}) == {runs[1].id: 1}
-    assert rows_of(registry.versions(), "version", "stage", "tags.name") == [(1, "Archived", "a"), (2, "Production", "b")]
+    assert rows_of(registry.versions(), "version", "stage", "tags.name") == [
+        (1, "Archived", "a"),
+        (2, "Production", "b"),
+    ]
 
     path = registry.tracker.model_location(runs[0].id).path
     assert [registry.load(choice).version for choice in ("Production", 1, path)] == [2, 1, None]

@@ -22,11 +22,21 @@ def test_only_values_strictly_outside_a_fence_are_dropped(table, last, kept):
 
 
 def test_each_fence_is_fitted_on_the_rows_that_are_left(table):
-    rows = table("a int, blank int, b int", [(a, None, b) for a, b in [(1, 1), (2, 2), (3, 3), (4, 4), (5, 11), (100, 12)]])
+    rows = table(
+        "a int, blank int, b int", [(a, None, b) for a, b in [(1, 1), (2, 2), (3, 3), (4, 4), (5, 11), (100, 12)]]
+    )
     fences = outliers.fit_fences(rows, ["a", "blank", "b"])
     assert outliers.count_removals(rows, fences) == [(6, 1), (5, 0), (5, 1)]
 
 
+def test_fences_fitted_ahead_equal_fences_fitted_in_turn(table):
+    values = np.random.default_rng(16).standard_cauchy((400, 5)).cumsum(axis=1)
+    fences = outliers.fit_fences(table(", ".join(f"{name} double" for name in "abcde"), map(tuple, values)), [*"abcde"])
+    for position, fence in enumerate(fences):
+        assert [fence.q1, fence.q3] == pytest.approx(np.quantile(values[:, position], [0.25, 0.75]))
+        values = values[(fence.lower <= values[:, position]) & (values[:, position] <= fence.upper)]
+
+
 def test_sketched_quartiles_are_within_their_rank_error(table):
     values = np.random.default_rng(4).lognormal(size=30_000)
     (fence,) = outliers.fit_fences(table("x double", values), ["x"], approximate=True)

@@ -38,7 +38,10 @@ def test_failing_fields_are_null_and_the_others_typed(bodies):
 
 
 def test_batch_cells_are_positional(bodies):
-    usable = ['{"data": [[" 1.9", " x ", "extra"], [2], [], [null, "N/A"]], "batch_number": 3}', '{"batch_number": 4, "data": []}']
+    usable = [
+        '{"data": [[" 1.9", " x ", "extra"], [2], [], [null, "N/A"]], "batch_number": 3}',
+        '{"batch_number": 4, "data": []}',
+    ]
     unusable = [
         '{"batch_number": "3", "data": []}',
         '{"batch_number": 3.5, "data": []}',

@@ -28,7 +28,15 @@ def test_classes_of_either_column_count(table):
 def test_auc_equals_the_share_of_rightly_ordered_pairs(table, scattered):
     generator = random.Random(8)
     clean = [(generator.choice([0, 0, 1, 3]), [round(generator.random(), 1) for _ in range(4)]) for _ in range(300)]
-    unusable = [(0, None), (0, [0.5]), (0, [NAN, 0, 0, 0]), (0, [None, 0, 0, 0]), (None, [0] * 4), (4, [0] * 4), (-1, [0] * 4)]
+    unusable = [
+        (0, None),
+        (0, [0.5]),
+        (0, [NAN, 0, 0, 0]),
+        (0, [None, 0, 0, 0]),
+        (None, [0] * 4),
+        (4, [0] * 4),
+        (-1, [0] * 4),
+    ]
     rows = [("mixed", *row) for row in clean + unusable] + [("one class", 1, [0.2, 0.8]), ("no lists", 0, None)]
 
     def area(positive):

@@ -28,7 +28,9 @@ def samples(table):
 
 @pytest.fixture
 def timed_calls(table):
-    return lambda spans: table("started_at timestamp, latency_s double", [(at(start), length) for start, length in spans])
+    return lambda spans: table(
+        "started_at timestamp, latency_s double", [(at(start), length) for start, length in spans]
+    )
 
 
 def test_counters_bridge_gaps_and_restarts(samples):
@@ -38,7 +40,9 @@ def test_counters_bridge_gaps_and_restarts(samples):
 
 
 def test_a_reading_holds_until_the_next_or_for_under_five_minutes(samples):
-    totals = counters.instant_totals(samples(({}, [(0, 1), (1, 9), (60, 2), (61, 3)]), ({"status": "s"}, [(0, 5)])), {"m": "status"})
+    totals = counters.instant_totals(
+        samples(({}, [(0, 1), (1, 9), (60, 2), (61, 3)]), ({"status": "s"}, [(0, 5)])), {"m": ["status"]}
+    )
     own = [(at(60 * minute), "", total) for minute, total in enumerate([1, 2, 3, 3, 3, 3, 3])]
     assert_same_rows(rows_of(totals, "evaluated_at", "label", "total"), own + [(at(60 * m), "s", 5) for m in range(5)])
 
@@ -59,7 +63,8 @@ def test_quantiles_from_scraped_buckets(samples, buckets, expected):
 
 def test_a_latency_on_a_bound_falls_in_that_bucket(timed_calls):
     rows = timed_calls((0, latency) for latency in [0, 0.1, *[0.5] * 6, 20, 20, None, NAN, -1, float("inf")])
-    assert rows_of(calls.latency_histogram(rows, [], [0.1, 0.5]), "le", "bucket_calls") == [("+Inf", 10), ("0.1", 2), ("0.5", 8)]
+    histogram = calls.latency_histogram(rows, [], [0.1, 0.5])
+    assert rows_of(histogram, "le", "bucket_calls") == [("+Inf", 10), ("0.1", 2), ("0.5", 8)]
     assert_same_rows(calls.histogram_quantiles(rows, [], bounds=[0.1, 0.5]).collect(), [(at(0), 10, 0.3, 0.5, 0.5)])
 
 

@@ -60,7 +60,9 @@ def test_sketches_stay_within_their_bounds(table):
 
 def test_correlations_use_pairwise_complete_rows(table):
     generator = np.random.default_rng(6)
-    frame = pd.DataFrame(generator.normal(size=(200, 2)), columns=["a", "b"]).assign(c=lambda f: 0.1 * f.b - f.a, same=0.1)
+    frame = pd.DataFrame(generator.normal(size=(200, 2)), columns=["a", "b"]).assign(
+        c=lambda f: 0.1 * f.b - f.a, same=0.1
+    )
     frame = frame.mask(generator.random(frame.shape) < 0.2)
     rows = table("a double, b double, c double, same double", frame.itertuples(index=False, name=None))
     expected = [
@@ -108,7 +110,9 @@ def test_report_finds_planted_problems(table):
         for i in range(240)
     ]
     schema = "id int, n int, twice int, same string, code string, gappy string, also int"
-    report = exploratory_report(table(schema, rows + rows[:1]), ["id"]).toPandas().fillna({"column_name": "", "other_column": ""})
+    report = exploratory_report(table(schema, rows + rows[:1]), ["id"]).toPandas().fillna(
+        {"column_name": "", "other_column": ""}
+    )
     found = {tuple(row[:4]): row[4] for row in report.itertuples(index=False)}
     assert len(found) == len(report)
     assert found["overview", "", "", "duplicate_rows"] == 1

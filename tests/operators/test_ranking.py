@@ -14,7 +14,9 @@ PROBABILITIES = [0, 0.25, 0.5, 0.99, 1]
 
 def test_running_totals_carry_across_ranges(table, scattered):
     generator = random.Random(1)
-    rows = [(generator.choice(["hot", "hot", "hot", "a", "z", None]), at, generator.randint(-5, 5)) for at in range(600)]
+    rows = [
+        (generator.choice(["hot", "hot", "hot", "a", "z", None]), at, generator.randint(-5, 5)) for at in range(600)
+    ]
     totals = ranking.running_totals(table("g string, at int, n int", rows), ["g"], ["at"], {"total": F.col("n")})
     expected = pd.DataFrame(rows, columns=["g", "at", "n"]).groupby("g", dropna=False).n.cumsum()
     assert_same_rows(totals.collect(), [(*row, total) for row, total in zip(rows, expected)])
@@ -60,7 +62,9 @@ def test_quantiles_interpolate_and_skip_what_is_not_finite(table):
 
 def test_grouped_quantiles_weigh_values_by_their_counts(table, scattered):
     generator = random.Random(3)
-    counts = [(g, float(v), generator.randint(1, 9)) for g, size in [("a", 200), ("b", 1), (None, 2)] for v in range(size)]
+    counts = [
+        (g, float(v), generator.randint(1, 9)) for g, size in [("a", 200), ("b", 1), (None, 2)] for v in range(size)
+    ]
     found = grouped_quantiles(table("g string, value double, row_count bigint", counts), ["g"], {"q": 0.3, "m": 0.5})
     values = {g: [v for group, v, n in counts if group == g for _ in range(n)] for g in ("a", "b", None)}
     assert_same_rows(found.collect(), [(g, len(v), *np.quantile(v, [0.3, 0.5])) for g, v in values.items()])

@@ -14,7 +14,9 @@ def at(second):
 
 @pytest.fixture
 def tracked(table):
-    listed = [(run, "e", None, None, at(second), "FINISHED", None) for run, second in [("a", 2), ("b", 1), ("c", 0), ("d", 0)]]
+    listed = [
+        (run, "e", None, None, at(second), "FINISHED", None) for run, second in [("a", 2), ("b", 1), ("c", 0), ("d", 0)]
+    ]
     entries = [
         ("a", 5, "metric", "f1", None, 0.9),
         ("a", 4, "metric", "f1", None, 0.1),
@@ -63,7 +65,12 @@ def replay(events):
                 held.update({other: "Archived" for other in held if held[other] == stage})
             held[version] = stage
     return [
-        (model, version, stage, stage in versions.SERVING_STAGES and version == max(v for v in held if held[v] == stage))
+        (
+            model,
+            version,
+            stage,
+            stage in versions.SERVING_STAGES and version == max(v for v in held if held[v] == stage),
+        )
         for model, held in stages.items()
         for version, stage in held.items()
     ]

@@ -51,7 +51,9 @@ def test_splitting_does_not_shuffle_the_rows(labelled, capsys):
 
 
 def test_three_way_split_assigns_copies_separately(table):
-    rows = number_copies(table("id int, label string", [(0, "a")] * 67 + [(i, None) for i in range(1, 34)] + [(99, "z")]))
+    rows = number_copies(
+        table("id int, label string", [(0, "a")] * 67 + [(i, None) for i in range(1, 34)] + [(99, "z")])
+    )
     split = splits.three_way_split(rows, ["id", COPY], "label")
     assert Counter(rows_of(split.rows, "label", "split")) == {
         **{("a", "train"): 46, ("a", "validation"): 10, ("a", "test"): 11},

@@ -22,10 +22,14 @@ from tests.support import assert_matches_sql, assert_probabilities, rows_of
 def fetches(table):
     def build(**elevations_by_fetch):
         payloads = {
-            int(name[1:]): "<html>" if rows is None else json.dumps({"batch_number": 1, "data": [[cell] for cell in rows]})
+            int(name[1:]): "<html>" if rows is None else json.dumps(
+                {"batch_number": 1, "data": [[cell] for cell in rows]}
+            )
             for name, rows in elevations_by_fetch.items()
         }
-        return table(schema.FETCHES_SCHEMA, [(fetch, datetime.now(UTC), payload) for fetch, payload in payloads.items()])
+        return table(
+            schema.FETCHES_SCHEMA, [(fetch, datetime.now(UTC), payload) for fetch, payload in payloads.items()]
+        )
 
     return build
 
@@ -58,7 +62,8 @@ def test_the_clean_table_does_not_depend_on_arrival_order(spark, workspace, tiny
     archive = read_dataset(spark, tiny_dir, "cover_batches")
     late = F.col("fetch_id") == archive.agg(F.min("fetch_id")).first()[0]
     for arriving in (archive.where(~late), archive.where(late)):
-        periodic.start_periodic(workspace, land(workspace, arriving), retrain=False, poll_seconds=None).awaitTermination()
+        landing = land(workspace, arriving)
+        periodic.start_periodic(workspace, landing, retrain=False, poll_seconds=None).awaitTermination()
     clean = cleaning.clean_table(workspace).read().select("as_of_fetch_id", *schema.VALUES)
     assert_matches_sql(clean, sql.REFRESHED_ROWS, tiny_dir)
 
@@ -87,7 +92,10 @@ def test_a_crash_after_promotion_registers_nothing_twice(spark, workspace, tiny_
     drain(land(workspace, fetches(f2=[2600])))
 
     versions = Registry(workspace, schema.MODEL_NAME).versions()
-    assert rows_of(versions, "version", "stage", "tags.best_model") == [(1, "Archived", "logreg"), (2, "Production", "logreg")]
+    assert rows_of(versions, "version", "stage", "tags.best_model") == [
+        (1, "Archived", "logreg"),
+        (2, "Production", "logreg"),
+    ]
     assert raw.read().count() == rows_before + 2
     assert workspace.table("training_runs").read().count() == periodic.retraining_history(workspace).read().count() == 4
 
@@ -155,8 +163,9 @@ def test_single_models_classify_cover(spark, small_dir, job):
 
 
 def test_adaboost_report_replays_to_its_own_accuracy(spark, tiny_dir):
-    rows = read_dataset(spark, tiny_dir, "cover_raw").where("cover_type between 1 and 7").dropna(subset=schema.MEASUREMENTS)
-    rows, stumps = rows.toPandas(), models.adaboost_rounds(spark, tiny_dir).collect()
+    rows = read_dataset(spark, tiny_dir, "cover_raw").where("cover_type between 1 and 7")
+    rows = rows.dropna(subset=schema.MEASUREMENTS).toPandas()
+    stumps = models.adaboost_rounds(spark, tiny_dir).collect()
     votes = np.zeros((len(rows), 8))
     for stump in stumps:
         guesses = np.where(rows[stump.feature_name] <= stump.threshold, stump.left_class, stump.right_class)

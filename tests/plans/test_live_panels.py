@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabflow import cli
 from tabflow.plans.monitoring import live_panels
+from tabflow.session import CLUSTER_TUNING
 from tabflow.sources.frames import read_dataset
 from tabflow.streaming.live_table import LiveTable
 from tests.support import assert_same_rows, rows_of
@@ -20,12 +21,17 @@ def test_every_panel_equals_its_batch_result_after_late_calls_and_a_restart(spar
     calls = read_dataset(spark, tiny_dir, "api_calls")
     for half in (0, 1):
         arrive(workspace, calls.where(F.pmod(F.hash("logged_at"), F.lit(2)) == half))
-        assert cli.main(["--workspace", workspace.root.path, "monitor-calls", workspace.path("api_calls.parquet"), "--once"]) == 0
+        assert cli.main(
+            ["--workspace", workspace.root.path, "monitor-calls", workspace.path("api_calls.parquet"), "--once"]
+        ) == 0
     for panel in live_panels.PANELS:
         assert_same_rows(panel.table(workspace).read().collect(), panel.aggregate(calls).collect())
 
 
-def test_replays_and_compaction_count_nothing_twice(workspace, table, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, CLUSTER_TUNING], ids=["state in memory", "state on disk"])
+def test_replays_and_compaction_count_nothing_twice(workspace, table, monkeypatch, setting, settings):
+    for name, value in settings.items():
+        setting(name, value)
     live = LiveTable(workspace, "by_status", ["status"], compact_every=2)
     for statuses in ([200, 500], [200], [404]):
         stream = arrive(workspace, table(live_panels.CALLS_SCHEMA, [{"status": status} for status in statuses]))
@@ -55,8 +61,12 @@ def test_a_late_call_counts_unless_a_lateness_is_set(workspace, table, lateness,
 
 def test_a_lateness_bounds_the_state_of_the_gauge(workspace, table):
     noon = datetime(2025, 1, 1, 12, tzinfo=UTC)
-    calls = [{"started_at": noon + timedelta(hours=hours), "endpoint": "/predict", "latency_s": 1.0} for hours in (0, 5)]
-    query = live_panels.IN_FLIGHT.follow(workspace, arrive(workspace, table(live_panels.CALLS_SCHEMA, calls)), lateness="1 hour")
+    calls = [
+        {"started_at": noon + timedelta(hours=hours), "endpoint": "/predict", "latency_s": 1.0} for hours in (0, 5)
+    ]
+    query = live_panels.IN_FLIGHT.follow(
+        workspace, arrive(workspace, table(live_panels.CALLS_SCHEMA, calls)), lateness="1 hour"
+    )
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     assert live_panels.IN_FLIGHT.table(workspace).read().count() == 2

@@ -11,7 +11,7 @@ from tabflow.ml.linear import LogisticRegression
 from tabflow.ml.registry import Registry
 from tabflow.ml.trees import DecisionTree
 from tabflow.plans.readmission import cleaning, models, scoring, storage, training
-from tabflow.plans.readmission.schema import MODEL_NAME
+from tabflow.plans.readmission.schema import MODEL_NAME, TEXT_FEATURES
 from tabflow.plans.serving import REQUESTS_SCHEMA, read_requests
 from tabflow.sources.frames import read_dataset
 from tabflow.sources.workspace import Workspace
@@ -44,12 +44,23 @@ def test_stored_splits_hold_every_row_once(spark, tiny_dir, encounters):
     assert Counter(row["split"] for row in splits.collect()) == {"train": 700, "validation": 150, "test": 150}
 
 
+def test_unseen_validation_values_are_those_of_the_stored_split(spark, workspace, tiny_dir, encounters):
+    storage.store_splits(workspace, encounters)
+    train, validation = (storage.split_table(workspace, name).read().toPandas() for name in ("train", "validation"))
+    expected = Counter(
+        (name, value) for name in TEXT_FEATURES for value in validation[name] if value not in {*train[name], "?", None}
+    )
+    assert {row[:2]: row.row_count for row in models.unseen_in_validation(spark, tiny_dir).collect()} == expected
+
+
 def test_stored_batches_hold_every_row_once(spark, workspace, tiny_dir, encounters):
     storage.store_batches(workspace, encounters, size=400)
     assert rows_of(workspace.table(storage.BATCHES_TABLE).read(), *encounters.columns) == rows_of(encounters)
     manifest = [(0, 400, 0, 399, 400), (1, 400, 400, 799, 800), (2, 200, 800, 999, 1000)]
     assert rows_of(workspace.table(storage.MANIFEST_TABLE).read()) == manifest
-    assert [row[:4] for row in rows_of(storage.stored_batches(spark, tiny_dir))] == [(n, 0, 1000, 1000) for n in range(1000)]
+    assert [row[:4] for row in rows_of(storage.stored_batches(spark, tiny_dir))] == [
+        (n, 0, 1000, 1000) for n in range(1000)
+    ]
 
 
 def test_the_best_validation_score_is_published(trained):
@@ -81,7 +92,9 @@ def test_reloaded_models_score_as_before_and_a_broken_one_is_skipped(trained):
 
 def test_cumulative_training_resumes_at_the_failed_step(workspace, encounters, monkeypatch):
     monkeypatch.setattr(training, "CANDIDATES", {"stump": DecisionTree(1), "logistic": LogisticRegression(max_iter=10)})
-    narrow = encounters.select("encounter_id", "patient_nbr", "age", "number_inpatient", "num_lab_procedures", "readmitted")
+    narrow = encounters.select(
+        "encounter_id", "patient_nbr", "age", "number_inpatient", "num_lab_procedures", "readmitted"
+    )
     export, attempts, clean_batch = storage.export_encounters(workspace, narrow), Counter(), training.clean_batch
 
     def flaky(rows):
@@ -129,15 +142,22 @@ def test_streams_agree_with_bulk_scoring_across_a_restart(spark, trained, tiny_d
 
     bulk = scoring.score_requests(workspace, requests).fillna("unknown").join(requests, "request_id")
     events = workspace.table(scoring.EVENTS_TABLE).read()
-    assert rows_of(events, "request_id", "status", "prediction_class") == rows_of(bulk, "request_id", "status", "prediction")
+    assert rows_of(events, "request_id", "status", "prediction_class") == rows_of(
+        bulk, "request_id", "status", "prediction"
+    )
     expected = Counter((row.received_at.replace(second=0, microsecond=0), row.prediction) for row in bulk.collect())
     columns = {"failed": "unknown", "predicted_no": "NO", "predicted_under_30": "<30", "predicted_over_30": ">30"}
     minutes = scoring.dashboard(workspace).read().collect()
-    assert Counter({(row.window_start, label): row[name] for row in minutes for name, label in columns.items()}) == expected
+    assert Counter(
+        {(row.window_start, label): row[name] for row in minutes for name, label in columns.items()}
+    ) == expected
 
 
 def test_without_a_model_the_stream_emits_not_found(workspace, table):
-    requests = table(REQUESTS_SCHEMA, [(n, datetime.now(UTC), "readmission", body) for n, body in enumerate(['{"features": {}}', "x"])])
+    requests = table(
+        REQUESTS_SCHEMA,
+        [(n, datetime.now(UTC), "readmission", body) for n, body in enumerate(['{"features": {}}', "x"])],
+    )
     scoring.start_scoring(workspace, arrive(workspace, requests)).awaitTermination()
     assert rows_of(workspace.table(scoring.EVENTS_TABLE).read().drop("received_at")) == [
         (0, 404, "failed", "unknown", "model_not_found"),

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 import numpy as np
-import pytest
 
 from tabflow import cli
 from tabflow.plans.regression import forests, linear
@@ -14,7 +13,9 @@ from tests.support import assert_same_rows, rows_of
 
 def test_terms_equal_a_direct_solution(spark, small_dir):
     samples = read_samples(spark, small_dir, PROGRESSION).toPandas()
-    terms, (squares,), *_ = np.linalg.lstsq(np.column_stack([np.ones(len(samples)), samples[list(FEATURES)]]), samples.progression)
+    terms, (squares,), *_ = np.linalg.lstsq(
+        np.column_stack([np.ones(len(samples)), samples[list(FEATURES)]]), samples.progression
+    )
     mse = squares / len(samples)
     quality = len(samples), mse, mse**0.5, 1 - mse / samples.progression.var(ddof=0)
     expected = [(*term, *quality) for term in zip(["intercept", *FEATURES], terms)]
@@ -50,14 +51,18 @@ def test_commands_train_and_answer_each_arriving_request_once(workspace, table,
 def test_the_forest_explains_held_out_progression(spark, small_dir):
     rows = forests.holdout_predictions(spark, small_dir).toPandas()
     test, train = rows[rows.is_test], rows[~rows.is_test]
-    assert len(test) == -(-len(rows) // 4) and rows.prediction.between(train.progression.min(), train.progression.max()).all()
+    assert len(test) == -(-len(rows) // 4) and rows.prediction.between(
+        train.progression.min(), train.progression.max()
+    ).all()
     assert 1 - ((test.progression - test.prediction) ** 2).mean() / test.progression.var(ddof=0) >= 0.6
 
 
 def test_sizes_are_children_of_one_run(spark, small_dir):
     rows = forests.nested_sweep(spark, small_dir).collect()
     assert [row.n_estimators for row in rows] == [20, 40, 60, 80] and all(row.r2 >= 0.6 for row in rows)
-    assert len({row.parent_run_id for row in rows}) == 1 and len({row.run_id for row in rows} | {rows[0].parent_run_id}) == 5
+    assert len({row.parent_run_id for row in rows}) == 1 and len(
+        {row.run_id for row in rows} | {rows[0].parent_run_id}
+    ) == 5
 
 
 def test_deeper_forests_win_the_grid(spark, tiny_dir):

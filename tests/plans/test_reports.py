@@ -14,7 +14,8 @@ from tests.support import rows_of
 
 def test_random_holdout_states_its_sizes(spark, tiny_dir):
     rows = sampling.random_holdout(spark, tiny_dir).toPandas()
-    assert {*rows.total_rows} == {len(rows)} and {*rows.test_rows} == {(rows.split == "test").sum()} == {-(-len(rows) // 5)}
+    assert {*rows.total_rows} == {len(rows)}
+    assert {*rows.test_rows} == {(rows.split == "test").sum()} == {-(-len(rows) // 5)}
 
 
 def test_stratified_holdout_states_each_quota(spark, small_dir):
@@ -26,13 +27,18 @@ def test_stratified_holdout_states_each_quota(spark, small_dir):
 
 
 def test_every_labelled_penguin_has_a_fold_in_every_repeat(spark, tiny_dir):
-    folds = sampling.repeated_folds(spark, tiny_dir).toPandas().pivot(index="record_id", columns="repeat_idx", values="fold")
+    folds = sampling.repeated_folds(spark, tiny_dir).toPandas().pivot(
+        index="record_id", columns="repeat_idx", values="fold"
+    )
     assert list(folds.columns) == list(range(5)) and folds.isin(range(10)).all(axis=None)
 
 
 def test_the_wide_crosstab_has_a_column_per_island(spark, tiny_dir):
     wide = {row.species: row for row in profiles.species_by_island_wide(spark, tiny_dir).collect()}
-    assert all(wide[species][island] == count for species, island, count in profiles.species_by_island(spark, tiny_dir).collect())
+    assert all(
+        wide[species][island] == count
+        for species, island, count in profiles.species_by_island(spark, tiny_dir).collect()
+    )
 
 
 def test_the_encounter_report_flags_the_mostly_unknown_weight(spark, tiny_dir):

@@ -26,7 +26,16 @@ def check(table):
 
 
 def test_parse_int_truncates_and_nulls_junk(check):
-    readable = {" 12.7 ": 12, "-12.7": -12, "1e3": 1000, "+5": 5, ".9": 0, "7.": 7, "\xa08\t": 8, "-2147483648.9": -(2**31)}
+    readable = {
+        " 12.7 ": 12,
+        "-12.7": -12,
+        "1e3": 1000,
+        "+5": 5,
+        ".9": 0,
+        "7.": 7,
+        "\xa08\t": 8,
+        "-2147483648.9": -(2**31),
+    }
     junk = ["N/A", "4,5", "1d", "inf", "nan", "0x1F", "+-1", "", None, "2147483648", "1e999", "١٢", "1\n2"]
     check(numbers.parse_int, readable | dict.fromkeys(junk))
 
@@ -76,7 +85,18 @@ def test_clean_category_fills_only_null_and_nan(check):
 
 def test_documents_must_be_one_whole_object(check):
     # Broken bodies, made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1', "[]", "null", "", None]
+    broken = [
+        '{"a": 1} x',
+        '{"a": 1}]',
+        '{"a": 1}, {"a": 2}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1',
+        "[]",
+        "null",
+        "",
+        None,
+    ]
     whole = {' {"a": 1, "a": "2", "b": [1]}\n': "2", "{}": "absent", '{"A": 1}': "absent", '{"a": [1, 2]}': "[1,2]"}
 
     def field(body):

@@ -11,7 +11,19 @@ from tabflow.sources.workspace import Execution
 from tests.support import rows_of
 
 # Text that is hard on file formats, made up for the test.
-AWKWARD = [" padded ", 'a "quote"', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", "#x", "ñ😀", "\t"]
+AWKWARD = [
+    " padded ",
+    'a "quote"',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "#x",
+    "ñ😀",
+    "\t",
+]
 
 
 def test_a_cluster_needs_a_shared_folder():
