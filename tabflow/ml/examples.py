@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tabflow.ml.vocabulary import FOLD
 # A small table is cut into up to SMALL_SHARDS parts of at least SMALL_SHARD_ROWS; a large one by rows and cells.
 SMALL_SHARDS = 8
 SMALL_SHARD_ROWS = 3000
-SHARD_ROWS = 100_000
+SHARD_ROWS = 50_000
 SHARD_CELLS = 8_000_000
 MAX_SHARDS = 20_000
 
@@ -40,7 +41,7 @@ class Examples:
 def shard_count(count: int, width: int, folds: int) -> int:
     """The partitions per fold. It depends on the data alone, so a fit gives the same model on any cluster."""
     small = min(count // SMALL_SHARD_ROWS, SMALL_SHARDS // folds)
-    return min(max(1, small, count // SHARD_ROWS, count * width // SHARD_CELLS), MAX_SHARDS)
+    return min(max(1, small, math.ceil(count / SHARD_ROWS), math.ceil(count * width / SHARD_CELLS)), MAX_SHARDS)
 
 
 def arrange(rows: DataFrame, folds: int, shards: int) -> DataFrame:

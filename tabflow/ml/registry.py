@@ -26,6 +26,11 @@ class ModelNotFound(LookupError):
     """No saved model answers to a stage, version or path."""
 
 
+class Version(NamedTuple):
+    number: int
+    run_id: str
+
+
 class Served(NamedTuple):
     """A loaded model and its version, which is None if it was loaded by path."""
 
@@ -73,10 +78,11 @@ class Registry:
     def versions(self) -> DataFrame:
         return model_versions(self._log(), keep=["tags"])
 
-    def resolve(self, choice: str | int = PRODUCTION) -> tuple[int, str] | None:
-        """The version and run id that a version number or a stage stands for; of several in a stage, the highest."""
+    def resolve(self, choice: str | int = PRODUCTION) -> Version | None:
+        """The version that a number or a stage stands for; of several in a stage, the highest."""
         chosen = F.col("version") == choice if isinstance(choice, int) else F.col("stage") == choice
-        return self.versions().where(chosen).agg(F.max(F.struct("version", "run_id"))).first()[0]
+        highest = self.versions().where(chosen).orderBy(F.desc("version")).first()
+        return Version(highest.version, highest.run_id) if highest else None
 
     def load(self, choice: str | int = PRODUCTION) -> Served:
         """Load by version number, by stage, or from the path of a saved model."""
@@ -85,7 +91,7 @@ class Registry:
             if location.exists():
                 return Served(load_stage(location), None)
         elif found := self.resolve(choice):
-            return Served(self.tracker.load_model(found[1]), found[0])
+            return Served(self.tracker.load_model(found.run_id), found.number)
         raise ModelNotFound(f"There is no model {self.model_name!r} for {choice!r}")
 
     def _log(self) -> DataFrame:

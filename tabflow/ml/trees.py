@@ -23,8 +23,9 @@ from tabflow.session import concurrently, shared_folder
 # Spark ML grows no deeper than this.
 DEEPEST = 30
 
-# A leaf holds at least this share of the rows, so a tree of unlimited depth does not grow with the data for ever.
-SMALLEST_LEAF_SHARE = 1e-5
+# A forest is held in one place, so it may not grow with the data for ever. Each leaf must hold a large enough share
+# of the rows to keep the forest within this many leaves; that changes nothing while rows times trees are fewer.
+MAX_FOREST_LEAVES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class RandomForest(Learner):
             maxDepth=depth,
             featureSubsetStrategy=str(self.max_features or "sqrt"),
             maxBins=self.max_bins,
-            minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
+            minWeightFractionPerNode=self.trees / MAX_FOREST_LEAVES,
             cacheNodeIds=depth >= 10,
             seed=self.seed,
         )

@@ -16,7 +16,9 @@ from tabflow.functions.columns import constant
 from tabflow.functions.numbers import finite, percent
 from tabflow.functions.times import add_seconds, floor_time, ticks_between
 from tabflow.operators.outliers import SKETCH_ACCURACY
+from tabflow.operators.quantiles import grouped_quantiles
 from tabflow.operators.ranking import running_totals
+from tabflow.session import cut_lineage
 
 # The upper bounds, in seconds, of the usual latency histogram. An unbounded bucket follows them.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
@@ -179,20 +181,18 @@ def in_flight_timeline(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def error_series_summary(calls: DataFrame, by: Sequence[str], seconds: int = 60) -> DataFrame:
-    """The legend of each label's error percentage over time: last, maximum, mean and percentiles. For tables only.
-
-    A series has one point per window however busy it is, so its size is bounded by the time span.
-    """
-    points = calls.groupBy(*by, floor_time(F.col("started_at"), seconds).alias("window_start")).agg(
-        F.count("error_type").alias("errors"), F.count("*").alias("calls")
-    )
-    share = percent(F.col("errors"), F.col("calls"))
-    return points.groupBy(*by).agg(
+    """The legend of each label's error percentage over time: last, maximum, mean and percentiles. For tables only."""
+    errors, total = F.count("error_type"), F.count("*")
+    points = calls.groupBy(*by, floor_time(F.col("started_at"), seconds).alias("window_start"))
+    points = cut_lineage(points.agg(percent(errors, total).alias("value"), ERROR_BANDS.of(errors, total).alias("band")))
+    legends = points.groupBy(F.struct(*by).alias("series")).agg(
         F.count("*").alias("points"),
-        F.max_by(share, "window_start").alias("last_percent"),
-        F.max(share).alias("max_percent"),
-        F.avg(share).alias("mean_percent"),
-        F.percentile(share, 0.95).alias("p95_percent"),
-        F.percentile(share, 0.99).alias("p99_percent"),
-        F.max_by(ERROR_BANDS.of(F.col("errors"), F.col("calls")), "window_start").alias("band"),
+        F.max_by("value", "window_start").alias("last_percent"),
+        F.max("value").alias("max_percent"),
+        F.avg("value").alias("mean_percent"),
+        F.max_by("band", "window_start").alias("band"),
     )
+    counts = points.groupBy(F.struct(*by).alias("series"), "value").agg(F.count("*").alias("row_count"))
+    percentiles = {"p95_percent": 0.95, "p99_percent": 0.99}
+    summaries = legends.join(grouped_quantiles(counts, ["series"], percentiles), "series")
+    return summaries.select("series.*", "points", "last_percent", "max_percent", "mean_percent", *percentiles, "band")

@@ -26,16 +26,24 @@ def _group(by: Sequence[str]) -> Column:
     return F.struct(*map(quoted, by))
 
 
+def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left-join a table whose size the caller has bounded. Null equals null, and without `by` all rows match."""
+    if not by:
+        listed = per_group.agg(F.collect_list(F.struct("*"))).scalar()
+        return rows.withColumn("_listed", listed).select("*", F.inline_outer("_listed")).drop("_listed")
+    keyed = per_group.withColumn("_of", _group(by)).drop(*by)
+    return rows.join(F.broadcast(keyed), _group(by) == F.col("_of"), "left").drop("_of")
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each entry of `totals`, its sum over the group's rows up to and including the current one.
 
-    `order` must be unique within a group and the summed values must not be null.
+    `order` must be unique within a group. The summed values must not be null, nor use the columns `by`.
     """
     amounts = {name: amount.cast("bigint") for name, amount in totals.items()}
+    ranged = rows.repartitionByRange(*map(quoted, [*by, *order])).withColumn("_range", F.spark_partition_id())
     # Range bounds are sampled, so the rows are pinned to their ranges before they are read twice.
-    ranged = cut_lineage(
-        rows.repartitionByRange(*map(quoted, [*by, *order])).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", _group(by))
+    ranged = cut_lineage(ranged.withColumn("_group", _group(by)).drop(*by))
 
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -44,11 +52,14 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], tot
         .select("_group", "_range", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))
         .dropna()
     )
-    so_far = Window.partitionBy("_group", "_range").orderBy(*map(quoted, order))
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Only the first group of a range can have begun earlier, so `carried` has at most one row per partition.
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").select(
-        *map(quoted, rows.columns),
+    started = ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
+
+    so_far = Window.partitionBy("_range", "_group").orderBy(*map(quoted, order))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Hashing the ranges would pile some of them up in one task, so each is sent to the partition of its number.
+    return started.repartitionById(ranged.rdd.getNumPartitions() or 1, "_range").select(
+        *(f"_group.{quoted(name)}" if name in by else quoted(name) for name in rows.columns),
         *(
             (F.zeroifnull(f"_carried_{name}") + F.sum(amount).over(so_far)).alias(name)
             for name, amount in amounts.items()
@@ -66,7 +77,9 @@ def number_copies(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
     later_starts = F.sequence(F.lit(COPIES_PER_TASK), F.col("_copies") - 1, F.lit(COPIES_PER_TASK))
     overflow = counted.where(F.col("_copies") > COPIES_PER_TASK).withColumn("_start", F.explode(later_starts))
-    stretches = counted.withColumn("_start", F.lit(0)).unionByName(overflow.repartition("_start"))
+    # These few rows stand for very many, so the number of partitions is fixed or Spark would merge them into one.
+    overflow = overflow.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    stretches = counted.withColumn("_start", F.lit(0)).unionByName(overflow)
     numbers = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_TASK, F.col("_copies")) - 1)
     return stretches.select(*names, F.explode(numbers).alias(COPY))
 
@@ -92,10 +105,6 @@ def _hash_buckets(drawn: DataFrame, by: Sequence[str], largest_group: int) -> tu
     return bucketed, sizes.withColumn("_before", reached - F.col("_rows"))
 
 
-def _position() -> Column:
-    return F.col("_before") + F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(DRAW)) - 1
-
-
 def shuffled_positions(rows: DataFrame, order: Column, largest_group: int, by: Sequence[str] = ()) -> DataFrame:
     """Add `position`, from 0 without gaps within each group, in the `order` given by `draw`.
 
@@ -103,24 +112,24 @@ def shuffled_positions(rows: DataFrame, order: Column, largest_group: int, by: S
     """
     bucketed, buckets = _hash_buckets(rows.withColumn(DRAW, order), by, largest_group)
     placed = bucketed.join(buckets, ["_group", "_bucket"])
-    return placed.select(*map(quoted, rows.columns), _position().alias("position"))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(DRAW)) - 1
+    return placed.select(*map(quoted, rows.columns), position.alias("position"))
 
 
 def draws_at(rows: DataFrame, order: Column, wanted: DataFrame, largest_group: int, by: Sequence[str]) -> DataFrame:
-    """For each group and `position` in `wanted`, the draw that stands there.
+    """Add to each group and `position` in `wanted` the draw that stands there.
 
     Only the buckets that hold a wanted position are sorted. The caller bounds the size of `wanted`.
     """
     bucketed, buckets = _hash_buckets(rows.select(*map(quoted, by), order.alias(DRAW)), by, largest_group)
-    holding = buckets.join(F.broadcast(wanted.select(_group(by).alias("_group"), "position")), "_group").where(
-        "position >= _before and position < _before + _rows"
-    )
+    asked = join_groups(buckets.select("*", "_group.*"), wanted, by).drop(*by)
+    holding = asked.where("position >= _before and position < _before + _rows")
     place = F.row_number().over(Window.partitionBy("_group", "position").orderBy(DRAW))
     return (
         bucketed.join(F.broadcast(holding), ["_group", "_bucket"])
         .withColumn("_place", place)
         .where("_before + _place - 1 = position")
-        .select(*map(quoted, by), "position", DRAW)
+        .select(*map(quoted, wanted.columns), DRAW)
     )
 
 

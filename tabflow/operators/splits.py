@@ -7,7 +7,7 @@ be unique; `ranking.number_copies` makes them so where rows repeat.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, quoted
-from tabflow.operators.ranking import DRAW, draw, draws_at, shuffled_positions
+from tabflow.operators.ranking import DRAW, draw, draws_at, join_groups, shuffled_positions
 from tabflow.sources.frames import local_table
 
 SEED = 42
@@ -25,8 +25,6 @@ SEED = 42
 # Quotas are worked out per class and broadcast, so a label may have at most this many values.
 MAX_CLASSES = 100_000
 
-_CLASS = "_class"
-
 
 @dataclass(frozen=True)
 class Split:
@@ -45,7 +43,7 @@ class Split:
 
 def count_classes(rows: DataFrame, label: str) -> dict[Any, int]:
     """The number of rows per value of `label`, in ascending order of the values, null first."""
-    counts = rows.groupBy(column(label).alias(_CLASS)).count().orderBy(_CLASS).limit(MAX_CLASSES + 1).collect()
+    counts = rows.groupBy(column(label).alias("class")).count().orderBy("class").limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, so it is not a class label")
     return dict(counts)
@@ -101,37 +99,30 @@ def _cut(
     Only keys are read to find the last draw of every part. The rows themselves are then compared with those few
     draws where they lie, so a wide table is split without being shuffled.
     """
-    spark = rows.sparkSession
-    classed = rows.withColumn(_CLASS, column(label) if label else F.lit(None).cast("boolean"))
-    order = draw(key, seed, "split")
-    taken = dict.fromkeys(sizes, 0)
-    last_places = []
+    by, order = [label] if label else [], draw(key, seed, "split")
+    taken, last_places = dict.fromkeys(sizes, 0), []
     for part, quota in quotas.items():
         taken = {name: taken[name] + quota[name] for name in sizes}
         last_places += [(name, part, taken[name] - 1) for name in sizes if quota[name]]
-    class_type = classed.schema[_CLASS].dataType.simpleString()
-    wanted = local_table(spark, last_places, f"{_CLASS} {class_type}, part string, position bigint")
-
-    found = draws_at(classed, order, wanted, max(sizes.values(), default=0), [_CLASS])
-    draws = {(name, position): last_draw for name, position, last_draw in found.collect()}
-    ends = {(name, part): draws[name, position] for name, part, position in last_places}
-    draw_type = found.schema[DRAW].dataType
-    schema = wanted.select(F.col(_CLASS).alias("_cut_class")).schema
-    for part in quotas:
-        schema = schema.add(f"_last_{part}", draw_type)
-    cuts = local_table(
-        spark, [(name, *(ends.get((name, part)) for part in quotas)) for name in sizes], schema.toNullable()
-    )
+    wanted = _per_class(rows, label, last_places, "_part string, position bigint")
+
+    last_draws = (F.max(F.when(F.col("_part") == part, F.col(DRAW))).alias(f"_last_{part}") for part in quotas)
+    cuts = draws_at(rows, order, wanted, max(sizes.values(), default=0), by).groupBy(*map(quoted, by)).agg(*last_draws)
+    marked = join_groups(rows, local_table(rows.sparkSession, cuts.collect(), cuts.schema.toNullable()), by)
 
     split = F.coalesce(*(F.when(order <= F.col(f"_last_{part}"), part) for part in quotas), F.lit("train"))
-    if label:
-        marked = classed.join(F.broadcast(cuts), F.col(_CLASS).eqNullSafe(F.col("_cut_class")), "left")
-    else:
-        marked = rows.withColumns({f"_last_{part}": cuts.select(f"_last_{part}").scalar() for part in quotas})
     class_sizes = {"train": {name: sizes[name] - taken[name] for name in sizes}, **quotas}
     return Split(marked.select(*map(quoted, rows.columns), split.alias("split")), label is not None, class_sizes)
 
 
+def _per_class(rows: DataFrame, label: str | None, entries: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of entries that start with a class, which is left out if there is no label."""
+    if label is None:
+        return local_table(rows.sparkSession, [entry[1:] for entry in entries], schema)
+    class_type = rows.schema[label].dataType.simpleString()
+    return local_table(rows.sparkSession, entries, f"{quoted(label)} {class_type}, {schema}")
+
+
 def assign_folds(
     rows: DataFrame, key: Sequence[str], label: str | None, folds: int, repeats: int = 1, seed: int = SEED
 ) -> DataFrame:
@@ -141,13 +132,9 @@ def assign_folds(
     overall and within each class.
     """
     sizes = count_classes(rows, label) if label else {None: rows.count()}
+    by, order = [label] if label else [], draw(["repeat_idx", *key], seed, "folds")
     repeated = rows.withColumn("repeat_idx", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    by = ["repeat_idx", label] if label else ["repeat_idx"]
-    placed = shuffled_positions(repeated, draw(["repeat_idx", *key], seed, "folds"), max(sizes.values(), default=0), by)
-    turn = F.col("position")
-    if label:
-        schema = f"{_CLASS} {rows.schema[label].dataType.simpleString()}, _dealt bigint"
-        starts = local_table(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), schema)
-        placed = placed.join(F.broadcast(starts), column(label).eqNullSafe(F.col(_CLASS)))
-        turn = turn + F.col("_dealt")
-    return placed.select(*map(quoted, rows.columns), "repeat_idx", (turn % folds).cast("int").alias("fold"))
+    placed = shuffled_positions(repeated, order, max(sizes.values(), default=0), ["repeat_idx", *by])
+    starts = _per_class(rows, label, zip(sizes, accumulate(sizes.values(), initial=0)), "_dealt bigint")
+    fold = F.expr(f"int((_dealt + position) % {folds:d})")
+    return join_groups(placed, starts, by).select(*map(quoted, rows.columns), "repeat_idx", fold.alias("fold"))

@@ -23,7 +23,7 @@ GROUP BY instance, endpoint, le
 """
 
 _SPANS = """
-(SELECT instance, started_at, started_at + to_microseconds(round(latency_s * 1e6)::BIGINT) AS ended_at
+(SELECT instance, started_at, started_at + to_microseconds(TRY_CAST(round(latency_s * 1e6) AS BIGINT)) AS ended_at
  FROM api_calls WHERE endpoint = '/predict' AND latency_s BETWEEN 0 AND 3600)
 """
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.functions.numbers import percent
-from tabflow.ml.registry import PRODUCTION, ModelNotFound, Registry
+from tabflow.ml.registry import PRODUCTION, Registry
 from tabflow.ml.training import TrainedModel, fit_model
 from tabflow.operators.calls import per_window
 from tabflow.plans.readmission.cleaning import clean_encounters
@@ -57,13 +59,11 @@ def start_scoring(workspace: Workspace, requests: DataFrame, poll_seconds: float
     """Append an event for every arriving request. Each micro-batch uses the model that is in Production by then."""
     workspace.table(EVENTS_TABLE).create_if_absent(EVENTS_SCHEMA)
     registry = Registry(workspace, MODEL_NAME)
+    load_model = lru_cache(maxsize=1)(registry.tracker.load_model)
 
     def route(batch: DataFrame) -> dict[str, DataFrame]:
-        try:
-            model = registry.load(PRODUCTION).model
-        except ModelNotFound:
-            model = None
-        return {EVENTS_TABLE: outcome_events(batch, model)}
+        serving = registry.resolve(PRODUCTION)
+        return {EVENTS_TABLE: outcome_events(batch, load_model(serving.run_id) if serving else None)}
 
     return append_stream(workspace, "readmission_scoring", requests, route, poll_seconds)
 

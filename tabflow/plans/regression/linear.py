@@ -35,8 +35,8 @@ def ensure_production_model(workspace: Workspace, samples: DataFrame) -> dict[st
     """Train on four fifths of the samples and promote the model, unless one is in Production already."""
     registry = Registry(workspace, MODEL_NAME)
     if serving := registry.resolve(PRODUCTION):
-        log.info("Version %d is in Production, so nothing is trained", serving[0])
-        return {"trained": False, "production_version": serving[0]}
+        log.info("Version %d is in Production, so nothing is trained", serving.number)
+        return {"trained": False, "production_version": serving.number}
     split = holdout_split(samples, TARGET.key)
     model = fit_model(split.part("train"), TARGET, LeastSquares())
     comparison = Comparison.of(split, {MODEL_NAME: model}, TARGET.label)

@@ -8,6 +8,7 @@ A table has one writing job at a time.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import AbstractContextManager
 
@@ -20,6 +21,9 @@ from tabflow.sources.frames import as_schema
 
 _SCHEMA_FILE = "_schema.json"
 
+# Steps that run side by side may both find a table absent, and the second must not empty what the first has filled.
+_creation_lock = threading.Lock()
+
 
 class Snapshots:
     """A folder whose content is replaced by publishing the next numbered subfolder."""
@@ -57,8 +61,9 @@ class Table(Snapshots):
         return snapshot.spark.read.schema(schema).parquet(snapshot.path).selectExpr(*map(quoted, schema.names))
 
     def create_if_absent(self, schema: StructType | str) -> Table:
-        if not self.exists():
-            self._publish(as_schema(schema), None)
+        with _creation_lock:
+            if not self.exists():
+                self._publish(as_schema(schema), None)
         return self
 
     def replace(self, rows: DataFrame) -> Table:

@@ -34,6 +34,13 @@ def test_copies_are_numbered_without_gaps(table, monkeypatch, copies):
     assert rows_of(numbered) == [(1, None, copy) for copy in range(copies)] + [(2, "x", 0)]
 
 
+def test_a_row_with_very_many_copies_is_written_out_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "COPIES_PER_TASK", 100)
+    numbered = ranking.number_copies(spark.range(100_000).select(F.col("id") % 1))
+    largest = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 100_000 / spark.sparkContext.defaultParallelism + 200
+
+
 def test_positions_do_not_depend_on_how_the_work_is_divided(spark, scattered):
     rows, order = spark.range(500), ranking.draw(["id"], 42, "test")
     expected = [(row.id, position) for position, row in enumerate(rows.orderBy(order).collect())]
