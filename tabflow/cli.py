@@ -26,6 +26,7 @@ from tabflow.plans.species import requests as species_requests
 from tabflow.plans.species.training import train_candidates
 from tabflow.session import build_session
 from tabflow.sources.files import Location
+from tabflow.sources.frames import stream_parquet
 from tabflow.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ def _score_species(workspace: Workspace, args: Namespace) -> DataFrame:
 
 
 def _arriving(workspace: Workspace, folder: str, service: str) -> DataFrame:
-    return workspace.spark.readStream.schema(REQUESTS_SCHEMA).parquet(folder).where(F.col("service") == service)
+    return stream_parquet(workspace.spark, folder, REQUESTS_SCHEMA).where(F.col("service") == service)
 
 
 def _score_stream(workspace: Workspace, args: Namespace) -> None:
@@ -109,7 +110,7 @@ def _monitor_calls(workspace: Workspace, args: Namespace) -> None:
     """Keep all dashboard panels up to date as files of calls arrive."""
     streams = workspace.spark.streams
     streams.resetTerminated()
-    calls = workspace.spark.readStream.schema(live_panels.CALLS_SCHEMA).parquet(args.calls)
+    calls = stream_parquet(workspace.spark, args.calls, live_panels.CALLS_SCHEMA)
     queries = [panel.follow(workspace, calls, args.poll_seconds, args.lateness) for panel in live_panels.PANELS]
     # A polling query ends only by failing, and waiting for the panels in turn would overlook all but the first.
     streams.awaitAnyTermination()

@@ -82,7 +82,8 @@ class Preparation(Estimator):
             ],
         )
         order = [*numbers, *texts] if one_hot else list(self.columns)
-        fills, centres, scales = np.zeros((3, folds, len(order))) + np.array([0.0, 0.0, 1.0])[:, None, None]
+        shape = folds, len(order)
+        fills, centres, scales = np.zeros(shape), np.zeros(shape), np.ones(shape)
         for (fold, name), spread in (spreads | code_spreads).items():
             place = fold, order.index(name)
             fills[place] = spread.fill
@@ -93,6 +94,7 @@ class Preparation(Estimator):
         )
 
     def _number_spreads(self, rows: DataFrame, numbers: Sequence[str]) -> dict[tuple, _Spread]:
+        """The median and moments of each (fold, column), as far as they are asked for."""
         keys = [FOLD, "column_name"]
         cells = number_cells(rows, numbers, [FOLD])
         summary = cells.groupBy(keys).agg(F.count("*"), F.avg("value"), variance_or_null(F.col("value")))
@@ -109,6 +111,7 @@ class Preparation(Estimator):
         }
 
     def _fit_texts(self, rows: DataFrame, texts: Sequence[str], folds: int) -> tuple[Vocabulary, dict[tuple, _Spread]]:
+        """The vocabulary and, from its counts alone, the fill code and moments of each (fold, column)'s codes."""
         fill = commonest(F.col("code"), F.col("row_count"))
         if self.text_fill is not None:
             rows = fill_gaps(rows, dict.fromkeys(texts, self.text_fill))

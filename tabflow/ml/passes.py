@@ -9,6 +9,7 @@ wait for, so it takes several steps per pass.
 from __future__ import annotations
 
 import gc
+import math
 import pickle
 from abc import ABC, abstractmethod
 from collections import defaultdict
@@ -163,7 +164,7 @@ def _pack(examples: Examples, encode: Callable[[int, np.ndarray], Any], slots: l
         return blocks
     # Small folds are copied for groups of their solvers and dealt out, so that every core gets an even share.
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    lanes = min(len(slots), -(-4 * cores // examples.folds))
+    lanes = min(len(slots), math.ceil(4 * cores / examples.folds))
     groups = F.posexplode(constant([slots[lane::lanes] for lane in range(lanes)], "array<array<int>>"))
     copies = blocks.select("fold", groups.alias("lane", "slots"), "block", "carried")
     turn = F.col("lane") * examples.folds + F.col("fold")
@@ -195,7 +196,7 @@ def _one_pass(blocks: DataFrame, states: Mapping[Fit, bytes], shards: int) -> li
         work = partial(_step_small_folds, shared) if shards == 1 else partial(_sum_shard, shared, shards)
         results = blocks.mapInArrow(work, from_arrow_schema(_RESULTS))
         while shards > 1 and shards * len(states) > FAN_IN:
-            shards = -(-shards // FAN_IN)
+            shards = math.ceil(shards / FAN_IN)
             results = _merge(results, shared, final=shards == 1)
         collected = results.collect()
     finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -65,7 +66,6 @@ class TrainedModel(Stage):
 class Prepared(NamedTuple):
     """A fitted preparation and the examples that it made of the training rows."""
 
-    task: Task
     preparation: FittedPreparation
     labels: list | None
     label_type: str
@@ -74,15 +74,15 @@ class Prepared(NamedTuple):
     def model(self, learner: Learner, predictor: Stage, seconds: float) -> TrainedModel:
         return TrainedModel(self.preparation, predictor, self.labels, self.label_type, learner.settings(), seconds)
 
-    def examples_of(self, rows: DataFrame) -> DataFrame:
-        """Labelled rows in the form of the examples, with their features still compact."""
-        label = column(self.task.label)
-        label = label.cast("double") if self.labels is None else label_index(
-            label, constant(self.labels, f"array<{self.label_type}>")
-        )
-        key = F.xxhash64(F.lit("examples"), *map(quoted, self.task.key))
-        marked = rows.withColumns({"_key": key, "_label": label})
-        return self.preparation.compact(marked).selectExpr(FOLD, "_key as key", "_label as label", "features")
+
+def compact_examples(rows: DataFrame, task: Task, preparation: FittedPreparation, labels: list | None) -> DataFrame:
+    """Rows with a `FOLD` in the form of `Examples`, except that their features are not expanded yet."""
+    if labels is None:
+        label = column(task.label).cast("double")
+    else:
+        label = label_index(column(task.label), constant(labels, f"array<{dict(rows.dtypes)[task.label]}>"))
+    marked = rows.withColumns({"_key": F.xxhash64(F.lit("examples"), *map(quoted, task.key)), "_label": label})
+    return preparation.compact(marked).selectExpr(FOLD, "_key as key", "_label as label", "features")
 
 
 def prepare(train: DataFrame, task: Task, folds: int = 1, arranged: bool = True) -> Prepared:
@@ -96,17 +96,16 @@ def prepare(train: DataFrame, task: Task, folds: int = 1, arranged: bool = True)
             lambda: {None: rows.count()} if task.regression else count_classes(rows, task.label),
         ],
     )
-    count = -(-sum(sizes.values()) // folds)
+    count = math.ceil(sum(sizes.values()) / folds)
     if not count:
         raise ValueError(f"There are no rows with a {task.label} to train on")
     labels = None if task.regression else list(sizes)
-    prepared = Prepared(task, preparation, labels, rows.schema[task.label].dataType.simpleString(), None)
-    compact, shards = prepared.examples_of(rows), None
+    compact, shards = compact_examples(rows, task, preparation, labels), None
     if arranged:
         shards = shard_count(count, preparation.width, folds)
         compact = cut_lineage(arrange(compact, folds, shards))
     examples = Examples(preparation.expand(compact), count, preparation.width, len(labels or []), folds, shards)
-    return prepared._replace(examples=examples)
+    return Prepared(preparation, labels, dict(rows.dtypes)[task.label], examples)
 
 
 def fit_models(train: DataFrame, task: Task, learners: Mapping[Name, Learner]) -> dict[Name, TrainedModel]:
@@ -119,9 +118,8 @@ def fit_models(train: DataFrame, task: Task, learners: Mapping[Name, Learner]) -
         predictor = ConstantPredictor([1.0]) if prepared.examples.classes == 1 else learner.fit(prepared.examples)
         return prepared.model(learner, predictor, time.perf_counter() - started)
 
-    return dict(
-        zip(learners, concurrently(train.sparkSession, [partial(fit, learner) for learner in learners.values()]))
-    )
+    models = concurrently(train.sparkSession, [partial(fit, learner) for learner in learners.values()])
+    return dict(zip(learners, models))
 
 
 def fit_model(train: DataFrame, task: Task, learner: Learner) -> TrainedModel:

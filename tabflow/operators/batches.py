@@ -53,7 +53,8 @@ def check_manifest(manifest: DataFrame, total_rows: int, size: int) -> None:
 
 def _planned_totals(spark: SparkSession, total_rows: int, size: int) -> DataFrame:
     reached = F.least((F.col("id") + 1) * size, F.lit(total_rows))
-    return spark.range(-(-total_rows // size)).select(F.col("id").alias("batch_id"), reached.alias("expected_rows"))
+    batches = spark.range((total_rows + size - 1) // size)
+    return batches.select(F.col("id").alias("batch_id"), reached.alias("expected_rows"))
 
 
 def reconcile_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ interpolate. Neither function here holds a group in one place.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -32,41 +33,44 @@ def select_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Seque
     value is divided further. Nothing but bucket counts is shuffled. The first histogram is logarithmic, so it needs
     no bounds and settles integers up to `RESOLUTION` in one scan; each further scan narrows by that factor.
     """
-    value = F.col("value")
-    whole = Window.partitionBy(*keys)
-    buckets = _histogram(cells, keys, F.floor(F.signum(value) * F.log1p(F.abs(value)) * RESOLUTION))
-    buckets = buckets.withColumn("total", F.sum("rows").over(whole))
-    ranks = ", ".join(f"{side}({float(p)!r}d * (total - 1))" for p in probabilities for side in ("floor", "ceil"))
-    target = [*keys, "total", "rank"]
+    values = _values_at_ranks(cells, keys, probabilities)
+
+    def interpolate(key: tuple, count: int, probability: float) -> float:
+        position = probability * (count - 1)
+        below, above = values[key, count][math.floor(position)], values[key, count][math.ceil(position)]
+        return below + (above - below) * (position % 1)
+
+    return {key: Quantiles(count, [interpolate(key, count, p) for p in probabilities]) for key, count in values}
 
-    def holding(candidates: DataFrame) -> DataFrame:
-        return candidates.where("before <= rank and rank < before + rows").select(*target, "low", "high", "before")
 
-    search = holding(buckets.withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))")))
-    found: dict[tuple, float] = {}
+def _values_at_ranks(cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> dict[tuple, dict]:
+    """For each (key, number of values), the values at the ranks on both sides of every quantile, by rank."""
+    target = [*keys, "total", "rank"]
+    ranks = ", ".join(f"{side}({float(p)!r}d * (total - 1))" for p in probabilities for side in ("floor", "ceil"))
+    buckets = (
+        _histogram(cells, keys, F.expr(f"floor(signum(value) * log1p(abs(value)) * {RESOLUTION})"))
+        .withColumn("total", F.sum("rows").over(Window.partitionBy(*keys)))
+        .withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))"))
+    )
+    values = defaultdict(dict)
     while True:
-        hits = search.collect()
-        found.update({tuple(hit[: len(target)]): hit.low for hit in hits if hit.low == hit.high})
-        pending = [hit for hit in hits if hit.low != hit.high]
-        if not pending:
-            break
-        spans = local_table(cells.sparkSession, pending, search.schema).toDF(*target, "start", "stop", "skipped")
+        holding = buckets.where("before <= rank and rank < before + rows").select(*target, "low", "high", "before")
+        undecided = []
+        for bucket in holding.collect():
+            if bucket.low == bucket.high:
+                values[bucket[: len(keys)], bucket.total][bucket.rank] = bucket.low
+            else:
+                undecided.append(bucket)
+        if not undecided:
+            return values
+        spans = local_table(cells.sparkSession, undecided, holding.schema).toDF(*target, "start", "stop", "skipped")
         inside = cells.join(F.broadcast(spans), list(keys)).where("value between start and stop")
         finer = F.expr(f"floor((value - start) / (stop - start) * {RESOLUTION})")
-        search = holding(
-            _histogram(inside, [*target, "skipped"], finer).withColumn("before", F.expr("before + skipped"))
-        )
-
-    def interpolate(group: tuple, probability: float) -> float:
-        position = probability * (group[-1] - 1)
-        below, above = found[(*group, math.floor(position))], found[(*group, math.ceil(position))]
-        return below + (above - below) * (position % 1)
-
-    groups = {hit[:-1] for hit in found}
-    return {group[:-1]: Quantiles(group[-1], [interpolate(group, p) for p in probabilities]) for group in groups}
+        buckets = _histogram(inside, [*target, "skipped"], finer).withColumn("before", F.expr("before + skipped"))
 
 
 def _histogram(cells: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Each bucket's number of `rows`, its `low` and `high` value, and the rows `before` it."""
     buckets = cells.groupBy(*keys, bucket.alias("bucket")).agg(
         F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )

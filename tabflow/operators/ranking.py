@@ -17,7 +17,12 @@ from tabflow.session import cut_lineage
 DRAW = "_draw"
 COPY = "copy_number"
 
+# A shuffle is cut into buckets of about this many rows. One task adds up a group's bucket sizes, so there are at
+# most 2**MAX_BUCKET_BITS of them.
 ROWS_PER_BUCKET = 200_000
+MIN_BUCKET_BITS = 6
+MAX_BUCKET_BITS = 20
+
 COPIES_PER_TASK = 100_000
 
 
@@ -98,7 +103,7 @@ def _hash_buckets(drawn: DataFrame, by: Sequence[str], largest_group: int) -> tu
 
     Returns the rows with their group and bucket, and each bucket's `_rows` and first position `_before`.
     """
-    bits = min(max((largest_group // ROWS_PER_BUCKET).bit_length(), 6), 20)
+    bits = min(max((largest_group // ROWS_PER_BUCKET).bit_length(), MIN_BUCKET_BITS), MAX_BUCKET_BITS)
     bucketed = drawn.withColumns({"_group": _group(by), "_bucket": F.shiftright(f"{DRAW}.hash", 64 - bits)})
     reached = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_bucket"))
     sizes = bucketed.groupBy("_group", "_bucket").agg(F.count("*").alias("_rows"))

@@ -17,7 +17,6 @@ from tabflow.plans.readmission.requests import request_features
 from tabflow.plans.readmission.schema import MODEL_NAME
 from tabflow.plans.readmission.training import CANDIDATES, task_for
 from tabflow.plans.serving import INVALID, NO_SUCH_MODEL, OK, answer, publish_model, read_requests, stream_requests
-from tabflow.session import cut_lineage
 from tabflow.sources.frames import read_dataset
 from tabflow.sources.workspace import Workspace
 from tabflow.streaming.live_table import LiveTable
@@ -91,8 +90,8 @@ def start_monitor(workspace: Workspace, requests: DataFrame, poll_seconds: float
 def _with_published_model(spark: SparkSession, data_dir: str) -> Workspace:
     """A fresh workspace whose Production model is the logistic candidate, fitted on all encounters."""
     workspace = Workspace.fresh(spark)
-    cleaned = clean_encounters(read_dataset(spark, data_dir, "encounters"))
-    model = fit_model(cut_lineage(cleaned.rows), task_for(cleaned), CANDIDATES["logistic_regression"])
+    cleaned = clean_encounters(read_dataset(spark, data_dir, "encounters")).computed_once()
+    model = fit_model(cleaned.rows, task_for(cleaned), CANDIDATES["logistic_regression"])
     publish_model(workspace, MODEL_NAME, model)
     return workspace
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tabflow.session import tuned
 
+# A large backlog is worked off in steps, so that a stop does not lose all progress.
+BYTES_PER_BATCH = 1 << 40
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -26,11 +29,14 @@ def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the same dataset as a stream: the files that are there, then those that are added."""
-    reader = tuned(spark).readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may match either.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", schema, files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read arriving Parquet files in micro-batches of `files_per_batch`, or else of `BYTES_PER_BATCH` at most."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return tuned(spark).readStream.schema(schema).option(*limit).parquet(path)
 
 
 def spread(scan: DataFrame) -> DataFrame:

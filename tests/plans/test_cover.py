@@ -15,7 +15,7 @@ from tabflow.ml.trees import DecisionTree
 from tabflow.plans.cover import cleaning, ingest, maintenance, models, periodic, requests, schema, sql, training
 from tabflow.sources.csv_files import read_csv
 from tabflow.sources.frames import read_dataset
-from tests.support import assert_matches_sql, assert_probabilities, rows_of
+from tests.support import assert_matches_sql, assert_probabilities, connect, rows_of
 
 
 @pytest.fixture
@@ -100,6 +100,16 @@ def test_a_crash_after_promotion_registers_nothing_twice(spark, workspace, tiny_
     assert workspace.table("training_runs").read().count() == periodic.retraining_history(workspace).read().count() == 4
 
 
+def test_the_last_retraining_covers_the_final_clean_table(spark, tiny_dir):
+    with connect(tiny_dir) as connection:
+        final = connection.sql(f"SELECT max(as_of_fetch_id), count(*) FROM ({sql.REFRESHED_ROWS})")
+        ((as_of, clean_rows),) = final.fetchall()
+    rows = periodic.last_retraining(spark, tiny_dir).collect()
+    assert [(row.as_of_fetch_id, row.train_rows + row.test_rows) for row in rows] == [(as_of, clean_rows)] * 5
+    (winner,) = (row for row in rows if row.in_production)
+    assert winner.f1_macro == max(row.f1_macro for row in rows) and winner.accuracy >= 0.65
+
+
 def test_only_the_best_of_five_is_registered(spark, workspace, small_dir):
     clean = cleaning.rebuild(workspace, read_dataset(spark, small_dir, "cover_raw"))
     standings = training.train_and_register(workspace, clean, batch_number=3).collect()
