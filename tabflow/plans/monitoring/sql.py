@@ -22,9 +22,10 @@ FROM (SELECT *, unnest({_BOUNDS}) AS le FROM {_TIMED})
 GROUP BY instance, endpoint, le
 """
 
+# Parquet statistics ignore NaN, so DuckDB may skip a range check that would have excluded it.
 _SPANS = """
-(SELECT instance, started_at, started_at + to_microseconds(TRY_CAST(round(latency_s * 1e6) AS BIGINT)) AS ended_at
- FROM api_calls WHERE endpoint = '/predict' AND latency_s BETWEEN 0 AND 3600)
+(SELECT instance, started_at, started_at + to_microseconds(round(latency_s * 1e6)::BIGINT) AS ended_at
+ FROM api_calls WHERE endpoint = '/predict' AND isfinite(latency_s) AND latency_s BETWEEN 0 AND 3600)
 """
 
 IN_FLIGHT_TIMELINE = f"""
