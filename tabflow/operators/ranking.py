@@ -25,6 +25,9 @@ MAX_BUCKET_BITS = 20
 
 COPIES_PER_TASK = 100_000
 
+# A bitmap of ids has at most this many 64-bit words, which bounds its broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def _group(by: Sequence[str]) -> Column:
     """The group as one value. Structs compare equal on null fields, so joins on it keep null keys."""
@@ -89,6 +92,35 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return stretches.select(*names, F.explode(numbers).alias(COPY))
 
 
+def id_bitmap(rows: DataFrame, key: str) -> DataFrame:
+    """One bit for each value of the integer column `key`; distant values may share a bit."""
+    return rows.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bit(key)).alias("_bits"))
+
+
+def filter_by_bitmap(rows: DataFrame, bitmap: DataFrame, key: str, marked: bool = True) -> DataFrame:
+    """Without a shuffle, the rows whose `key` has its bit set in an `id_bitmap`, or else the other rows."""
+    is_marked = (_word(key) == F.col("_word")) & (_bit(key).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi" if marked else "left_anti")
+
+
+def _word(key: str) -> Column:
+    return F.expr(f"pmod(shiftright(zeroifnull({quoted(key)}), 6), {BITMAP_WORDS})")
+
+
+def _bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(zeroifnull({quoted(key)}) & 63))")
+
+
+def number_copies_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """`number_copies` for a wide table in which most values of the integer `key` occur once.
+
+    Repeats are counted on that column alone. Only their rows are shuffled; the others are read where they lie.
+    """
+    repeated = cut_lineage(id_bitmap(rows.groupBy(quoted(key)).count().where("count > 1"), key))
+    singles = filter_by_bitmap(rows, repeated, key, marked=False).withColumn(COPY, F.lit(0).cast("bigint"))
+    return singles.unionByName(cut_lineage(number_copies(filter_by_bitmap(rows, repeated, key))))
+
+
 def draw(key: Sequence[str], seed: int, purpose: str) -> Column:
     """A row's place in a seeded shuffle, as a sortable value that depends on nothing but its unique `key`.
 
@@ -121,6 +153,17 @@ def shuffled_positions(rows: DataFrame, order: Column, largest_group: int, by: S
     return placed.select(*map(quoted, rows.columns), position.alias("position"))
 
 
+def shuffled_in_order(rows: DataFrame, order: Column, total: int) -> DataFrame:
+    """`shuffled_positions` of a whole table of `total` rows, with each partition holding the next stretch in order."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed, buckets = _hash_buckets(rows.withColumn(DRAW, order), [], total)
+    stretch = F.expr(f"int(_before div {total // partitions + 1}) as _stretch")
+    # There are at most 2**MAX_BUCKET_BITS buckets.
+    placed = bucketed.join(F.broadcast(buckets.select("_bucket", "_before", stretch)), "_bucket")
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_stretch", "_bucket").orderBy(DRAW)) - 1
+    return placed.repartitionById(partitions, "_stretch").select(*map(quoted, rows.columns), position.alias("position"))
+
+
 def draws_at(rows: DataFrame, order: Column, wanted: DataFrame, largest_group: int, by: Sequence[str]) -> DataFrame:
     """Add to each group and `position` in `wanted` the draw that stands there.
 

@@ -37,6 +37,10 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def literal(self) -> str:
+        """The qualified path as a SQL string."""
+        return "'" + self.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -75,7 +79,10 @@ class Location:
 
     @contextmanager
     def publishing(self) -> Iterator[Location]:
-        """Yield a hidden sibling to write to, which takes this name only once the block has succeeded."""
+        """Yield a hidden sibling to write to, which takes this name only once the block has succeeded.
+
+        That is one rename. Object stores such as S3 copy a folder file by file instead, so there it is not atomic.
+        """
         pending = self.parent / f".pending/{uuid.uuid4().hex}"
         yield pending
         system, path = self._resolve()
