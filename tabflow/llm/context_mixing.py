@@ -27,7 +27,10 @@ from tabflow.llm.texts import Texts
 
 # A context is so many preceding bytes, eight at most. WORD is the bytes since the last white space, as far as that.
 WORD = -1
-CONTEXTS = (1, 3, 5, WORD)
+CONTEXTS = (1, 2, 4, WORD)
+
+# Every text is followed by this byte, which UTF-8 never uses, so that where it ends is predicted too.
+END = 0xFF
 
 # A byte is coded as two halves. A context's slot has one cell per value of the next half, and in a fitted table a
 # cell holds four signed bytes: the log-odds, in steps of ODDS_STEP, of each of that half's bits being what it is.
@@ -42,7 +45,7 @@ FAN_IN = 512
 # The mixer and the map learn after every STEP_BYTES of a text, and this many texts are read side by side.
 STEP_BYTES = 128
 TEXTS_AT_ONCE = 96
-MIXER_RATE = 0.002
+MIXER_RATE = 0.005
 MAP_RATE = 0.002
 MAP_CELLS = 8
 
@@ -65,7 +68,7 @@ class ContextMixer:
         contexts = tuple(contexts)
         wanted = max(8 * math.isqrt(total_bytes(docs)) * CELLS_PER_SLOT, BLOCK_CELLS)
         allowed = max(max_model_bytes // (4 * len(contexts)), BLOCK_CELLS)
-        width = 1 << min(wanted.bit_length(), allowed.bit_length() - 1)
+        width = 1 << min((wanted - 1).bit_length(), allowed.bit_length() - 1)
 
         texts = docs.select(text_bytes().alias("text"))
         schema = "block int, cells binary, counts binary"
@@ -85,18 +88,22 @@ class ContextMixer:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns `keep` with `n_bytes`, `bits`, `bits_per_byte` and `log10_probability` of the whole `text`.
 
-        The probability is that among texts of the same length. Every row is scored on its own, so repeated rows and
-        null ids pass through, and an empty table stays empty. A null or empty text costs 0 bits and has null bits
-        per byte. Other columns are ignored.
+        Every row is scored on its own, so repeated rows and null ids pass through, and an empty table stays empty.
+        A null or empty text costs only the bits of its end and has null bits per byte. Other columns are ignored.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
-        scored = map_texts(docs, lambda texts: [texts.sizes, model.value.bits(texts)], "n_bytes long, bits double", keep)
+        schema = "n_bytes long, bits double"
+        scored = map_texts(docs, lambda texts: [texts.sizes, model.value.bits(texts)], schema, keep)
         return scored.withColumns(
             {"bits_per_byte": F.try_divide("bits", "n_bytes"), "log10_probability": 0 - F.col("bits") * math.log10(2)}
         )
 
     def bits(self, texts: Texts) -> np.ndarray:
-        """The length in bits of each text under an ideal coder."""
+        """The length in bits of each text, with its end, under an ideal coder."""
+        return self.prefix_bits(_ended(texts))
+
+    def prefix_bits(self, texts: Texts) -> np.ndarray:
+        """The bits needed to say that a text starts with each of these."""
         opinions = np.empty((len(self.contexts), 2, len(texts.data) + STEP_BYTES), np.int32)
         for index, cells in enumerate(_cells(texts, self.contexts, self.odds.shape[1])):
             opinions[index, :, :-STEP_BYTES] = self.odds[index].take(cells)
@@ -119,7 +126,7 @@ class _Learner:
     def __init__(self, predictors: int, texts: int):
         # At first, each predictor that knows its context counts three times as much as the more general one before it.
         trust = 3.0 ** np.minimum(np.arange(predictors)[:, None] + 1 - np.arange(predictors + 1), 0)
-        self.weights = np.tile(0.7 * ODDS_STEP * trust, 2 * texts).astype(np.float32)
+        self.weights = np.tile(0.5 * ODDS_STEP * trust, 2 * texts).astype(np.float32)
         self.first_gate = (predictors + 1) * np.arange(2 * texts).reshape(2, texts, 1)
         self.gains = np.ones(texts * MAP_CELLS, np.float32)
         self.first_gain = MAP_CELLS * np.arange(texts)[:, None]
@@ -152,6 +159,10 @@ def _bounded(change: np.ndarray) -> np.ndarray:
     return change / (1 + 4 * np.abs(change))
 
 
+def _ended(texts: Texts) -> Texts:
+    return Texts(np.insert(texts.data, texts.bounds[1:], END), texts.bounds + np.arange(len(texts) + 1))
+
+
 def _cells(texts: Texts, contexts: Sequence[int], width: int) -> Iterator[np.ndarray]:
     """For each context, the cells of the high and of the low half of every byte, in a table of `width` cells."""
     values = np.arange(256)
@@ -183,7 +194,7 @@ def _bits_before_word(texts: Texts) -> np.ndarray:
 
 def _count_cells(batches: Batches, contexts: Sequence[int], width: int) -> Iterator[Columns]:
     counts, counted = np.zeros((len(contexts), width), np.uint32), 0
-    for _, texts in text_slices(batches):
+    for texts in (_ended(part) for _, part in text_slices(batches)):
         if counted + len(texts.data) >= 1 << 31:
             yield from map(_sparse, enumerate(counts.reshape(-1, BLOCK_CELLS)))
             counts[:], counted = 0, 0
