@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.tasks import text_bytes
+from tabflow.operators.ranking import filter_by_bitmap, id_bitmap
 
 # No more keys than this can each hold this fraction of the rows, which bounds their broadcast.
 HEAVY_KEYS = 100_000
 
-# The bitmap of wanted ids has at most this many 64-bit words.
-BITMAP_WORDS = 1 << 20
-
 
 def row_key() -> Column:
     """Identifies a document even where `doc_id` is null or repeated. Only rows equal in id and text share it."""
@@ -40,6 +38,4 @@ def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: Column, t
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, the rows whose integer `key` is in `wanted`, and those others that share a bit with one."""
-    word, bit = F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS)), F.expr(f"shiftleft(1L, int({key} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return filter_by_bitmap(rows, id_bitmap(wanted, key), key)

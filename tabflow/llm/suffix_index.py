@@ -159,20 +159,16 @@ class SuffixIndex:
         path = f"levels/{uuid.uuid4().hex}"
         with self._table_name() as name:
             writer = suffixes.write.bucketBy(self._state["buckets"], *ORDER).sortBy(*ORDER)
-            writer.saveAsTable(name, "parquet", path=self._qualified(path), compression="zstd")
+            writer.saveAsTable(name, "parquet", path=(self._root / path).qualified(), compression="zstd")
         return path
 
     def _read(self, path: str, schema: str) -> DataFrame:
         layout = f"CLUSTERED BY (prefix, lane) SORTED BY (prefix, lane) INTO {self._state['buckets']} BUCKETS"
-        location = self._qualified(path).replace("\\", "\\\\").replace("'", "\\'")
+        location = (self._root / path).literal()
         with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {location}")
             return self.spark.table(name)
 
-    def _qualified(self, path: str) -> str:
-        """The catalog would take a relative path to lie in the warehouse."""
-        return (self._root / path).qualified()
-
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark knows of buckets only through the catalog. Dropping an external table leaves its files in place."""
