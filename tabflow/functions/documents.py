@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -13,9 +13,11 @@ def parse_document(text: Column, shape: str) -> Column:
 
     Keys are case-sensitive, unknown ones are ignored and a repeated key's last value counts. A `string` field
     takes any JSON value as text and a `variant` field keeps its JSON type; other fields must have the declared one.
+    Inside a variant, a repeated key spoils the document unless the session allows it, as `session.tuned` does.
 
     `from_json` stops reading after the first value and keeps the parts of a broken document that it understood.
     Reading the text as the only element of a list inside a closed object exposes both trailing text and damage.
+    A text could close that list itself, so it must also be seen to leave a list open for a second element.
     """
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(wrapped, f"documents array<{shape}>, closed boolean, fault string", _STRICT)
@@ -24,17 +26,9 @@ def parse_document(text: Column, shape: str) -> Column:
         intact = outer["closed"] & outer["fault"].isNull() & (F.size(outer["documents"]) == 1)
         return F.when(intact, F.get(outer["documents"], 0))
 
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
     # Passing the parsed value to a lambda makes Spark parse once, however often the checks mention it.
-    return F.get(F.transform(F.array(parsed), only_document), 0)
-
-
-def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add the result of `parse_document` as the column `name`.
-
-    Inside a variant, a repeated key is an error unless the session allows it, so this turns that setting on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, parse_document(text, shape))
+    return F.when((alone == 1) & (followed == 2), F.get(F.transform(F.array(parsed), only_document), 0))
 
 
 def json_string(value: Column) -> Column:

@@ -84,3 +84,14 @@ def test_the_last_matching_feature_key_wins(bodies):
     }
     parsed = envelopes.parse_feature_maps(bodies(cases), ["a_b", "c"], "string")
     assert dict(zip(cases, values_of(parsed, "sent"))) == cases
+
+
+def test_no_parser_takes_a_body_that_closes_its_wrapper(table):
+    body = '{"batch_number": 1, "data": [], "model": "m", "rows": [], "features": {}, "x": 1}'
+    bodies = table("body string", [body, body + '],"x":[1', body + '],"closed":true} junk'])
+    parsed = envelopes.parse_record_lists(envelopes.parse_batches(bodies, "body"), "rows", [Number("x")])
+    parsed = envelopes.parse_feature_maps(parsed, ["x"], "string")
+    verdicts = validate_bodies(parsed, [Number("x")]).selectExpr(
+        "batch is not null", "listing is not null", "sent is not null", "problems"
+    )
+    assert verdicts.collect() == [(True, True, True, []), *[(False, False, False, ["body"])] * 2]

@@ -88,6 +88,10 @@ def test_documents_must_be_one_whole_object(check):
     broken = [
         '{"a": 1} x',
         '{"a": 1}]',
+        '{"a": 1}],"x":[1',
+        '{"a": 1}],"closed":true} junk',
+        '{"a": 1}],"documents":[{"a": 2}',
+        '{"a": 1},0],"documents":[{"a": 2}',
         '{"a": 1}, {"a": 2}',
         "{'a': 1}",
         '{"a": NaN}',
