@@ -56,7 +56,7 @@ def _cover_train(workspace: Workspace, args: Namespace) -> DataFrame:
 
 
 def _cover_reset(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Empty the raw and clean forest-cover tables."""
+    """Empty the raw and clean forest-cover tables and the lists of fetches."""
     return maintenance.reset_tables(workspace)
 
 
@@ -111,7 +111,7 @@ def _monitor_calls(workspace: Workspace, args: Namespace) -> None:
     streams = workspace.spark.streams
     streams.resetTerminated()
     calls = stream_parquet(workspace.spark, args.calls, live_panels.CALLS_SCHEMA)
-    queries = [panel.follow(workspace, calls, args.poll_seconds, args.lateness) for panel in live_panels.PANELS]
+    queries = [live_panels.panel(workspace, name).follow(calls, args.poll_seconds) for name in live_panels.PANELS]
     # A polling query ends only by failing, and waiting for the panels in turn would overlook all but the first.
     streams.awaitAnyTermination()
     for query in queries:
@@ -165,7 +165,7 @@ def _parser() -> ArgumentParser:
     add(_score_species, "requests", "models")
     polling(add(_score_stream, "requests"), 5).add_argument("--service", required=True, choices=_STREAM_SCORERS)
     polling(add(_monitor_predictions, "requests"), 5)
-    polling(add(_monitor_calls, "calls"), 5).add_argument("--lateness", help="forget older windows, e.g. '1 day'")
+    polling(add(_monitor_calls, "calls"), 5)
     add(_runs)
     add(_versions, "model_name")
     transition = add(_transition, "model_name")

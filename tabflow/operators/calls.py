@@ -1,7 +1,7 @@
 """Service figures from a log with one row per call.
 
-Unless it says otherwise, a function here takes a table or a stream alike: it is one aggregation of counts and sums
-followed by a projection. Windows are on `started_at`; `window_start` belongs to its window and the end does not.
+Figures that follow from counts and sums are given as a `Tally`, which serves a table and a stream alike. Windows are
+on `started_at`; `window_start` belongs to its window and the end does not.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tabflow.functions.times import add_seconds, floor_time, ticks_between
 from tabflow.operators.outliers import SKETCH_ACCURACY
 from tabflow.operators.quantiles import grouped_quantiles
 from tabflow.operators.ranking import running_totals
+from tabflow.operators.tallies import Tally
 from tabflow.session import cut_lineage
 
 # The upper bounds, in seconds, of the usual latency histogram. An unbounded bucket follows them.
@@ -66,52 +67,68 @@ def per_window(
     return totals.select(F.col("window.start").alias("window_start"), *totals.columns[1:])
 
 
-def call_totals(calls: DataFrame, breakdowns: Mapping[str, Column]) -> DataFrame:
-    """`calls` per `breakdown` and `label`. A call whose label is null is left out of that breakdown."""
-    labelled = calls.select(*(label.cast("string").alias(name) for name, label in breakdowns.items()))
-    cells = labelled.unpivot([], list(breakdowns), "breakdown", "label").dropna()
-    return cells.groupBy("breakdown", "label").agg(F.count("*").alias("calls"))
+def window_tally(
+    by: Sequence[str], sums: Sequence[str], seconds: int = 60, slide: int | None = None, time: str = "started_at"
+) -> Tally:
+    """`per_window` for aggregates, given in SQL, that can be added up."""
+    return Tally(["window_start", *by], lambda calls: per_window(calls, by, [*map(F.expr, sums)], seconds, slide, time))
 
 
-def with_shares(totals: DataFrame) -> DataFrame:
-    """Add each breakdown's total and each label's percentage of it to a table of `call_totals`."""
-    sums = totals.groupBy("breakdown").agg(F.sum("calls").alias("breakdown_calls"))
-    # `sums` has one row per breakdown.
-    shared = totals.join(F.broadcast(sums), "breakdown")
-    return shared.withColumn("share_percent", percent(F.col("calls"), F.col("breakdown_calls")))
+def call_totals(breakdowns: Mapping[str, str]) -> Tally:
+    """`calls` per `breakdown` and `label`, which is given in SQL, with the breakdown's total and the label's share.
 
+    A call whose label is null is left out of that breakdown.
+    """
 
-def call_rate(calls: DataFrame, by: Sequence[str], seconds: int = 60, slide: int | None = None) -> DataFrame:
-    """`calls` and `rate_per_second` per window and label."""
-    counts = per_window(calls, by, [F.count("*").alias("calls")], seconds, slide)
-    return counts.withColumn("rate_per_second", F.col("calls") / seconds)
+    def count(calls: DataFrame) -> DataFrame:
+        labelled = calls.selectExpr(*(f"string({label}) as {name}" for name, label in breakdowns.items()))
+        cells = labelled.unpivot([], list(breakdowns), "breakdown", "label").dropna()
+        return cells.groupBy("breakdown", "label").agg(F.count("*").alias("calls"))
 
+    def with_shares(totals: DataFrame) -> DataFrame:
+        sums = totals.groupBy("breakdown").agg(F.sum("calls").alias("breakdown_calls"))
+        # `sums` has one row per breakdown.
+        shared = totals.join(F.broadcast(sums), "breakdown")
+        return shared.withColumn("share_percent", percent(F.col("calls"), F.col("breakdown_calls")))
 
-def mean_latency(calls: DataFrame, by: Sequence[str], seconds: int = 300, slide: int | None = 60) -> DataFrame:
+    return Tally(["breakdown", "label"], count, with_shares)
+
+
+def call_rate(by: Sequence[str], seconds: int = 60, slide: int | None = None, counted: str = "calls") -> Tally:
+    """The number of calls, named `counted`, and their `rate_per_second` per window and label."""
+    counts = window_tally(by, [f"count(*) as {counted}"], seconds, slide)
+    return counts.then(lambda totals: totals.withColumn("rate_per_second", F.col(counted) / seconds))
+
+
+def mean_latency(by: Sequence[str], seconds: int = 300, slide: int | None = 60) -> Tally:
     """`timed_calls` and their `mean_latency` per window and label."""
-    figures = [F.count("*").alias("timed_calls"), F.avg("latency_s").alias("mean_latency")]
-    return per_window(timed(calls), by, figures, seconds, slide)
+    sums = window_tally(by, ["count(*) as timed_calls", "sum(latency_s) as total"], seconds, slide).after(timed)
+    return sums.then(lambda totals: totals.withColumn("mean_latency", F.expr("total / timed_calls")).drop("total"))
 
 
-def outcome_percentages(calls: DataFrame, seconds: int = 60) -> DataFrame:
+def outcome_percentages(seconds: int = 60) -> Tally:
     """Per window: successes and failures out of predictions, errors out of all calls, and their colours."""
-    figures = [
-        F.count("*").alias("calls"),
-        F.count("outcome").alias("predictions"),
-        F.count("error_type").alias("errors"),
-        F.expr("count_if(outcome = 'success') as successes"),
-        F.expr("count_if(outcome = 'failed') as failures"),
+    counts = [
+        "count(*) as calls",
+        "count(outcome) as predictions",
+        "count(error_type) as errors",
+        "count_if(outcome = 'success') as successes",
+        "count_if(outcome = 'failed') as failures",
     ]
-    panels = {
-        "success": (F.col("successes"), F.col("predictions"), SUCCESS_BANDS),
-        "failure": (F.col("failures"), F.col("predictions"), FAILURE_BANDS),
-        "error": (F.col("errors"), F.col("calls"), ERROR_BANDS),
-    }
-    return per_window(calls, [], figures, seconds).select(
-        *["window_start", "calls", "predictions", "errors"],
-        *(F.zeroifnull(percent(part, whole)).alias(f"{name}_percent") for name, (part, whole, _) in panels.items()),
-        *(bands.of(part, whole).alias(f"{name}_band") for name, (part, whole, bands) in panels.items()),
-    )
+
+    def with_percentages(totals: DataFrame) -> DataFrame:
+        panels = {
+            "success": (F.col("successes"), F.col("predictions"), SUCCESS_BANDS),
+            "failure": (F.col("failures"), F.col("predictions"), FAILURE_BANDS),
+            "error": (F.col("errors"), F.col("calls"), ERROR_BANDS),
+        }.items()
+        return totals.select(
+            *["window_start", "calls", "predictions", "errors"],
+            *(F.zeroifnull(percent(part, whole)).alias(f"{name}_percent") for name, (part, whole, _) in panels),
+            *(bands.of(part, whole).alias(f"{name}_band") for name, (part, whole, bands) in panels),
+        )
+
+    return window_tally([], counts, seconds).then(with_percentages)
 
 
 def _bucket_counts(bounds: Sequence[float]) -> Column:
@@ -135,21 +152,22 @@ def within_bucket(rank: Column, lower: Column, upper: Column, below: Column, rea
     return lower + (upper - lower) * (rank - below) / (reached - below)
 
 
-def histogram_quantiles(
-    calls: DataFrame, by: Sequence[str], seconds: int = 60, bounds: Sequence[float] = LATENCY_BOUNDS
-) -> DataFrame:
+def histogram_quantiles(by: Sequence[str], seconds: int = 60, bounds: Sequence[float] = LATENCY_BOUNDS) -> Tally:
     """Per window and label, percentiles read off the histogram. The unbounded bucket gives the last finite bound."""
-    figures = [F.count("*").alias("timed_calls"), F.array_prepend(_bucket_counts(bounds), 0).alias("reached")]
-    edges = constant([0.0, *bounds, bounds[-1]], "array<double>")
+    buckets = {f"bucket_{index}": float(bound) for index, bound in enumerate(bounds)}
+    counts = [f"count_if(latency_s <= {bound!r}d) as {name}" for name, bound in buckets.items()]
 
     def quantile(probability: float) -> Column:
+        edges, reached = constant([0.0, *bounds, bounds[-1]], "array<double>"), F.col("reached")
         rank = F.col("timed_calls") * probability
-        index = F.size(F.filter("reached", lambda count: count < rank))
-        reached = F.col("reached")
+        index = F.size(F.filter(reached, lambda count: count < rank))
         return within_bucket(rank, edges[index - 1], edges[index], reached[index - 1], reached[index])
 
-    counts = per_window(timed(calls), by, figures, seconds)
-    return counts.withColumns({name: quantile(p) for name, p in PERCENTILES.items()}).drop("reached")
+    def with_quantiles(totals: DataFrame) -> DataFrame:
+        listed = totals.withColumn("reached", F.array(F.lit(0), *buckets, "timed_calls"))
+        return listed.withColumns({name: quantile(p) for name, p in PERCENTILES.items()}).drop("reached", *buckets)
+
+    return window_tally(by, ["count(*) as timed_calls", *counts], seconds).after(timed).then(with_quantiles)
 
 
 def sketched_percentiles(calls: DataFrame, by: Sequence[str], seconds: int = 3600) -> DataFrame:
@@ -165,23 +183,26 @@ def _with_end(calls: DataFrame) -> DataFrame:
     return plausible.withColumn("ended_at", add_seconds(F.col("started_at"), F.col("latency_s")))
 
 
-def in_flight_gauge(calls: DataFrame, by: Sequence[str], seconds: int = 5) -> DataFrame:
+def in_flight_gauge(by: Sequence[str], seconds: int = 5) -> Tally:
     """The calls `in_flight` at every `tick`, a whole multiple of `seconds`, at which there is any."""
-    ticks = F.explode(ticks_between(F.col("started_at"), F.col("ended_at"), seconds))
-    # No tick comes before its call's start, so a stream's watermark on the starts holds for the ticks as well.
-    seen = _with_end(calls).select(ticks.alias("tick"), *by).withMetadata("tick", calls.schema["started_at"].metadata)
-    return seen.groupBy("tick", *by).agg(F.count("*").alias("in_flight"))
+
+    def count(calls: DataFrame) -> DataFrame:
+        ticks = F.explode(ticks_between(F.col("started_at"), F.col("ended_at"), seconds))
+        seen = _with_end(calls).select(ticks.alias("tick"), *by)
+        return seen.groupBy("tick", *by).agg(F.count("*").alias("in_flight"))
+
+    return Tally(["tick", *by], count)
 
 
 def in_flight_timeline(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every instant at which calls start or end, and how many are in flight from then on. For tables only."""
+    """Every instant at which calls start or end, and how many are in flight from then on."""
     edges = _with_end(calls).selectExpr(*by, "stack(2, started_at, 1, 0, ended_at, 0, 1) as (changed_at, up, down)")
     changes = edges.groupBy(*by, "changed_at").agg(F.sum("up").alias("started"), F.sum("down").alias("ended"))
     return running_totals(changes, by, ["changed_at"], {"in_flight": F.col("started") - F.col("ended")})
 
 
 def error_series_summary(calls: DataFrame, by: Sequence[str], seconds: int = 60) -> DataFrame:
-    """The legend of each label's error percentage over time: last, maximum, mean and percentiles. For tables only."""
+    """The legend of each label's error percentage over time: last, maximum, mean and percentiles."""
     errors, total = F.count("error_type"), F.count("*")
     points = calls.groupBy(*by, floor_time(F.col("started_at"), seconds).alias("window_start"))
     points = cut_lineage(points.agg(percent(errors, total).alias("value"), ERROR_BANDS.of(errors, total).alias("band")))

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators import calls as figures
 from tabflow.plans.monitoring.call_reports import prediction_calls
@@ -20,105 +15,70 @@ CALLS_SCHEMA = (
     "prediction_class string, outcome string, error_type string, latency_s double"
 )
 
+_BREAKDOWNS = {name: name for name in ("status", "endpoint", "prediction_class", "error_type")} | {
+    "class_outcome": "prediction_class || '|' || outcome",
+    "error_endpoint": "error_type || '|' || endpoint",
+    "success_class": "if(outcome = 'success', prediction_class, null)",
+}
 
-class Panel(NamedTuple):
-    """An aggregate of calls, and the name and keys under which it is stored."""
-
-    name: str
-    keys: Sequence[str]
-    aggregate: Callable[[DataFrame], DataFrame]
-
-    def table(self, workspace: Workspace) -> LiveTable:
-        return LiveTable(workspace, self.name, self.keys)
-
-    def follow(
-        self, workspace: Workspace, calls: DataFrame, poll_seconds: float | None = None, lateness: str | None = None
-    ) -> StreamingQuery:
-        """Start keeping the stored panel up to date.
-
-        By default every call counts however late it arrives, and the state holds one row per row of the panel.
-        With a `lateness` such as '1 day', older windows leave the state and calls that are later than that may be
-        ignored.
-        """
-        calls = calls.withWatermark("started_at", lateness) if lateness else calls
-        return self.table(workspace).follow(self.aggregate(calls), poll_seconds)
-
-
-def _totals(calls: DataFrame) -> DataFrame:
-    breakdowns = {name: F.col(name) for name in ("status", "endpoint", "prediction_class", "error_type")} | {
-        "class_outcome": F.concat("prediction_class", F.lit("|"), "outcome"),
-        "error_endpoint": F.concat("error_type", F.lit("|"), "endpoint"),
-        "success_class": F.when(F.col("outcome") == "success", F.col("prediction_class")),
-    }
-    return figures.call_totals(calls, breakdowns)
+PANELS = {
+    "call_totals": figures.call_totals(_BREAKDOWNS),
+    "request_rate": figures.call_rate(["instance", "method", "endpoint", "status"]),
+    "error_rate": figures.call_rate(["error_type", "endpoint"], seconds=300, slide=60, counted="errors").after(
+        lambda calls: calls.where("error_type is not null")
+    ),
+    "mean_latency": figures.mean_latency(["instance", "endpoint"]),
+    "latency_quantiles": figures.histogram_quantiles(["endpoint"]),
+    "outcomes": figures.outcome_percentages(),
+    "in_flight": figures.in_flight_gauge(["instance"]).after(prediction_calls),
+}
 
 
-def _error_rate(calls: DataFrame) -> DataFrame:
-    rates = figures.call_rate(calls.where("error_type is not null"), ["error_type", "endpoint"], seconds=300, slide=60)
-    return rates.withColumnRenamed("calls", "errors")
-
-
-_ROUTE = ("instance", "method", "endpoint", "status")
-
-TOTALS = Panel("call_totals", ["breakdown", "label"], _totals)
-REQUEST_RATE = Panel("request_rate", ["window_start", *_ROUTE], lambda calls: figures.call_rate(calls, _ROUTE))
-ERROR_RATE = Panel("error_rate", ["window_start", "error_type", "endpoint"], _error_rate)
-MEAN_LATENCY = Panel(
-    "mean_latency",
-    ["window_start", "instance", "endpoint"],
-    lambda calls: figures.mean_latency(calls, ["instance", "endpoint"]),
-)
-LATENCY_QUANTILES = Panel(
-    "latency_quantiles", ["window_start", "endpoint"], lambda calls: figures.histogram_quantiles(calls, ["endpoint"])
-)
-OUTCOMES = Panel("outcomes", ["window_start"], figures.outcome_percentages)
-IN_FLIGHT = Panel(
-    "in_flight", ["tick", "instance"], lambda calls: figures.in_flight_gauge(prediction_calls(calls), ["instance"])
-)
-
-PANELS = (TOTALS, REQUEST_RATE, ERROR_RATE, MEAN_LATENCY, LATENCY_QUANTILES, OUTCOMES, IN_FLIGHT)
+def panel(workspace: Workspace, name: str) -> LiveTable:
+    """The stored panel of that name. Once it follows a stream, every call counts however late it arrives."""
+    return LiveTable(workspace, name, PANELS[name])
 
 
 def stream_calls(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_dataset(spark, data_dir, "api_calls", CALLS_SCHEMA, files_per_batch)
 
 
-def _after_all_calls(spark: SparkSession, data_dir: str, panel: Panel) -> DataFrame:
-    workspace = Workspace.fresh(spark)
-    panel.follow(workspace, stream_calls(spark, data_dir)).awaitTermination()
-    return panel.table(workspace).read()
+def _after_all_calls(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = panel(Workspace.fresh(spark), name)
+    table.follow(stream_calls(spark, data_dir)).awaitTermination()
+    return table.read()
 
 
 def call_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals and shares of calls by status, endpoint, predicted class and error type."""
-    return figures.with_shares(_after_all_calls(spark, data_dir, TOTALS))
+    return _after_all_calls(spark, data_dir, "call_totals")
 
 
 def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second for every minute, instance, route and status."""
-    return _after_all_calls(spark, data_dir, REQUEST_RATE)
+    return _after_all_calls(spark, data_dir, "request_rate")
 
 
 def sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per second over five minutes, moving every minute, by error type and endpoint."""
-    return _after_all_calls(spark, data_dir, ERROR_RATE)
+    return _after_all_calls(spark, data_dir, "error_rate")
 
 
 def mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean latency over five minutes, moving every minute, of every instance and endpoint."""
-    return _after_all_calls(spark, data_dir, MEAN_LATENCY)
+    return _after_all_calls(spark, data_dir, "mean_latency")
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's p50, p95 and p99 per minute, read off fixed histogram buckets."""
-    return _after_all_calls(spark, data_dir, LATENCY_QUANTILES)
+    return _after_all_calls(spark, data_dir, "latency_quantiles")
 
 
 def outcome_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success, failure and error percentages of every minute, with their colours."""
-    return _after_all_calls(spark, data_dir, OUTCOMES)
+    return _after_all_calls(spark, data_dir, "outcomes")
 
 
 def in_flight_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's prediction calls in progress, sampled every five seconds."""
-    return _after_all_calls(spark, data_dir, IN_FLIGHT)
+    return _after_all_calls(spark, data_dir, "in_flight")

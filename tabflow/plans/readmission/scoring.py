@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabflow.functions.numbers import percent
 from tabflow.ml.registry import PRODUCTION, Registry
 from tabflow.ml.training import TrainedModel, fit_model
-from tabflow.operators.calls import per_window
+from tabflow.operators.calls import window_tally
 from tabflow.plans.readmission.cleaning import clean_encounters
 from tabflow.plans.readmission.requests import request_features
 from tabflow.plans.readmission.schema import MODEL_NAME
@@ -68,23 +68,21 @@ def start_scoring(workspace: Workspace, requests: DataFrame, poll_seconds: float
 
 
 def dashboard(workspace: Workspace) -> LiveTable:
-    return LiveTable(workspace, "readmission_dashboard", ["window_start"])
+    """Per minute: the requests that succeeded and failed, the share of successes, and the predictions by class."""
+    counts = ["count_if(outcome = 'success') as succeeded", "count_if(outcome = 'failed') as failed"]
+    counts += [f"count_if(prediction_class = '{label}') as {name}" for name, label in _DASHBOARD_CLASSES.items()]
 
+    def with_share(totals: DataFrame) -> DataFrame:
+        share = percent(F.col("succeeded"), F.col("succeeded") + F.col("failed")).alias("success_percent")
+        return totals.select("window_start", "succeeded", "failed", share, *_DASHBOARD_CLASSES)
+
+    return LiveTable(workspace, "readmission_dashboard", window_tally([], counts, time="received_at").then(with_share))
 
-def start_monitor(workspace: Workspace, requests: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-    """Score arriving requests with the model now in Production and keep per-minute counts of the outcomes.
 
-    The state is one row per minute, so no watermark is needed and a request counts however late it is.
-    """
+def start_monitor(workspace: Workspace, requests: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
+    """Score arriving requests with the model now in Production and count each in its minute, however late it is."""
     events = outcome_events(requests, Registry(workspace, MODEL_NAME).load(PRODUCTION).model)
-    succeeded = F.count_if(F.col("outcome") == "success")
-    figures = [
-        succeeded.alias("succeeded"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-        percent(succeeded, F.count("*")).alias("success_percent"),
-        *(F.count_if(F.col("prediction_class") == label).alias(name) for name, label in _DASHBOARD_CLASSES.items()),
-    ]
-    return dashboard(workspace).follow(per_window(events, [], figures, time="received_at"), poll_seconds)
+    return dashboard(workspace).follow(events, poll_seconds)
 
 
 def _with_published_model(spark: SparkSession, data_dir: str) -> Workspace:

@@ -27,19 +27,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that affect speed only, and that a running session accepts.
+# Settings that a running session accepts.
 TUNING = {
     # The JVM does not compile longer methods, and a fused stage over 50 columns then runs up to nine times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-# On a cluster, streaming state is kept on disk so that its size is not limited by the executors' memory.
-CLUSTER_TUNING = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # In a request, the last value of a repeated key counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _folder_lock = threading.Lock()
@@ -53,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give the session those of the tuning settings that its owner has not chosen."""
-    for name, value in (TUNING if runs_in_one_process(spark) else TUNING | CLUSTER_TUNING).items():
+    for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -20,6 +20,7 @@ from tabflow.sources.files import Location
 from tabflow.sources.frames import as_schema
 
 _SCHEMA_FILE = "_schema.json"
+_LOAD_PREFIX = "table_load=load-"
 
 # Steps that run side by side may both find a table absent, and the second must not empty what the first has filled.
 _creation_lock = threading.Lock()
@@ -43,8 +44,11 @@ class Snapshots:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
         return self.location / f"v{number:06d}"
 
+    def next_name(self) -> str:
+        return f"v{self._latest() + 1:06d}"
+
     def publishing_next(self) -> AbstractContextManager[Location]:
-        return (self.location / f"v{self._latest() + 1:06d}").publishing()
+        return (self.location / self.next_name()).publishing()
 
 
 class Table(Snapshots):
@@ -92,6 +96,10 @@ class Table(Snapshots):
                 cast_to(rows, _stored_schema(snapshot)).write.parquet(pending.path)
         return self
 
+    def loads(self) -> list[str]:
+        """The names of the appends that the table holds, found without reading a row."""
+        return [name.removeprefix(_LOAD_PREFIX) for name in self.current().names()]
+
     def _publish(self, schema: StructType, rows: DataFrame | None) -> Table:
         with self.publishing_next() as pending:
             (pending / _SCHEMA_FILE).write_json(schema.toNullable().jsonValue())
@@ -117,4 +125,4 @@ def _stored_schema(snapshot: Location) -> StructType:
 
 
 def _load_folder(snapshot: Location, name: str) -> Location:
-    return snapshot / f"table_load=load-{name.replace('/', '-')}"
+    return snapshot / f"{_LOAD_PREFIX}{name.replace('/', '-')}"

@@ -1,51 +1,86 @@
-"""A stored copy of a streaming aggregate."""
+"""Stored figures that follow a stream, however late its events are."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType, TimestampType
 
+from tabflow.operators.tallies import Tally
+from tabflow.sources.files import Location
+from tabflow.sources.frames import local_table
+from tabflow.sources.tables import Snapshots
 from tabflow.sources.workspace import Workspace
 from tabflow.streaming.queries import start_stream
 
-_REVISION = "revision"
+_CONTENTS = "_contents.json"
+_MERGED = "merged"
 
 
 class LiveTable:
-    """The current row for every key of an aggregate that keeps changing.
+    """A `Tally` of all events so far, for which the stream keeps no state.
 
-    Each micro-batch appends only the rows that it changed, so a late event costs one row and not a rewrite.
-    Readers take each key's newest row, which also makes a replayed micro-batch harmless. Superseded rows are left
-    out every `compact_every` micro-batches, so a key never has many more rows than that.
+    Each micro-batch stores its own sums once, and readers add them up. After `compact_every` micro-batches, those sums
+    are merged with the earlier ones of the periods that they touch; other periods stay where they are. So a micro-batch
+    costs what it brings, however long the history. The period is that of the tally's first timestamp key, if any.
     """
 
-    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str], compact_every: int = 64):
+    def __init__(
+        self, workspace: Workspace, name: str, tally: Tally, compact_every: int = 64, period_seconds: int = 3600
+    ):
         self.workspace = workspace
         self.name = name
-        self.keys = keys
+        self.tally = tally
         self.compact_every = compact_every
-        self._changes = workspace.table(name)
+        self.period_seconds = period_seconds
+        self._snapshots = Snapshots(workspace.root / "panels" / name)
 
-    def follow(self, aggregate: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-        """Start keeping the table equal to the streaming `aggregate`."""
-        self._changes.create_if_absent(_revised(aggregate, 0).schema)
-        return start_stream(self.workspace, self.name, aggregate, self._store, poll_seconds, output_mode="update")
+    def follow(self, events: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
+        """Start adding the streaming `events` to the table, each exactly once."""
+        if not self._snapshots.exists():
+            schema = self.tally.sums(events).schema.toNullable().jsonValue()
+            with self._snapshots.publishing_next() as pending:
+                (pending / _CONTENTS).write_json({"schema": schema, "through": -1, "periods": {}})
+        return start_stream(self.workspace, self.name, events, self._store, poll_seconds)
 
     def read(self) -> DataFrame:
-        return self._newest().drop(_REVISION)
+        """The figures as they stand. A filter on the keys reaches the stored files."""
+        snapshot = self._snapshots.current()
+        contents = (snapshot / _CONTENTS).read_json()
+        sums = self._recent(snapshot, contents).union(self._settled(contents, list(contents["periods"])))
+        return self.tally.figures(self.tally.merged(sums))
+
+    def _store(self, events: DataFrame, number: int) -> None:
+        snapshot = self._snapshots.current()
+        contents, batch = (snapshot / _CONTENTS).read_json(), snapshot / "batches" / str(number)
+        if number > contents["through"] and not batch.exists():
+            with batch.publishing() as pending:
+                self.tally.sums(events).write.parquet(pending.path)
+        if number >= contents["through"] + self.compact_every:
+            self._compact(snapshot, contents, number)
 
-    def _store(self, changed: DataFrame, number: int) -> None:
-        self._changes.append(_revised(changed, number))
-        if (number + 1) % self.compact_every == 0:
-            self._changes.reload(self._newest())
+    def _compact(self, snapshot: Location, contents: dict, through: int) -> None:
+        recent = self._recent(snapshot, contents)
+        times = [key for key in self.tally.keys if isinstance(recent.schema[key].dataType, TimestampType)]
+        period = F.expr(f"zeroifnull(unix_seconds({times[0]}) div {self.period_seconds:d})" if times else "0L")
+        touched = [str(number) for (number,) in recent.select(period).distinct().collect()]
+        merged = self.tally.merged(recent.union(self._settled(contents, touched))).withColumn("period", period)
+        with self._snapshots.publishing_next() as pending:
+            merged.write.partitionBy("period").parquet((pending / _MERGED).path)
+            periods = contents["periods"] | dict.fromkeys(touched, self._snapshots.next_name())
+            (pending / _CONTENTS).write_json(contents | {"through": through, "periods": periods})
 
-    def _newest(self) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_REVISION)))
-        return self._changes.read().withColumn("_age", age).where("_age = 1").drop("_age")
+    def _recent(self, snapshot: Location, contents: dict) -> DataFrame:
+        return self._scan(contents, [snapshot / "batches" / number for number in (snapshot / "batches").names()])
 
+    def _settled(self, contents: dict, periods: list[str]) -> DataFrame:
+        homes = {period: contents["periods"][period] for period in periods if period in contents["periods"]}
+        root = self._snapshots.location
+        return self._scan(contents, [root / home / _MERGED / f"period={period}" for period, home in homes.items()])
 
-def _revised(rows: DataFrame, number: int) -> DataFrame:
-    return rows.withColumn(_REVISION, F.lit(number).cast("bigint"))
+    def _scan(self, contents: dict, folders: list[Location]) -> DataFrame:
+        spark, schema = self.workspace.spark, StructType.fromJson(contents["schema"])
+        if not folders:
+            return local_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*(folder.path for folder in folders))

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabflow import cli
+from tabflow.operators.calls import call_rate, call_totals
 from tabflow.plans.monitoring import live_panels
-from tabflow.session import CLUSTER_TUNING
 from tabflow.sources.frames import read_dataset
 from tabflow.streaming.live_table import LiveTable
 from tests.support import assert_same_rows, rows_of
@@ -24,49 +24,36 @@ def test_every_panel_equals_its_batch_result_after_late_calls_and_a_restart(spar
         assert cli.main(
             ["--workspace", workspace.root.path, "monitor-calls", workspace.path("api_calls.parquet"), "--once"]
         ) == 0
-    for panel in live_panels.PANELS:
-        assert_same_rows(panel.table(workspace).read().collect(), panel.aggregate(calls).collect())
+    for name, tally in live_panels.PANELS.items():
+        assert_same_rows(live_panels.panel(workspace, name).read().collect(), tally.of(calls).collect())
 
 
-@pytest.mark.parametrize("settings", [{}, CLUSTER_TUNING], ids=["state in memory", "state on disk"])
-def test_replays_and_compaction_count_nothing_twice(workspace, table, monkeypatch, setting, settings):
-    for name, value in settings.items():
-        setting(name, value)
-    live = LiveTable(workspace, "by_status", ["status"], compact_every=2)
+@pytest.mark.parametrize("fatal", [0, 1], ids=["before compaction", "after compaction"])
+def test_replays_and_compaction_count_nothing_twice(workspace, table, monkeypatch, fatal):
+    live, store = LiveTable(workspace, "totals", call_totals({"status": "status"}), compact_every=2), LiveTable._store
     for statuses in ([200, 500], [200], [404]):
         stream = arrive(workspace, table(live_panels.CALLS_SCHEMA, [{"status": status} for status in statuses]))
-    counts, store = stream.groupBy("status").count(), LiveTable._store
 
-    def crashing(self, changed, number):
-        store(self, changed, number)
-        if number == 1:
+    def crashing(self, events, number):
+        store(self, events, number)
+        if number == fatal:
             raise OSError("the application died")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(LiveTable, "_store", crashing)
-        live.follow(counts).awaitTermination()
-    live.follow(counts).awaitTermination()
-    assert rows_of(live.read()) == [(200, 2), (404, 1), (500, 1)]
-    assert workspace.table("by_status").read().count() == 3
-
-
-@pytest.mark.parametrize("lateness, counted", [(None, 2), ("1 hour", 1)])
-def test_a_late_call_counts_unless_a_lateness_is_set(workspace, table, lateness, counted):
-    noon = datetime(2025, 1, 1, 12, tzinfo=UTC)
-    for hours in (0, 5, 6, 0):
-        stream = arrive(workspace, table(live_panels.CALLS_SCHEMA, [{"started_at": noon + timedelta(hours=hours)}]))
-    live_panels.OUTCOMES.follow(workspace, stream, lateness=lateness).awaitTermination()
-    assert [row[1] for row in rows_of(live_panels.OUTCOMES.table(workspace).read())] == [counted, 1, 1]
-
-
-def test_a_lateness_bounds_the_state_of_the_gauge(workspace, table):
-    noon = datetime(2025, 1, 1, 12, tzinfo=UTC)
-    calls = [
-        {"started_at": noon + timedelta(hours=hours), "endpoint": "/predict", "latency_s": 1.0} for hours in (0, 5)
-    ]
-    query = live_panels.IN_FLIGHT.follow(
-        workspace, arrive(workspace, table(live_panels.CALLS_SCHEMA, calls)), lateness="1 hour"
-    )
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert live_panels.IN_FLIGHT.table(workspace).read().count() == 2
+        live.follow(stream).awaitTermination()
+    live.follow(stream).awaitTermination()
+    assert rows_of(live.read(), "label", "calls", "share_percent") == [("200", 2, 50), ("404", 1, 25), ("500", 1, 25)]
+
+
+def test_a_late_call_counts_without_state_and_rewrites_no_other_period(workspace, table):
+    live, noon = LiveTable(workspace, "rate", call_rate([]), compact_every=1), datetime(2025, 1, 1, 12, tzinfo=UTC)
+    files = []
+    for days in ([0, 1, 400], [0]):
+        calls = table(live_panels.CALLS_SCHEMA, [{"started_at": noon + timedelta(days=day)} for day in days])
+        query = live.follow(arrive(workspace, calls))
+        query.awaitTermination()
+        files.append(set(live.read().inputFiles()))
+    assert [row[1] for row in rows_of(live.read())] == [2, 1, 1]
+    assert (len(files[0]), len(files[1]), len(files[0] & files[1])) == (3, 3, 2)
+    assert query.lastProgress["stateOperators"] == []
