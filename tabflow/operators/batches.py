@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators.ranking import draw, running_totals, shuffled_positions
+from tabflow.operators.ranking import draw, running_totals, shuffled_in_order
 from tabflow.operators.splits import SEED
 
 BATCH_ROWS = 15_000
@@ -20,7 +20,7 @@ class CountMismatch(RuntimeError):
 
 def assign_batches(rows: DataFrame, key: Sequence[str], size: int = BATCH_ROWS, seed: int = SEED) -> DataFrame:
     """Shuffle by the unique `key`, adding `position` and `batch_id` from 0. Only the last batch is short."""
-    placed = shuffled_positions(rows, draw(key, seed, "batches"), rows.count())
+    placed = shuffled_in_order(rows, draw(key, seed, "batches"), rows.count())
     return placed.withColumn("batch_id", F.expr(f"cast(position div {size:d} as int)"))
 
 

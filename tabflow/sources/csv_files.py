@@ -25,7 +25,7 @@ _DIALECT = {
 # Reading with a null marker that no cell holds keeps quoted empty text apart from an empty cell.
 _NO_CELL = "\x00no cell\x00"
 
-# A quoted cell may hold line breaks, so one task reads a whole file. This keeps the files we write task-sized.
+# If cells hold line breaks, one task has to read a whole file. This keeps the files we write task-sized.
 ROWS_PER_FILE = 500_000
 
 # The types a column can be given, each able to hold the ones before it.
@@ -53,13 +53,20 @@ def read_csv(
     schema: StructType | str | None = None,
     missing: Sequence[str] = MISSING_CELLS,
     keep_text: Collection[str] = (),
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV files with lower-cased column names; cells equal to one of `missing` become null.
 
     Without a `schema` the types are inferred from all rows. Spark's own inference knows just one missing word and
     reads '007' as 7, so it is not used. `keep_text` names code columns that stay text however numeric they look.
+
+    A file is shared among many tasks unless there are `line_breaks` inside cells. If that is not said, a quick scan
+    looks for a line that leaves a quote open.
     """
-    cells = spark.read.options(multiLine="true", nullValue=_NO_CELL, **_DIALECT).csv(path)
+    if line_breaks is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        line_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    cells = spark.read.options(multiLine=line_breaks, nullValue=_NO_CELL, **_DIALECT).csv(path)
     cells = cells.toDF(*(name.lower() for name in cells.columns))
     schema = as_schema(schema or _infer_schema(cells, missing, keep_text))
     listed = constant(list(missing), "array<string>")

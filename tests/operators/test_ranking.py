@@ -34,6 +34,15 @@ def test_copies_are_numbered_without_gaps(table, monkeypatch, copies):
     assert rows_of(numbered) == [(1, None, copy) for copy in range(copies)] + [(2, "x", 0)]
 
 
+def test_only_the_rows_of_repeated_ids_are_shuffled_to_be_numbered(table, monkeypatch, capsys):
+    number_copies, shuffled = ranking.number_copies, []
+    monkeypatch.setattr(ranking, "number_copies", lambda rows: shuffled.extend(rows_of(rows)) or number_copies(rows))
+    numbered = ranking.number_copies_by_id(table("id bigint", [None, None, -1, 5, 5, 6, 69]), "id")
+    assert rows_of(numbered) == [(None, 0), (None, 1), (-1, 0), (5, 0), (5, 1), (6, 0), (69, 0)]
+    numbered.explain()
+    assert shuffled == [(None,), (None,), (5,), (5,)] and "Exchange hash" not in capsys.readouterr().out
+
+
 def test_a_row_with_very_many_copies_is_written_out_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(ranking, "COPIES_PER_TASK", 100)
     numbered = ranking.number_copies(spark.range(100_000).select(F.col("id") % 1))

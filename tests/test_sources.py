@@ -67,12 +67,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace, table, writ
     assert rows_of(stored.read()) == [(1,)]
 
 
-def test_csv_round_trip_is_exact(spark, workspace, table):
-    rows = table("id int, cell string", enumerate([*AWKWARD, "", None, "None"]))
+@pytest.mark.parametrize("cells", [AWKWARD, [cell for cell in AWKWARD if len(cell.splitlines()) == 1]])
+def test_csv_round_trip_is_exact(spark, workspace, table, cells):
+    rows = table("id int, cell string", enumerate([*cells, "", None, "None"]))
     folder = workspace.export("cells").replace(rows)
     assert rows_of(read_csv(spark, folder, rows.schema, missing=())) == rows_of(rows)
 
 
+def test_one_csv_file_is_shared_among_tasks_unless_its_cells_hold_line_breaks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    for name, cell, tasks in [("plain", "a, b", range(5, 99)), ("broken", "a\nb", [1])]:
+        (tmp_path / name).write_text("id,cell\n" + "".join(f'{n},"{cell}"\n' for n in range(1000)))
+        loaded = read_csv(spark, str(tmp_path / name))
+        assert loaded.rdd.getNumPartitions() in tasks and rows_of(loaded) == [(n, cell) for n in range(1000)]
+
+
 def test_csv_types_are_inferred_without_losing_anything(spark, workspace, table):
     rows = table(
         "Small string, big string, real string, zeros string, code string, blank string",
