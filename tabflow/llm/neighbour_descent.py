@@ -139,9 +139,9 @@ class NeighbourDescent:
         places = stored(celled.selectExpr("node", "floor", "explode(concat(meetings, cells)) as meeting"))
         sizes = places.groupBy("meeting").count().where("count > 1")
         sized = places.join(stored(sizes), "meeting").withColumn("blocks", F.ceil(F.col("count") / self.tile_rows))
-        tiled = sized.selectExpr(
-            "*", "pmod(xxhash64(node), blocks) as block", "explode(sequence(0, blocks - 1)) as partner"
-        ).selectExpr("node", "floor", "block", "meeting", "least(block, partner) as low", "greatest(block, partner) as high")
+        blocked = sized.selectExpr("*", "pmod(xxhash64(node), blocks) as block", "explode(sequence(0, blocks - 1))")
+        corners = "least(block, col) as low", "greatest(block, col) as high"
+        tiled = blocked.selectExpr("node", "floor", "block", "meeting", *corners)
         tile = ["meeting", "low", "high"]
         members = tiled.join(nodes.select("node", "embedding"), "node").withColumn("dimensions", F.size("embedding"))
         members = members.repartition(shuffle_width(nodes), *tile).sortWithinPartitions(*tile, "dimensions", "node")

@@ -153,7 +153,7 @@ class SiteRates:
 
     @classmethod
     def fit(cls, scored: DataFrame) -> SiteRates:
-        """Estimate the priors by moments, as in a nested analysis of variance, from `site` and the probability `own`."""
+        """Estimate the priors by moments, as in a nested analysis of variance, from `site` and the chance `own`."""
         totals = F.count("own").alias("path_size"), F.zeroifnull(F.sum("own")).alias("path_good")
         squares = F.sum(F.col("own") ** 2).alias("squares")
         paths = stored(scored.groupBy("site").agg(F.count("*").alias("rows"), *totals, squares))

@@ -79,7 +79,8 @@ def similar_groups(rows: Sequence[tuple], width: int, threshold: str) -> list[tu
     """(doc_id, n_shingles, component_id) by comparing all pairs."""
     sets, least = {doc_id: shingles_of(text, width) for doc_id, text in rows}, Fraction(threshold)
     pairs = combinations(filter(sets.get, sets), 2)
-    group = smallest_reachable(sets, ((a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]))
+    group = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), group[doc_id]) for doc_id in sets)
 
 

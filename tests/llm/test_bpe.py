@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, values_of
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 FRAGMENTS = (" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1f", "'s", "'", "aaa", "the", "7", "́", "Σ", "é")
 SPECIAL = ("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>")
+ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS + SPECIAL) | st.text(max_size=6)).map("".join)
 
 
 @cache
@@ -26,7 +27,7 @@ def both(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + SPECIAL) | st.text(max_size=6)).map("".join), min_size=1, max_size=4))
+@given(st.lists(ANY_TEXT, min_size=1, max_size=4))
 def test_any_text_is_coded_as_the_tokenizers_library_does(name, values):
     vocabulary, library = both(name)
     expected = [library.encode(value, add_special_tokens=False).ids for value in values]

@@ -30,7 +30,8 @@ def test_spans_that_overlap_or_touch_are_merged():
 
 @given(st.lists(st.integers(0, 4), min_size=1), st.integers(1, 5))
 def test_regrouped_batches_divide_no_group(keys, size):
-    batches = [batch["key"].to_pylist() for batch in whole_groups(pa.table({"key": sorted(keys)}).to_batches(size), "key")]
+    cut_anywhere = pa.table({"key": sorted(keys)}).to_batches(size)
+    batches = [batch["key"].to_pylist() for batch in whole_groups(cut_anywhere, "key")]
     assert sum(batches, []) == sorted(keys)
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
 

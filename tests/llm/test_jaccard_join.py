@@ -55,7 +55,12 @@ def test_groups_are_those_of_comparing_all_pairs(table, words, threshold):
 
 def test_a_crowd_of_near_copies_is_joined_without_listing_its_pairs(table, monkeypatch):
     chance, verify, compared = random.Random(0), jaccard_join._verified, []
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
     rows = [(doc_id, edited(prose(200, 1), 1, chance)) for doc_id in range(400)]
     assert rows_of(jaccard_groups(table(TEXTS, rows)).select("component_id").distinct()) == [(0,)]
     assert sum(compared) < 5 * len(rows)

@@ -47,7 +47,7 @@ def test_passes_repair_a_poor_start_and_the_audit_tells_how_far(table, points, c
 
 
 def test_odd_vectors_link_with_nothing_and_a_tie_links(cluttered):
-    rows = [(1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, 4.0]), (4, [2.0, 0.0, 0.0]), (None, [2.0, 0.0])]
+    rows = [(1, [2, 0]), (1, [2, 0]), (2, [3, 4]), (3, [3, 4]), (4, [2, 0, 0]), (None, [2, 0])]
     found = NeighbourDescent(threshold=0.6).near_duplicates(cluttered(VECTORS, [*rows, *UNUSABLE_VECTORS, (5, None)]))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(-6, 0), 4, 5)]
     assert rows_of(found, *RESULT) == sorted([*alone, (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)])

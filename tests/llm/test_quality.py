@@ -52,10 +52,13 @@ def test_the_strength_of_both_priors_is_recovered_from_simulated_sites(table):
 
 def test_addresses_give_a_host_and_a_first_folder(table):
     urls = table("url string", ["https://WWW.Example.org/en/1?x=2", "http://a.example.org/page", "not a url", None])
-    assert_same_rows(urls.select(*url_site("url")).collect(), [("example.org", "en"), ("a.example.org", ""), *[(None, None)] * 2])
+    sites = [("example.org", "en"), ("a.example.org", ""), (None, None), (None, None)]
+    assert urls.select(*url_site("url")).collect() == sites
 
 
-@pytest.mark.parametrize("labels", [[], [(6, 1), (7, None), (None, 0), (8, 5)], [(6, 1), (7, 1), (4, 1), (4, 0), (1, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(6, 1), (7, None), (None, 0), (8, 5)], [(6, 1), (7, 1), (4, 1), (4, 0), (1, 1)]]
+)
 def test_odd_rows_are_each_rated_whatever_labels_there_are(odd_docs, cluttered, labels):
     rated = rate_documents(odd_docs, cluttered(LABELS, labels), *map(F.col, BY_SOURCE)).collect()
     assert_same_rows([(row.doc_id,) for row in rated], [row[:1] for row in ODD_TEXTS])

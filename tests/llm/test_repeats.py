@@ -20,7 +20,8 @@ def patchwork(count):
         text = "".join(chance.choices("ab\0é", k=chance.randint(0, 60)))
         for _, other in chance.sample(rows, min(len(rows), 3)):
             start = chance.randint(0, len(other))
-            text += other[start : start + chance.randint(10, 30)] + "".join(chance.choices("abc", k=chance.randint(0, 30)))
+            text += other[start : start + chance.randint(10, 30)]
+            text += "".join(chance.choices("abc", k=chance.randint(0, 30)))
         rows.append((doc_id, text))
     return [*rows, (count, "xy" * 40), (count + 1, "z" * 24), (count + 2, "q" * 25)]
 

@@ -52,7 +52,8 @@ def test_viterbi_finds_the_best_of_all_taggings(seed):
     random_numbers, counts = np.random.default_rng(seed), np.array([6, 0, 1, 5])
     scores, transitions = random_numbers.normal(-2, 4, (counts.sum(), 2)), random_numbers.normal(0, 1.5, (3, 3))
     ranked = (path_scores(part, transitions) for part in np.split(scores, counts.cumsum()[:-1]) if len(part))
-    assert crf.viterbi(scores, transitions, counts).tolist() == [tag for paths in ranked for tag in max(paths, key=paths.get)]
+    best = [tag for paths in ranked for tag in max(paths, key=paths.get)]
+    assert crf.viterbi(scores, transitions, counts).tolist() == best
 
 
 def test_forward_backward_gives_the_chance_of_each_tag():

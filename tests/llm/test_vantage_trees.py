@@ -57,7 +57,7 @@ def test_a_larger_factor_scans_less_and_keeps_the_recall(table, monkeypatch):
 
 
 def test_odd_vectors_take_no_part_and_lengths_are_kept_apart(cluttered):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [-2.0, 5.0]), (4, [1.0, 1.0, 1.0]), (None, [9.0, 9.0])]
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [-2, 5]), (4, [1, 1, 1]), (None, [9, 9])]
     vectors = cluttered(VECTORS, rows + UNUSABLE_VECTORS)
     expected = [(1, 1, 2, -2), (1, 2, 3, -2), (2, 1, 3, 9), (2, 2, 1, -2), (3, 1, 2, 9), (3, 2, 1, -2)]
     assert rows_of(VantageForest.build(vectors).search(vectors, k=20)) == expected
@@ -65,4 +65,5 @@ def test_odd_vectors_take_no_part_and_lengths_are_kept_apart(cluttered):
 
 def test_an_empty_table_on_either_side_gives_no_rows(table):
     some, none = table(VECTORS, [(1, [1.0])]), table(VECTORS, [])
-    assert VantageForest.build(none).search(some, 3).collect() == VantageForest.build(some).search(none, 3).collect() == []
+    assert VantageForest.build(none).search(some, 3).collect() == []
+    assert VantageForest.build(some).search(none, 3).collect() == []
