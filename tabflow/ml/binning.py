@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from tabflow.functions.matrices import to_matrix
@@ -16,9 +18,8 @@ from tabflow.sources.shipping import ship_package
 # A bin is stored in one byte.
 MAX_BINS = 255
 
-# The thresholds between bins are quantiles of a random sample with about this many cells. All rows are then binned.
-THRESHOLD_SAMPLE_CELLS = 2_000_000
-THRESHOLD_SAMPLE_ROWS = 2_000
+# By default, the thresholds between bins are quantiles of a random sample with about this many cells.
+SAMPLE_CELLS = 2_000_000
 
 
 class BinnedRows(NamedTuple):
@@ -67,13 +68,19 @@ class Bins(NamedTuple):
         return counts.cumsum(axis=-1, out=counts), total
 
 
-def fit_bins(examples: Examples, max_bins: int) -> list[Bins]:
-    """The bins of each fold."""
+def fit_bins(examples: Examples, max_bins: int, sample_cells: int) -> list[Bins]:
+    """The bins of each fold, into which all its rows are then put.
+
+    Thresholds are quantiles of a random sample of about `sample_cells` feature values. Each feature's extremes over
+    all rows join the sample, so any feature that varies, however rarely, can be split on.
+    """
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"The number of bins must be between 2 and {MAX_BINS}")
     ship_package(examples.rows.sparkSession)
-    wanted = max(THRESHOLD_SAMPLE_CELLS // examples.width, THRESHOLD_SAMPLE_ROWS)
-    sample = examples.rows.where(F.pmod(F.xxhash64("key"), F.lit(examples.count)) < wanted)
+    drawn = examples.rows.where(F.pmod(F.xxhash64("key"), F.lit(examples.count)) < sample_cells / examples.width)
+    ends = Summarizer.metrics("min", "max").summary(array_to_vector(F.col("features"))).alias("ends")
+    extremes = F.explode(F.array(vector_to_array(F.col("ends.min")), vector_to_array(F.col("ends.max"))))
+    sample = drawn.select(FOLD, "features").union(examples.rows.groupBy(FOLD).agg(ends).select(FOLD, extremes))
 
     def describe(rows: pa.Table) -> pa.Table:
         thresholds, starts, commonest = [], [], []
@@ -87,7 +94,7 @@ def fit_bins(examples: Examples, max_bins: int) -> list[Bins]:
         )
 
     schema = "fold int, thresholds array<double>, starts array<bigint>, commonest array<bigint>"
-    found = sorted(sample.select(FOLD, "features").groupBy(FOLD).applyInArrow(describe, schema).collect())
+    found = sorted(sample.groupBy(FOLD).applyInArrow(describe, schema).collect())
     if len(found) < examples.folds:
         raise ValueError("A fold has no training rows")
     return [Bins(*map(np.array, row[1:])) for row in found]

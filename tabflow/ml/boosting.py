@@ -1,9 +1,10 @@
 """Gradient-boosted trees on binned features, for any number of classes.
 
 Spark ML boosts two classes only, has no L2 penalty, and scans the data once per level of every tree. Here a round
-adds one tree whose leaves hold a value per class, and trees are grown like on an assembly line: every pass adds a
-level to each unfinished tree and completes the oldest. A round thus costs one pass whatever the depth. A tree's
-upper splits are chosen from residuals that are a few rounds old, but its leaf values are always fresh Newton steps.
+adds one tree whose leaves hold a value per class, and trees are grown like on an assembly line: every pass makes the
+few best splits of each unfinished tree, at whatever depth they lie, and completes the oldest. A round thus costs one
+pass whatever the depth. A tree's first splits are chosen from residuals that are a few rounds old, but its leaf
+values are always fresh Newton steps.
 """
 
 from __future__ import annotations
@@ -15,20 +16,26 @@ from itertools import chain
 import numpy as np
 
 from tabflow.functions.matrices import log_loss, softmax
-from tabflow.ml.binning import BinnedRows, Bins, fit_bins
+from tabflow.ml.binning import SAMPLE_CELLS, BinnedRows, Bins, fit_bins
 from tabflow.ml.ensemble import TreeEnsemble
 from tabflow.ml.examples import Examples
 from tabflow.ml.learner import Learner
-from tabflow.ml.passes import Block, Patience, Solver, solve_to_limits, watched_rows
+from tabflow.ml.passes import Block, Patience, Solver, solve_to_limits
 
 # A nearly pure leaf has almost no curvature, so its Newton step is limited.
 LARGEST_STEP = 5.0
 
+# A pass spends at most one in so many of a tree's leaves, so that the rest can go to better splits further down.
+GROWTH_STEPS = 6
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
-    """At most `max_iter` rounds. With `patience`, a tenth of the rows is kept aside, and boosting stops once their
-    loss has not fallen for that many rounds."""
+    """`max_iter` trees, each grown best split first up to `max_leaves` and no deeper than `max_depth`.
+
+    With `patience`, a tenth of the rows is kept aside, and boosting stops once their loss has not fallen for that many
+    rounds. `bin_sample_cells` bounds the sample from which `binning.fit_bins` takes the candidate thresholds.
+    """
 
     max_iter: int = 100
     learning_rate: float = 0.1
@@ -38,6 +45,7 @@ class GradientBoosting(Learner):
     l2: float = 0.0
     patience: int | None = None
     max_bins: int = 64
+    bin_sample_cells: int = SAMPLE_CELLS
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_leaves <= 255:
@@ -48,9 +56,10 @@ class GradientBoosting(Learner):
 
     @classmethod
     def fit_many(cls, learners: Sequence[GradientBoosting], examples: Examples) -> list[list[TreeEnsemble]]:
-        if len({learner.max_bins for learner in learners}) > 1:
+        binning, *others = {(learner.max_bins, learner.bin_sample_cells) for learner in learners}
+        if others:
             return [cls.fit_many([learner], examples)[0] for learner in learners]
-        bins = fit_bins(examples, learners[0].max_bins)
+        bins = fit_bins(examples, *binning)
         return solve_to_limits(
             learners,
             examples,
@@ -63,6 +72,7 @@ class GradientBoosting(Learner):
 # that stays into the new leaf s + 1. Splits that are not made yet have level 0 and move nothing.
 _LEAF, _FEATURE, _HIGHEST, _LEVEL = range(4)
 _NO_SPLIT = (0, 0, 255, 0)
+_LEAF_STATE = np.dtype([("open", bool), ("depth", np.uint8), ("slot", np.int32), ("gain", np.float32)])
 
 
 def _route(trees: np.ndarray, rows: BinnedRows) -> np.ndarray:
@@ -77,7 +87,8 @@ def _route(trees: np.ndarray, rows: BinnedRows) -> np.ndarray:
 
 
 class _Booster(Solver):
-    """`growing` holds the unfinished trees, oldest first, and `open` marks their leaves that may still be split.
+    """`growing` holds the unfinished trees, oldest first. Of their `leaves`, the new ones are `open` and need
+    histograms; the others have their best split's `gain` and `slot` on record.
 
     `recent` and `values` hold the finished trees that the carried margins do not include yet.
     """
@@ -89,7 +100,7 @@ class _Booster(Solver):
         self.patience = Patience(learner.patience, 1e-7) if learner.patience else None
         self.base: np.ndarray | None = None
         self.growing = self.recent = np.zeros((0, learner.max_leaves - 1, len(_NO_SPLIT)), np.int16)
-        self.open = np.zeros((0, learner.max_leaves), bool)
+        self.leaves = np.zeros((0, learner.max_leaves), _LEAF_STATE)
         self.values = np.zeros((0, learner.max_leaves, classes), np.float32)
         self.rounds = 0
 
@@ -109,12 +120,11 @@ class _Booster(Solver):
 
     def measure(self, block: Block, carried: np.ndarray | None) -> np.ndarray:
         """The watched loss, the leaf sums of the oldest tree, and the histograms of all open leaves."""
-        rows, labels = block
+        rows, labels, watched = block.features, block.labels, block.watched & bool(self.patience)
         if self.base is None:
             return np.bincount(labels, minlength=self.classes)
         growing, recent = np.split(_route(np.concatenate([self.growing, self.recent]), rows), [len(self.growing)])
         chances = softmax(np.asfortranarray(self._margins(carried, recent)))
-        watched = watched_rows(block) & bool(self.patience)
         weight = 1.0 - watched
         residuals = ((labels == np.arange(self.classes)[:, None]) - chances.T) * weight
         curvatures = chances.T * (1 - chances.T) * weight
@@ -124,7 +134,7 @@ class _Booster(Solver):
         # A row's residuals add up to zero, so the last class needs no histogram and the row count takes its place.
         amounts = np.repeat(np.vstack([weight, residuals[:-1]]), rows.lengths, axis=1)
         size, histograms = self.bins.size, [[] for _ in amounts]
-        for leaves, is_open in zip(growing, self.open):
+        for leaves, is_open in zip(growing, self.leaves["open"]):
             if is_open.any():
                 # Rows in closed leaves go to one extra histogram in front, which is left out.
                 starts = is_open.cumsum() * is_open * size
@@ -140,7 +150,7 @@ class _Booster(Solver):
             (loss, watched), leaf_sums, histograms = np.split(
                 totals, [2, 2 + 2 * self.classes * self.learner.max_leaves]
             )
-            oldest_is_grown = not self.open[0].any()
+            oldest_is_grown = not (self.leaves["open"][0].any() or self.leaves["gain"][0].any())
             if oldest_is_grown and watched and self.patience.is_over(loss / watched):
                 self.done = True
                 return
@@ -149,32 +159,38 @@ class _Booster(Solver):
                 self._complete_oldest(*leaf_sums.reshape(2, self.classes, -1))
         if self.rounds + len(self.growing) < self.limits[-1]:
             self.growing = np.concatenate([self.growing, np.full((1, *self.growing.shape[1:]), _NO_SPLIT, np.int16)])
-            self.open = np.vstack([self.open, np.arange(self.learner.max_leaves) == 0])
+            self.leaves = np.concatenate([self.leaves, np.zeros((1, self.learner.max_leaves), _LEAF_STATE)])
+            self.leaves["open"][-1, 0] = True
         self.done = not len(self.growing)
 
     def _complete_oldest(self, residuals: np.ndarray, curvatures: np.ndarray) -> None:
         steps = np.clip(residuals / (curvatures + self.learner.l2 + 1e-12), -LARGEST_STEP, LARGEST_STEP)
         self.values = np.concatenate([self.values, [self.learner.learning_rate * steps.T]], dtype=np.float32)
         self.recent = np.concatenate([self.recent, self.growing[:1]])
-        self.growing, self.open = self.growing[1:], self.open[1:]
+        self.growing, self.leaves = self.growing[1:], self.leaves[1:]
         self.rounds += 1
 
     def _deepen(self, histograms: np.ndarray) -> None:
-        """Split the open leaves where that lowers the squared residuals most, as far as each tree's budget goes."""
-        gains = self._gains(histograms)
-        best_gain, best_slot = np.zeros(self.open.shape), np.zeros(self.open.shape, int)
-        best_gain[self.open], best_slot[self.open] = gains.max(axis=1), gains.argmax(axis=1)
-
-        made, level = (self.growing[..., _LEVEL] > 0).sum(axis=1), self.growing[..., _LEVEL].max(axis=1) + 1
-        budget = self.learner.max_leaves - 1 - made
-        added = np.minimum(budget, (best_gain > 1e-12).sum(axis=1))
-        tree, rank = np.nonzero(np.arange(self.learner.max_leaves) < added[:, None])
-        leaf, split = np.argsort(-best_gain, axis=1, kind="stable")[tree, rank], made[tree] + rank
-        self.growing[tree, split] = np.column_stack([leaf, *self.bins.place_of(best_slot[tree, leaf]), level[tree]])
-
-        grows_on = (added < budget) & (level != self.learner.max_depth)
-        self.open[:] = False
-        self.open[tree, leaf] = self.open[tree, split + 1] = grows_on[tree]
+        """Make each tree's few splits that lower the squared residuals most, as far as its budget goes."""
+        is_open, depth, slot, gain = (self.leaves[name] for name in ("open", "depth", "slot", "gain"))
+        # In single precision, splits that differ only by the rounding of the sums tie, and the first of them is taken.
+        gains = self._gains(histograms).astype(np.float32)
+        gain[is_open], slot[is_open] = gains.max(axis=1), gains.argmax(axis=1)
+        gain[gain <= 1e-12] = 0
+
+        most = self.learner.max_leaves
+        made = (self.growing[..., _LEVEL] > 0).sum(axis=1)
+        added = np.minimum(np.minimum(most - 1 - made, (gain > 0).sum(axis=1)), max(most // GROWTH_STEPS, 1))
+        tree, rank = np.nonzero(np.arange(most) < added[:, None])
+        leaf, split = np.argsort(-gain, axis=1, kind="stable")[tree, rank], made[tree] + rank
+        level = depth[tree, leaf] + 1
+        self.growing[tree, split] = np.column_stack([leaf, *self.bins.place_of(slot[tree, leaf]), level])
+
+        is_open[:], gain[tree, leaf] = False, 0
+        for child in (leaf, split + 1):
+            is_open[tree, child], depth[tree, child] = level != self.learner.max_depth, level
+        spent = made + added == most - 1
+        is_open[spent], gain[spent] = False, 0
 
     def _gains(self, histograms: np.ndarray) -> np.ndarray:
         """For every open leaf and slot, the fall in squared residuals if the leaf were split above that slot."""
@@ -187,8 +203,8 @@ class _Booster(Solver):
 
     def result(self, settled: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, TreeEnsemble]:
         trees, values = map(np.concatenate, zip(*settled, (self.recent, self.values)))
-        ensemble = TreeEnsemble.of(list(zip(*self._as_nodes(trees, values))), self.base, "softmax").cut(len(trees))
-        return {limit: ensemble.cut(limit) if limit < self.rounds else ensemble for limit in self.limits}
+        ensemble = TreeEnsemble.of(list(zip(*self._as_nodes(trees, values))), self.base)
+        return {limit: ensemble.first(limit) for limit in self.limits}
 
     def _as_nodes(self, trees: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
         """Lists of splits as linked nodes: split s gives the node of its leaf the children 2s + 1 and 2s + 2."""

@@ -1,10 +1,9 @@
-"""Any number of decision trees in flat arrays."""
+"""Boosted trees in flat arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Literal
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -20,7 +19,7 @@ class TreeEnsemble(ArrayPredictor):
     """Node n sends a row to `children[n, 0]` if its `feature` is at most `threshold`, else to `children[n, 1]`.
 
     A leaf is its own child. Each tree's nodes follow its root. The leaves' `values` are added to `base` and then
-    averaged over the trees or turned into probabilities.
+    turned into probabilities.
     """
 
     roots: np.ndarray
@@ -29,17 +28,16 @@ class TreeEnsemble(ArrayPredictor):
     children: np.ndarray
     values: np.ndarray
     base: np.ndarray
-    combine: Literal["mean", "softmax"]
 
     @classmethod
-    def of(cls, trees: Sequence[tuple], base: np.ndarray, combine: Literal["mean", "softmax"]) -> TreeEnsemble:
+    def of(cls, trees: Sequence[tuple], base: np.ndarray) -> TreeEnsemble:
         """Join trees given as (feature, threshold, children, values), each numbering its nodes from 0."""
         nothing = (np.zeros(0, int), np.zeros(0), np.zeros((0, 2), int), np.zeros((0, len(base))))
         feature, threshold, children, values = map(np.concatenate, zip(nothing, *trees))
         sizes = np.array([len(tree[0]) for tree in trees], int)
         roots = sizes.cumsum() - sizes
         children = (children + np.repeat(roots, sizes)[:, None]).astype(np.int32)
-        return cls(roots, feature.astype(np.int32), threshold, children, values, base, combine)
+        return cls(roots, feature.astype(np.int32), threshold, children, values, base)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         rows, width = features.shape
@@ -61,24 +59,12 @@ class TreeEnsemble(ArrayPredictor):
                 walking, node, offset = walking[inner], node[inner], offset[inner]
             for reached in leaves.reshape(len(roots), rows):
                 sums += self.values.take(reached, axis=0)
-        return softmax(sums) if self.combine == "softmax" else sums / len(self.roots)
+        return softmax(sums)
 
-    def cut(self, trees: int, depth: int | None = None) -> TreeEnsemble:
-        """The first `trees` trees, with the nodes at `depth` made leaves."""
-        roots = self.roots[:trees]
-        children, kept = self.children.copy(), np.zeros(len(self.children), bool)
-        nodes, level = roots, 0
-        while len(nodes):
-            kept[nodes] = True
-            if level == depth:
-                children[nodes] = nodes[:, None]
-            nodes, level = children[nodes[children[nodes, 0] != nodes]].ravel(), level + 1
-        number = (kept.cumsum() - 1).astype(np.int32)
-        return replace(
-            self,
-            roots=number[roots],
-            feature=self.feature[kept],
-            threshold=self.threshold[kept],
-            children=number[children[kept]],
-            values=self.values[kept],
-        )
+    def first(self, trees: int) -> TreeEnsemble:
+        """The model as it was after so many trees."""
+        if trees >= len(self.roots):
+            return self
+        end = self.roots[trees]
+        nodes = (values[:end] for values in (self.feature, self.threshold, self.children, self.values))
+        return TreeEnsemble(self.roots[:trees], *nodes, self.base)

@@ -5,25 +5,29 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.ml.vocabulary import FOLD
+from tabflow.session import cut_lineage
 
-# A small table is cut into up to SMALL_SHARDS parts of at least SMALL_SHARD_ROWS; a large one by rows and cells.
-SMALL_SHARDS = 8
-SMALL_SHARD_ROWS = 3000
-SHARD_ROWS = 50_000
-SHARD_CELLS = 8_000_000
-MAX_SHARDS = 20_000
+# A fold is divided by key into blocks of at most about this many rows and cells, and always into several.
+BLOCK_ROWS = 10_000
+BLOCK_CELLS = 4_000_000
+MIN_BLOCKS = 2
+
+# Blocks are dealt to this many partitions if there are enough, and to more where one would get too many.
+PARTITIONS = 8
+BLOCKS_PER_PARTITION = 16
+MAX_PARTITIONS = 20_000
 
 
 @dataclass(frozen=True)
 class Examples:
     """Rows of `FOLD`, a pseudo-random unique `key`, a numeric `label` and `features`.
 
-    `count` is the number of rows in a fold and `classes` is 0 for a regression. After `arrange`, each fold lies in
-    `shards` partitions of its own.
+    `count` is the number of rows in a fold and `classes` is 0 for a regression. The last features may be runs of
+    indicators, as long as `indicators` says.
     """
 
     rows: DataFrame
@@ -31,20 +35,33 @@ class Examples:
     width: int
     classes: int
     folds: int = 1
-    shards: int | None = None
+    indicators: tuple[int, ...] = ()
 
-    def fold(self, index: int) -> Examples:
-        rows = self.rows.where(F.col(FOLD) == index).withColumn(FOLD, F.lit(0))
-        return self if self.folds == 1 else replace(self, rows=rows, folds=1)
+    @property
+    def blocks(self) -> int:
+        """The blocks per fold. They depend on the data alone, so a fit gives the same model on any cluster."""
+        needed = max(MIN_BLOCKS, self.count / BLOCK_ROWS, self.count * self.width / BLOCK_CELLS)
+        return 1 << math.ceil(math.log2(needed))
 
+    @property
+    def partitions(self) -> int:
+        total = self.folds * self.blocks
+        return min(total, max(PARTITIONS, math.ceil(total / BLOCKS_PER_PARTITION)), MAX_PARTITIONS)
 
-def shard_count(count: int, width: int, folds: int) -> int:
-    """The partitions per fold. It depends on the data alone, so a fit gives the same model on any cluster."""
-    small = min(count // SMALL_SHARD_ROWS, SMALL_SHARDS // folds)
-    return min(max(1, small, math.ceil(count / SHARD_ROWS), math.ceil(count * width / SHARD_CELLS)), MAX_SHARDS)
+    @property
+    def block(self) -> Column:
+        """A row's block, counted through all folds."""
+        return F.expr(f"{FOLD} * {self.blocks}L + pmod(key, {self.blocks})")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal the blocks out in turn, so that every fold spans several partitions, and sort each by key."""
+        partition = (self.block % self.partitions).cast("int")
+        return rows.repartitionById(self.partitions, partition).sortWithinPartitions(self.block, "key")
 
-def arrange(rows: DataFrame, folds: int, shards: int) -> DataFrame:
-    """Deal each fold's rows to its shards by key and sort them, so every shard is a repeatable random sample."""
-    partition = F.expr(f"int({FOLD} * {shards} + pmod(key, {shards}))")
-    return rows.repartitionById(folds * shards, partition).sortWithinPartitions("key")
+    def fold(self, index: int) -> Examples:
+        """One fold by itself, stored in partitions of its own."""
+        if self.folds == 1:
+            return self
+        alone = replace(self, folds=1)
+        rows = self.rows.where(F.col(FOLD) == index).withColumn(FOLD, F.lit(0))
+        return replace(alone, rows=cut_lineage(alone.arrange(rows)))

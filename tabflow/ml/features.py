@@ -20,8 +20,8 @@ from tabflow.operators.cleaning import fill_gaps
 from tabflow.operators.quantiles import select_quantiles
 from tabflow.session import concurrently
 
-# A model holds weights per feature in one place, so one-hot encoding may not make more than this many.
-MAX_FEATURES = 20_000
+# The features with one code in place of each run of indicators.
+COMPACT = "_compact"
 
 
 class _Spread(NamedTuple):
@@ -148,29 +148,24 @@ class FittedPreparation(Stage):
     centres: list[list[float]]
     scales: list[list[float]]
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        if self.width > MAX_FEATURES:
-            raise ValueError(f"One-hot encoding gives {self.width} features; code the many-valued columns as 'ordinal'")
-
     @property
-    def _indicator_counts(self) -> dict[str, int]:
+    def indicator_counts(self) -> dict[str, int]:
         return self.vocabulary.sizes if self.vocabulary and self.one_hot else {}
 
     @property
     def width(self) -> int:
-        return len(self.columns) + sum(size - 1 for size in self._indicator_counts.values())
+        return len(self.columns) + sum(size - 1 for size in self.indicator_counts.values())
 
     def feature_names(self) -> list[str]:
         """What each position of `features` stands for; an indicator is named 'column=value'."""
-        indicators = {name: [] for name in self._indicator_counts}
+        indicators = {name: [] for name in self.indicator_counts}
         if indicators:
             for name, value in self.vocabulary.codes.select("column_name", "value").collect():
                 indicators[name].append(f"{name}={value}")
         return [feature for name in self.columns for feature in sorted(indicators.get(name, [name]))]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.expand(self.compact(rows))
+        return self.expand(self.compact(rows)).drop(COMPACT)
 
     def compact(self, rows: DataFrame) -> DataFrame:
         """Add `features` with one number per column. A column that the rows lack counts as missing."""
@@ -196,8 +191,11 @@ class FittedPreparation(Stage):
         return rows.withColumn("features", F.expr(f"array({listed})")).drop(*codes.values())
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Spell out compact `features` as indicators. It comes last, so that shuffles carry codes and not zeros."""
-        sizes = self._indicator_counts.values()
+        """Spell out compact `features` as indicators. It comes last, so that shuffles carry codes and not zeros.
+
+        The codes stay as `COMPACT`. Spark ML models read only those, and Spark then skips the spelling out.
+        """
+        sizes = self.indicator_counts.values()
         if not sizes:
             return rows
         numbers = len(self.columns) - len(sizes)
@@ -206,7 +204,7 @@ class FittedPreparation(Stage):
             # A window slides over a constant row of zeros with a single one in the middle.
             ruler = f"concat(array_repeat(0d, {size}), array(1d), array_repeat(0d, {size}))"
             parts.append(f"slice({ruler}, {size + 1} - int(features[{position}]), {size})")
-        return rows.withColumn("features", F.expr(f"concat({', '.join(parts)})"))
+        return rows.withColumns({"features": F.expr(f"concat({', '.join(parts)})"), COMPACT: F.col("features")})
 
 
 def _per_fold(table: list[list[float]], position: int) -> str:

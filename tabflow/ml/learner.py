@@ -14,6 +14,7 @@ from typing import Any, ClassVar, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.columns import constant, quoted
 from tabflow.functions.matrices import to_lists, to_matrix
 from tabflow.ml.examples import Examples
+from tabflow.ml.features import COMPACT
 from tabflow.ml.stage import Stage
 from tabflow.session import concurrently
 from tabflow.sources.shipping import ship_package
@@ -42,8 +44,9 @@ class Learner(ABC):
     @classmethod
     def fit_many(cls, learners: Sequence[Self], examples: Examples) -> list[list[Stage]]:
         """For each learner, a predictor per fold. Families that can share work between fits override this."""
-        fits = [partial(learner.fit, examples.fold(fold)) for learner in learners for fold in range(examples.folds)]
-        fitted = concurrently(examples.rows.sparkSession, fits)
+        spark = examples.rows.sparkSession
+        folds = concurrently(spark, [partial(examples.fold, index) for index in range(examples.folds)])
+        fitted = concurrently(spark, [partial(learner.fit, fold) for learner in learners for fold in folds])
         return [fitted[start : start + examples.folds] for start in range(0, len(fitted), examples.folds)]
 
     def settings(self) -> dict[str, Any]:
@@ -51,7 +54,10 @@ class Learner(ABC):
 
 
 class ArrayPredictor(Stage):
-    """A predictor that Spark ML has no model class for. Its settings bound its size, so it is broadcast."""
+    """A predictor that Spark ML has no model class for.
+
+    It is broadcast: its size follows from its settings (rounds and leaves, units or landmarks), never from the rows.
+    """
 
     @abstractmethod
     def predict(self, features: np.ndarray) -> np.ndarray:
@@ -66,9 +72,10 @@ class ArrayPredictor(Stage):
 
 @dataclass(eq=False)
 class SparkPredictor(Stage):
-    """A Spark ML model as a predictor."""
+    """A Spark ML model as a predictor. `indicators` are those of the examples that it was fitted on."""
 
     model: Transformer
+    indicators: Sequence[int] = ()
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: Examples) -> SparkPredictor:
@@ -76,10 +83,14 @@ class SparkPredictor(Stage):
             estimator.setParams(featuresCol=VECTOR, probabilityCol="_output", predictionCol="", rawPredictionCol="")
         else:
             estimator.setParams(featuresCol=VECTOR, predictionCol="_output")
-        return cls(estimator.fit(vector_table(examples)))
+        return cls(estimator.fit(vector_table(examples)), examples.indicators)
+
+    @property
+    def is_forest(self) -> bool:
+        return self.model.hasParam("numTrees")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(rows.withColumn(VECTOR, array_to_vector(F.col("features"))))
+        scored = self.model.transform(_with_vector(rows, self.model.numFeatures, self.indicators))
         output = vector_to_array(F.col("_output")) if self.model.hasParam("probabilityCol") else F.array("_output")
         return scored.select(*map(quoted, rows.columns), output.alias("output"))
 
@@ -97,7 +108,28 @@ class ConstantPredictor(Stage):
 def vector_table(examples: Examples) -> DataFrame:
     """The examples as Spark ML takes them. Declaring the classes and the width saves it a scan for each."""
     label = {"ml_attr": {"type": "nominal", "num_vals": examples.classes}} if examples.classes else {}
-    return examples.rows.select(
-        F.col("label").cast("double").alias("label", metadata=label),
-        array_to_vector(F.col("features")).alias(VECTOR, metadata={"ml_attr": {"num_attrs": examples.width}}),
-    )
+    vectors = _with_vector(examples.rows, examples.width, examples.indicators)
+    return vectors.select(F.col("label").cast("double").alias("label", metadata=label), VECTOR)
+
+
+def _with_vector(rows: DataFrame, width: int, indicators: Sequence[int]) -> DataFrame:
+    """Add the features as a vector. Indicators are made from their codes, so a wide vector is never spelled out."""
+    described = {"ml_attr": {"num_attrs": width}}
+    if not any(indicators):
+        return rows.withColumn(VECTOR, array_to_vector(F.col("features"))).withMetadata(VECTOR, described)
+    numbers = width - sum(indicators)
+    sizes = {position: size for position, size in enumerate(indicators, numbers) if size}
+    # An unseen value, coded -1, becomes one more category, which the encoder leaves out.
+    codes = [
+        F.expr(f"pmod({COMPACT}[{position}], {size + 1})").alias(
+            f"_code_{position}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        )
+        for position, size in sizes.items()
+    ]
+    coded = rows.select("*", array_to_vector(F.slice(COMPACT, 1, numbers)).alias("_numbers"), *codes)
+    coded = coded.withMetadata("_numbers", {"ml_attr": {"num_attrs": numbers}})
+    runs = [f"_run_{position}" for position in sizes]
+    encoder = OneHotEncoder(inputCols=[f"_code_{position}" for position in sizes], outputCols=runs)
+    assembler = VectorAssembler(inputCols=["_numbers"] * bool(numbers) + runs, outputCol=VECTOR)
+    assembled = assembler.transform(encoder.fit(coded).transform(coded))
+    return assembled.select(*map(quoted, rows.columns), F.col(VECTOR).alias(VECTOR, metadata=described))

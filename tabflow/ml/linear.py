@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-import numpy as np
 from pyspark.ml import classification, regression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.matrices import log_loss
 from tabflow.ml.examples import Examples
 from tabflow.ml.learner import VECTOR, Learner, SparkPredictor, vector_table
-from tabflow.ml.network import Layers, backward, forward, penalised, split_layers, weight_count
-from tabflow.ml.passes import Block, Solver, solve_to_limits
 from tabflow.ml.stage import Stage
+from tabflow.session import concurrently
 
 
 @dataclass(eq=False)
@@ -49,6 +47,7 @@ class LogisticRegression(Learner):
 
     c: float = 1.0
     max_iter: int = 1000
+    tolerance: float = 1e-6
 
     needs_arrangement = False
 
@@ -58,70 +57,24 @@ class LogisticRegression(Learner):
             regParam=1 / (self.c * examples.count),
             standardization=False,
             maxIter=self.max_iter,
+            tol=self.tolerance,
         )
         return SparkPredictor.fit(estimator, examples)
 
     @classmethod
-    def fit_many(cls, learners: Sequence[LogisticRegression], examples: Examples) -> list[list[Layers]]:
-        """Spark ML would scan the rows for every iteration of every fit; here all fits share each scan."""
-        sizes = [examples.width, examples.classes]
-        return solve_to_limits(
-            learners,
-            examples,
-            lambda learner, _, limits: _Lbfgs(learner.c, limits, sizes),
-            lambda _, features: features,
-        )
-
-
-class _Lbfgs(Solver):
-    """Limited-memory BFGS with backtracking (Nocedal, 1980). Each pass evaluates one trial point."""
-
-    MEMORY = 10
-    TOLERANCE = 1e-4
-
-    def __init__(self, c: float, limits: list[int], sizes: list[int]):
-        self.limits, self.sizes = limits, sizes
-        self.penalty = penalised(sizes) / c
-        self.point = self.gradient = self.step = np.zeros(weight_count(sizes))
-        self.objective = np.inf
-        self.history: list[tuple[np.ndarray, np.ndarray]] = []
-        self.iterations = -1
-        self.at_limit: dict[int, np.ndarray] = {}
-
-    def measure(self, block: Block, carried: None) -> np.ndarray:
-        layers = split_layers(self.sizes, self.point + self.step)
-        signals = forward(layers, block.features)
-        sums = [len(block.labels), log_loss(signals[-1], block.labels)]
-        return np.concatenate([sums, backward(layers, signals, block.labels)])
-
-    def advance(self, totals: np.ndarray) -> None:
-        rows, trial = totals[0], self.point + self.step
-        objective = (totals[1] + self.penalty @ trial**2 / 2) / rows
-        gradient = (totals[2:] + self.penalty * trial) / rows
-        if objective > self.objective + 1e-4 * (self.gradient @ self.step):
-            self.step = self.step / 2
-            self.done = np.abs(self.step).max() < 1e-12
-            return
-        if self.step @ (gradient - self.gradient) > 0:
-            self.history = [*self.history, (self.step, gradient - self.gradient)][-self.MEMORY :]
-        self.point, self.objective, self.gradient = trial, objective, gradient
-        self.step = self._direction()
-        self.iterations += 1
-        if self.iterations in self.limits:
-            self.at_limit[self.iterations] = trial
-        self.done = np.abs(gradient).max() <= self.TOLERANCE or self.iterations >= self.limits[-1]
-
-    def _direction(self) -> np.ndarray:
-        direction, shares = -self.gradient, []
-        for move, change in reversed(self.history):
-            shares.append(move @ direction / (move @ change))
-            direction = direction - shares[-1] * change
-        for move, change in self.history[-1:]:
-            direction = direction * (move @ change) / (change @ change)
-        for (move, change), share in zip(self.history, reversed(shares)):
-            direction = direction + (share - change @ direction / (move @ change)) * move
-        return direction
-
-    def result(self, settled: list) -> dict[int, Layers]:
-        last = Layers(self.sizes, self.point)
-        return {n: Layers(self.sizes, self.at_limit[n]) if n in self.at_limit else last for n in self.limits}
+    def fit_many(cls, learners: Sequence[LogisticRegression], examples: Examples) -> list[list[SparkPredictor]]:
+        """A fit that converges within a lower `max_iter` is also the fit for every higher one."""
+        spark, kinds = examples.rows.sparkSession, {learner: replace(learner, max_iter=0) for learner in learners}
+        folds = concurrently(spark, [partial(examples.fold, index) for index in range(examples.folds)])
+
+        def fit_limits(kind: LogisticRegression, fold: Examples) -> dict[LogisticRegression, SparkPredictor]:
+            fitted, converged = {}, None
+            for learner in sorted((one for one in learners if kinds[one] == kind), key=lambda one: one.max_iter):
+                fitted[learner] = converged or learner.fit(fold)
+                if converged is None and fitted[learner].model.summary.totalIterations < learner.max_iter:
+                    converged = fitted[learner]
+            return fitted
+
+        fits = {(kind, n): partial(fit_limits, kind, fold) for kind in kinds.values() for n, fold in enumerate(folds)}
+        found = dict(zip(fits, concurrently(spark, fits.values())))
+        return [[found[kinds[learner], n][learner] for n in range(examples.folds)] for learner in learners]

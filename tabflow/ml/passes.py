@@ -2,8 +2,7 @@
 
 In each pass, tasks reduce their cached rows to a vector of sums, Spark adds the vectors up, and the totals move the
 fit one step. Only those sums and the model travel. All candidates and folds of a search share every pass, so a
-search takes as many passes as its slowest fit. A fold that is small enough for a single partition has no sums to
-wait for, so it takes several steps per pass.
+search takes as many passes as its slowest fit. Every fit goes this way, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -15,18 +14,18 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import cache, partial
-from itertools import count
+from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
 from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabflow.functions.columns import constant
 from tabflow.functions.matrices import to_matrix
 from tabflow.ml.examples import Examples
 from tabflow.ml.learner import Learner
@@ -41,10 +40,9 @@ FAN_IN = 32
 CARRY_EVERY = 16
 CHECKPOINT_EVERY = 64
 
-_BLOCKS = pa.schema({"fold": pa.int32(), "slots": pa.list_(pa.int32()), "block": pa.binary(), "carried": pa.binary()})
-_RESULTS = pa.schema(
-    {"fold": pa.int32(), "slot": pa.int32(), "shard": pa.int32(), "done": pa.bool_(), "content": pa.binary()}
-)
+_BLOCKS = pa.schema({"fold": pa.int32(), "block": pa.binary(), "carried": pa.binary()})
+_SUMS = pa.schema({"fold": pa.int32(), "slot": pa.int32(), "sender": pa.int32(), "sums": pa.binary()})
+_STATES = pa.schema({"fold": pa.int32(), "slot": pa.int32(), "done": pa.bool_(), "state": pa.binary()})
 
 
 class Fit(NamedTuple):
@@ -55,10 +53,14 @@ class Fit(NamedTuple):
 
 
 class Block(NamedTuple):
-    """One Arrow batch of a fold's rows, which are in random order."""
+    """A random part of a fold, in random order. `watched` marks the tenth that early stopping keeps out of training.
+
+    All three follow from the rows' keys, not from where the rows lie.
+    """
 
     features: Any
     labels: np.ndarray
+    watched: np.ndarray
 
 
 class Solver(ABC):
@@ -96,11 +98,10 @@ def solve(
     running = {fit: pickle.dumps(solver) for fit, solver in solvers.items()}
     carrying = any(solver.carries for solver in solvers.values())
     settled, results = defaultdict(list), {}
-    stride = CARRY_EVERY if examples.shards == 1 else 1
-    cached = [cut_lineage(_pack(examples, encode, sorted({fit.slot for fit in solvers}))).persist()]
+    cached = [cut_lineage(_pack(examples, encode)).persist()]
     try:
-        for steps in count(stride, stride):
-            for fit, done, state in _one_pass(cached[-1], running, examples.shards):
+        for steps in count(1):
+            for fit, done, state in _one_pass(cached[-1], running, examples):
                 running[fit] = state
                 if done:
                     results[fit] = pickle.loads(running.pop(fit)).result(settled.pop(fit, []))
@@ -150,113 +151,115 @@ def _batch(schema: pa.Schema, rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _pack(examples: Examples, encode: Callable[[int, np.ndarray], Any], slots: list[int]) -> DataFrame:
-    """One row per block, with the `slots` of the solvers that work on it."""
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _pack(examples: Examples, encode: Callable[[int, np.ndarray], Any]) -> DataFrame:
+    """One row per block of the arranged examples."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fold = batch[FOLD][0].as_py()
-            block = Block(encode(fold, to_matrix(batch["features"])), batch["label"].to_numpy())
-            yield _batch(_BLOCKS, [(fold, slots, pickle.dumps(block), pickle.dumps({}))])
-
-    blocks = examples.rows.select(FOLD, "label", "features").mapInArrow(pack, from_arrow_schema(_BLOCKS))
-    if examples.shards > 1 or examples.folds * len(slots) == 1:
-        return blocks
-    # Small folds are copied for groups of their solvers and dealt out, so that every core gets an even share.
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    lanes = min(len(slots), math.ceil(4 * cores / examples.folds))
-    groups = F.posexplode(constant([slots[lane::lanes] for lane in range(lanes)], "array<array<int>>"))
-    copies = blocks.select("fold", groups.alias("lane", "slots"), "block", "carried")
-    turn = F.col("lane") * examples.folds + F.col("fold")
-    return copies.repartitionById(min(cores, lanes * examples.folds), turn).drop("lane")
+        parts = (
+            (number, batch.slice(start, size))
+            for batch in batches
+            for number, start, size in zip(*np.unique(batch["block"], return_index=True, return_counts=True))
+        )
+        for _, group in groupby(parts, itemgetter(0)):
+            rows = pa.concat_batches([part for _, part in group])
+            fold, watched = rows[FOLD][0].as_py(), rows["watched"].to_numpy(zero_copy_only=False)
+            block = Block(encode(fold, to_matrix(rows["features"])), rows["label"].to_numpy(), watched)
+            yield _batch(_BLOCKS, [(fold, pickle.dumps(block), pickle.dumps({}))])
+
+    marks = examples.block.alias("block"), F.expr("pmod(xxhash64(key, 'watched'), 10) = 0 as watched")
+    return examples.rows.select(FOLD, "label", "features", *marks).mapInArrow(pack, from_arrow_schema(_BLOCKS))
 
 
 def _open(batches: Iterable[pa.RecordBatch], states: Mapping[Fit, bytes]) -> Iterator[tuple]:
-    """Each block that a running fit works on: its stored row, the block, its carried values, and those fits."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            if fits := [Fit(row["fold"], slot) for slot in row["slots"] if (row["fold"], slot) in states]:
-                yield row, pickle.loads(row["block"]), pickle.loads(row["carried"]), fits
+    """For each fold with running fits: their solvers, and its blocks, each still packed and with its carried values."""
+    for fold, rows in groupby(_rows(batches), itemgetter(0)):
+        if solvers := {fit: pickle.loads(state) for fit, state in states.items() if fit.fold == fold}:
+            yield fold, solvers, ((packed, pickle.loads(packed), pickle.loads(carried)) for _, packed, carried in rows)
 
 
 def _carry(blocks: DataFrame, states: Mapping[Fit, bytes]) -> DataFrame:
     # The states are part of the function, so a lost partition can be recomputed at any later time.
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block, carried, fits in _open(batches, states):
-            updated = {fit: pickle.loads(states[fit]).carry(block, carried.get(fit)) for fit in fits}
-            yield _batch(_BLOCKS, [(row["fold"], row["slots"], row["block"], pickle.dumps(updated))])
+        for fold, solvers, opened in _open(batches, states):
+            for packed, block, carried in opened:
+                updated = {fit: solver.carry(block, carried.get(fit)) for fit, solver in solvers.items()}
+                yield _batch(_BLOCKS, [(fold, packed, pickle.dumps(updated))])
 
     return blocks.mapInArrow(carry, from_arrow_schema(_BLOCKS))
 
 
-def _one_pass(blocks: DataFrame, states: Mapping[Fit, bytes], shards: int) -> list[tuple[Fit, bool, bytes]]:
-    """Advance every fit, wherever its totals first come together, and say whether it is done."""
-    shared = blocks.sparkSession.sparkContext.broadcast(states)
+def _one_pass(blocks: DataFrame, states: Mapping[Fit, bytes], examples: Examples) -> list[tuple[Fit, bool, bytes]]:
+    """Advance every fit and say whether it is done. A few partial sums are collected; many are added up by tasks."""
+    context = blocks.sparkSession.sparkContext
+    shared, senders = context.broadcast(states), min(examples.blocks, examples.partitions)
+
+    def gathered(sums: DataFrame, *keys: Column | str) -> DataFrame:
+        return sums.repartition(context.defaultParallelism, *keys).sortWithinPartitions("fold", "slot", "sender")
+
     try:
-        work = partial(_step_small_folds, shared) if shards == 1 else partial(_sum_shard, shared, shards)
-        results = blocks.mapInArrow(work, from_arrow_schema(_RESULTS))
-        while shards > 1 and shards * len(states) > FAN_IN:
-            shards = math.ceil(shards / FAN_IN)
-            results = _merge(results, shared, final=shards == 1)
-        collected = results.collect()
+        sums = blocks.mapInArrow(partial(_measure, shared), from_arrow_schema(_SUMS))
+        for level in range(1, math.ceil(math.log(senders, FAN_IN))):
+            neighbours = gathered(sums, "fold", "slot", F.expr(f"sender div {FAN_IN**level}"))
+            sums = neighbours.mapInArrow(partial(_add_neighbours, FAN_IN**level), from_arrow_schema(_SUMS))
+        if senders * len(states) <= FAN_IN:
+            advanced = list(_advance(states, sorted(sums.collect())))
+        else:
+            by_fit = gathered(sums, "fold", "slot")
+            advanced = by_fit.mapInArrow(partial(_advance_in_task, shared), from_arrow_schema(_STATES)).collect()
     finally:
         shared.destroy()
-    if {(row.fold, row.slot) for row in collected} != set(states):
+    if len(advanced) < len(states):
         raise ValueError("A fold has no training rows")
-    if shards == 1:
-        return [(Fit(row.fold, row.slot), row.done, row.content) for row in collected]
-    return [
-        (fit, *_advance(state, _add((row.shard, row.content) for row in collected if (row.fold, row.slot) == fit)))
-        for fit, state in states.items()
-    ]
+    return [(Fit(fold, slot), done, state) for fold, slot, done, state in advanced]
 
 
-def _sum_shard(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A worker collects garbage after every task. Exempting the imported libraries halves a short pass.
     if not gc.get_freeze_count():
         gc.freeze()
-    solver_of = cache(lambda fit: pickle.loads(shared.value[fit]))
-    sums = defaultdict(np.float64)
-    for _, block, carried, fits in _open(batches, shared.value):
-        for fit in fits:
-            sums[fit] += solver_of(fit).measure(block, carried.get(fit))
-    shard = TaskContext.get().partitionId() % shards
-    yield _batch(_RESULTS, ((*fit, shard, False, part.tobytes()) for fit, part in sums.items()))
+    sender = TaskContext.get().partitionId()
+    for _, solvers, opened in _open(batches, shared.value):
+        sums = defaultdict(np.float64)
+        for _, block, carried in opened:
+            for fit, solver in solvers.items():
+                sums[fit] += solver.measure(block, carried.get(fit))
+        yield _batch(_SUMS, ((*fit, sender, _without_zeros(part)) for fit, part in sums.items()))
 
 
-def _step_small_folds(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = defaultdict(list)
-    for _, block, carried, fits in _open(batches, shared.value):
-        for fit in fits:
-            held[fit].append((block, carried.get(fit)))
-    for fit, blocks in held.items():
-        solver = pickle.loads(shared.value[fit])
-        for _ in range(CARRY_EVERY):
-            if not solver.done:
-                solver.advance(sum((solver.measure(*block) for block in blocks), np.float64()))
-        yield _batch(_RESULTS, [(*fit, 0, bool(solver.done), pickle.dumps(solver))])
+def _add_neighbours(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, parts in groupby(_rows(batches), lambda row: (*row[:2], row[2] // span * span)):
+        yield _batch(_SUMS, [(*key, _without_zeros(_total(parts)))])
 
 
-def _merge(results: DataFrame, shared: Broadcast, final: bool) -> DataFrame:
-    def merge(group: pa.Table) -> pa.Table:
-        parts = group.to_pydict()
-        fit, sums = Fit(parts["fold"][0], parts["slot"][0]), _add(zip(parts["shard"], parts["content"]))
-        outcome = _advance(shared.value[fit], sums) if final else (False, sums.tobytes())
-        return pa.Table.from_batches([_batch(_RESULTS, [(*fit, parts["merged"][0], *outcome)])])
+def _advance(states: Mapping[Fit, bytes], sums: Iterable[tuple]) -> Iterator[tuple]:
+    """The sums come in order of fit and sender, so that rounding does not depend on which arrived first."""
+    for fit, parts in groupby(sums, itemgetter(0, 1)):
+        solver = pickle.loads(states[fit])
+        solver.advance(_total(parts))
+        yield *fit, bool(solver.done), pickle.dumps(solver)
 
-    grouped = results.withColumn("merged", F.expr(f"shard div {FAN_IN}")).groupBy("fold", "slot", "merged")
-    return grouped.applyInArrow(merge, from_arrow_schema(_RESULTS))
 
+def _advance_in_task(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _batch(_STATES, _advance(shared.value, _rows(batches)))
 
-def _add(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
-    """Add partial sums in shard order, so that rounding does not depend on which arrived first."""
-    return sum(np.frombuffer(content) for _, content in sorted(parts))
 
+def _without_zeros(sums: np.ndarray) -> bytes:
+    """Most cells of a histogram are empty, so only the others travel."""
+    return pickle.dumps((len(sums), np.packbits(used := sums != 0), sums.compress(used)))
 
-def _advance(state: bytes, totals: np.ndarray) -> tuple[bool, bytes]:
-    solver = pickle.loads(state)
-    solver.advance(totals)
-    return bool(solver.done), pickle.dumps(solver)
+
+def _total(parts: Iterable[tuple]) -> np.ndarray:
+    total = None
+    for *_, content in parts:
+        size, used, values = pickle.loads(content)
+        total = np.zeros(size) if total is None else total
+        total[np.flatnonzero(np.unpackbits(used).view(bool))] += values
+    return total
 
 
 class Patience:
@@ -270,8 +273,3 @@ class Patience:
         self.waited = 0 if loss < self.best - self.tolerance else self.waited + 1
         self.best = min(self.best, loss)
         return self.waited >= self.steps
-
-
-def watched_rows(block: Block) -> np.ndarray:
-    """Marks the tenth of a block that early stopping keeps out of training."""
-    return np.arange(len(block.labels)) % 10 == 9

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple, TypeVar
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, constant, quoted
 from tabflow.functions.labels import label_index, likeliest
-from tabflow.ml.examples import Examples, arrange, shard_count
-from tabflow.ml.features import FittedPreparation, Preparation
-from tabflow.ml.learner import ConstantPredictor, Learner
+from tabflow.ml.examples import Examples
+from tabflow.ml.features import COMPACT, FittedPreparation, Preparation
+from tabflow.ml.learner import ConstantPredictor, Learner, SparkPredictor
 from tabflow.ml.stage import Stage
 from tabflow.ml.vocabulary import FOLD
 from tabflow.operators.batches import union_results
@@ -59,8 +60,8 @@ class TrainedModel(Stage):
         return {"prediction": likeliest(output, self.label_names()), "probabilities": output}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.predictor.transform(self.preparation.transform(rows))
-        return scored.withColumns(self.decode(F.col("output"))).drop("features", "output")
+        scored = self.predictor.transform(self.preparation.expand(self.preparation.compact(rows)))
+        return scored.withColumns(self.decode(F.col("output"))).drop("features", COMPACT, "output")
 
 
 class Prepared(NamedTuple):
@@ -100,12 +101,10 @@ def prepare(train: DataFrame, task: Task, folds: int = 1, arranged: bool = True)
     if not count:
         raise ValueError(f"There are no rows with a {task.label} to train on")
     labels = None if task.regression else list(sizes)
-    compact, shards = compact_examples(rows, task, preparation, labels), None
-    if arranged:
-        shards = shard_count(count, preparation.width, folds)
-        compact = cut_lineage(arrange(compact, folds, shards))
-    examples = Examples(preparation.expand(compact), count, preparation.width, len(labels or []), folds, shards)
-    return Prepared(preparation, labels, dict(rows.dtypes)[task.label], examples)
+    compact, indicators = compact_examples(rows, task, preparation, labels), preparation.indicator_counts.values()
+    examples = Examples(compact, count, preparation.width, len(labels or []), folds, tuple(indicators))
+    expanded = preparation.expand(cut_lineage(examples.arrange(compact)) if arranged else compact)
+    return Prepared(preparation, labels, dict(rows.dtypes)[task.label], replace(examples, rows=expanded))
 
 
 def fit_models(train: DataFrame, task: Task, learners: Mapping[Name, Learner]) -> dict[Name, TrainedModel]:
@@ -134,20 +133,22 @@ def predict_holdout(split: Split, model: TrainedModel) -> DataFrame:
 def score_models(models: Mapping[Name, TrainedModel], parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per `model_name`, `split` and labelled row, with `truth` and the model's answer.
 
-    Models that share a preparation share one scan. The result is stored, since several metrics will read it.
+    Models that share a preparation share one scan, except that no task is sent more than one forest. The result is
+    stored, since several metrics will read it.
     """
     rows = union_results(part.withColumn("split", F.lit(name)) for name, part in parts.items())
     rows = spread(rows.withColumn("_truth", column(label)))
-    sharing = defaultdict(dict)
+    sharing, forests = defaultdict(dict), itertools.count()
     for name, model in models.items():
-        sharing[model.preparation][name] = model
+        is_forest = isinstance(model.predictor, SparkPredictor) and model.predictor.is_forest
+        sharing[model.preparation, next(forests) if is_forest else 0][name] = model
     scans = [partial(_score_together, group, rows) for group in sharing.values()]
     return union_results(concurrently(rows.sparkSession, scans))
 
 
 def _score_together(models: Mapping[Name, TrainedModel], rows: DataFrame) -> DataFrame:
     preparation = next(iter(models.values())).preparation
-    scored = preparation.transform(rows).select("split", F.col("_truth").alias("truth"), "features")
+    scored = preparation.expand(preparation.compact(rows).select("split", F.col("_truth").alias("truth"), "features"))
     answers = []
     for index, (name, model) in enumerate(models.items()):
         scored = model.predictor.transform(scored).withColumnRenamed("output", f"output_{index}")

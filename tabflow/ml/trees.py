@@ -1,32 +1,19 @@
-"""Decision trees and random forests, grown by Spark ML."""
+"""Decision trees and random forests, grown and scored by Spark ML."""
 
 from __future__ import annotations
 
-import uuid
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 
-from tabflow.functions.matrices import to_matrix
-from tabflow.ml.ensemble import TreeEnsemble
-from tabflow.ml.examples import SMALL_SHARDS, Examples, arrange
-from tabflow.ml.learner import VECTOR, Learner, SparkPredictor, vector_table
+from tabflow.ml.examples import PARTITIONS, Examples
+from tabflow.ml.learner import Learner, SparkPredictor
 from tabflow.operators.splits import SEED
-from tabflow.session import concurrently, shared_folder
 
 # Spark ML grows no deeper than this.
 DEEPEST = 30
 
-# A forest is held in one place, so it may not grow with the data for ever. Each leaf must hold a large enough share
-# of the rows to keep the forest within this many leaves; that changes nothing while rows times trees are fewer.
-MAX_FOREST_LEAVES = 10_000_000
-
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
@@ -43,83 +30,55 @@ class DecisionTree(Learner):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Bagged trees whose splits each choose among `max_features` features; by default the root of their number."""
+    """Bagged trees whose splits each choose among `max_features` features; by default the root of their number.
+
+    Spark ML holds a forest in one JVM. Without a `max_depth` it grows with the rows, so for a very large table choose
+    a depth or a larger `min_leaf_rows`; neither is ever changed for you.
+    """
 
     trees: int = 100
     max_depth: int | None = 10
     max_features: int | None = None
+    min_leaf_rows: int = 1
     max_bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> TreeEnsemble:
-        return self._grow(_for_split_search(examples))
-
-    @classmethod
-    def fit_many(cls, learners: Sequence[RandomForest], examples: Examples) -> list[list[TreeEnsemble]]:
-        """Grow only the largest and deepest forest of each kind.
-
-        Trees are independent and are grown from the top, so its first trees, cut off at a depth, are a forest of
-        that size and depth.
-        """
-        examples, kinds = _for_split_search(examples), defaultdict(list)
-        for learner in learners:
-            kinds[replace(learner, trees=0, max_depth=0)].append(learner)
-        fits = {}
-        for kind, members in kinds.items():
-            trees, depth = max(m.trees for m in members), max(m.max_depth or DEEPEST for m in members)
-            for fold in range(examples.folds):
-                fits[kind, fold] = partial(replace(kind, trees=trees, max_depth=depth)._grow, examples.fold(fold))
-        grown = dict(zip(fits, concurrently(examples.rows.sparkSession, fits.values())))
-        return [
-            [grown[replace(m, trees=0, max_depth=0), fold].cut(m.trees, m.max_depth) for fold in range(examples.folds)]
-            for m in learners
-        ]
-
-    def _grow(self, examples: Examples) -> TreeEnsemble:
+    def fit(self, examples: Examples) -> SparkPredictor:
         depth = self.max_depth or DEEPEST
-        estimator = (RandomForestClassifier if examples.classes else RandomForestRegressor)(
-            featuresCol=VECTOR,
+        estimator = (_ForestClassifier if examples.classes else _ForestRegressor)(
             numTrees=self.trees,
             maxDepth=depth,
             featureSubsetStrategy=str(self.max_features or "sqrt"),
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
-            minWeightFractionPerNode=self.trees / MAX_FOREST_LEAVES,
             cacheNodeIds=depth >= 10,
             seed=self.seed,
         )
-        spark = examples.rows.sparkSession
-        path = f"{shared_folder(spark)}/forest-{uuid.uuid4().hex}"
-        # `fit` would wrap every tree in a Python object, which takes longer than growing a small forest.
-        estimator._fit_java(vector_table(examples)).save(path)
-        return _read_forest(spark.read.parquet(f"{path}/data"), examples.classes > 0)
-
-
-def _read_forest(saved: DataFrame, classifier: bool) -> TreeEnsemble:
-    """The node table of a saved forest, which is the only place where Spark ML shows the values of inner nodes."""
-    nodes = saved.select("treeID", "nodeData.*").selectExpr(
-        "treeID",
-        "id",
-        "greatest(split.featureIndex, 0) as feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
-        "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) as children",
-        f"{'impurityStats' if classifier else 'array(prediction)'} as values",
-    )
-    table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    own_root = np.arange(len(table)) - table["id"].to_numpy()
-    values = to_matrix(table["values"])
-    return TreeEnsemble(
-        roots=np.unique(own_root),
-        feature=table["feature"].to_numpy(),
-        threshold=table["threshold"].to_numpy(),
-        children=to_matrix(table["children"]) + own_root[:, None],
-        values=values / values.sum(axis=1, keepdims=True) if classifier else values,
-        base=np.zeros(values.shape[1]),
-        combine="mean",
-    )
-
-
-def _for_split_search(examples: Examples) -> Examples:
-    """Spark ML shares a forest's nodes among as many tasks as there are partitions, so even few rows need several."""
-    if examples.folds > 1 or examples.shards >= SMALL_SHARDS:
-        return examples
-    return replace(examples, rows=arrange(examples.rows, 1, SMALL_SHARDS), shards=SMALL_SHARDS)
+        if depth >= 10 and examples.partitions < PARTITIONS:
+            # The many nodes of a deep forest are shared among as many tasks as the rows have partitions.
+            examples = replace(examples, rows=examples.rows.repartition(PARTITIONS, "key").sortWithinPartitions("key"))
+        return SparkPredictor.fit(estimator, examples)
+
+
+class _TreesOnDemand:
+    """PySpark's forests wrap each tree in a Python object as soon as they are made, which outlasts a small fit."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ClassificationForest(_TreesOnDemand, RandomForestClassificationModel):
+    pass
+
+
+class _RegressionForest(_TreesOnDemand, RandomForestRegressionModel):
+    pass
+
+
+class _ForestClassifier(RandomForestClassifier):
+    _create_model = _ClassificationForest
+
+
+class _ForestRegressor(RandomForestRegressor):
+    _create_model = _RegressionForest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping
@@ -27,6 +28,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement. A cluster's temporary folders may
+# have names too long for a socket, so there this is left to its owner.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 # Settings that a running session accepts.
 TUNING = {
     # The JVM does not compile longer methods, and a fused stage over 50 columns then runs up to nine times slower.
@@ -41,7 +46,8 @@ _folder_lock = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
-    builder = SparkSession.builder.appName("tabflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if os.name == "posix" and (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("tabflow").config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 

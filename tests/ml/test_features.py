@@ -1,15 +1,20 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from tabflow.ml import features, vocabulary
+from tabflow.ml import vocabulary
 from tabflow.ml.cleaners import CategoryCleaner, PlaceholderCleaner
 from tabflow.ml.features import Preparation
+from tabflow.ml.learner import VECTOR, vector_table
 from tabflow.ml.stage import load_stage, save_next
+from tabflow.ml.training import Task, prepare
 from tabflow.ml.vocabulary import FOLD, Vocabulary
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def matrix(prepared):
@@ -73,10 +78,15 @@ def test_folds_fitted_together_equal_folds_fitted_alone(table):
         np.testing.assert_allclose(matrix(together.where(fold)), matrix(alone))
 
 
-def test_too_many_indicators_are_refused(table, monkeypatch):
-    monkeypatch.setattr(features, "MAX_FEATURES", 2)
-    with pytest.raises(ValueError, match="ordinal"):
-        Preparation(["t"]).fit(table("t string", "abc"))
+@pytest.mark.parametrize("columns", [["x", "blank", "t"], ["t"]])
+def test_very_many_indicators_reach_spark_ml_as_sparse_vectors(spark, columns):
+    made = "id % 2 as label", "id + 1d as x", "string(null) as blank", "string(id) as t"
+    rows = spark.range(21_001).selectExpr("id", *made)
+    prepared = prepare(rows.where("id > 0"), Task("label", ["id"], Preparation(columns, scale=False)), arranged=False)
+    asked = prepared.preparation.expand(prepared.preparation.compact(rows.where("id < 3")))
+    vectors = values_of(vector_table(replace(prepared.examples, rows=asked)), VECTOR)
+    assert all(isinstance(vector, SparseVector) and vector.size >= 21_000 for vector in vectors)
+    assert [vector.toArray().tolist() for vector in vectors] == values_of(asked, "features")
 
 
 def test_stages_mix_with_spark_ml_and_are_saved_with_it(table, workspace):

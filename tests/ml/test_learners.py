@@ -6,15 +6,18 @@ from tabflow.functions.matrices import softmax
 from tabflow.ml import examples as layout
 from tabflow.ml import passes
 from tabflow.ml.adaboost import AdaBoost
+from tabflow.ml.binning import fit_bins
 from tabflow.ml.boosting import GradientBoosting
 from tabflow.ml.features import Preparation
 from tabflow.ml.knn import NearestNeighbours
 from tabflow.ml.linear import LeastSquares, LogisticRegression
 from tabflow.ml.network import NeuralNetwork, backward, forward, split_layers, weight_count
+from tabflow.ml.search import grid
 from tabflow.ml.stage import load_stage, save_next
-from tabflow.ml.svm import KernelSvm
+from tabflow.ml.svm import KernelSvm, _SquaredHinge
 from tabflow.ml.training import Task, fit_model, fit_models, prepare, rank_models
 from tabflow.ml.trees import DecisionTree, RandomForest
+from tabflow.ml.vocabulary import FOLD
 from tests.ml.conftest import LABELS, RINGS
 from tests.support import assert_probabilities, rows_of
 
@@ -45,6 +48,13 @@ def arrays(examples):
     return np.array([row.features for row in rows]), np.array([row.label for row in rows])
 
 
+def depth_of(ensemble):
+    nodes, depth = ensemble.roots, -1
+    while len(nodes):
+        nodes, depth = ensemble.children[nodes[ensemble.children[nodes, 0] != nodes]].ravel(), depth + 1
+    return depth
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_a_planted_signal_is_learned_and_survives_saving(rings, models, workspace, name):
     held_out = rings.where("id >= 700")
@@ -65,26 +75,39 @@ def test_fits_do_not_depend_on_row_order_or_partitioning(rings, models):
         )
 
 
-@pytest.mark.parametrize("fan_in", [32, 2], ids=["summed at once", "summed in a tree"])
-def test_sharding_does_not_change_a_fit(rings, examples, arrays, monkeypatch, fan_in):
-    boosting, adaboost = GradientBoosting(max_iter=6, max_depth=2), AdaBoost(rounds=3)
-    expected = [learner.fit(examples).predict(arrays[0]) for learner in (boosting, adaboost)]
+def test_the_layout_does_not_change_a_fit(rings, arrays, monkeypatch, setting):
+    learners = {
+        "early-stopped boosting": GradientBoosting(max_iter=30, learning_rate=1.0, max_depth=3, patience=1),
+        "adaboost": AdaBoost(rounds=7),
+        "network": NeuralNetwork(hidden=(8,), max_iter=20, learning_rate=0.01, early_stopping=True),
+    }
+    monkeypatch.setattr(layout, "BLOCK_ROWS", 200)
+    first = fit_models(rings, RINGS, learners)
+    assert 1 < len(first["early-stopped boosting"].predictor.roots) < 30
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     for module, name, value in [
-        (layout, "SHARD_ROWS", 300),
-        (passes, "FAN_IN", fan_in),
+        (layout, "PARTITIONS", 3),
+        (passes, "FAN_IN", 2),
         (passes, "CARRY_EVERY", 2),
         (passes, "CHECKPOINT_EVERY", 6),
     ]:
         monkeypatch.setattr(module, name, value)
-    sharded = prepare(rings, RINGS).examples
-    assert (examples.shards, sharded.shards) == (1, 3)
-    np.testing.assert_allclose(
-        [learner.fit(sharded).predict(arrays[0]) for learner in (boosting, adaboost)], expected, atol=1e-6
-    )
+    for name, model in fit_models(rings, RINGS, learners).items():
+        expected = first[name].predictor.predict(arrays[0])
+        np.testing.assert_allclose(model.predictor.predict(arrays[0]), expected, atol=1e-6)
+
+
+def test_every_fold_of_a_search_spans_several_tasks(rings):
+    folded = prepare(rings.withColumn(FOLD, F.col("id") % 10), RINGS, folds=10).examples
+    for rows, folds in [(folded.rows, 10), (folded.fold(3).rows, 1)]:
+        tasks = rows.select(FOLD, F.spark_partition_id()).distinct().groupBy(FOLD).count()
+        assert rows_of(tasks) == [(fold, 2) for fold in range(folds)]
 
 
 def test_a_fit_survives_losing_all_cached_rows(spark, examples, arrays, monkeypatch):
-    learner, one_pass = GradientBoosting(max_iter=80, max_depth=2), passes._one_pass
+    monkeypatch.setattr(passes, "CARRY_EVERY", 2)
+    monkeypatch.setattr(passes, "CHECKPOINT_EVERY", 8)
+    learner, one_pass = GradientBoosting(max_iter=10, max_depth=2), passes._one_pass
     expected = learner.fit(examples).predict(arrays[0])
 
     def after_losing_the_cache(*args):
@@ -95,24 +118,29 @@ def test_a_fit_survives_losing_all_cached_rows(spark, examples, arrays, monkeypa
     np.testing.assert_array_equal(learner.fit(examples).predict(arrays[0]), expected)
 
 
-def test_a_network_is_learned_from_mixed_shards(rings, arrays, monkeypatch):
-    monkeypatch.setattr(layout, "SHARD_ROWS", 300)
+def test_a_network_is_learned_from_mixed_blocks(rings, arrays, monkeypatch):
+    monkeypatch.setattr(layout, "BLOCK_ROWS", 300)
     predictor = LEARNERS["network"].fit(prepare(rings, RINGS).examples)
     assert (predictor.predict(arrays[0]).argmax(axis=1) == arrays[1]).mean() > 0.85
 
 
-def test_both_logistic_solvers_reach_the_minimum(examples, arrays):
+def test_logistic_regression_reaches_the_minimum(examples, arrays):
     features, labels = arrays
     design, targets = np.column_stack([features, np.ones(len(labels))]), np.eye(3)[labels]
     weights, penalty = np.zeros((design.shape[1], 3)), np.append(np.full(features.shape[1], 1 / 0.01), 0)[:, None]
     for _ in range(3000):
         weights -= (design.T @ (softmax(design @ weights) - targets) + penalty * weights) / len(labels)
     learner, expected = LogisticRegression(c=0.01), softmax(design @ weights)
-    single = [row.output for row in learner.fit(examples).transform(examples.rows).collect()]
-    np.testing.assert_allclose(single, expected, atol=2e-3)
-    np.testing.assert_allclose(
-        LogisticRegression.fit_many([learner], examples)[0][0].predict(features), expected, atol=2e-3
-    )
+    (cut_short,), (fitted,), (same,) = LogisticRegression.fit_many(grid(learner, max_iter=[1, 1000, 2000]), examples)
+    np.testing.assert_allclose([row.output for row in fitted.transform(examples.rows).collect()], expected, atol=2e-3)
+    assert cut_short is not fitted is same
+
+
+def test_the_svm_keeps_its_c_on_a_billion_rows():
+    # So many rows inside the margin, all with a first feature of 1 and only three with a second one.
+    rows, solver = 1e9, _SquaredHinge(KernelSvm(c=1.0), width=2, classes=1)
+    solver.advance(np.array([rows, 0, 3, rows, 3, 3]))
+    assert solver.weights[1, 0] == pytest.approx(3 / (3 + 0.5))
 
 
 def test_adaboost_follows_samme_round_by_round(examples, arrays):
@@ -148,8 +176,8 @@ def test_adaboost_stops_when_perfect_or_hopeless(table, values, expected):
 def test_boosted_leaves_are_newton_steps_on_all_earlier_trees(examples, arrays):
     features, labels = arrays
     model = GradientBoosting(max_iter=20, max_depth=3, l2=2.0).fit(examples)
-    assert len(model.roots) == 20 and len(model.cut(20, depth=3).feature) == len(model.feature)
-    before = model.cut(19).predict(features)
+    assert len(model.roots) == 20 and depth_of(model) == 3
+    before = model.first(19).predict(features)
     node = np.full(len(labels), model.roots[-1])
     for _ in range(3):
         node = model.children[node, (features[np.arange(len(labels)), model.feature[node]] > model.threshold[node]) * 1]
@@ -166,6 +194,18 @@ def test_boosting_stops_early_and_shorter_limits_share_the_fit(examples):
     assert len(short.roots) == 3 and 5 <= len(long.roots) < 200 and longer is long
 
 
+def test_the_limits_on_depth_and_rounds_govern_boosted_trees(examples):
+    learners = grid(GradientBoosting(min_leaf_rows=2), max_depth=[6, 8, None], max_iter=[4, 9])
+    found = [(depth_of(model), len(model.roots)) for (model,) in GradientBoosting.fit_many(learners, examples)]
+    assert found[:4] == [(6, 4), (6, 9), (8, 4), (8, 9)] and found[5][0] > 8
+
+
+def test_a_feature_that_varies_outside_the_bin_sample_can_be_split_on(spark):
+    rows = spark.range(2000).selectExpr("id", "double(id = 7) as rare", "id % 2 as label")
+    (bins,) = fit_bins(prepare(rows, Task("label", ["id"], Preparation(["rare"], scale=False))).examples, 8, 10)
+    assert bins.thresholds[0] == 0.5
+
+
 def test_backpropagation_matches_finite_differences():
     generator, sizes = np.random.default_rng(13), [3, 5, 4, 3]
     weights = generator.normal(size=weight_count(sizes))
@@ -179,11 +219,13 @@ def test_backpropagation_matches_finite_differences():
     np.testing.assert_allclose(backward(layers, forward(layers, features), labels), numeric, atol=1e-5)
 
 
-def test_a_cut_forest_is_the_forest_grown_to_that_depth(examples, arrays):
-    shallow, deep = (RandomForest(trees=1, max_features=examples.width, max_depth=depth) for depth in (2, 10))
-    (cut,), (whole,) = RandomForest.fit_many([shallow, deep], examples)
-    answers = [forest.predict(arrays[0]).argmax(axis=1).tolist() for forest in (cut, shallow.fit(examples), whole)]
-    assert answers[0] == answers[1] != answers[2]
+def test_an_unlimited_forest_grows_until_pure_and_is_scored_in_the_jvm(examples, capsys):
+    forest = RandomForest(trees=1, max_features=examples.width, max_depth=None, max_bins=1000).fit(examples)
+    scored = forest.transform(examples.rows)
+    assert forest.model.getMinWeightFractionPerNode() == 0 and forest.model.trees[0].depth > 10
+    assert all(max(row.output) == 1 for row in scored.collect())
+    scored.explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("collinear", [False, True])

@@ -65,7 +65,8 @@ def test_sizes_are_children_of_one_run(spark, small_dir):
     ) == 5
 
 
-def test_deeper_forests_win_the_grid(spark, tiny_dir):
-    rows = forests.grid_search(spark, tiny_dir).toPandas()
+def test_deeper_forests_win_the_grid(spark, small_dir):
+    rows = forests.grid_search(spark, small_dir).toPandas()
     assert len(rows) == 27 and rows.cv_r2[rows.is_best].tolist() == [rows.cv_r2.max()]
-    assert rows.cv_r2[rows.max_depth == 6].mean() > rows.cv_r2[rows.max_depth == 2].mean() > 0.3
+    by_depth = rows.pivot(index=["n_estimators", "max_features"], columns="max_depth", values="cv_r2")
+    assert (by_depth[6] > by_depth[2]).all() and rows.cv_r2.min() >= 0.3 and rows.cv_r2.max() >= 0.6
