@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import constant, quoted
 from tabflow.functions.numbers import clip, finite, variance_or_null
 from tabflow.operators.cells import as_array, name_at
+from tabflow.session import cut_lineage
+from tabflow.sources.frames import local_table
+from tabflow.sources.shipping import ship_package
 
 
 def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,21 +59,49 @@ def correlated_pairs(rows: DataFrame, columns: Sequence[str], above: float = 0.8
     return _named(_pearson(rows, columns, False).where(F.abs("correlation") > above), columns)
 
 
-def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cramér's V, from 0 to 1, for every pair of categorical columns; null where either is constant.
+def cramers_v(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Cramér's V, corrected for bias (Bergsma, 2013), as the `association` of each given pair of columns.
 
-    Null counts as a level. Levels are compared by a 64-bit hash, which keeps the many pair cells small.
+    A pair uses its `pair_rows`, those in which both have a value, and these hold `values_a` and `values_b` distinct
+    ones. The result lies between 0 and 1, and is null if a column is constant or never repeats. Values are compared
+    by a 64-bit hash, which keeps the many cells small.
     """
-    hashes = ", ".join(f"xxhash64({quoted(name)})" for name in columns)
-    hashed = rows.selectExpr(f"cast(array({hashes}) as array<bigint>) as levels")
-    margins = hashed.select(F.posexplode("levels").alias("position", "level")).groupBy("position", "level").count()
-    cells = column_pairs(hashed, F.col("levels"), len(columns), False).groupBy("a", "b", "value_a", "value_b").count()
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    hashed = rows.selectExpr(*(f"if({quoted(name)} is null, null, xxhash64({quoted(name)}))" for name in columns))
+    ship_package(rows.sparkSession)
+    count = partial(_count_cells, [(columns.index(a), columns.index(b)) for a, b in pairs])
+    cells = hashed.mapInArrow(count, "pair int, value_a bigint, value_b bigint, n bigint")
+    cells = cut_lineage(cells.groupBy("pair", "value_a", "value_b").agg(F.sum("n").alias("n")))
+    joined = cells
     for side in "ab":
-        cells = cells.join(margins.toDF(side, f"value_{side}", f"rows_{side}"), [side, f"value_{side}"])
-    # A level's cells add up to its margin, so summing their shares of it counts the levels.
-    pairs = cells.groupBy("a", "b").agg(
-        F.expr("sum(count / rows_a * count / rows_b) - 1 as mean_square_contingency"),
-        F.expr("round(least(sum(count / rows_a), sum(count / rows_b))) - 1 as freedom"),
+        margins = cells.groupBy("pair", f"value_{side}").agg(F.sum("n").alias(f"rows_{side}"))
+        joined = joined.join(margins, ["pair", f"value_{side}"])
+    # A value's cells add up to its margin, so summing their shares of it counts the values.
+    tables = joined.groupBy("pair").agg(
+        F.sum("n").alias("pair_rows"),
+        *(F.expr(f"bigint(round(sum(n / rows_{side}))) as values_{side}") for side in "ab"),
+        F.expr("sum(n / rows_a * n / rows_b) - 1 as contingency"),
     )
-    strength = F.sqrt(clip(F.try_divide("mean_square_contingency", "freedom"), 0, 1))
-    return _named(pairs.select("a", "b", strength.alias("association")), columns)
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    named = local_table(rows.sparkSession, numbered, "pair int, column_a string, column_b string")
+    sizes = ["pair_rows", "values_a", "values_b"]
+    excess = F.expr("greatest(contingency * (pair_rows - 1) - (values_a - 1d) * (values_b - 1), 0)")
+    most = F.least(*(F.expr(f"(values_{side} - 1d) * (pair_rows - values_{side})") for side in "ab"))
+    strength = F.sqrt(clip(F.try_divide(excess, most), 0, 1)).alias("association")
+    return named.join(tables, "pair", "left").fillna(0, sizes).select("column_a", "column_b", *sizes, strength)
+
+
+def _count_cells(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's contingency tables. Counting them column against column spares a row for every row and pair."""
+    for batch in batches if pairs else ():
+        coded = [column.dictionary_encode() for column in batch.columns]
+        # Code 0 stands for null.
+        codes = [column.indices.fill_null(-1).to_numpy().astype(np.int64) + 1 for column in coded]
+        values, tables = [column.dictionary.to_numpy() for column in coded], []
+        for number, (a, b) in enumerate(pairs):
+            cells, counts = np.unique(codes[a] << 32 | codes[b], return_counts=True)
+            down, across = np.divmod(cells, 1 << 32)
+            both = (down > 0) & (across > 0)
+            pair = np.full(both.sum(), number, np.int32)
+            tables.append((pair, values[a][down[both] - 1], values[b][across[both] - 1], counts[both]))
+        yield pa.record_batch(list(map(np.concatenate, zip(*tables))), ["pair", "value_a", "value_b", "n"])

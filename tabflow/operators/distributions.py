@@ -36,8 +36,17 @@ def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
 
 
 def wide_crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
-    """The same counts with one column per value `across`; Spark refuses beyond `spark.sql.pivotMaxValues`."""
-    return _pair_counts(rows, down, across).groupBy(quoted(down)).pivot(quoted(across)).sum("row_count")
+    """The same counts with one column per value `across`; Spark refuses beyond `spark.sql.pivotMaxValues`.
+
+    Column names must differ by more than case, so a value that does not gets a '_' appended until it does.
+    """
+    wide = _pair_counts(rows, down, across).groupBy(quoted(down)).pivot(quoted(across)).sum("row_count")
+    names: dict[str, str] = {}
+    for name in wide.columns:
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return wide.toDF(*names.values())
 
 
 def box_stats(rows: DataFrame, value: str, by: str, reach: float = 1.5) -> DataFrame:

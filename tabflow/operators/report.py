@@ -4,8 +4,9 @@
 | -------------- | ----------------------------------------------------------------- | ----------------------- |
 | `overview`     | rows, columns, missing_cells, duplicate_rows                      | the count               |
 | `statistic`    | missing_percent, distinct_count, top_count, mean, median, ...     | that figure             |
-| `distribution` | a text value, a numeric range, or '(other)' for the rarer values  | rows                    |
+| `distribution` | every text value, and every value or range of a number            | rows                    |
 | `association`  | pearson for two numbers, else cramers_v, with numbers in bins     | the coefficient         |
+| `association`  | beside cramers_v: pair_rows, values_a, values_b                   | the count               |
 | `missing`      | the columns that are missing together, or `correlation` of a pair | rows or the coefficient |
 | `alert`        | constant, unique, missing, high_cardinality, imbalanced, ...      | the figure behind it    |
 """
@@ -13,26 +14,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, quoted
+from tabflow.functions.text import SENTINEL
 from tabflow.operators.associations import correlation_matrix, cramers_v
 from tabflow.operators.batches import union_results
 from tabflow.operators.cells import count_values, number_cells, numeric_columns
 from tabflow.operators.distributions import equal_width_bin
 from tabflow.operators.profiling import duplicate_counts, profile_columns
-from tabflow.operators.ranking import top_rows
 from tabflow.operators.shaping import blank_out
 from tabflow.session import concurrently, cut_lineage
 from tabflow.sources.frames import local_table
 
 SCHEMA = "section string, column_name string, other_column string, item string, value double"
 
-# Numbers are cut into this many ranges, and as many values or patterns are listed before the rest are summed up.
-LISTED = 20
+# A number with more distinct values than this is cut into as many ranges.
+RANGES = 20
 
 # An alert is raised above these limits.
 MISSING_PERCENT = 1
@@ -42,6 +44,7 @@ ZEROS_PERCENT = 10
 SKEWNESS = 20
 STRONG_ASSOCIATION = 0.5
 
+_CONTINGENCY_ITEMS = {name: name for name in ("pair_rows", "values_a", "values_b")} | {"cramers_v": "association"}
 _STATISTICS = (
     *("missing_percent", "distinct_count", "top_count", "mean", "deviation", "skewness", "zeros_percent"),
     *("minimum", "q1", "median", "q3", "maximum"),
@@ -49,7 +52,10 @@ _STATISTICS = (
 
 
 def exploratory_report(table: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
-    """Describe `table`, counting '?' as missing. Identifiers get statistics and alerts only."""
+    """Describe `table`, counting '?' as missing. Identifiers get statistics and alerts only.
+
+    Associations between text columns take the cells as they are, since where '?' stands is itself telling.
+    """
     spark = table.sparkSession
     rows = blank_out(table)
     shapes = number_cells(rows, numeric_columns(rows)).groupBy("column_name")
@@ -65,14 +71,14 @@ def exploratory_report(table: DataFrame, identifiers: Sequence[str] = ()) -> Dat
     facts = local_table(spark, _facts(profiles, duplicates.total_rows, duplicates.duplicate_rows), SCHEMA)
 
     described = [name for name in rows.columns if name not in identifiers]
-    levels = cut_lineage(rows.select(*(_level(profiles[name]).alias(name) for name in described)))
-    varying = [name for name in described if profiles[name]["distinct_count"] > 1]
+    levels = cut_lineage(table.select(*(_level(profiles[name]).alias(name) for name in described)))
+    counts = count_values(levels, described).where(F.col("value") != SENTINEL)
     gappy = [name for name in rows.columns if profiles[name]["null_count"]]
     sections = concurrently(
         spark,
         [
-            lambda: _commonest(count_values(levels, described).dropna(subset="value"), "distribution"),
-            lambda: _associations(rows, levels, varying),
+            lambda: cut_lineage(_counts(counts, "distribution")),
+            lambda: _associations(rows, levels),
             lambda: _missing_together(rows, gappy) if gappy else None,
         ],
     )
@@ -115,48 +121,56 @@ def _alerts(profile: Mapping[str, Any], total: int) -> Iterator[tuple[str, float
 def _level(profile: Mapping[str, Any]) -> Column:
     """A column as categories: text and few-valued numbers as they are, other numbers as ranges of equal width."""
     value = column(profile["column_name"])
-    if profile["kind"] == "text" or profile["distinct_count"] <= LISTED:
+    if profile["kind"] == "text" or profile["distinct_count"] <= RANGES:
         return value.cast("string")
     low, high = profile["minimum"], profile["maximum"]
-    edges = [low + (high - low) * step / LISTED for step in range(LISTED + 1)]
+    edges = [low + (high - low) * step / RANGES for step in range(RANGES + 1)]
     ranges = F.array(*(F.lit(f"{start:.12g} to {end:.12g}") for start, end in zip(edges, edges[1:])))
-    return F.get(ranges, equal_width_bin(value, low, high, LISTED))
-
-
-def _commonest(counts: DataFrame, section: str) -> DataFrame:
-    """Each column's commonest values, and one more row that accounts for all the others."""
-    counts = cut_lineage(counts.select("column_name", "value", "row_count"))
-    listed = top_rows(counts, ["column_name"], [F.desc("row_count"), "value"], LISTED).drop("place")
-    unlisted = counts.unionByName(listed.withColumn("row_count", -F.col("row_count"))).groupBy("column_name")
-    others = unlisted.agg(F.lit("(other)").alias("value"), F.sum("row_count").alias("row_count")).where("row_count > 0")
-    entries = listed.unionByName(others).withColumn("section", F.lit(section))
-    return entries.selectExpr("section", "column_name", "value as item", "double(row_count) as value")
-
-
-def _pairs(pairs: DataFrame, section: str, item: str, value: str) -> DataFrame:
-    return pairs.dropna(subset=value).select(
-        F.lit(section).alias("section"),
-        F.least("column_a", "column_b").alias("column_name"),
-        F.greatest("column_a", "column_b").alias("other_column"),
-        F.lit(item).alias("item"),
-        F.col(value).alias("value"),
-    )
+    return F.get(ranges, equal_width_bin(value, low, high, RANGES))
+
+
+def _counts(counts: DataFrame, section: str) -> DataFrame:
+    return counts.selectExpr(f"'{section}' as section", "column_name", "value as item", "double(row_count) as value")
+
 
+def _pairs(pairs: DataFrame, section: str, **items: str) -> DataFrame:
+    """A row for each pair and item, from the column that the item names, unless that is null."""
+    stacked = ", ".join(f"'{item}', double({name})" for item, name in items.items())
+    return pairs.selectExpr(
+        f"'{section}' as section",
+        "column_a as column_name",
+        "column_b as other_column",
+        f"stack({len(items)}, {stacked}) as (item, value)",
+    ).dropna(subset="value")
 
-def _associations(rows: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    numbers = [name for name in columns if name in numeric_columns(rows)]
+
+def _associations(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    numbers = [name for name in numeric_columns(rows) if name in levels.columns]
     linear = correlation_matrix(rows, numbers).where("column_a < column_b")
-    mixed = cramers_v(levels, columns).where(~(F.col("column_a").isin(numbers) & F.col("column_b").isin(numbers)))
-    found = _pairs(linear, "association", "pearson", "correlation")
-    found = cut_lineage(found.unionByName(_pairs(mixed, "association", "cramers_v", "association")))
-    strong = found.where(F.abs("value") > STRONG_ASSOCIATION)
+    linear = _pairs(linear, "association", pearson="correlation")
+    mixed = cramers_v(levels, [pair for pair in combinations(levels.columns, 2) if not set(pair) <= set(numbers)])
+    found = cut_lineage(linear.unionByName(_pairs(mixed, "association", **_CONTINGENCY_ITEMS)))
+    strong = found.where(F.col("item").isin("pearson", "cramers_v") & (F.abs("value") > STRONG_ASSOCIATION))
     return found.unionByName(strong.withColumns({"section": F.lit("alert"), "item": F.lit("strong_association")}))
 
 
+def categorical_associations(report: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a report, what `associations.cramers_v` gave for every pair of these non-numeric columns."""
+    among = F.col("column_name").isin(list(columns)) & F.col("other_column").isin(list(columns))
+    pairs = report.where((F.col("section") == "association") & among).groupBy("column_name", "other_column")
+    wide = pairs.pivot("item", list(_CONTINGENCY_ITEMS)).max("value")
+    return wide.selectExpr(
+        "column_name as column_a",
+        "other_column as column_b",
+        *(f"bigint({name}) as {name}" for name in ("pair_rows", "values_a", "values_b")),
+        "cramers_v as association",
+    )
+
+
 def _missing_together(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pattern = F.concat_ws(", ", *(F.when(F.isnull(quoted(name)), name) for name in columns))
     counts = rows.groupBy(pattern.alias("value")).agg(F.count("*").alias("row_count")).replace("", "(none)")
-    patterns = _commonest(counts.withColumn("column_name", F.lit(None).cast("string")), "missing")
+    patterns = _counts(counts.withColumn("column_name", F.lit(None).cast("string")), "missing")
     gaps = rows.selectExpr(*(f"int({quoted(name)} is null) as {quoted(name)}" for name in columns))
     together = correlation_matrix(gaps, columns).where("column_a < column_b")
-    return union_results([patterns, _pairs(together, "missing", "correlation", "correlation")])
+    return union_results([patterns, _pairs(together, "missing", correlation="correlation")])

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tabflow.operators import associations, distributions, profiling
 from tabflow.operators.batches import union_results
 from tabflow.operators.cells import numeric_columns, text_columns
-from tabflow.operators.report import exploratory_report
+from tabflow.operators.report import categorical_associations, exploratory_report
 from tabflow.operators.shaping import drop_incomplete
 from tabflow.plans.cover import schema as cover
 from tabflow.plans.readmission.schema import IDENTIFIERS
 from tabflow.plans.species.sheets import read_sheets
 from tabflow.session import cut_lineage
+from tabflow.sources.files import Location
 from tabflow.sources.frames import read_dataset, spread
+from tabflow.sources.tables import Table
 from tabflow.sources.workspace import Workspace
 
 TRAINING_TABLES = ("cover_raw", "encounters", "penguin_sheets", "regression_samples")
@@ -56,9 +58,19 @@ def encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile
 
 
-def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, distributions, associations and patterns of missing values for the encounters."""
-    return exploratory_report(spread(read_dataset(spark, data_dir, "encounters")), IDENTIFIERS)
+def encounter_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Alerts, distributions, associations and patterns of missing values for the encounters, saved and read back.
+
+    The report becomes the current content of the `Table` at `path`, by default in a new workspace.
+    """
+    saved = Table(Location(spark, path)) if path else Workspace.fresh(spark).table("encounter_report")
+    return saved.replace(exploratory_report(spread(read_dataset(spark, data_dir, "encounters")), IDENTIFIERS)).read()
+
+
+def saved_text_associations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The bias-corrected Cramér's V of every pair of the encounters' text columns, from the saved report."""
+    columns = text_columns(read_dataset(spark, data_dir, "encounters"))
+    return categorical_associations(encounter_report(spark, data_dir, path), columns)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,29 @@ SELECT request_id, (SELECT count(*)::INTEGER FROM indicators) AS width,
 FROM ({union_of(_ASKED, cover.CATEGORIES)}) LEFT JOIN indicators USING (turn, text)
 GROUP BY request_id
 """
+
+TEXT_ASSOCIATIONS = f"""
+WITH pairs AS (SELECT unnest({[list(pair) for pair in combinations(range(1, len(_TEXTS) + 1), 2)]}) AS pair),
+cells AS (
+    SELECT pair, texts[pair[1]] AS a, texts[pair[2]] AS b, count(*) AS seen
+    FROM (SELECT [{each("@", _TEXTS)}] AS texts FROM encounters), pairs
+    WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL
+),
+tables AS (
+    SELECT pair, sum(seen) AS n, count(DISTINCT a) AS r, count(DISTINCT b) AS k,
+           sum((seen - expected) ** 2 / expected) + n - sum(expected) AS chi_squared
+    FROM (
+        SELECT *, sum(seen) OVER (PARTITION BY pair, a) * sum(seen) OVER (PARTITION BY pair, b)
+                  / sum(seen) OVER (PARTITION BY pair) AS expected
+        FROM cells
+    )
+    GROUP BY pair
+)
+SELECT {list(_TEXTS)}[pair[1]] AS column_a, {list(_TEXTS)}[pair[2]] AS column_b, coalesce(n, 0)::BIGINT AS pair_rows,
+       coalesce(r, 0) AS values_a, coalesce(k, 0) AS values_b,
+       CASE WHEN n > 1 THEN sqrt(
+           greatest(0, chi_squared / n - (r - 1) * (k - 1) / (n - 1))
+           / nullif(least((r - 1) * (n - r), (k - 1) * (n - k)) / (n - 1), 0)
+       ) END AS association
+FROM pairs LEFT JOIN tables USING (pair)
+"""

@@ -80,10 +80,33 @@ def test_cramers_v_matches_the_contingency_table(table):
     b = (a + generator.integers(0, 3, 500)) % 4
     observed = pd.crosstab(a, b).to_numpy()
     independent = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / 500
-    expected = np.sqrt(((observed - independent) ** 2 / independent).sum() / 500 / 2)
-    rows = table("a int, b int, same int", [(int(x) or None, int(y), 1) for x, y in zip(a, b)])
-    found = associations.cramers_v(rows, rows.columns).collect()
-    assert_same_rows(found, [("a", "b", expected), ("a", "same", None), ("b", "same", None)])
+    contingency = ((observed - independent) ** 2 / independent).sum() / 500 - 2 * 3 / 499
+    expected = np.sqrt(contingency / (2 * 497 / 499))
+    cells = [*((int(x), int(y), 1, None) for x, y in zip(a, b)), (None, 9, 1, None), (9, None, 1, None)]
+    rows = table("a int, b int, same int, blank int", cells)
+    found = associations.cramers_v(rows, [("a", "b"), ("a", "same"), ("b", "blank")]).collect()
+    undefined = [("a", "same", 501, 4, 1, None), ("b", "blank", 0, 0, 0, None)]
+    assert_same_rows(found, [("a", "b", 500, 3, 4, expected), *undefined])
+
+
+def test_independent_columns_raise_no_alert_however_many_values_they_have(table):
+    drawn = np.random.default_rng(8).integers([400, 2], size=(1000, 2)).astype(str).tolist()
+    report = exploratory_report(table("code string, coin string", map(tuple, drawn)))
+    ((association,),) = rows_of(report.where("item = 'cramers_v'"), "value")
+    assert association < 0.25 and report.where("item = 'strong_association'").isEmpty()
+
+
+def test_shapes_shares_and_cardinalities_of_a_small_table(table):
+    cells = [(1, 0.5, "a", "x", "k", True), (2, None, "a", "y", "k", None), (2, 1.0, "b", "z", None, False)]
+    rows = table("n int, x double, two string, three string, one string, flag boolean", [*cells, (None,) * 6])
+    assert rows_of(profiling.table_shape(rows)) == [(4, 6, 1, 1, 3, 1, ["n", "x"], ["two", "three", "one"])]
+    shares = [("one", "k", 2, 100), ("two", "a", 2, 200 / 3), ("two", "b", 1, 100 / 3)]
+    assert_same_rows(profiling.value_shares(rows, ["one", "two"]).collect(), shares)
+    assert profiling.cardinalities(rows, ["one", "two", "three"]).collect() == [
+        ("three", 3, 1, False, False, None),
+        ("two", 2, 2, False, True, ["a", "b"]),
+        ("one", 1, 3, True, False, ["k"]),
+    ]
 
 
 def test_crosstab_shows_combinations_that_never_occur(table, scattered):
@@ -117,7 +140,9 @@ def test_report_finds_planted_problems(table):
     assert len(found) == len(report)
     assert found["overview", "", "", "duplicate_rows"] == 1
     assert found["alert", "n", "twice", "strong_association"] == pytest.approx(1)
-    assert found["association", "code", "gappy", "cramers_v"] == pytest.approx(1)
+    # `code` decides `gappy`, so what is left of an association of 1 is the correction for its 60 values.
+    assert found["association", "code", "gappy", "cramers_v"] == pytest.approx((181 / 238) ** 0.5)
+    assert sum(key[:2] == ("distribution", "code") for key in found) == 60
     assert found["missing", "also", "gappy", "correlation"] == pytest.approx(1)
     assert (found["missing", "", "", "gappy, also"], found["missing", "", "", "(none)"]) == (61, 180)
     for name, alert in [("same", "constant"), ("code", "high_cardinality"), ("gappy", "missing")]:

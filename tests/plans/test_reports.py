@@ -9,7 +9,7 @@ from tabflow.plans.experiments import holdouts, selection
 from tabflow.plans.exploration import profiles, sampling
 from tabflow.plans.monitoring import call_reports, scraped
 from tabflow.sources.frames import read_dataset
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_random_holdout_states_its_sizes(spark, tiny_dir):
@@ -34,15 +34,16 @@ def test_every_labelled_penguin_has_a_fold_in_every_repeat(spark, tiny_dir):
 
 
 def test_the_wide_crosstab_has_a_column_per_island(spark, tiny_dir):
-    wide = {row.species: row for row in profiles.species_by_island_wide(spark, tiny_dir).collect()}
-    assert all(
-        wide[species][island] == count
-        for species, island, count in profiles.species_by_island(spark, tiny_dir).collect()
-    )
+    wide = profiles.species_by_island_wide(spark, tiny_dir)
+    cells = [(row.species, name.rstrip("_"), row[name]) for row in wide.collect() for name in wide.columns[1:]]
+    assert len({name.lower() for name in wide.columns}) == len(wide.columns)
+    assert_same_rows(cells, profiles.species_by_island(spark, tiny_dir).collect())
 
 
-def test_the_encounter_report_flags_the_mostly_unknown_weight(spark, tiny_dir):
-    report = profiles.encounter_report(spark, tiny_dir)
+def test_the_encounter_report_replaces_a_saved_one_and_flags_the_mostly_unknown_weight(spark, workspace, tiny_dir):
+    saved = workspace.table("report").replace(spark.range(1))
+    profiles.encounter_report(spark, tiny_dir, saved.location.path)
+    report = saved.read()
     assert ("weight", "missing") in rows_of(report.where("section = 'alert'"), "column_name", "item")
 
 
