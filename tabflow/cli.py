@@ -15,16 +15,22 @@ from tabflow.operators.versions import STAGES
 from tabflow.plans.cover import cleaning as cover_cleaning
 from tabflow.plans.cover import ingest, maintenance, periodic
 from tabflow.plans.cover import requests as cover_requests
+from tabflow.plans.cover.schema import CLEAN_TABLE, RAW_TABLE
 from tabflow.plans.cover.training import train_and_register
+from tabflow.plans.cover.warehouse import refreshed_clean_table
+from tabflow.plans.exploration.profiles import encounter_report
 from tabflow.plans.monitoring import live_panels
 from tabflow.plans.readmission import scoring as readmission_scoring
 from tabflow.plans.readmission.training import train_and_publish, train_cumulatively
+from tabflow.plans.readmission.warehouse import loaded_columns
 from tabflow.plans.regression import linear
 from tabflow.plans.regression.samples import TARGET, complete_samples
 from tabflow.plans.serving import REQUESTS_SCHEMA
 from tabflow.plans.species import requests as species_requests
 from tabflow.plans.species.training import train_candidates
 from tabflow.session import build_session
+from tabflow.sources.catalogs import Catalog, Warehouse
+from tabflow.sources.databases import Database
 from tabflow.sources.files import Location
 from tabflow.sources.frames import stream_parquet
 from tabflow.sources.workspace import Workspace
@@ -60,6 +66,26 @@ def _cover_reset(workspace: Workspace, args: Namespace) -> DataFrame:
     return maintenance.reset_tables(workspace)
 
 
+def _cover_warehouse(workspace: Workspace, args: Namespace) -> None:
+    """Append the fetches in a data folder to a named raw table and refill the named clean table."""
+    refreshed_clean_table(workspace.spark, args.data, _warehouse(args.database), args.raw_table, args.clean_table)
+
+
+def _readmission_warehouse(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Recreate the raw and clean readmission tables, each in its own database, from a data folder."""
+    return loaded_columns(workspace.spark, args.data, _warehouse(args.raw_database), _warehouse(args.clean_database))
+
+
+def _warehouse(name: str) -> Warehouse:
+    return Database(name) if name.startswith("jdbc:") else Catalog(name)
+
+
+def _report(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Save the exploratory report on the encounters in a data folder, and show its alerts."""
+    path = workspace.table("encounter_report").location.path
+    return encounter_report(workspace.spark, args.data, path).where("section = 'alert'")
+
+
 def _readmission_train(workspace: Workspace, args: Namespace) -> DataFrame:
     """Go from CSV files of encounters to a published readmission model."""
     return (train_cumulatively if args.cumulative else train_and_publish)(workspace, args.csv, args.execution_id)
@@ -154,6 +180,11 @@ def _parser() -> ArgumentParser:
     polling(add(_cover_periodic, "landing"), ingest.POLL_SECONDS).add_argument("--no-retrain", action="store_true")
     add(_cover_train).add_argument("--promote", action="store_true")
     add(_cover_reset)
+    warehouse = add(_cover_warehouse, "data", "database")
+    warehouse.add_argument("--raw-table", default=RAW_TABLE)
+    warehouse.add_argument("--clean-table", default=CLEAN_TABLE)
+    add(_readmission_warehouse, "data", "raw_database", "clean_database")
+    add(_report, "data")
     readmission = add(_readmission_train, "csv")
     readmission.add_argument("--cumulative", action="store_true", help="train on every growing run of batches")
     readmission.add_argument("--execution-id", help="starting again under the same id skips the finished steps")

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions.columns import constant
 from tabflow.functions.numbers import finite, parse_decimal
 from tabflow.functions.times import add_seconds, floor_time, ticks_between
 from tabflow.operators.calls import PERCENTILES, per_window, within_bucket
@@ -69,6 +70,25 @@ def counter_rates(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def sliding_rates(samples: DataFrame, minutes: Mapping[str, Sequence[int]], by: Sequence[str]) -> DataFrame:
+    """Per metric, label and window: the `increase` and its `rate_per_second`. Windows start every minute.
+
+    `minutes` maps each wanted metric to its window lengths. The instances are summed unless `by` names them.
+    """
+    increases = counter_increases(samples.where(F.col("metric").isin(*minutes)))
+    holding = {
+        metric: [{"window_seconds": span * MINUTE, "earlier": age * MINUTE} for span in spans for age in range(span)]
+        for metric, spans in minutes.items()
+    }
+    windows = constant([holding], "array<map<string, array<struct<window_seconds int, earlier int>>>>")[0]
+    start = add_seconds(F.col("window_start"), -F.col("earlier")).alias("window_start")
+    grouped = increases.select("*", F.inline(windows[F.col("metric")])).groupBy(
+        start, "window_seconds", "metric", *map(label_text, by)
+    )
+    totals = grouped.agg(F.sum("increase").alias("increase"))
+    return totals.withColumn("rate_per_second", F.col("increase") / F.col("window_seconds"))
+
+
 def sliding_means(samples: DataFrame, histogram: str, by: Sequence[str], minutes: int = 5) -> DataFrame:
     """Per label and window of `minutes`, moving every minute: a histogram's `observations` and their `mean`.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 from tabflow.functions.columns import constant, quoted
 from tabflow.functions.numbers import percent
 from tabflow.functions.text import SENTINEL
-from tabflow.operators.cells import commonest, count_values, number_cells, numeric_columns, text_columns
+from tabflow.operators.cells import commonest, count_values, name_at, number_cells, numeric_columns, text_columns
 from tabflow.operators.outliers import SKETCH_ACCURACY
 from tabflow.operators.quantiles import column_quantiles
 from tabflow.operators.ranking import draw, first_rows
@@ -44,6 +44,20 @@ def table_shape(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_listing(rows: DataFrame) -> DataFrame:
+    """Each column's `position` from 0, its `kind`, 'numeric' or 'text', the table's rows and the column's nulls."""
+    present = ", ".join(f"count({quoted(name)})" for name in rows.columns)
+    counted = rows.selectExpr("count(*) as row_count", f"array({present}) as present")
+    name = name_at(rows.columns, "position")
+    return counted.select("row_count", F.posexplode("present").alias("position", "present")).select(
+        name.alias("column_name"),
+        "position",
+        F.when(name.isin(numeric_columns(rows)), "numeric").otherwise("text").alias("kind"),
+        "row_count",
+        (F.col("row_count") - F.col("present")).alias("null_count"),
+    )
+
+
 def review_tables(spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """The rows and columns that each table has right now. One that cannot be read is reported, not fatal."""
     findings = []

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from typing import Any, Literal
+import string
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, constant, quoted
 from tabflow.functions.numbers import parse_decimal
-from tabflow.functions.text import SENTINEL, null_if_listed, strip
-from tabflow.operators.cells import numeric_columns, text_columns
-
-
-def feature_columns(rows: DataFrame, label: str, identifiers: Collection[str] = ()) -> list[str]:
-    """The columns that are neither the label nor an identifier."""
-    return [name for name in rows.columns if name != label and name not in identifiers]
-
-
-def select_kind(rows: DataFrame, kind: Literal["numeric", "text"]) -> DataFrame:
-    """Only the numeric or only the text columns."""
-    return rows.select(*map(quoted, numeric_columns(rows) if kind == "numeric" else text_columns(rows)))
+from tabflow.functions.text import SENTINEL, null_if_listed
+from tabflow.operators.cells import as_array, name_at, text_columns
+from tabflow.sources.frames import local_table
 
 
 def conform_columns(rows: DataFrame, expected: Sequence[str], fill: Any = None) -> DataFrame:
@@ -57,17 +49,40 @@ def fill_constants(rows: DataFrame, text: str = "Unknown", number: float = 0) ->
     return rows.fillna(text).fillna(number)
 
 
-def coerce_numeric(rows: DataFrame, columns: Sequence[str], default: float | None = None) -> DataFrame:
-    """Turn text columns into doubles.
+def _as_number(cell: Column) -> Column:
+    return parse_decimal(F.btrim(cell, F.lit(string.whitespace)))
+
+
+def coercion_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column: its missing values (null, empty or '?'), its numbers and the other, failed values.
+
+    It `is_numeric` if none fail, and `forced_mean` is its mean with 0 for all that is not a number.
+    """
+    cells = rows.select(F.posexplode(as_array(columns, "string")).alias("position", "cell"))
+    counts = cells.withColumn("number", _as_number(F.col("cell"))).groupBy("position").agg(
+        F.count("*").alias("cells"),
+        F.count_if(F.isnull("cell") | F.col("cell").isin("", SENTINEL)).alias("missing_values"),
+        F.count("number").alias("number_values"),
+        F.avg(F.zeroifnull("number")).alias("forced_mean"),
+    )
+    names = local_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    listed = names.join(counts.withColumn("column_name", name_at(columns, "position")), "column_name", "left")
+    return listed.fillna(0, ["cells", "missing_values", "number_values"]).selectExpr(
+        *["column_name", "missing_values", "number_values"],
+        "cells - missing_values - number_values as failed_values",
+        "failed_values = 0 as is_numeric",
+        "forced_mean",
+    )
+
+
+def coerce_numeric(rows: DataFrame, columns: Sequence[str], force: bool = False, default: float = 0.0) -> DataFrame:
+    """Turn those of the text columns into doubles in which no value fails, or with `force` all of them.
 
-    With a `default` all of them are converted and unreadable cells take it. Without one, a column is converted
-    only if every value in it is a number.
+    Missing and failed values of a converted column become `default`.
     """
-    parsed = {name: parse_decimal(strip(column(name))) for name in columns}
-    if default is not None:
-        return rows.withColumns({name: F.coalesce(number, F.lit(float(default))) for name, number in parsed.items()})
-    readable = rows.agg(F.array(*(F.count(number) == F.count(quoted(name)) for name, number in parsed.items()))).first()
-    return rows.withColumns({name: parsed[name] for name, numeric in zip(columns, readable[0]) if numeric})
+    if not force:
+        columns = [row.column_name for row in coercion_report(rows, columns).where("is_numeric").collect()]
+    return rows.withColumns({name: F.coalesce(_as_number(column(name)), F.lit(float(default))) for name in columns})
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

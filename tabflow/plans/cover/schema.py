@@ -51,11 +51,15 @@ RAW_TABLE = "cover_raw"
 RAW_SCHEMA = f"{SOURCE_SCHEMA}, fetch_id bigint, batch_number bigint, position int"
 
 CLEAN_TABLE = "cover_clean"
-CLEAN_SCHEMA = f"first_id bigint, {_values_as('double')}, as_of_fetch_id bigint"
+CLEAN_VALUES_SCHEMA = f"first_id bigint, {_values_as('double')}"
+CLEAN_SCHEMA = f"{CLEAN_VALUES_SCHEMA}, as_of_fetch_id bigint"
 
 ACCEPTED_TABLE = "cover_accepted_fetches"
 ACCEPTED_SCHEMA = "fetch_id bigint, batch_number bigint"
 
 REJECTED_TABLE = "cover_rejected_fetches"
 
+# The lists of fetches come first, so that emptying the tables in this order never leaves one naming lost rows.
+WORKING_TABLES = (ACCEPTED_TABLE, REJECTED_TABLE, RAW_TABLE, CLEAN_TABLE)
+
 MODEL_NAME = "cover_type"

@@ -95,6 +95,14 @@ WITH {_cleaning(_RAW_AS_OF)}
 SELECT * FROM (SELECT {_AS_OF} AS as_of_fetch_id, * EXCLUDE (first_id) FROM clean) WHERE as_of_fetch_id IS NOT NULL
 """
 
+_RAW_AND_APPENDED = f"""
+SELECT id, {each("@", VALUES)} FROM cover_raw UNION ALL SELECT id, {each("@", VALUES)} FROM ({APPENDED_ROWS})
+"""
+
+CLEAN_ROWS_AFTER_APPENDING = f"""
+WITH {_cleaning(_RAW_AND_APPENDED)} SELECT *, (SELECT count(*) FROM raw) AS raw_rows FROM clean
+"""
+
 RAW_VALUES = f"SELECT id, {each('@', VALUES)} FROM cover_raw"
 
 _SENT_NUMBER = parsed_number("(doc ->> '@')")

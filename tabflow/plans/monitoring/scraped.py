@@ -56,6 +56,14 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.counter_rates(samples, [label for label in counters.LABELS if label != "le"])
 
 
+def instance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instance's own request rates over one and five minutes, and error rates over five, moving every minute."""
+    labels = ["method", "endpoint", "status", "error_type"]
+    samples = read_dataset(spark, data_dir, "metric_samples")
+    rates = counters.sliding_rates(samples, {REQUESTS: [1, 5], ERRORS: [5]}, ["instance", *labels])
+    return rates.select("window_start", "window_seconds", "instance", "metric", *labels, "increase", "rate_per_second")
+
+
 def totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each minute, the totals of requests, predictions, errors and calls in progress as they then stood."""
     return counters.instant_totals(read_dataset(spark, data_dir, "metric_samples"), TOTALS_BY)

@@ -137,6 +137,16 @@ SELECT window_start, metric,
 FROM {_RISES} WHERE ends_with(metric, '_total') GROUP BY ALL
 """
 
+INSTANCE_RATES = f"""
+SELECT window_start - to_minutes(earlier) AS window_start, window_seconds, instance, metric,
+       {each("coalesce(@, '') AS @", ["method", "endpoint", "status", "error_type"])},
+       sum(rise) AS increase, sum(rise / window_seconds) AS rate_per_second
+FROM (SELECT *, unnest(range(window_seconds // 60)) AS earlier
+      FROM (SELECT *, unnest([60, 300]) AS window_seconds FROM {_RISES}))
+WHERE metric = 'predict_requests_total' OR metric = 'predict_errors_total' AND window_seconds = 300
+GROUP BY ALL
+"""
+
 _RATE = "coalesce(sum(rise) FILTER ({}), 0) / 60"
 SERVICE_PANELS = f"""
 SELECT window_start, {_RATE.format("metric = 'predict_requests_total'")} AS request_rate,

@@ -13,7 +13,7 @@ from tabflow.ml.stage import load_stage, save_next
 from tabflow.operators.cleaning import UNKNOWN
 from tabflow.operators.envelopes import parse_feature_maps
 from tabflow.operators.profiling import unseen_values
-from tabflow.operators.shaping import blank_out, fill_constants
+from tabflow.operators.shaping import blank_out, coerce_numeric, coercion_report, fill_constants
 from tabflow.plans.readmission.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from tabflow.plans.serving import read_requests
 from tabflow.session import cut_lineage
@@ -47,6 +47,27 @@ def flattened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_constants(blank_out(parsed.where("usable").select("request_id", *FEATURES)), UNKNOWN, 0)
 
 
+def _sent_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable request with the text of whatever it sent for each feature."""
+    parsed = parse_feature_maps(read_requests(spark, data_dir, "readmission"), FEATURES, "string")
+    usable = cut_lineage(parsed.select("request_id", "sent")).where("sent is not null")
+    return usable.selectExpr("request_id", *(f"sent[{position}] as {name}" for position, name in enumerate(FEATURES)))
+
+
+def coerced_requests(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Each usable request, with those features as numbers for which only numbers were sent, or with `force` all."""
+    return coerce_numeric(_sent_texts(spark, data_dir), FEATURES, force)
+
+
+def feature_coercion(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Per feature, how many sent values are missing, numbers or neither. The converted requests are stored."""
+    sent = _sent_texts(spark, data_dir)
+    report = cut_lineage(coercion_report(sent, FEATURES))
+    converted = [row.column_name for row in report.collect() if force or row.is_numeric]
+    Workspace.fresh(spark).table("readmission_coerced_requests").replace(coerce_numeric(sent, converted, force=True))
+    return report
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values that requests send but their column of the encounters never holds."""
     sent = blank_out(request_features(read_requests(spark, data_dir, "readmission")), columns=TEXT_FEATURES)

@@ -51,6 +51,19 @@ WITH {_decisions(WITHOUT_MISSING_WORDS)}
 SELECT * EXCLUDE (encounter_id, patient_nbr) FROM (SELECT DISTINCT encounter_id, patient_nbr, {_FILLED} FROM cells)
 """
 
+_COLUMNS = (*IDENTIFIERS, *FEATURES, LABEL)
+_COUNTED = "SELECT '@' AS column_name, # AS position, count(*) AS row_count, count(@) AS present FROM encounters"
+_KIND = f"if(column_name IN {_TEXTS}, 'text', 'numeric') AS kind"
+STORED_COLUMNS = f"""
+SELECT 'train_raw' AS table_name, column_name, position, {_KIND}, row_count, row_count - present AS null_count
+FROM ({union_of(_COUNTED, _COLUMNS)})
+UNION ALL
+SELECT 'train_clean', column_name,
+       (row_number() OVER (ORDER BY list_position({list(_COLUMNS)}, column_name)) - 1)::INTEGER,
+       {_KIND}, (SELECT count(*) FROM ({CLEAN_ENCOUNTERS})), 0
+FROM ({COLUMN_DECISIONS}) WHERE decision = 'kept'
+"""
+
 CLEAN_BATCH = f"WITH {_decisions(_WITHOUT_SENTINELS)} SELECT DISTINCT {_FILLED} FROM cells"
 
 _SENT = f"""
@@ -82,6 +95,20 @@ FROM usable LEFT JOIN sent USING (request_id)
 GROUP BY request_id
 """
 
+_UNPADDED = r"regexp_replace(text, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
+FEATURE_COERCION = f"""
+WITH {_SENT}
+SELECT column_name, count(*) FILTER (coalesce(text, '') IN ('', '?')) AS missing_values, count(number) AS number_values,
+       count(*) - missing_values - number_values AS failed_values, failed_values = 0 AS is_numeric,
+       avg(coalesce(number, 0)) AS forced_mean
+FROM (
+    SELECT *, {parsed_number(_UNPADDED)} AS number
+    FROM (SELECT request_id, unnest({list(FEATURES)}) AS column_name FROM usable)
+    LEFT JOIN sent USING (request_id, column_name)
+)
+GROUP BY column_name
+"""
+
 UNSEEN_CATEGORIES = f"""
 WITH {_SENT}, known AS ({union_of("SELECT DISTINCT '@' AS column_name, @ AS text FROM encounters", TEXT_FEATURES)})
 SELECT column_name, text AS unseen_value, count(*) AS requests, min(request_id) AS first_request_id

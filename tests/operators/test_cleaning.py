@@ -81,11 +81,8 @@ def test_the_two_export_recipes_differ(table):
     assert rows_of(cleaning.clean_export(rows, late)) == [("a",), ("b",)]
 
 
-def test_columns_are_chosen_conformed_and_aligned(table):
+def test_columns_are_conformed_and_aligned(table):
     rows = table("id int, `Drug-Mix` string, dose double, label string", [(1, "up", 0.5, "no")])
-    assert shaping.feature_columns(rows, "label", ["id", "absent"]) == ["Drug-Mix", "dose"]
-    assert shaping.select_kind(rows, "numeric").columns == ["id", "dose"]
-    assert shaping.select_kind(rows, "text").columns == ["Drug-Mix", "label"]
     assert rows_of(shaping.conform_columns(rows, ["race", "drug_mix"], "Unknown")) == [("Unknown", "up")]
     aligned = shaping.align_columns(rows, table("label string, other int, id int", []))
     assert [side.columns for side in aligned] == [["id", "label"]] * 2
@@ -98,9 +95,12 @@ def test_rows_are_dropped_by_any_or_all_gaps(table):
 
 
 def test_text_becomes_numeric_only_if_all_of_it_is(table):
-    rows = table("a string, b string", [(" 1.5", "2"), (None, "?")])
-    assert rows_of(shaping.coerce_numeric(rows, ["a", "b"])) == [(None, "?"), (1.5, "2")]
-    assert rows_of(shaping.coerce_numeric(rows, ["a", "b"], default=0)) == [(0, 0), (1.5, 2)]
+    rows = table("a string, b string", [(" 01.5\t", "2e0"), (None, "4,5"), ("?", "\N{NO-BREAK SPACE}1"), ("", "inf")])
+    report = shaping.coercion_report(rows, ["a", "b"])
+    assert rows_of(report) == [("a", 3, 1, 0, True, 0.375), ("b", 0, 1, 3, False, 0.5)]
+    assert rows_of(shaping.coercion_report(rows.limit(0), ["a"])) == [("a", 0, 0, 0, True, None)]
+    assert shaping.coerce_numeric(rows, ["a", "b"]).take(2) == [(1.5, "2e0"), (0, "4,5")]
+    assert shaping.coerce_numeric(rows, ["a", "b"], force=True).take(2) == [(1.5, 2), (0, 0)]
 
 
 def test_sentinels_are_blanked_and_filled_with_constants(table):

@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tabflow.operators import calls, counters
+from tabflow.plans.monitoring import scraped
 from tests.support import assert_same_rows, rows_of
 
 NAN = float("nan")
@@ -39,6 +40,29 @@ def test_counters_bridge_gaps_and_restarts(samples):
     assert_same_rows(rows_of(increases, "window_start", "increase"), [(at(0), 12), (at(60), 0), (at(600), 2)])
 
 
+def test_a_rise_counts_in_every_window_that_holds_it(samples):
+    scraped_twice = samples(({}, [(0, 0), (30, 60), (60, 180)]), ({"instance": "j"}, [(60, 5), (70, 5)]))
+    rates = counters.sliding_rates(scraped_twice, {"m": [1, 2]}, ["instance"]).drop("metric")
+    own = [(0, 60, 60), (60, 60, 120), (-60, 120, 60), (0, 120, 180), (60, 120, 120)]
+    idle = [(at(start), length, "j", 0, 0) for start, length in [(60, 60), (0, 120), (60, 120)]]
+    assert_same_rows(rates.collect(), [(at(start), length, "i", n, n / length) for start, length, n in own] + idle)
+
+
+def test_the_service_panels_and_mean_latency_of_one_minute(samples):
+    rises = [
+        ({"metric": scraped.REQUESTS}, 120),
+        ({"metric": scraped.PREDICTIONS, "status": "success"}, 45),
+        ({"metric": scraped.PREDICTIONS, "status": "failed"}, 15),
+        ({"metric": scraped.ERRORS}, 6),
+        ({"metric": "latency_sum"}, 3),
+        ({"metric": "latency_count"}, 12),
+    ]
+    minute = samples(*((labels, [(0, 7), (30, 7 + rise)]) for labels, rise in rises))
+    assert_same_rows(scraped.service_panels(minute).collect(), [(at(0), 2, 1, 0.1, 75, 25, 5)])
+    means = counters.sliding_means(minute, "latency", [], minutes=2)
+    assert_same_rows(means.collect(), [(at(-60), 12, 0.25), (at(0), 12, 0.25)])
+
+
 def test_a_reading_holds_until_the_next_or_for_under_five_minutes(samples):
     totals = counters.instant_totals(
         samples(({}, [(0, 1), (1, 9), (60, 2), (61, 3)]), ({"status": "s"}, [(0, 5)])), {"m": ["status"]}
@@ -65,7 +89,8 @@ def test_a_latency_on_a_bound_falls_in_that_bucket(timed_calls):
     rows = timed_calls((0, latency) for latency in [0, 0.1, *[0.5] * 6, 20, 20, None, NAN, -1, float("inf")])
     histogram = calls.latency_histogram(rows, [], [0.1, 0.5])
     assert rows_of(histogram, "le", "bucket_calls") == [("+Inf", 10), ("0.1", 2), ("0.5", 8)]
-    assert_same_rows(calls.histogram_quantiles(rows, [], bounds=[0.1, 0.5]).collect(), [(at(0), 10, 0.3, 0.5, 0.5)])
+    quantiles = calls.histogram_quantiles([], bounds=[0.1, 0.5]).of(rows)
+    assert_same_rows(quantiles.collect(), [(at(0), 10, 0.3, 0.5, 0.5)])
 
 
 def test_sketched_percentiles_are_within_their_rank_error(timed_calls):
@@ -78,13 +103,20 @@ def test_a_call_is_in_flight_up_to_but_not_including_its_end(timed_calls, scatte
     rows = timed_calls([(0, 10), (0, 10), (5, 0), (6, 1.5), (0, 3601), (0, NAN)])
     timeline = [(at(0), 2, 0, 2), (at(5), 1, 1, 2), (at(6), 1, 0, 3), (at(7.5), 0, 1, 2), (at(10), 0, 2, 0)]
     assert_same_rows(calls.in_flight_timeline(rows).collect(), timeline)
-    assert_same_rows(calls.in_flight_gauge(rows, []).collect(), [(at(0), 2), (at(5), 2)])
+    assert_same_rows(calls.in_flight_gauge([]).of(rows).collect(), [(at(0), 2), (at(5), 2)])
 
 
 def test_a_percentage_on_a_threshold_is_not_below_it(table):
     minute = [(at(0), "success", None)] * 7 + [(at(0), "failed", "boom")] * 3 + [(at(59), None, None)] * 50
     rows = table("started_at timestamp, outcome string, error_type string", [*minute, (at(60), None, None)])
     assert_same_rows(
-        calls.outcome_percentages(rows).collect(),
+        calls.outcome_percentages().of(rows).collect(),
         [(at(0), 60, 10, 3, 70, 30, 5, "yellow", "red", "red"), (at(60), 1, 0, 0, 0, 0, 0, "red", "green", "green")],
     )
+
+
+def test_the_legend_of_an_error_series(table):
+    minutes = [[None, "boom"], ["boom"], [None, None, None]]
+    rows = [(at(60 * minute), "i", error) for minute, errors in enumerate(minutes) for error in errors]
+    summary = calls.error_series_summary(table("started_at timestamp, host string, error_type string", rows), ["host"])
+    assert_same_rows(summary.collect(), [("i", 3, 0, 100, 50, 95, 99, "green")])

@@ -53,6 +53,26 @@ def test_ties_go_to_the_next_metric_and_then_the_earlier_run(tracked, criteria,
     assert rows_of(runs.best_runs(values, ["experiment"], criteria), "candidates", "run_id") == [(2, order[0])]
 
 
+def test_learning_curve_and_family_figures_of_three_runs(table, tracked):
+    logged = {
+        "a": ("0", "900", "tree", 0.5, 0.9),
+        "b": ("0", "100", "tree", 0.7, 0.6),
+        "c": ("1", "200", "line", 0.8, None),
+    }
+    names = "cumulative_idx", "total_records", "model_type", "val_f1_score", "val_accuracy"
+    entries = [
+        (run, at(0), *(("param", name, value, None) if isinstance(value, str) else ("metric", name, None, value)))
+        for run, values in logged.items()
+        for name, value in zip(names, values)
+    ]
+    log = table(runs.LOG_SCHEMA, [(number, *entry) for number, entry in enumerate(entries)])
+    assert rows_of(runs.learning_curve(tracked[0], log)) == [("e", 0, 2, 0.7, 0.9, 100), ("e", 1, 1, 0.8, None, 200)]
+    assert rows_of(runs.model_family_stats(tracked[0], log)) == [
+        ("e", "line", 1, 0.8, 0.8, None, None, None, None),
+        ("e", "tree", 2, 0.7, 0.6, 0.1414, 0.9, 0.75, 0.2121),
+    ]
+
+
 def replay(events):
     """The registry's rules, applied one event at a time."""
     stages = defaultdict(dict)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tabflow.ml.linear import LogisticRegression
 from tabflow.ml.registry import ModelNotFound, Registry
+from tabflow.ml.training import fit_model
 from tabflow.ml.trees import DecisionTree
 from tabflow.plans.cover import cleaning, ingest, maintenance, models, periodic, requests, schema, sql, training
+from tabflow.plans.serving import read_requests
 from tabflow.sources.csv_files import read_csv
 from tabflow.sources.frames import read_dataset
+from tabflow.sources.workspace import Workspace
 from tests.support import assert_matches_sql, assert_probabilities, connect, rows_of
 
 
@@ -68,10 +71,21 @@ def test_the_clean_table_does_not_depend_on_arrival_order(spark, workspace, tiny
     assert_matches_sql(clean, sql.REFRESHED_ROWS, tiny_dir)
 
 
-def test_batches_from_ten_on_are_only_stored(workspace, fetches):
+def test_batches_from_ten_on_are_only_stored_whatever_came_before_a_reset(workspace, fetches):
+    ingest.append_fetches(workspace, fetches(f1=None, f9=[1, 2]))
+    maintenance.reset_tables(workspace)
     tenth = fetches(f1=[1]).withColumn("payload", F.replace("payload", F.lit('number": 1'), F.lit('number": 10')))
     assert periodic.refresh(workspace, tenth) is None
-    assert workspace.table(schema.RAW_TABLE).read().count() == 1
+    assert rows_of(workspace.table(schema.RAW_TABLE).read(), "id", "fetch_id") == [(1, 1)]
+
+
+def test_rows_stored_just_before_a_crash_are_not_stored_again(workspace, fetches):
+    assert ingest.append_fetches(workspace, fetches(f1=[1, 2])) == (2, 1)
+    accepted = workspace.table(schema.ACCEPTED_TABLE).truncate()
+    assert ingest.append_fetches(workspace, fetches(f1=[1, 2], f2=[3])) == (1, 1)
+    assert ingest.append_fetches(workspace, fetches(f2=[3])) == (0, 2)
+    assert workspace.table(schema.RAW_TABLE).loads() == ["through-id-2", "through-id-3"]
+    assert rows_of(accepted.read(), "fetch_id") == [(1,), (2,)]
 
 
 def test_a_crash_after_promotion_registers_nothing_twice(spark, workspace, tiny_dir, fetches, monkeypatch):
@@ -135,19 +149,26 @@ def test_rejected_requests_are_kept_with_their_reasons(workspace, table):
     assert rows_of(workspace.table("cover_rejected_requests").read()) == [(1, bodies[1], ["aspect:range"])]
 
 
-def test_exactly_the_valid_requests_are_answered(spark, tiny_dir):
-    valid = dict(rows_of(requests.request_verdicts(spark, tiny_dir), "request_id", "is_valid"))
-    answers = requests.request_answers(spark, tiny_dir).collect()
+def test_exactly_the_valid_requests_are_answered_much_as_a_logistic_regression_would(spark, small_dir):
+    valid = dict(rows_of(requests.request_verdicts(spark, small_dir), "request_id", "is_valid"))
+    answers = requests.request_answers(spark, small_dir).collect()
     assert {row.request_id: (row.status, row.model_version) for row in answers} == {
         request: (200, 1) if is_valid else (422, None) for request, is_valid in valid.items()
     }
-    labels = sorted({row.cover_type for row in cleaning.clean_rows(spark, tiny_dir).collect()})
-    assert_probabilities([row for row in answers if row.status == 200], labels, "cover_type")
+    clean, answered = cleaning.clean_rows(spark, small_dir), [row for row in answers if row.status == 200]
+    assert_probabilities(answered, sorted({row.cover_type for row in clean.collect()}), "cover_type")
+
+    workspace = Workspace.fresh(spark)
+    requests.sort_requests(workspace, read_requests(spark, small_dir, "cover"))
+    linear = fit_model(clean, training.TASK, LogisticRegression(tolerance=1e-4))
+    scored = linear.transform(workspace.table("cover_valid_requests").read())
+    expected = dict(rows_of(scored, "request_id", "prediction"))
+    assert np.mean([row.cover_type == expected[row.request_id] for row in answered]) >= 0.7
 
 
 def test_reset_empties_what_exists_and_reports_what_does_not(workspace, table):
     ingest.create_raw_table(workspace, table("id bigint", [1, 2]))
-    assert rows_of(maintenance.reset_tables(workspace)) == [
+    assert rows_of(maintenance.reset_tables(workspace, [schema.RAW_TABLE, schema.CLEAN_TABLE])) == [
         ("after", "cover_clean", False, None, None),
         ("after", "cover_raw", True, 0, 18),
         ("before", "cover_clean", False, None, None),

@@ -2,15 +2,19 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import pairwise
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.ml.linear import LogisticRegression
 from tabflow.ml.registry import Registry
 from tabflow.ml.trees import DecisionTree
-from tabflow.plans.readmission import cleaning, models, scoring, storage, training
+from tabflow.plans.readmission import alignment, cleaning, models, scoring, storage, training
+from tabflow.plans.readmission.requests import coerced_requests, feature_coercion
 from tabflow.plans.readmission.schema import MODEL_NAME, TEXT_FEATURES
 from tabflow.plans.serving import REQUESTS_SCHEMA, read_requests
 from tabflow.sources.frames import read_dataset
@@ -63,6 +67,44 @@ def test_stored_batches_hold_every_row_once(spark, workspace, tiny_dir, encounte
     ]
 
 
+def test_the_first_prefix_can_skip_the_later_files(spark, workspace, small_dir):
+    storage.store_batches(workspace, read_dataset(spark, small_dir, "encounters"), size=1000)
+    files = sorted(workspace.table(storage.BATCHES_TABLE).read().inputFiles())
+    footers = [pq.read_metadata(urlparse(file).path) for file in files]
+    batches = [footer.row_group(0).column(footer.schema.names.index("batch_id")).statistics for footer in footers]
+    assert len(files) == 8 and sum(held.min == 0 for held in batches) == 1
+    assert all(earlier.max <= later.min for earlier, later in pairwise(batches))
+
+
+def test_both_sides_are_cut_to_the_features_that_both_keep(workspace, table):
+    schema = "encounter_id int, patient_nbr int, race string, gender string, age string, readmitted string"
+    train = table(schema, [(n, n, *cells) for n, cells in enumerate(["afxN", "bfxN", "bfyY", "bfyY"])])
+    validation = table(schema, [(n, n, *cells) for n, cells in enumerate(["?fxN", "amyY"])])
+    report = {row[0]: row[1:] for row in alignment.store_aligned(workspace, train, validation).collect()}
+    assert [report[name][:3] for name in ("race", "gender", "age", "weight")] == [
+        (True, False, None),
+        (False, True, None),
+        (True, True, 0),
+        (False, False, None),
+    ]
+    assert len(report) == 47 and report["age"][3:] == (4, 2, 3, 2)
+    assert rows_of(alignment.aligned_table(workspace, "train").read()) == [("x", "N"), ("x", "N"), ("y", "Y")]
+    with pytest.raises(ValueError, match="dropped the label"):
+        alignment.store_aligned(workspace, train, validation.limit(1))
+
+
+def test_the_aligned_sides_are_those_of_the_stored_split(spark, tiny_dir):
+    rows = alignment.aligned_features(spark, tiny_dir).collect()
+    assert {(row.train_rows, row.validation_rows) for row in rows} == {(700, 150)}
+    shared = [row.position for row in rows if row.in_train and row.in_validation]
+    assert shared == list(range(len(shared))) and any(row.in_train and not row.in_validation for row in rows)
+
+
+def test_only_features_sent_as_numbers_are_typed_as_numbers(spark, tiny_dir):
+    numeric = {row.column_name for row in feature_coercion(spark, tiny_dir).collect() if row.is_numeric}
+    assert {name for name, kind in coerced_requests(spark, tiny_dir).dtypes if kind == "double"} == numeric
+
+
 def test_the_best_validation_score_is_published(trained):
     workspace, results = trained
     assert list(results) == list(training.CANDIDATES)
