@@ -58,7 +58,7 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).T
         _check_ordered(left, right, self._merged)
-        keys = left << 32 | right
+        keys, self._longest = left << 32 | right, max(map(len, ids))
         self._pair_ranks = np.append(np.argsort(keys), NO_MERGE).astype(np.int32)
         self._pair_keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
 
@@ -134,9 +134,12 @@ class Vocabulary:
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != NO_MERGE
             final[place[~stays]] = symbols[~stays]
-            chosen = np.flatnonzero(stays & (ranks == lowest))
-            # Of overlapping pairs, as in "aaaa", every other one is joined, from the left.
-            chosen = chosen[ranges(0, runs(chosen - np.arange(len(chosen)))[1]) % 2 == 0]
+            # No token reaches far, so in a very long word a pair need only be the lowest of its surroundings.
+            ready = np.flatnonzero((ranks <= np.maximum(lowest, self._lowest_nearby(ranks))) & (ranks != NO_MERGE))
+            # Of overlapping pairs, as in "aaaa", every other one is joined, once the leftmost is ready.
+            firsts, overlapping = runs(ready - np.arange(len(ready)))
+            from_leftmost = np.repeat(ranks[ready[firsts] - 1] != ranks[ready[firsts]], overlapping)
+            chosen = ready[from_leftmost & (ranges(0, overlapping) % 2 == 0)]
             symbols[chosen], stays[chosen + 1] = self._merged[ranks[chosen]], False
             stale[:] = False
             stale[chosen] = stale[chosen - 1] = True
@@ -144,6 +147,11 @@ class Vocabulary:
             symbols, place, word, ranks, stale = (values[left] for values in (symbols, place, word, ranks, stale))
         return final[final >= 0], np.bincount(word_of_place[final >= 0], minlength=len(sizes))
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """For each pair, the lowest rank in a window that reaches at least as far as the longest token either way."""
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._longest)), 1, "edge")
+        return np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), self._longest)[: len(ranks)]
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         found = np.searchsorted(self._pair_keys, keys)

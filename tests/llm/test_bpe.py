@@ -1,5 +1,6 @@
 import json
 import os
+import random
 from functools import cache
 from pathlib import Path
 
@@ -37,6 +38,13 @@ def test_any_text_is_coded_as_the_tokenizers_library_does(name, values):
     assert decoded == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_one_huge_word_is_merged_in_many_places_at_once(name):
+    (vocabulary, library), chance = both(name), random.Random(0)
+    word = "".join(chance.choice("aeiolnrstz") * chance.choice([1] * 200 + [2, 3, 301, 700]) for _ in range(30_000))
+    assert vocabulary.encode(texts_of([word]))[0].tolist() == library.encode(word).ids
+
+
 def test_odd_rows_survive_an_exact_round_trip(odd_docs):
     vocabulary, library = both("byte_bpe_50k.json")
     expected = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in ODD_TEXTS]

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import STAGES
 from tabflow.llm import stages
 from tabflow.llm.tasks import stored
 from tabflow.sources.frames import read_dataset
@@ -10,9 +11,6 @@ from tests.llm.support import DOCUMENTS, prose
 from tests.llm.test_bpe import both
 from tests.support import rows_of
 
-CLEANING = (stages.drop_low_quality, stages.drop_near_duplicates, stages.cut_repeated_passages, stages.redact_secrets)
-STAGES = [(stage.__name__, stage) for stage in (*CLEANING, stages.pack_sequences)]
-
 
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, table, tiny_dir):
     corpus = read_dataset(spark, tiny_dir, "documents")
