@@ -37,6 +37,8 @@ TUNING = {
     # The JVM does not compile longer methods, and a fused stage over 50 columns then runs up to nine times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten thousand long texts in one Arrow batch take a hundred megabytes outside the heap, and as much in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # In a request, the last value of a repeated key counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
