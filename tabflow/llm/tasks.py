@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tabflow.functions.columns import column
 from tabflow.llm.arrays import bounds_of, numbers, runs
 from tabflow.llm.texts import Texts
-from tabflow.session import shared_folder
+from tabflow.session import shared_folder, tuned
 from tabflow.sources.frames import as_schema
 from tabflow.sources.shipping import ship_package
 
@@ -43,7 +43,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 def in_tasks(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of `schema`."""
-    spark, schema = rows.sparkSession, as_schema(schema)
+    spark, schema = tuned(rows.sparkSession), as_schema(schema)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     target = to_arrow_schema(schema, prefers_large_types=large)
     ship_package(spark)
@@ -51,6 +51,8 @@ def in_tasks(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=target)
+        # The worker lives on beside the executor, so it should not sit on memory that it has finished with.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
