@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a `tokenizer.json` file.
 
-A task cuts its texts at white space and encodes each distinct chunk once. The symbols of all new words lie in one
-flat array. In each merge round every word joins its lowest-ranked pair, and ranks are found by binary search over
-the sorted pair keys. Only the Unicode rules, which normalise a chunk and split it into words, are those of the
+A task cuts its texts where a word surely ends and encodes each distinct chunk once. The symbols of all new words lie
+in one flat array. In each merge round every word joins its lowest-ranked pair, and ranks are found by binary search
+over the sorted pair keys. Only the Unicode rules, which normalise a chunk and split it into words, are those of the
 `tokenizers` library, because other Unicode tables disagree with it on recent characters.
 """
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tabflow.llm.arrays import bounds_of, list_sizes, lists, numbers, owners, ranges, runs
 from tabflow.llm.tasks import SLICE_BYTES, Batches, Columns, in_tasks, map_texts, slices
@@ -47,13 +47,22 @@ class Vocabulary:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         rules = Tokenizer.from_str(json.dumps(definition))
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
+        self._normalizer, self._splitter = rules.normalizer or normalizers.Sequence([]), rules.pre_tokenizer
+        # Most chunks are a space and some Latin letters that the rules leave as they are, so they need not be asked.
+        latin = filter(str.isalpha, map(chr, range(0x250)))
+        plain = "".join(letter for letter in latin if self._normalizer.normalize_str(letter) == letter)
+        probed = [span for _, span in self._splitter.pre_tokenize_str(f" {plain}. a,")]
+        if [end - len(plain) for _, end in probed] != [1, 2, 4, 5]:
+            raise ValueError("The tokenizer must take a run of letters as a word of its own")
+        self._plain_pattern, self._keeps_space = f"^ ?[{plain}]+$", probed[0][0] == 0
 
         hidden = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-        self._inner_id, self._final_id = np.zeros((2, 256 + len(hidden)), np.int64)
-        for letter in byte_of:
-            self._inner_id[ord(letter)], self._final_id[ord(letter)] = ids[letter], ids[letter + suffix]
+        self._byte_of_letter = np.zeros(256 + len(hidden), np.uint8)
+        self._inner_id, self._final_id = np.zeros((2, 256), np.int64)
+        for letter, byte in byte_of.items():
+            self._byte_of_letter[ord(letter)] = byte
+            self._inner_id[byte], self._final_id[byte] = ids[letter], ids[letter + suffix]
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).T
@@ -79,8 +88,12 @@ class Vocabulary:
         coded = chunks.column().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, distinct))
-        new = [index for index, known in enumerate(packed) if known is None]
-        for index, encoded in zip(new, self._encode_chunks([distinct[index] for index in new])):
+        new = np.flatnonzero([known is None for known in packed])
+        unknown = coded.dictionary.take(new).view(pa.large_string())
+        is_plain = numbers(pc.match_substring_regex(unknown, self._plain_pattern))
+        plain, others = new[is_plain].tolist(), new[~is_plain].tolist()
+        found = self._encode_plain(unknown.filter(is_plain)) + self._encode_chunks([distinct[n] for n in others])
+        for index, encoded in zip(plain + others, found):
             packed[index] = encoded
             if len(self._remembered) < REMEMBERED_CHUNKS and len(distinct[index]) <= REMEMBERED_BYTES:
                 self._remembered[distinct[index]] = encoded
@@ -96,9 +109,12 @@ class Vocabulary:
         joined = pc.binary_join(lists(tokens.drop_null(), counts), pa.scalar(self._separator, pa.large_binary()))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _encode_plain(self, chunks: pa.Array) -> list[bytes]:
+        words = Texts.of(chunks if self._keeps_space else pc.ascii_ltrim(chunks, " "))
+        return self._encode_words(words, range(len(words) + 1), {})
+
     def _encode_chunks(self, chunks: Sequence[bytes]) -> list[bytes]:
-        """The ids of each chunk, as packed 32-bit integers."""
-        normalize = self._normalizer.normalize_str if self._normalizer else str
+        normalize = self._normalizer.normalize_str
         split_added, split_words = self._added_pattern.split, self._splitter.pre_tokenize_str
         words, added, ends = [], {}, [0]
         for chunk in chunks:
@@ -109,12 +125,15 @@ class Vocabulary:
                 else:
                     words += [word for word, _ in split_words(normalize(part))]
             ends.append(len(words))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        letters, lasts = np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), np.cumsum(sizes) - 1
-        symbols = self._inner_id[letters]
-        symbols[lasts] = self._final_id[letters[lasts]]
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        return self._encode_words(Texts(self._byte_of_letter[letters], bounds_of(list(map(len, words)))), ends, added)
+
+    def _encode_words(self, words: Texts, ends: Sequence[int], added: dict[int, int]) -> list[bytes]:
+        """The ids, as packed 32-bit integers, of the words between each two `ends`. Some stand for `added` tokens."""
+        symbols, lasts = self._inner_id[words.data], words.bounds[1:] - 1
+        symbols[lasts] = self._final_id[words.data[lasts]]
         symbols[lasts[list(added)]] = list(added.values())
-        ids, counts = self._merge(symbols, sizes)
+        ids, counts = self._merge(symbols, words.sizes)
         packed, cuts = ids.astype(np.int32).tobytes(), (4 * bounds_of(counts)[ends]).tolist()
         return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
@@ -186,12 +205,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _chunks(texts: Texts) -> Texts:
-    """Cut wherever ASCII white space follows a character that is not white space; no word spans such a place."""
+    """Cut where ASCII white space follows anything else, and where a point or comma follows an ASCII letter."""
     spaces = texts.spaces()
     cut = np.zeros(len(spaces) + 1, bool)
     cut[2:-1] = spaces[2:] & ~spaces[1:-1]
     places = np.flatnonzero(cut)
     cut[places] = ~_space_endings()[texts.data[places - 2], texts.data[places - 1]]
+    marks = np.flatnonzero((texts.data == ord(".")) | (texts.data == ord(",")))
+    cut[marks] = (texts.data[marks - 1] | 32) - ord("a") < 26
     cut[texts.bounds] = True
     return Texts(texts.data, np.flatnonzero(cut))
 
@@ -209,7 +230,9 @@ def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
+    for token in definition["added_tokens"]:
+        options += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"[\s.,]", token["content"])]
+        options.append(token["normalized"] and definition["normalizer"])
     kinds = model["type"], last_step.get("type"), (definition["decoder"] or last_step).get("type")
     if kinds != ("BPE", "ByteLevel", "ByteLevel") or last_step["add_prefix_space"] or any(options):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")

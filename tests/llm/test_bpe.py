@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, values_of
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 FRAGMENTS = (" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1f", "'s", "'", "aaa", "the", "7", "́", "Σ", "é")
-SPECIAL = ("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>")
+SPECIAL = (".", ",", " Éa", "ǅ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>")
 ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS + SPECIAL) | st.text(max_size=6)).map("".join)
 
 
