@@ -35,7 +35,9 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, longest: int = 20
     pieces = stored(_pieces(docs, vocabulary, end_id, longest))
     sizes = dict(pieces.groupBy("length").count().collect())
     order = F.struct(F.xxhash64(F.lit(seed), "doc_id", "start", "checksum").alias("hash"), "doc_id", "start")
-    placed = shuffled_positions(pieces, order, max(sizes.values(), default=0), by=["length"])
+    # A piece weighs as much as a row for every few of its ids, so buckets are shared out by their ids.
+    weight = max((length * size for length, size in sizes.items()), default=0) // 4
+    placed = shuffled_positions(pieces, order, weight, by=["length"])
     earlier_buckets = (F.when(F.col("length") < length, size).otherwise(0) for length, size in sizes.items())
     return placed.withColumn("sequence_id", sum(earlier_buckets, F.col("position"))).drop("checksum")
 
