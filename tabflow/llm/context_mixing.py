@@ -42,9 +42,10 @@ PRIOR_COUNT = 0.3
 BLOCK_CELLS = 1 << 16
 FAN_IN = 512
 
-# The mixer and the map learn after every STEP_BYTES of a text, and this many texts are read side by side.
-STEP_BYTES = 128
-TEXTS_AT_ONCE = 96
+# The mixer and the map learn after every step, which is a quarter of what has been read of a text, within these
+# bounds. So they adapt quickly at first and then settle. This many texts are read side by side.
+SHORTEST_STEP, LONGEST_STEP = 128, 2048
+TEXTS_AT_ONCE = 32
 MIXER_RATE = 0.005
 MAP_RATE = 0.002
 MAP_CELLS = 8
@@ -58,7 +59,7 @@ class ContextMixer:
     odds: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, contexts: Sequence[int] = CONTEXTS, max_model_bytes: int = 1 << 28) -> ContextMixer:
+    def fit(cls, docs: DataFrame, contexts: Sequence[int] = CONTEXTS, max_model_bytes: int = 1 << 27) -> ContextMixer:
         """Count every bit of every `text`. Null is empty, a repeated row counts each time, and no rows give 8 bits.
 
         List `contexts` from the most general to the most specific. The hash tables grow with the square root of the
@@ -104,19 +105,20 @@ class ContextMixer:
 
     def prefix_bits(self, texts: Texts) -> np.ndarray:
         """The bits needed to say that a text starts with each of these."""
-        opinions = np.empty((len(self.contexts), 2, len(texts.data) + STEP_BYTES), np.int32)
+        opinions = np.empty((len(self.contexts), 2, len(texts.data) + LONGEST_STEP), np.int32)
         for index, cells in enumerate(_cells(texts, self.contexts, self.odds.shape[1])):
-            opinions[index, :, :-STEP_BYTES] = self.odds[index].take(cells)
-        steps = np.lib.stride_tricks.sliding_window_view(opinions, STEP_BYTES, axis=2)
+            opinions[index, :, :-LONGEST_STEP] = self.odds[index].take(cells)
+        ahead = np.lib.stride_tricks.sliding_window_view(opinions, LONGEST_STEP, axis=2)
         nats, longest_first = np.zeros(len(texts)), np.argsort(-texts.sizes)
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             group = longest_first[first : first + TEXTS_AT_ONCE]
             starts, sizes = texts.bounds[group], texts.sizes[group]
-            learner = _Learner(len(self.contexts), len(group))
-            for done in range(0, sizes[0], STEP_BYTES):
-                count = np.count_nonzero(sizes > done)
-                inside = np.arange(done, done + STEP_BYTES) < sizes[:count, None]
-                nats[group[:count]] += learner.read(np.ascontiguousarray(steps[:, :, starts[:count] + done]), inside)
+            learner, done = _Learner(len(self.contexts), len(group)), 0
+            while count := np.count_nonzero(sizes > done):
+                step = min(max(done // 4, SHORTEST_STEP), LONGEST_STEP, sizes[0] - done)
+                cells = np.ascontiguousarray(ahead[:, :, starts[:count] + done, :step])
+                nats[group[:count]] += learner.read(cells, np.arange(done, done + step) < sizes[:count, None])
+                done += step
         return nats / math.log(2)
 
 
@@ -136,7 +138,7 @@ class _Learner:
 
         Bytes beyond a text's end cost nothing. What they teach is never used, since that step is the text's last.
         """
-        count = len(inside)
+        count, pace = len(inside), SHORTEST_STEP / inside.shape[1]
         inputs = np.moveaxis(opinions[..., None].view(np.int8), -1, 1).astype(np.float32, order="C")
         gate = self.first_gate[:, :count] + (inputs[:, 0] != 0).sum(axis=0, dtype=np.int8)
         mixed = np.einsum("pbhtn,phtn->bhtn", inputs, self.weights.take(gate, axis=1))
@@ -145,8 +147,8 @@ class _Learner:
         error = against / (1 + against)
 
         for weights, slope in zip(self.weights, np.einsum("pbhtn,bhtn->phtn", inputs, error)):
-            weights += ODDS_STEP * _bounded(MIXER_RATE * ODDS_STEP * _sums(gate, slope, len(weights)))
-        self.gains += _bounded(MAP_RATE * _sums(confidence, error * mixed, len(self.gains)))
+            weights += ODDS_STEP * _bounded(pace * MIXER_RATE * ODDS_STEP * _sums(gate, slope, len(weights)))
+        self.gains += _bounded(pace * MAP_RATE * _sums(confidence, error * mixed, len(self.gains)))
         return (np.log((1 + against).prod(axis=0)).sum(axis=0) * inside).sum(axis=1, dtype=np.float64)
 
 
