@@ -54,7 +54,7 @@ def _secret(words: list[str], chance: random.Random) -> tuple[str, str]:
         return "{}", chance.choice(unmistakable)
     short = [
         _drawn(ALPHANUMERIC, 8, 20, chance),
-        _drawn(string.ascii_lowercase, 4, 9, chance) + _drawn(string.digits, 1, 4, chance),
+        _word_and_number(chance),
         _drawn(ALPHANUMERIC, 3, 8, chance) + chance.choice("!@#$%&*-_") + _drawn(ALPHANUMERIC, 3, 8, chance),
     ]
     frame = chance.choice(SECRET_PLACES) if chance.random() < 0.15 else _binding(SECRET_NAMES, chance)
@@ -62,6 +62,9 @@ def _secret(words: list[str], chance: random.Random) -> tuple[str, str]:
 
 
 def _look_alike(words: list[str], chance: random.Random) -> tuple[str, str]:
+    if chance.random() < 0.2:
+        # Only its name tells such a value from a weak password.
+        return _binding(PLAIN_NAMES, chance), _word_and_number(chance)
     word = "".join(filter(str.isalpha, chance.choice(words))) or "main"
     number = _drawn(string.digits, 1, 5, chance)
     value = chance.choice(
@@ -89,5 +92,9 @@ def _binding(names: tuple[str, ...], chance: random.Random) -> str:
     return chance.choice(BINDINGS).format(spelled, "{}")
 
 
+def _word_and_number(chance: random.Random) -> str:
+    return _drawn(string.ascii_lowercase, 4, 9, chance) + _drawn(string.digits, 1, 4, chance)
+
+
 def _drawn(alphabet: str, shortest: int, longest: int, chance: random.Random) -> str:
     return "".join(chance.choices(alphabet, k=chance.randint(shortest, longest)))
