@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import list_sizes, lists, mix, numbers, runs
 from tabflow.llm.components import components, with_component
-from tabflow.llm.tasks import Batches, Columns, in_tasks, shuffle_width, stored, whole_groups
+from tabflow.llm.tasks import Batches, Columns, bounded_sample, in_tasks, shuffle_width, stored, whole_groups
 from tabflow.llm.vectors import directions, usable_vectors
 
 log = logging.getLogger(__name__)
@@ -158,7 +158,7 @@ class _Audit:
 
     @classmethod
     def of(cls, nodes: DataFrame, size: int, threshold: float, seed: int) -> _Audit:
-        sample = nodes.orderBy(F.xxhash64(F.lit(seed), "node")).limit(size).toArrow().combine_chunks()
+        sample = bounded_sample(nodes, F.xxhash64(F.lit(seed), "node"), size).toArrow().combine_chunks()
         shared = nodes.sparkSession.sparkContext.broadcast(sample.to_batches())
 
         def count_links(batches: Batches) -> Iterator[Columns]:

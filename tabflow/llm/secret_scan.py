@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.arrays import bounds_of, merge_spans, numbers
 from tabflow.llm.crf import BEGIN, INSIDE, Tagger, Tokens
 from tabflow.llm.secret_examples import planted
-from tabflow.llm.tasks import map_texts, text_bytes
+from tabflow.llm.tasks import bounded_sample, map_texts, text_bytes
 from tabflow.llm.texts import Texts
 
 Span = tuple[str, int, int]
@@ -47,9 +47,9 @@ class SecretScanner:
         an invented secret or look-alike planted in it. Few documents are used repeatedly, and none leave only that.
         """
         draw, text = F.xxhash64(F.lit(seed), text_bytes()), text_bytes()
-        start = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_BYTES, F.lit(0)) + 1).cast("int") + 1
+        start = F.pmod(F.hash(draw), F.greatest(F.length(text) - PASSAGE_BYTES, F.lit(0)) + 1).cast("int") + 1
         drawn = docs.select(draw.alias("draw"), F.substring(text, start, F.lit(PASSAGE_BYTES)).alias("passage"))
-        sample = drawn.distinct().orderBy("draw").limit(examples).collect()
+        sample = bounded_sample(drawn, F.col("draw"), examples).collect()
         passages = [row.passage.decode(errors="ignore") for row in sample] or [""]
 
         chance = random.Random(seed)

@@ -97,6 +97,12 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most `size` distinct rows, chosen by the hash `draw`. Only a few times as many ever leave their tasks."""
+    likely = rows.withColumn("_draw", draw).where(F.pmod("_draw", F.lit(max(rows.count(), 1))) < 4 * size)
+    return likely.distinct().orderBy("_draw").limit(size).drop("_draw")
+
+
 def fresh_folder(rows: DataFrame) -> str:
     """An unused path in the application's shared folder."""
     return f"{shared_folder(rows.sparkSession)}/corpus-{uuid.uuid4().hex}"
