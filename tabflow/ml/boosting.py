@@ -180,7 +180,9 @@ class _Booster(Solver):
 
         most = self.learner.max_leaves
         made = (self.growing[..., _LEVEL] > 0).sum(axis=1)
-        added = np.minimum(np.minimum(most - 1 - made, (gain > 0).sum(axis=1)), max(most // GROWTH_STEPS, 1))
+        # Where the budget suffices for a full tree of the allowed depth, there is nothing to save it for.
+        at_once = most if 2 ** (self.learner.max_depth or most) <= most else max(most // GROWTH_STEPS, 1)
+        added = np.minimum(np.minimum(most - 1 - made, (gain > 0).sum(axis=1)), at_once)
         tree, rank = np.nonzero(np.arange(most) < added[:, None])
         leaf, split = np.argsort(-gain, axis=1, kind="stable")[tree, rank], made[tree] + rank
         level = depth[tree, leaf] + 1
