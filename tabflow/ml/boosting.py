@@ -28,6 +28,10 @@ LARGEST_STEP = 5.0
 # A pass spends at most one in so many of a tree's leaves, so that the rest can go to better splits further down.
 GROWTH_STEPS = 6
 
+# Splits are chosen from residuals rounded to multiples of this. Their sums are exact in any order, and most fit in
+# single precision, which halves what a pass shuffles. Leaf values use the residuals as they are.
+RESIDUAL_UNIT = 2.0**-20
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
@@ -132,7 +136,8 @@ class _Booster(Solver):
         sums += [np.bincount(growing[0], amounts, self.learner.max_leaves) for amounts in (*residuals, *curvatures)]
 
         # A row's residuals add up to zero, so the last class needs no histogram and the row count takes its place.
-        amounts = np.repeat(np.vstack([weight, residuals[:-1]]), rows.lengths, axis=1)
+        rounded = np.rint(residuals[:-1] / RESIDUAL_UNIT) * RESIDUAL_UNIT
+        amounts = np.repeat(np.vstack([weight, rounded]), rows.lengths, axis=1)
         size, histograms = self.bins.size, [[] for _ in amounts]
         for leaves, is_open in zip(growing, self.leaves["open"]):
             if is_open.any():

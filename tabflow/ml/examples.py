@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +60,10 @@ class Examples:
         partition = (self.block % self.partitions).cast("int")
         return rows.repartitionById(self.partitions, partition).sortWithinPartitions(self.block, "key")
 
-    def fold(self, index: int) -> Examples:
-        """One fold by itself, stored in partitions of its own."""
+    def fold(self, index: int, form: Callable[[Examples], DataFrame] = attrgetter("rows")) -> Examples:
+        """One fold by itself. One of several is stored in partitions of its own, as the rows that `form` gives."""
         if self.folds == 1:
             return self
         alone = replace(self, folds=1)
         rows = self.rows.where(F.col(FOLD) == index).withColumn(FOLD, F.lit(0))
-        return replace(alone, rows=cut_lineage(alone.arrange(rows)))
+        return replace(alone, rows=cut_lineage(form(replace(alone, rows=alone.arrange(rows)))))

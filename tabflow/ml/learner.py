@@ -107,6 +107,8 @@ class ConstantPredictor(Stage):
 
 def vector_table(examples: Examples) -> DataFrame:
     """The examples as Spark ML takes them. Declaring the classes and the width saves it a scan for each."""
+    if VECTOR in examples.rows.columns:
+        return examples.rows
     label = {"ml_attr": {"type": "nominal", "num_vals": examples.classes}} if examples.classes else {}
     vectors = _with_vector(examples.rows, examples.width, examples.indicators)
     return vectors.select(F.col("label").cast("double").alias("label", metadata=label), VECTOR)

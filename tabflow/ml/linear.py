@@ -65,7 +65,8 @@ class LogisticRegression(Learner):
     def fit_many(cls, learners: Sequence[LogisticRegression], examples: Examples) -> list[list[SparkPredictor]]:
         """A fit that converges within a lower `max_iter` is also the fit for every higher one."""
         spark, kinds = examples.rows.sparkSession, {learner: replace(learner, max_iter=0) for learner in learners}
-        folds = concurrently(spark, [partial(examples.fold, index) for index in range(examples.folds)])
+        # Every iteration sends its tasks the lineage of their rows, which is short once the vectors are stored.
+        folds = concurrently(spark, [partial(examples.fold, index, vector_table) for index in range(examples.folds)])
 
         def fit_limits(kind: LogisticRegression, fold: Examples) -> dict[LogisticRegression, SparkPredictor]:
             fitted, converged = {}, None

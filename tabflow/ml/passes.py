@@ -249,14 +249,22 @@ def _advance_in_task(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _without_zeros(sums: np.ndarray) -> bytes:
-    """Most cells of a histogram are empty, so only the others travel."""
-    return pickle.dumps((len(sums), np.packbits(used := sums != 0), sums.compress(used)))
+    """Most cells of a histogram are empty, so only the others travel: in single precision where that is exact."""
+    values = sums.compress(used := sums != 0)
+    with np.errstate(over="ignore"):
+        narrow = values.astype(np.float32)
+    wide = np.flatnonzero(narrow != values)
+    if 4 * len(wide) > len(values):
+        narrow, wide = values, wide[:0]
+    return pickle.dumps((len(sums), np.packbits(used), narrow, wide, values[wide]))
 
 
 def _total(parts: Iterable[tuple]) -> np.ndarray:
     total = None
     for *_, content in parts:
-        size, used, values = pickle.loads(content)
+        size, used, narrow, wide, wide_values = pickle.loads(content)
+        values = narrow.astype(float)
+        values[wide] = wide_values
         total = np.zeros(size) if total is None else total
         total[np.flatnonzero(np.unpackbits(used).view(bool))] += values
     return total

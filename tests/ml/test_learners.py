@@ -136,6 +136,24 @@ def test_logistic_regression_reaches_the_minimum(examples, arrays):
     assert cut_short is not fitted is same
 
 
+def test_logistic_folds_stored_as_vectors_give_the_models_of_single_fits(rings):
+    examples = prepare(rings.withColumn(FOLD, (F.col("id") % 2).cast("int")), RINGS, folds=2).examples
+    (together,) = LogisticRegression.fit_many([LogisticRegression()], examples)
+    for index, found in enumerate(together):
+        alone = LogisticRegression().fit(examples.fold(index))
+        assert found.indicators == alone.indicators
+        np.testing.assert_allclose(*(one.model.coefficientMatrix.toArray() for one in (found, alone)), atol=1e-6)
+
+
+@pytest.mark.parametrize("inexact, most_bytes", [(10, 5500), (1000, 9000)])
+def test_sums_travel_without_loss_and_in_single_precision_where_they_fit(inexact, most_bytes):
+    sums = np.concatenate([np.arange(1, 1001) / 64, np.zeros(3000), [1e300, -1e-300]])
+    sums[:inexact] += 0.1
+    sent = passes._without_zeros(sums)
+    assert len(sent) < most_bytes
+    np.testing.assert_array_equal(passes._total([(sent,), (sent,)]), 2 * sums)
+
+
 def test_the_svm_keeps_its_c_on_a_billion_rows():
     # So many rows inside the margin, all with a first feature of 1 and only three with a second one.
     rows, solver = 1e9, _SquaredHinge(KernelSvm(c=1.0), width=2, classes=1)
