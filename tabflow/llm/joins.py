@@ -25,12 +25,14 @@ def documents_named(docs: DataFrame, names: DataFrame) -> DataFrame:
     return named.drop("_named_hash").dropDuplicates(["doc_id"])
 
 
-def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: Column, total: int) -> DataFrame:
+def join_counted(
+    rows: DataFrame, per_key: DataFrame, key: str, count: Column, total: int, most: int = HEAVY_KEYS
+) -> DataFrame:
     """Inner-join `rows` to a table of one row per key, in which `count` says how many of the `total` rows have it.
 
-    The rows of frequent keys stay where they are and meet a broadcast; only the others are shuffled.
+    The rows of frequent keys, at `most` so many, stay where they are and meet a broadcast; the others are shuffled.
     """
-    is_heavy = count >= total / HEAVY_KEYS
+    is_heavy = count >= total / most
     heavy = per_key.where(is_heavy)
     light_rows = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
     return rows.join(F.broadcast(heavy), key).unionByName(light_rows.join(per_key.where(~is_heavy), key))

@@ -8,6 +8,7 @@ audit the recall. In the end, the edges at or above the threshold are the links.
 
 Like the original, a pass uses a sample of each list. All vectors sample by one common random order, so the members of
 a dense cluster pick the same few neighbours, and the cluster is compared a few times and not once per member.
+Exact copies are one node of the graph, and so is each of the tight `crowds`, whose lists would grow with its square.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import list_sizes, lists, mix, numbers, runs
 from tabflow.llm.components import components, with_component
+from tabflow.llm.crowds import Crowds, closest_cosines
 from tabflow.llm.tasks import Batches, Columns, bounded_sample, in_tasks, shuffle_width, stored, whole_groups
 from tabflow.llm.vectors import directions, usable_vectors
 
@@ -32,6 +34,9 @@ log = logging.getLogger(__name__)
 
 EDGES = "node long, neighbour long, cosine double"
 
+# Crowds are looked for in the cells of so many tables. The parts into which one table cuts a crowd meet in another.
+CROWD_TABLES = 2
+
 
 @dataclass(frozen=True)
 class NeighbourDescent:
@@ -41,7 +46,7 @@ class NeighbourDescent:
     starts from `tables` partitions into cells of about `cell_rows`, and each pass adds one more, which lets clusters
     that know nothing of each other meet. A task compares `tile_rows` vectors with as many at a time. Passes end once
     one adds less than the share `tolerance` of links and the recall on `audit_rows` vectors reaches `target_recall`,
-    or else, with a warning, after `max_passes`.
+    or else, with a warning, after `max_passes`. A tight crowd of `crowd_rows` or more is searched as one node.
     """
 
     threshold: float = 0.95
@@ -50,6 +55,7 @@ class NeighbourDescent:
     tables: int = 8
     cell_rows: int = 256
     tile_rows: int = 512
+    crowd_rows: int = 32
     tolerance: float = 0.001
     audit_rows: int = 1000
     target_recall: float = 0.99
@@ -68,12 +74,10 @@ class NeighbourDescent:
         usable = stored(digested)
         equal = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
         nodes = stored(usable.groupBy("digest").agg(*equal))
-        links, recall = self.links(nodes.select("node", "embedding"))
+        links, recall = self._counted_links(nodes.drop("digest"))
 
-        ends = links.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)")
-        weighted = ends.join(nodes.selectExpr("node as neighbour", "copies"), "neighbour")
-        degrees = weighted.groupBy("node").agg(F.sum("copies").alias("linked"))
-        per_node = with_component(nodes.join(degrees, "node", "left"), components(links), "node")
+        degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+        per_node = with_component(nodes.join(degrees, "node", "left"), components(links.drop("linked")), "node")
         per_node = stored(per_node.selectExpr("digest", "zeroifnull(linked) + copies - 1 as n_links", "component_id"))
 
         ids = vectors.select(F.col("vec_id").cast("long")).dropna().distinct()
@@ -88,8 +92,12 @@ class NeighbourDescent:
         )
 
     def links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
-        """The pairs `node < neighbour` found at or above the threshold among usable vectors, and the audited recall."""
-        planes = math.ceil(math.log2(max(nodes.count() / self.cell_rows, 1)))
+        """The pairs `node < neighbour` found at or above the threshold among usable vectors, and the audited recall.
+
+        A node may have a `radius`. It is then paired with whatever could link with a vector within that angle of it.
+        """
+        planes = self._planes(nodes)
+        nodes = nodes if "radius" in nodes.columns else nodes.withColumn("radius", F.lit(0.0))
         audit = _Audit.of(nodes, self.audit_rows, self.threshold, self.seed)
         unlisted = nodes.selectExpr("*", "-2D as floor", "cast(array() as array<long>) as meetings")
         graph = self._lists(self._proposals(unlisted, planes, range(self.tables)), 0)
@@ -106,6 +114,23 @@ class NeighbourDescent:
         pairs = close.selectExpr("least(node, neighbour) as node", "greatest(node, neighbour) as neighbour")
         return stored(pairs.distinct()), recall
 
+    def _planes(self, nodes: DataFrame) -> int:
+        return math.ceil(math.log2(max(nodes.count() / self.cell_rows, 1)))
+
+    def _counted_links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
+        """Each `node` with each `neighbour`, which stands for so many `linked` vectors, and the audited recall."""
+        vectors, seeds = nodes.select("node", "embedding"), [(self.seed, table) for table in range(CROWD_TABLES)]
+        add_cells = partial(_with_cells, planes=self._planes(nodes), seeds=seeds)
+        celled = in_tasks(vectors, add_cells, "node long, cells array<long>")
+        cells = stored(celled.selectExpr("node", "explode(cells) as cell"))
+        crowds = Crowds.among(nodes, cells, self.threshold, self.crowd_rows, self.tile_rows)
+        found, recall = self.links(crowds.contract(nodes) if crowds else vectors)
+
+        listed = crowds.outside(found) if crowds else found
+        ends = listed.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)")
+        links = ends.join(nodes.selectExpr("node as neighbour", "copies as linked"), "neighbour")
+        return stored(links.unionByName(crowds.count_links(found, nodes)) if crowds else links), recall
+
     def _lists(self, edges: DataFrame, number: int) -> DataFrame:
         """Cut each node's edges to its list, and mark those that are `sampled` for the next pass."""
         distinct = edges.repartition("node").groupBy("node", "neighbour").agg(F.max("cosine").alias("cosine"))
@@ -130,7 +155,7 @@ class NeighbourDescent:
         floors = graph.where("last").select("node", "cosine")
         described = nodes.join(visits, "node", "left").join(floors, "node", "left")
         meetings = "array_append(coalesce(visits, array()), node) as meetings"
-        return described.selectExpr("node", "embedding", "coalesce(cosine, -2D) as floor", meetings)
+        return described.selectExpr("node", "embedding", "radius", "coalesce(cosine, -2D) as floor", meetings)
 
     def _proposals(self, nodes: DataFrame, planes: int, tables: range | list[int]) -> DataFrame:
         """Compare the nodes of each of their `meetings` and of each cell of `tables`, tile by tile."""
@@ -143,7 +168,7 @@ class NeighbourDescent:
         corners = "least(block, col) as low", "greatest(block, col) as high"
         tiled = blocked.selectExpr("node", "floor", "block", "meeting", *corners)
         tile = ["meeting", "low", "high"]
-        members = tiled.join(nodes.select("node", "embedding"), "node").withColumn("dimensions", F.size("embedding"))
+        members = tiled.join(nodes.selectExpr("node", "embedding", "radius", "size(embedding) as dimensions"), "node")
         members = members.repartition(shuffle_width(nodes), *tile).sortWithinPartitions(*tile, "dimensions", "node")
         return in_tasks(members, partial(_compare_tiles, threshold=self.threshold, best=self.neighbours), EDGES)
 
@@ -164,7 +189,7 @@ class _Audit:
         def count_links(batches: Batches) -> Iterator[Columns]:
             audited = {width: rows for batch in shared.value for width, rows in _by_dimensions(batch)}
             for width, rows in (part for batch in batches for part in _by_dimensions(batch) if part[0] in audited):
-                close = directions(rows["embedding"]) @ directions(audited[width]["embedding"]).T >= threshold
+                close = closest_cosines(rows, audited[width]) >= threshold
                 yield [[np.count_nonzero(close & (numbers(rows["node"])[:, None] != numbers(audited[width]["node"])))]]
 
         total = in_tasks(nodes, count_links, "links long").agg(F.sum("links")).first()[0]
@@ -199,10 +224,10 @@ def _compare_tiles(batches: Batches, threshold: float, best: int) -> Iterator[Co
     """Propose all links of a tile, and each node's `best` other pairs if they would get on its list."""
     for batch in whole_groups(batches, "meeting", "low", "high"):
         node, floor, block, low, high = (numbers(batch[name]) for name in ("node", "floor", "block", "low", "high"))
-        embeddings, proposals, pending = batch["embedding"], [], 0
+        vectors, proposals, pending = batch.select(["embedding", "radius"]), [], 0
         for start, size in zip(*runs(numbers(batch["meeting"]), low, high, numbers(batch["dimensions"]))):
-            tile, points = slice(start, start + size), directions(embeddings.slice(start, size))
-            cosines = points @ points.T
+            tile, rows = slice(start, start + size), vectors.slice(start, size)
+            cosines = closest_cosines(rows, rows)
             # A tile of two blocks leaves the pairs within each to that block's own tile.
             side = node[tile] if low[start] == high[start] else block[tile]
             cosines[side[:, None] == side] = -np.inf

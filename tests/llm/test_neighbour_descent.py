@@ -33,6 +33,27 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(table, points):
     assert rows_of(found, *RESULT) == [(n, linked[n].sum(), group[n], group[n] == n) for n in group]
 
 
+def test_the_links_of_touching_crowds_are_counted_exactly_and_not_listed(table, monkeypatch):
+    random, angles = np.random.default_rng(1), np.array([[0], [0.31], [-0.31]])
+    first, second, rim = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
+    around = [(first, 0.01, 400), (second, 0.01, 150), (rim, 0.01, 10), (0, 1, 300)]
+    points = np.vstack([centre + spread * random.normal(size=(size, 24)) for centre, spread, size in around])
+    points *= random.uniform(0.1, 9, (len(points), 1))
+    points = random.permutation(np.vstack([points, points[::5]])).astype(np.float32)
+    linked, links, listed = true_links(points), NeighbourDescent.links, []
+
+    def counting_links(search, nodes):
+        pairs, recall = links(search, nodes)
+        listed.append(pairs.count())
+        return pairs, recall
+
+    monkeypatch.setattr(NeighbourDescent, "links", counting_links)
+    found = NeighbourDescent(tile_rows=256, crowd_rows=16).near_duplicates(table(VECTORS, enumerate(points.tolist())))
+    group = smallest_reachable(range(len(points)), np.argwhere(linked).tolist())
+    assert rows_of(found, *RESULT) == [(n, linked[n].sum(), group[n], group[n] == n) for n in group]
+    assert linked.sum() > 250_000 and listed[0] < 100
+
+
 def test_passes_repair_a_poor_start_and_the_audit_tells_how_far(table, points, caplog):
     nodes, linked = table("node long, embedding array<float>", enumerate(points.tolist())), true_links(points)
     recalls = []
