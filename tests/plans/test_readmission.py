@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.functions.matrices import softmax
 from tabflow.ml.linear import LogisticRegression
 from tabflow.ml.registry import Registry
+from tabflow.ml.training import prepare
 from tabflow.ml.trees import DecisionTree
 from tabflow.plans.readmission import alignment, cleaning, models, scoring, storage, training
-from tabflow.plans.readmission.requests import coerced_requests, feature_coercion
+from tabflow.plans.readmission.requests import coerced_requests, feature_coercion, request_features
 from tabflow.plans.readmission.schema import MODEL_NAME, TEXT_FEATURES
 from tabflow.plans.serving import REQUESTS_SCHEMA, read_requests
 from tabflow.sources.frames import read_dataset
@@ -175,6 +177,22 @@ def test_key_order_key_case_and_gaps_do_not_upset_scoring(trained, table):
     assert first[1:] == second[1:] != third[1:] and unusable[1:] == (422, None, None, None)
 
 
+def test_request_answers_agree_with_a_logistic_fit_by_gradient_descent(spark, small_dir):
+    cleaned = cleaning.clean_encounters(read_dataset(spark, small_dir, "encounters")).computed_once()
+    prepared = prepare(cleaned.rows, training.task_for(cleaned), arranged=False)
+    train = prepared.examples.rows.select("label", "features").collect()
+    design, targets = np.array([[*row.features, 1] for row in train]), np.eye(3)[[row.label for row in train]]
+    weights, penalised = np.zeros((design.shape[1], 3)), np.append(np.ones(design.shape[1] - 1), 0)[:, None]
+    for _ in range(1000):
+        weights -= (design.T @ (softmax(design @ weights) - targets) + penalised * weights) / len(train)
+
+    usable = request_features(read_requests(spark, small_dir, "readmission")).where("usable")
+    ids, features = zip(*prepared.preparation.transform(usable).select("request_id", "features").collect())
+    expected = np.take(LABELS, (np.array(features) @ weights[:-1] + weights[-1]).argmax(axis=1))
+    answers = dict(scoring.request_answers(spark, small_dir).select("request_id", "prediction").collect())
+    assert len(set(expected)) > 1 and np.mean(expected == [answers[request_id] for request_id in ids]) >= 0.9
+
+
 def test_streams_agree_with_bulk_scoring_across_a_restart(spark, trained, tiny_dir):
     workspace, requests = trained[0], read_requests(spark, tiny_dir, "readmission")
     for half in (0, 1):
