@@ -2,9 +2,12 @@
 
 One more coordinate lifts all vectors of a shard onto a sphere, where a larger inner product means a smaller Euclidean
 distance (Bachrach et al., 2014). A tree node splits its points by their distance from a vantage point, and the
-triangle inequality bounds how close a query can be to anything in either half. A half is skipped if that bound, times
-the relaxation factor, exceeds the distance of the worst result so far. With factor one the search is exact; with
-factor f no result is more than f times as far as the true one of its rank.
+triangle inequality bounds the inner product of a query with anything in either half. A half is skipped if that bound is
+below the worst result so far, so with relaxation factor one the search is exact.
+
+Factor f multiplies by f² the amount by which the bound falls short of what the half's shortest vector would score if it
+pointed along the query. So a query q misses a vector p only if f² (|q||p| - q·p) exceeds |q||p| less its worst result,
+however long the other vectors are. Among vectors of one length, no result is more than f times as far as the true one.
 
 Every block of queries visits every shard, and the shards' best are merged. How much a tree saves depends on the
 intrinsic dimension of the vectors; on isotropic noise in many dimensions nothing can be skipped.
@@ -144,6 +147,7 @@ class _Search:
         self.queries, self.k, self.relaxation = queries, k, relaxation
         # The added coordinate of a query is zero, so its cosines need only the others.
         self.lifted = np.ascontiguousarray(_lifted(self.points)[:, :-1])
+        self.lengths = np.linalg.norm(self.lifted, axis=1)
         self.aims = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         # One more than is asked for, since a query may find itself. The worst of a query's cosines comes first.
         self.best = np.full((len(queries), k + 1), -np.inf)
@@ -174,10 +178,13 @@ class _Search:
         nearest, farthest = self.shells[2 * node + 1 : 2 * node + 3].T
         gaps = np.maximum(nearest[:, None] - distance, distance - farthest[:, None]) - DISTANCE_SLACK
         edges = low, (low + high) // 2, high
+        shortest = np.minimum.reduceat(self.lengths[low:high], [0, edges[1] - low])
+        bounds = 1 - np.maximum(gaps, 0) ** 2 / 2
+        bounds -= (self.relaxation**2 - 1) * np.maximum(shortest[:, None] - bounds, 0)
         # A query without results yet starts with its nearer half. The others stay together, inner half first.
         outer_first = (gaps[1] < gaps[0]) & np.isinf(self.best[active, 0])
         for half, turn in ((1, outer_first), (0, True), (1, ~outer_first)):
-            entering = active[turn & (gaps[half] * self.relaxation <= _distances(self.best[active, 0]))]
+            entering = active[turn & (bounds[half] >= self.best[active, 0] - COSINE_SLACK)]
             if len(entering):
                 self._descend(2 * node + 1 + half, edges[half], edges[half + 1], entering)
 

@@ -56,6 +56,17 @@ def test_a_larger_factor_scans_less_and_keeps_the_recall(table, monkeypatch):
     assert 0.5 * 3000 * 150 > scanned[0] > scanned[1] > scanned[2]
 
 
+@pytest.mark.parametrize("dimensions, stretches", [(64, [10]), (64, [10, 30, 100]), (5, [10, 30, 100])])
+def test_a_few_long_vectors_do_not_cost_a_relaxed_search_its_recall(table, dimensions, stretches):
+    points = np.random.default_rng(0).normal(size=(4000, dimensions))
+    points[1 : 1 + len(stretches)] *= np.array(stretches)[:, None]
+    rows = list(enumerate(points.tolist()))
+    found = VantageForest.build(table(VECTORS, rows)).search(table(VECTORS, rows[::40]), 20, 1.25)
+    exact = {(query, vec_id) for query, _, vec_id, _ in best_products(rows, rows[::40], 20)}
+    recall = len(exact & set(rows_of(found, "query_id", "vec_id"))) / len(exact)
+    assert recall > 0.99
+
+
 def test_odd_vectors_take_no_part_and_lengths_are_kept_apart(cluttered):
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [-2, 5]), (4, [1, 1, 1]), (None, [9, 9])]
     vectors = cluttered(VECTORS, rows + UNUSABLE_VECTORS)
