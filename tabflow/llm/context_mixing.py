@@ -1,7 +1,8 @@
 """Bits per byte under online logistic context mixing (Mahoney, 2005).
 
-Every bit is predicted from several hashed contexts: the last few bytes, and the word so far. What followed each
-context is counted over the whole training corpus, in one pass whose sums do not depend on the order of the rows.
+Every bit is predicted from several contexts: the last few bytes, and the word so far. What followed each context is
+counted over the whole training corpus, in one pass whose sums do not depend on the order of the rows. Every context has
+counts of its own, so the model grows with the corpus. The most frequent are broadcast, and all others are joined.
 
 A text is then read from its start. A mixer adds up the predictors' log-odds with one of several weight sets, chosen
 by a gate: how many predictors know their context, and which half of the byte is next. An adaptive probability map
@@ -12,18 +13,22 @@ start afresh with each text. So a score is a true probability and depends on no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabflow.llm.arrays import GOLDEN, mix, ranges
-from tabflow.llm.tasks import Batches, Columns, in_tasks, map_texts, shuffle_width, text_bytes, text_slices, total_bytes
+from tabflow.functions.columns import column
+from tabflow.llm.arrays import GOLDEN, bounds_of, lists, mix, numbers, ranges, runs
+from tabflow.llm.tasks import Batches, Columns, in_tasks, shuffle_width, stored, text_bytes, text_slices, total_bytes
 from tabflow.llm.texts import Texts
+from tabflow.sources.frames import as_schema
 
 # A context is so many preceding bytes, eight at most. WORD is the bytes since the last white space, as far as that.
 WORD = -1
@@ -32,15 +37,28 @@ CONTEXTS = (1, 2, 4, WORD)
 # Every text is followed by this byte, which UTF-8 never uses, so that where it ends is predicted too.
 END = 0xFF
 
-# A byte is coded as two halves. A context's slot has one cell per value of the next half, and in a fitted table a
-# cell holds four signed bytes: the log-odds, in steps of ODDS_STEP, of each of that half's bits being what it is.
-CELLS_PER_SLOT = 16
+# A gram is a context and the byte that followed it, as one number: a key of 56 bits, then the byte. Up to this many
+# bytes of context are encoded in the key one to one; longer contexts and words are hashed to its full width.
+EXACT_BYTES = 6
+
+# A gram's odds are eight signed bytes: the log-odds, in steps of ODDS_STEP, of each of its byte's bits being what it
+# is. A stored context lists its `followers`, each a byte with its odds.
+FOLLOWER = np.dtype([("byte", "u1"), ("odds", "<i8")])
 ODDS_STEP = 1 / 12
 PRIOR_COUNT = 0.3
 
-# Counts are added up in blocks of this many cells, and no task adds a block of more than FAN_IN other tasks.
-BLOCK_CELLS = 1 << 16
+# Row x turns a gram's odds into those of a gram that differs from it in the bits x: the same up to the first such bit,
+# the opposite there, and no opinion after it. The last row is for a gram of another context.
+_DIFFERING = np.arange(257)[:, None] >> np.arange(7, -1, -1)
+SIGNS = (_DIFFERING == 0).astype(np.int8) - (_DIFFERING == 1)
+
+# Contexts are dealt into one block for so many bytes of text. Counts are added up at most FAN_IN lists or about
+# HELD_GRAMS grams at a time, and a task that reads texts passes its sums on whenever it holds that many grams.
+BLOCK_BYTES = 1 << 22
 FAN_IN = 512
+HELD_GRAMS = 1 << 21
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 # The mixer and the map learn after every step, which is a quarter of what has been read of a text, within these
 # bounds. So they adapt quickly at first and then settle. This many texts are read side by side.
@@ -53,38 +71,38 @@ MAP_CELLS = 8
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """`odds` has one row of cells for each of `contexts`."""
+    """`grams`, in rising order, and their `odds` cover the frequent contexts.
+
+    `rare` is a table of every other `context` with its `followers`, or None if there is no other.
+    """
 
     contexts: tuple[int, ...]
+    grams: np.ndarray
     odds: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, contexts: Sequence[int] = CONTEXTS, max_model_bytes: int = 1 << 27) -> ContextMixer:
         """Count every bit of every `text`. Null is empty, a repeated row counts each time, and no rows give 8 bits.
 
-        List `contexts` from the most general to the most specific. The hash tables grow with the square root of the
-        corpus, roughly as its distinct contexts do. `max_model_bytes` bounds them, and so the broadcast model; beyond
-        it more contexts share a slot, but all are still counted.
+        List `contexts` from the most general to the most specific. `max_model_bytes` bounds the part of the model that
+        is broadcast. The rest stays in a partitioned table, so the bound changes the cost of scoring but no score.
         """
-        contexts = tuple(contexts)
-        wanted = max(8 * math.isqrt(total_bytes(docs)) * CELLS_PER_SLOT, BLOCK_CELLS)
-        allowed = max(max_model_bytes // (4 * len(contexts)), BLOCK_CELLS)
-        width = 1 << min((wanted - 1).bit_length(), allowed.bit_length() - 1)
-
-        texts = docs.select(text_bytes().alias("text"))
-        schema = "block int, cells binary, counts binary"
-        blocks = in_tasks(texts, partial(_count_cells, contexts=contexts, width=width), schema)
-        senders = texts.rdd.getNumPartitions()
-        while (senders := math.ceil(senders / FAN_IN)) > 1:
-            shared = blocks.withColumn("share", F.spark_partition_id() % senders).repartition("block", "share")
-            blocks = in_tasks(shared.sortWithinPartitions("block"), _partial_sums, schema)
-        by_block = blocks.repartition(shuffle_width(docs), "block").sortWithinPartitions("block")
-        fitted = in_tasks(by_block, _block_odds, "block int, odds binary").toArrow()
-
-        odds = np.zeros((len(contexts), width), np.int32)
-        for block, packed in zip(fitted["block"], fitted["odds"]):
-            odds.reshape(-1, BLOCK_CELLS)[block.as_py()] = np.frombuffer(packed.as_buffer(), np.int32)
-        return cls(contexts, odds)
+        contexts, width = tuple(contexts), shuffle_width(docs)
+        count = partial(_count_grams, contexts=contexts, blocks=max(width, math.ceil(total_bytes(docs) / BLOCK_BYTES)))
+        blocks = in_tasks(docs.select(text_bytes().alias("text")), count, "block long, size long, counts binary")
+        by_block = blocks.repartitionById(width, (F.col("block") % width).cast("int")).sortWithinPartitions("block")
+        fitted = stored(in_tasks(by_block, _block_odds, "context long, level int, followers binary"))
+
+        levels = fitted.groupBy("level").agg(F.sum(F.length("followers"))).collect()
+        room, highest_rare = max_model_bytes // 16, -1
+        for level, size in sorted(levels, reverse=True):
+            if (room := room - size // FOLLOWER.itemsize) < 0:
+                highest_rare = level
+                break
+        common = fitted.where(F.col("level") > highest_rare).drop("level").toArrow()
+        rare = fitted.where(F.col("level") <= highest_rare).drop("level") if highest_rare >= 0 else None
+        return cls(contexts, *_gram_table(common.to_batches()), rare)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns `keep` with `n_bytes`, `bits`, `bits_per_byte` and `log10_probability` of the whole `text`.
@@ -92,9 +110,30 @@ class ContextMixer:
         Every row is scored on its own, so repeated rows and null ids pass through, and an empty table stays empty.
         A null or empty text costs only the bits of its end and has null bits per byte. Other columns are ignored.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "n_bytes long, bits double"
-        scored = map_texts(docs, lambda texts: [texts.sizes, model.value.bits(texts)], schema, keep)
+        model = docs.sparkSession.sparkContext.broadcast(ContextMixer(self.contexts, self.grams, self.odds))
+        added = as_schema("n_bytes long, bits double")
+        kept = [column(name) for name in keep if name.lower() not in added.names]
+        carried = [f"kept_{index}" for index in range(len(kept))]
+        rows = docs.select(text_bytes().alias("text"), *(value.alias(name) for value, name in zip(kept, carried)))
+
+        def ask(batches: Batches) -> Iterator[Columns]:
+            for batch, texts in text_slices(batches):
+                yield batch["digest"], model.value._other_contexts(texts)
+
+        def read(batches: Batches) -> Iterator[Columns]:
+            for batch, texts in text_slices(batches):
+                joined = []
+                if "rare" in batch.schema.names:
+                    joined = [pa.record_batch(batch["rare"].flatten().flatten(), names=["context", "followers"])]
+                yield [*batch.select(carried).columns, texts.sizes, model.value._read(_ended(texts), joined)]
+
+        if self.rare is not None:
+            rows = rows.withColumn("digest", F.xxhash64("text"))
+            asked = in_tasks(rows.select("digest", "text"), ask, "digest long, contexts array<long>")
+            found = asked.selectExpr("digest", "explode(contexts) as context").join(self.rare, "context")
+            answers = found.groupBy("digest").agg(F.collect_set(F.struct("context", "followers")).alias("rare"))
+            rows = rows.join(answers, "digest", "left")
+        scored = in_tasks(rows, read, StructType([*docs.select(*kept).schema, *added]))
         return scored.withColumns(
             {"bits_per_byte": F.try_divide("bits", "n_bytes"), "log10_probability": 0 - F.col("bits") * math.log10(2)}
         )
@@ -105,9 +144,36 @@ class ContextMixer:
 
     def prefix_bits(self, texts: Texts) -> np.ndarray:
         """The bits needed to say that a text starts with each of these."""
-        opinions = np.empty((len(self.contexts), 2, len(texts.data) + LONGEST_STEP), np.int32)
-        for index, cells in enumerate(_cells(texts, self.contexts, self.odds.shape[1])):
-            opinions[index, :, :-LONGEST_STEP] = self.odds[index].take(cells)
+        if self.rare is None:
+            return self._read(texts, [])
+        wanted = pa.table({"context": self._other_contexts(texts).flatten().unique()})
+        found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "context", "left_semi")
+        return self._read(texts, found.toArrow().to_batches())
+
+    def _other_contexts(self, texts: Texts) -> pa.ListArray:
+        """For each text, with its end, the distinct contexts in it that are not among the frequent ones."""
+        texts, keys, owner = _ended(texts), [], []
+        for grams in _grams(texts, self.contexts):
+            distinct, place = _distinct(grams >> 8)
+            other = np.flatnonzero((_nearest(self.grams, distinct << 8)[1] > 255).take(place))
+            keys.append((grams[other] >> 8).view(np.int64))
+            owner.append(texts.owner_of(other))
+        keys, owner = np.concatenate(keys), np.concatenate(owner)
+        order = np.lexsort((keys, owner))
+        order = order[runs(keys[order], owner[order])[0]]
+        return lists(keys[order], np.bincount(owner[order], minlength=len(texts)))
+
+    def _read(self, texts: Texts, joined: Batches) -> np.ndarray:
+        """The bits of each text, given the rows of `rare` that the texts need."""
+        tables = [table for table in ((self.grams, self.odds), _gram_table(joined)) if len(table[0])]
+        opinions = np.zeros((len(self.contexts), 2, len(texts.data) + LONGEST_STEP), np.int32)
+        for index, grams in enumerate(_grams(texts, self.contexts)):
+            distinct, place = _distinct(grams)
+            odds = np.zeros((len(distinct), 8), np.int8)
+            for known, known_odds in tables:
+                nearest, differing = _nearest(known, distinct)
+                odds += known_odds.take(nearest).view(np.int8).reshape(-1, 8) * SIGNS.take(differing, axis=0)
+            opinions[index, :, :-LONGEST_STEP] = odds.view(np.int32).take(place, axis=0).T
         ahead = np.lib.stride_tricks.sliding_window_view(opinions, LONGEST_STEP, axis=2)
         nats, longest_first = np.zeros(len(texts)), np.argsort(-texts.sizes)
         for first in range(0, len(texts), TEXTS_AT_ONCE):
@@ -165,22 +231,23 @@ def _ended(texts: Texts) -> Texts:
     return Texts(np.insert(texts.data, texts.bounds[1:], END), texts.bounds + np.arange(len(texts) + 1))
 
 
-def _cells(texts: Texts, contexts: Sequence[int], width: int) -> Iterator[np.ndarray]:
-    """For each context, the cells of the high and of the low half of every byte, in a table of `width` cells."""
-    values = np.arange(256)
-    # The low half has a slot of its own, which the high half helps to choose.
-    low_cells = (mix(values // 16 + 1) % width).astype(np.int64) & -CELLS_PER_SLOT | values % 16
-    halves = np.stack([values // 16, low_cells]).take(texts.data, axis=1)
-
+def _grams(texts: Texts, contexts: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each context, the gram of every byte."""
     history = texts.octets(before=8).copy()
     early = np.minimum(texts.sizes, 8)
     foreign = (64 - 8 * ranges(0, early)).astype(np.uint64)
     history[ranges(texts.bounds[:-1], early)] &= ~np.uint64(0) << foreign
-    for context in contexts:
-        hashed = history >> (_bits_before_word(texts) if context == WORD else 64 - 8 * context)
-        hashed *= GOLDEN
-        hashed >>= 65 - width.bit_length()
-        yield (hashed.view(np.int64) & -CELLS_PER_SLOT) ^ halves
+    for index, context in enumerate(contexts):
+        grams = history >> (_bits_before_word(texts) if context == WORD else 64 - 8 * context)
+        grams *= GOLDEN
+        if context == WORD or context > EXACT_BYTES:
+            grams = mix(grams + (index + 1))
+            grams &= ~np.uint64(255)
+        else:
+            grams <<= 64 - 8 * context
+            grams |= index << 8
+        grams |= texts.data
+        yield grams
 
 
 def _bits_before_word(texts: Texts) -> np.ndarray:
@@ -194,47 +261,93 @@ def _bits_before_word(texts: Texts) -> np.ndarray:
     return 8 * unused
 
 
-def _count_cells(batches: Batches, contexts: Sequence[int], width: int) -> Iterator[Columns]:
-    counts, counted = np.zeros((len(contexts), width), np.uint32), 0
-    for texts in (_ended(part) for _, part in text_slices(batches)):
-        if counted + len(texts.data) >= 1 << 31:
-            yield from map(_sparse, enumerate(counts.reshape(-1, BLOCK_CELLS)))
-            counts[:], counted = 0, 0
-        counted += len(texts.data)
-        for table, cells in zip(counts, _cells(texts, contexts, width)):
-            np.add.at(table, cells.ravel(), np.uint32(1))
-    if counted:
-        yield from map(_sparse, enumerate(counts.reshape(-1, BLOCK_CELLS)))
-
-
-def _sparse(numbered_block: tuple[int, np.ndarray]) -> Columns:
-    """One row with the cells of a block that are not zero. Counts are laid out byte by byte, which compresses well."""
-    block, counts = numbered_block
-    used = counts != 0
-    return [block], [np.packbits(used).tobytes()], [counts[used, None].astype("<i8").view(np.uint8).T.tobytes()]
-
-
-def _block_sums(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]))
-    for block, parts in groupby(rows, lambda row: row[0]):
-        total = np.zeros(BLOCK_CELLS, np.int64)
-        for _, cells, counts in parts:
-            used = np.unpackbits(np.frombuffer(cells.as_buffer(), np.uint8)).view(bool)
-            total[used] += np.frombuffer(np.frombuffer(counts.as_buffer(), np.uint8).reshape(8, -1).T.tobytes(), "<i8")
-        yield block, total
-
-
-def _partial_sums(batches: Batches) -> Iterator[Columns]:
-    return map(_sparse, _block_sums(batches))
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    distinct, place = np.unique(numbers(coded.dictionary), return_inverse=True)
+    return distinct, place.astype(np.int32).take(numbers(coded.indices))
+
+
+def _nearest(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which `known` gram shares the most leading bits with each gram, and the differing bits: 256 beyond the byte."""
+    if not len(known):
+        return np.zeros(len(grams), np.int64), np.full(len(grams), 256)
+    above = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    lower, upper = known[above - 1] ^ grams, known[above] ^ grams
+    return above - (lower < upper), np.minimum(np.minimum(lower, upper), 256).view(np.int64)
+
+
+def _gram_table(rows: Batches) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of stored contexts in rising order, and their odds."""
+    grams, odds = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for batch in rows:
+        packed = Texts.of(batch["followers"])
+        followers, keys = packed.data.view(FOLLOWER), numbers(batch["context"]).view(np.uint64)
+        grams.append(np.repeat(keys << 8, packed.sizes // FOLLOWER.itemsize) | followers["byte"])
+        odds.append(followers["odds"])
+    grams = np.concatenate(grams)
+    odds = np.concatenate(odds)[np.argsort(grams)]
+    grams.sort()
+    return grams, odds
+
+
+def _count_grams(batches: Batches, contexts: Sequence[int], blocks: int) -> Iterator[Columns]:
+    """Rows of grams and their counts by block. Gaps and counts are laid out byte by byte, which compresses well."""
+    each = (grams for _, texts in text_slices(batches) for grams in _grams(_ended(texts), contexts))
+    counted = (tuple(map(numbers, pa.array(grams).value_counts().flatten())) for grams in each)
+    for grams, counts in _added_up(counted, HELD_GRAMS):
+        block = (grams >> 32) * blocks >> 32
+        for start, size in zip(*runs(block)):
+            own = slice(start, start + size)
+            pairs = np.stack([np.diff(grams[own].view(np.int64), prepend=0), counts[own]], axis=1)
+            yield [int(block[start])], [size], [pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)]
+
+
+def _unpacked(size: int, packed: pa.Scalar) -> Counts:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 16 * size, "zstd"), np.uint8)
+    gaps, counts = planes.reshape(16, size).T.copy().view(np.int64).T
+    return np.cumsum(gaps).view(np.uint64), counts
+
+
+def _added_up(parts: Iterable[Counts], most: float = math.inf) -> Iterator[Counts]:
+    """The distinct grams in rising order with their total counts, starting anew whenever they number `most`."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if len(held) >= FAN_IN or waiting >= HELD_GRAMS:
+            held, waiting = [_merged(held)], 0
+            if len(held[0][0]) >= most:
+                yield held.pop()
+    if held:
+        yield _merged(held)
+
+
+def _merged(parts: list[Counts]) -> Counts:
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams)
+    starts = runs(grams := grams[order])[0]
+    return grams[starts], np.add.reduceat(counts[order], starts)
 
 
 def _block_odds(batches: Batches) -> Iterator[Columns]:
-    for block, counts in _block_sums(batches):
-        odds = np.empty((BLOCK_CELLS, 4), np.int8)
-        for bit in range(4):
-            zeros, ones = counts.reshape(-1, 2, 8 >> bit).sum(axis=2).T
+    """Every context with its followers and its `level`, which rises by eight when its count doubles."""
+    rows = (
+        row for batch in batches for row in zip(batch["block"].to_pylist(), batch["size"].to_pylist(), batch["counts"])
+    )
+    for _, parts in groupby(rows, lambda row: row[0]):
+        [(grams, counts)] = _added_up(_unpacked(size, packed) for _, size, packed in parts)
+        odds = np.empty((len(grams), 8), np.int8)
+        for bit in range(8):
+            (starts, sizes), is_one = runs(grams >> (8 - bit)), grams & (128 >> bit) > 0
+            zeros, ones = np.add.reduceat(counts * ~is_one, starts), np.add.reduceat(counts * is_one, starts)
             steps = np.clip(np.rint(np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / ODDS_STEP), -127, 127)
             # Only a context that was never seen has no opinion at all, which is what the gate looks for.
             steps[(steps == 0) & (ones > 0)] = 1
-            odds[:, bit] = np.repeat(np.stack([-steps, steps], axis=1), 8 >> bit)
-        yield [block], [odds.tobytes()]
+            odds[:, bit] = np.repeat(steps, sizes) * np.where(is_one, 1, -1)
+        followers = np.empty(len(grams), FOLLOWER)
+        followers["byte"], followers["odds"] = grams & 255, odds.view(np.int64)[:, 0]
+        starts, sizes = runs(grams >> 8)
+        level = (8 * np.log2(np.add.reduceat(counts, starts))).astype(np.int32)
+        packed = Texts(followers.view(np.uint8), bounds_of(sizes * FOLLOWER.itemsize))
+        yield (grams[starts] >> 8).view(np.int64), level, packed.column()

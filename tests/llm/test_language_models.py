@@ -1,6 +1,8 @@
 import math
 import random
+import string
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,49 @@ def test_the_model_does_not_depend_on_how_the_counts_are_added_up(mixer, corpus,
     assert np.array_equal(ContextMixer.fit(corpus[0].repartition(5)).odds, mixer.odds)
 
 
+def test_a_context_that_was_never_seen_borrows_no_counts(table):
+    # Made-up letters that hold some 200,000 contexts, none of them with a digit.
+    letters = "".join(random.Random(0).choices(string.ascii_letters, k=200_000))
+    model = ContextMixer.fit(table(TEXTS, [(1, letters)]), contexts=[4])
+    start, whole = model.prefix_bits(texts_of(["0", "".join(map(str, range(100)))]))
+    assert whole - start == pytest.approx(8 * 189, rel=1e-5)
+
+
+@pytest.mark.parametrize("order", [2, 8])
+def test_odds_are_those_of_counting_every_bit_by_hand(table, monkeypatch, order):
+    monkeypatch.setattr(context_mixing, "MIXER_RATE", 0)
+    monkeypatch.setattr(context_mixing, "MAP_RATE", 0)
+
+    def events(text):
+        data = bytes(order) + text.encode() + bytes([context_mixing.END])
+        for at in range(order, len(data)):
+            bits = f"{data[at]:08b}"
+            yield from ((data[at - order : at], bits[:done], bits[done] == "1") for done in range(8))
+
+    training, text = prose(2000, 1), prose(50, 1) + prose(50, 2)
+    counts, expected = Counter(events(training)), 0
+    for context, before, is_one in events(text):
+        ones, zeros = counts[context, before, True], counts[context, before, False]
+        steps = round(12 * math.log((ones + 0.3) / (zeros + 0.3))) or int(ones > 0)
+        expected += math.log2(1 + math.exp((-steps if is_one else steps) / 24))
+    model = ContextMixer.fit(table(TEXTS, [(1, training)]), contexts=[order])
+    assert model.bits(texts_of([text]))[0] == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("max_model_bytes", [0, 1 << 20])
+def test_scores_are_the_same_however_many_contexts_are_joined(odd_docs, no_docs, monkeypatch, max_model_bytes):
+    monkeypatch.setattr(context_mixing, "text_slices", partial(context_mixing.text_slices, limit=1000))
+    training, texts = odd_docs.where("doc_id not in (4, 7)"), texts_of(text for _, text in ODD_TEXTS)
+    expected = ContextMixer.fit(training).bits(texts)
+    bounded = ContextMixer.fit(training, max_model_bytes=max_model_bytes)
+    assert bounded.bits(texts) == pytest.approx(expected, rel=1e-6)
+    scored = bounded.score(odd_docs, keep=["doc_id", "text"]).collect()
+    assert_same_rows([row[:2] for row in scored], ODD_TEXTS)
+    assert [row.bits for row in scored] == pytest.approx([expected[ODD_TEXTS.index(row[:2])] for row in scored])
+    assert bounded.grams.nbytes + bounded.odds.nbytes <= max_model_bytes and not bounded.rare.isEmpty()
+    assert bounded.score(no_docs).collect() == []
+
+
 def test_every_odd_row_is_scored_as_it_would_be_alone(mixer, odd_docs):
     scored = mixer.score(odd_docs, keep=["doc_id", "text", "bits"]).collect()
     assert_same_rows([row[:2] for row in scored], ODD_TEXTS)
