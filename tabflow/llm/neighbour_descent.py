@@ -6,6 +6,9 @@ joined and compared, and the lists keep the best. A list that fills up with near
 doubled until it has room again, so no link is pushed out. After each pass a sample is compared with all vectors to
 audit the recall. In the end, the edges at or above the threshold are the links.
 
+An isolated pair has next to no neighbours in common, so it has to share a cell. More vectors need more planes, which
+make that less likely in any one table; the number of tables grows to make up for it.
+
 Like the original, a pass uses a sample of each list. All vectors sample by one common random order, so the members of
 a dense cluster pick the same few neighbours, and the cluster is compared a few times and not once per member.
 Exact copies are one node of the graph, and so is each of the tight `crowds`, whose lists would grow with its square.
@@ -37,22 +40,27 @@ EDGES = "node long, neighbour long, cosine double"
 # Crowds are looked for in the cells of so many tables. The parts into which one table cuts a crowd meet in another.
 CROWD_TABLES = 2
 
+# Every table shuffles a copy of the vectors, so the graph is started from this many at a time.
+TABLES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class NeighbourDescent:
     """The settings of the search.
 
     `neighbours` is the starting length of a list, and `sample` how many of a list take part in a pass. The graph
-    starts from `tables` partitions into cells of about `cell_rows`, and each pass adds one more, which lets clusters
-    that know nothing of each other meet. A task compares `tile_rows` vectors with as many at a time. Passes end once
-    one adds less than the share `tolerance` of links and the recall on `audit_rows` vectors reaches `target_recall`,
-    or else, with a warning, after `max_passes`. A tight crowd of `crowd_rows` or more is searched as one node.
+    starts from `tables` partitions into cells of about `cell_rows`: by default so many that two vectors at the
+    threshold share no cell with a chance of at most `miss_chance`, at any size. Each pass adds one more, which lets
+    clusters that know nothing of each other meet. A task compares `tile_rows` vectors with as many at a time. Passes
+    end once one adds less than the share `tolerance` of a vector's links and the recall on `audit_rows` vectors reaches
+    `target_recall`, or else, with a warning, after `max_passes`. Both are averages in which every linked vector counts
+    alike, however many links it has. A tight crowd of `crowd_rows` or more is searched as one node.
     """
 
     threshold: float = 0.95
     neighbours: int = 8
     sample: int = 2
-    tables: int = 8
+    tables: int | None = None
     cell_rows: int = 256
     tile_rows: int = 512
     crowd_rows: int = 32
@@ -61,6 +69,7 @@ class NeighbourDescent:
     target_recall: float = 0.99
     max_passes: int = 12
     seed: int = 0
+    miss_chance: float = 0.001
 
     def near_duplicates(self, vectors: DataFrame) -> DataFrame:
         """One row per `vec_id`: `n_links`, `component_id`, `kept` (it is its component's smallest) and `audit_recall`.
@@ -98,15 +107,17 @@ class NeighbourDescent:
         """
         planes = self._planes(nodes)
         nodes = nodes if "radius" in nodes.columns else nodes.withColumn("radius", F.lit(0.0))
+        tables = self._tables(planes) if self.tables is None else self.tables
         audit = _Audit.of(nodes, self.audit_rows, self.threshold, self.seed)
-        unlisted = nodes.selectExpr("*", "-2D as floor", "cast(array() as array<long>) as meetings")
-        graph = self._lists(self._proposals(unlisted, planes, range(self.tables)), 0)
-        found, recall = audit.measure(graph)
+        graph = self._first_lists(nodes, planes, tables)
+        degrees = self._degrees(graph)
+        recall = audit.recall(degrees)
         for number in range(1, self.max_passes + 1):
-            proposals = self._proposals(self._with_meetings(nodes, graph), planes, [self.tables + number])
+            proposals = self._proposals(self._with_meetings(nodes, graph), planes, [tables + number])
             graph = self._lists(graph.select("node", "neighbour", "cosine").union(proposals), number)
-            before, (found, recall) = found, audit.measure(graph)
-            if found - before <= self.tolerance * found and recall >= self.target_recall:
+            before, degrees = degrees, self._degrees(graph)
+            recall = audit.recall(degrees)
+            if recall >= self.target_recall and _gain(before, degrees) <= self.tolerance:
                 break
         else:
             log.warning("The neighbour graph has not settled in %d passes; recall is %.3f", self.max_passes, recall)
@@ -117,6 +128,22 @@ class NeighbourDescent:
     def _planes(self, nodes: DataFrame) -> int:
         return math.ceil(math.log2(max(nodes.count() / self.cell_rows, 1)))
 
+    def _tables(self, planes: int) -> int:
+        """A random plane parts two vectors with the chance of their angle over π."""
+        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
+        return max(math.ceil(math.log(self.miss_chance, parted)), 1) if 0 < parted < 1 else 1
+
+    def _first_lists(self, nodes: DataFrame, planes: int, tables: int) -> DataFrame:
+        unlisted, graph = nodes.selectExpr("*", "-2D as floor", "cast(array() as array<long>) as meetings"), None
+        for first in range(0, tables, TABLES_AT_ONCE):
+            edges = self._proposals(unlisted, planes, range(first, min(first + TABLES_AT_ONCE, tables)))
+            graph = self._lists(edges if graph is None else edges.union(graph.select(*edges.columns)), 0)
+        return graph
+
+    def _degrees(self, graph: DataFrame) -> DataFrame:
+        """The `count` of links on the list of each `node` that has any."""
+        return graph.where(F.col("cosine") >= self.threshold).groupBy("node").count()
+
     def _counted_links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Each `node` with each `neighbour`, which stands for so many `linked` vectors, and the audited recall."""
         vectors, seeds = nodes.select("node", "embedding"), [(self.seed, table) for table in range(CROWD_TABLES)]
@@ -175,11 +202,9 @@ class NeighbourDescent:
 
 @dataclass(frozen=True)
 class _Audit:
-    """A sample of nodes and the number of links that they truly have."""
+    """The linked nodes of a sample, each with the number of links that it truly has."""
 
-    nodes: list[int]
-    true_links: int
-    threshold: float
+    true_links: dict[int, int]
 
     @classmethod
     def of(cls, nodes: DataFrame, size: int, threshold: float, seed: int) -> _Audit:
@@ -189,17 +214,25 @@ class _Audit:
         def count_links(batches: Batches) -> Iterator[Columns]:
             audited = {width: rows for batch in shared.value for width, rows in _by_dimensions(batch)}
             for width, rows in (part for batch in batches for part in _by_dimensions(batch) if part[0] in audited):
-                close = closest_cosines(rows, audited[width]) >= threshold
-                yield [[np.count_nonzero(close & (numbers(rows["node"])[:, None] != numbers(audited[width]["node"])))]]
+                close, sampled = closest_cosines(rows, audited[width]) >= threshold, numbers(audited[width]["node"])
+                links = np.count_nonzero(close & (numbers(rows["node"])[:, None] != sampled), axis=0)
+                yield sampled[links > 0], links[links > 0]
+
+        totals = in_tasks(nodes, count_links, "node long, links long").groupBy("node").sum("links")
+        return cls(dict(totals.collect()))
+
+    def recall(self, degrees: DataFrame) -> float:
+        """The share of its links that a linked node of the sample has found, on average; one if there is none."""
+        if not self.true_links:
+            return 1.0
+        found = degrees.where(f"node in ({', '.join(map(str, self.true_links))})").collect()
+        return math.fsum(min(links / self.true_links[node], 1) for node, links in found) / len(self.true_links)
 
-        total = in_tasks(nodes, count_links, "links long").agg(F.sum("links")).first()[0]
-        return cls(sample["node"].to_pylist(), total or 0, threshold)
 
-    def measure(self, graph: DataFrame) -> tuple[int, float]:
-        """The number of list entries that are links, and the share of the sample's links that its lists hold."""
-        audited = F.expr(f"node in ({', '.join(map(str, self.nodes)) or 'null'})")
-        found, hits = graph.where(F.col("cosine") >= self.threshold).agg(F.count("*"), F.count_if(audited)).first()
-        return found, min(hits / self.true_links, 1.0) if self.true_links else 1.0
+def _gain(before: DataFrame, degrees: DataFrame) -> float:
+    """The share of its links that a linked node did not have before, on average."""
+    both = degrees.join(before.withColumnRenamed("count", "earlier"), "node", "left")
+    return both.agg(F.avg(1 - F.zeroifnull("earlier") / F.col("count"))).first()[0] or 0.0
 
 
 def _by_dimensions(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -61,12 +61,31 @@ def test_passes_repair_a_poor_start_and_the_audit_tells_how_far(table, points, c
         links, audited = NeighbourDescent(tables=1, cell_rows=2, max_passes=passes).links(nodes)
         pairs = rows_of(links)
         assert all(linked[pair] for pair in pairs)
-        assert audited == pytest.approx(2 * len(pairs) / linked.sum())
-        recalls.append(audited)
+        found, true = np.bincount(np.ravel(pairs), minlength=len(points)), linked.sum(axis=1)
+        assert audited == pytest.approx(np.mean(found[true > 0] / true[true > 0]))
+        recalls.append(2 * len(pairs) / linked.sum())
     assert recalls[0] < 0.9 and recalls[1] > 0.98
     assert "has not settled" in caplog.text
 
 
+def test_a_loose_cluster_does_not_hide_missing_isolated_pairs(table):
+    random = np.random.default_rng(2)
+    one, aside = np.linalg.qr(random.normal(size=(1500, 64, 2)))[0].transpose(2, 0, 1)
+    cluster = random.normal(size=64) + 0.19 * random.normal(size=(300, 64))
+    points = np.vstack([one, 0.951 * one + np.sqrt(1 - 0.951**2) * aside, cluster])
+    nodes = table("node long, embedding array<float>", enumerate(points.tolist()))
+    # Cells of one row take as many planes as a million vectors do.
+    links, _ = NeighbourDescent(cell_rows=1).links(nodes)
+    missing = len({(n, n + 1500) for n in range(1500)} - set(rows_of(links)))
+    assert missing <= 4
+
+
+@pytest.mark.parametrize("planes", [0, 9, 15, 19])
+def test_a_pair_at_the_threshold_is_as_likely_to_share_a_cell_at_every_size(planes):
+    shared = (1 - np.arccos(0.95) / np.pi) ** planes
+    assert (1 - shared) ** NeighbourDescent()._tables(planes) <= 0.001
+
+
 def test_odd_vectors_link_with_nothing_and_a_tie_links(cluttered):
     rows = [(1, [2, 0]), (1, [2, 0]), (2, [3, 4]), (3, [3, 4]), (4, [2, 0, 0]), (None, [2, 0])]
     found = NeighbourDescent(threshold=0.6).near_duplicates(cluttered(VECTORS, [*rows, *UNUSABLE_VECTORS, (5, None)]))
