@@ -75,17 +75,18 @@ class SecretScanner:
         tokens = replace(tokens, file_kinds=tokens.file_kinds * (np.arange(len(texts)) % 2))
         return cls(Tagger.fit(tokens, tags))
 
-    def scan(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def scan(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), whole_matches: bool = False) -> DataFrame:
         """The columns `keep` and the `spans` of the whole `text`: `kind`, `start` and `end`, in code points.
 
         Every pattern match is listed, even where kinds overlap. The tagger adds its spans unless matches cover them.
         Spans are ordered by start, and ties as in `KINDS`. Every row is scanned on its own, so repeated rows and null
         ids pass through, and an empty table stays empty. A null or empty text has no spans. Other columns are ignored.
+        The span of an assignment is its value, or with `whole_matches` everything from its name on.
         """
         scanner = docs.sparkSession.sparkContext.broadcast(self)
 
         def find(texts: Texts) -> list[list]:
-            found = {index: spans for index, _, spans in scanner.value.findings(texts)}
+            found = {index: spans for index, _, spans in scanner.value.findings(texts, whole_matches)}
             return [[found.get(index, []) for index in range(len(texts))]]
 
         return map_texts(docs, find, SPANS, keep)
@@ -105,7 +106,7 @@ class SecretScanner:
         redacted = map_texts(docs, rewrite, "text binary", keep=docs.columns)
         return redacted.withColumn("text", F.col("text").cast("string")).to(docs.schema.toNullable())
 
-    def findings(self, texts: Texts) -> Iterator[tuple[int, str, list[Span]]]:
+    def findings(self, texts: Texts, whole_matches: bool = False) -> Iterator[tuple[int, str, list[Span]]]:
         """The number, content and spans of each text that has any."""
         starts, ends = self.tagger.spans(texts)
         tagged = np.searchsorted(starts, texts.bounds)
@@ -115,7 +116,7 @@ class SecretScanner:
         for index in np.flatnonzero(suspect).tolist():
             raw, own = texts[index], slice(tagged[index], tagged[index + 1])
             text = raw.decode(errors="replace")
-            spans, matched = pattern_spans(text), np.zeros(len(text), bool)
+            spans, matched = pattern_spans(text, whole_matches), np.zeros(len(text), bool)
             for _, start, end in spans:
                 matched[start:end] = True
             code_point = bounds_of(np.frombuffer(raw, np.uint8) >> 6 != 2)
@@ -125,10 +126,10 @@ class SecretScanner:
                 yield index, text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """For each kind, its leftmost matches that do not overlap, without those that are too short."""
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= shortest
