@@ -161,6 +161,18 @@ def test_the_svm_keeps_its_c_on_a_billion_rows():
     assert solver.weights[1, 0] == pytest.approx(3 / (3 + 0.5))
 
 
+def test_the_svm_caches_its_rows_without_their_similarities(examples, monkeypatch):
+    sizes, one_pass = [], passes._one_pass
+
+    def weighing(blocks, *args):
+        sizes.append(blocks.agg(F.sum(F.length("block"))).first()[0])
+        return one_pass(blocks, *args)
+
+    monkeypatch.setattr(passes, "_one_pass", weighing)
+    KernelSvm(max_iter=1).fit(examples)
+    assert sizes[0] < 8 * examples.width * examples.count
+
+
 def test_adaboost_follows_samme_round_by_round(examples, arrays):
     features, labels = arrays
     weights, votes = np.full(len(labels), 1 / len(labels)), np.zeros((len(labels), 3))
