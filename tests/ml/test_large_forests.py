@@ -77,7 +77,7 @@ def test_regression_forests_score_as_those_of_spark_ml(rings, monkeypatch):
     assert scores == pytest.approx(cross_validate(rows, task, learners, folds=2), abs=0.03)
 
 
-@pytest.mark.parametrize("max_depth", [7])
+@pytest.mark.parametrize("max_depth", [7, None])
 def test_a_planted_signal_is_learned_and_survives_saving(rings, workspace, max_depth):
     model = fit_model(rings.where("id < 700"), RINGS, RandomForest(trees=20, max_depth=max_depth, max_features=3))
     held_out = rings.where("id >= 700")
@@ -85,3 +85,15 @@ def test_a_planted_signal_is_learned_and_survives_saving(rings, workspace, max_d
     assert_probabilities(scored, LABELS)
     assert len(scored) == 200 and np.mean([row.prediction == row.label for row in scored]) > 0.85
     assert load_stage(save_next(model, workspace.root / "forest")).transform(held_out).orderBy("id").collect() == scored
+
+
+def test_a_deep_forest_stays_in_a_table_and_equals_one_grown_level_by_level(examples, monkeypatch):
+    learners = grid(RandomForest(trees=6), max_depth=[2, 6]) + [RandomForest(trees=3, max_depth=6, max_features=3)]
+    whole = RandomForest.fit_many(learners, examples)
+    monkeypatch.setattr(trees, "BROADCAST_DEPTH", 1)
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 600)
+    branched = RandomForest.fit_many(learners, examples)
+    for (found,), (expected,) in zip(branched, whole):
+        np.testing.assert_allclose(outputs(found, examples), outputs(expected, examples), atol=1e-12)
+    assert len(found.crowns) < len(expected.feature) / 2
+    assert found.transform(examples.rows.limit(0)).count() == 0
