@@ -118,6 +118,21 @@ def test_a_fit_survives_losing_all_cached_rows(spark, examples, arrays, monkeypa
     np.testing.assert_array_equal(learner.fit(examples).predict(arrays[0]), expected)
 
 
+def test_the_sums_of_many_blocks_are_added_up_by_tasks(rings, examples, arrays, monkeypatch):
+    learner = GradientBoosting(max_iter=2, max_depth=2)
+    expected = learner.fit(examples).predict(arrays[0])
+    monkeypatch.setattr(layout, "BLOCK_ROWS", 60)
+    collected, collect = set(), type(rings).collect
+
+    def noting(rows):
+        collected.update(rows.columns)
+        return collect(rows)
+
+    monkeypatch.setattr(type(rings), "collect", noting)
+    np.testing.assert_allclose(learner.fit(prepare(rings, RINGS).examples).predict(arrays[0]), expected, atol=1e-6)
+    assert "state" in collected and "sums" not in collected
+
+
 def test_a_network_is_learned_from_mixed_blocks(rings, arrays, monkeypatch):
     monkeypatch.setattr(layout, "BLOCK_ROWS", 300)
     predictor = LEARNERS["network"].fit(prepare(rings, RINGS).examples)
