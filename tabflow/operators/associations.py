@@ -18,6 +18,10 @@ from tabflow.session import cut_lineage
 from tabflow.sources.frames import local_table
 from tabflow.sources.shipping import ship_package
 
+# Contingency tables are counted over about this many bytes of rows at a time. Over a single batch, the tables of
+# many-valued columns would have about as many cells as there are rows.
+COUNTED_BYTES = 1 << 26
+
 
 def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, keep: Sequence[str] = ()) -> DataFrame:
     """For every pair of indexes `a` <= `b` into the array `values`, a row with `value_a` and `value_b`."""
@@ -91,16 +95,37 @@ def cramers_v(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return named.join(tables, "pair", "left").fillna(0, sizes).select("column_a", "column_b", *sizes, strength)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `COUNTED_BYTES`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= COUNTED_BYTES:
+            held, size = [pa.concat_batches(held)], 0
+            yield held.pop()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count_cells(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's contingency tables. Counting them column against column spares a row for every row and pair."""
-    for batch in batches if pairs else ():
-        coded = [column.dictionary_encode() for column in batch.columns]
-        # Code 0 stands for null.
-        codes = [column.indices.fill_null(-1).to_numpy().astype(np.int64) + 1 for column in coded]
-        values, tables = [column.dictionary.to_numpy() for column in coded], []
+    """Partial contingency tables. Counting them column against column spares a row for every row and pair."""
+    for batch in _joined(batches) if pairs else ():
+        codes, values, tables = [], [], []
+        for column in batch.columns:
+            coded = column.dictionary_encode()
+            # Code 0 stands for null.
+            codes.append(coded.indices.fill_null(-1).to_numpy() + 1)
+            values.append(coded.dictionary.to_numpy())
         for number, (a, b) in enumerate(pairs):
-            cells, counts = np.unique(codes[a] << 32 | codes[b], return_counts=True)
-            down, across = np.divmod(cells, 1 << 32)
+            width = np.int64(len(values[b]) + 1)
+            places = codes[a] * width + codes[b]
+            if len(values[a]) * width <= len(batch):
+                counts = np.bincount(places)
+                cells, counts = np.flatnonzero(counts), counts[counts > 0]
+            else:
+                cells, counts = np.unique(places, return_counts=True)
+            down, across = np.divmod(cells, width)
             both = (down > 0) & (across > 0)
             pair = np.full(both.sum(), number, np.int32)
             tables.append((pair, values[a][down[both] - 1], values[b][across[both] - 1], counts[both]))

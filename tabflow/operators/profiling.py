@@ -17,7 +17,7 @@ from tabflow.functions.text import SENTINEL
 from tabflow.operators.cells import commonest, count_values, name_at, number_cells, numeric_columns, text_columns
 from tabflow.operators.outliers import SKETCH_ACCURACY
 from tabflow.operators.quantiles import column_quantiles
-from tabflow.operators.ranking import draw, first_rows
+from tabflow.operators.ranking import draw, filter_by_bitmap, first_rows, id_bitmap
 from tabflow.operators.splits import SEED
 from tabflow.sources.frames import local_table
 
@@ -79,21 +79,26 @@ def preview_rows(rows: DataFrame, key: Sequence[str], count: int = 5, seed: int
 
 
 def duplicate_counts(rows: DataFrame, identifiers: Collection[str]) -> DataFrame:
-    """Surplus copies of rows, in the scopes 'all_columns' and 'without_ids', from one scan."""
+    """Surplus copies of rows, in the scopes 'all_columns' and 'without_ids'.
+
+    Hashes are counted first, so that only rows which may have a copy are shuffled and compared in full.
+    """
     compared = [quoted(name) for name in rows.columns if name not in identifiers]
-    whole = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(0), *compared))
+    repeated = id_bitmap(hashed.groupBy("_hash").count().where("count > 1"), "_hash")
+    suspects = filter_by_bitmap(hashed, repeated, "_hash")
+    whole = suspects.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
     alike = whole.groupBy(*compared).agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_variants"))
-    totals = alike.agg(
-        F.zeroifnull(F.sum("_copies")).alias("total_rows"),
-        F.zeroifnull(F.sum("_variants")).alias("all_columns"),
-        F.count("_copies").alias("without_ids"),
+    surpluses = alike.agg(
+        F.zeroifnull(F.sum(F.col("_copies") - F.col("_variants"))).alias("all_columns"),
+        F.zeroifnull(F.sum(F.col("_copies") - 1)).alias("without_ids"),
     )
-    surplus = F.col("total_rows") - F.col("distinct_rows")
-    return totals.unpivot("total_rows", ["all_columns", "without_ids"], "scope", "distinct_rows").select(
+    totals = rows.agg(F.count("*").alias("total_rows")).crossJoin(surpluses)
+    return totals.unpivot("total_rows", ["all_columns", "without_ids"], "scope", "duplicate_rows").select(
         "scope",
         "total_rows",
-        surplus.alias("duplicate_rows"),
-        percent(surplus, F.col("total_rows")).alias("duplicate_percent"),
+        "duplicate_rows",
+        percent(F.col("duplicate_rows"), F.col("total_rows")).alias("duplicate_percent"),
     )
 
 
