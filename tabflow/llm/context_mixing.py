@@ -26,7 +26,17 @@ from pyspark.sql.types import StructType
 
 from tabflow.functions.columns import column
 from tabflow.llm.arrays import GOLDEN, bounds_of, lists, mix, numbers, ranges, runs
-from tabflow.llm.tasks import Batches, Columns, in_tasks, shuffle_width, stored, text_bytes, text_slices, total_bytes
+from tabflow.llm.tasks import (
+    Batches,
+    Columns,
+    in_tasks,
+    shuffle_width,
+    stored,
+    stored_in_buckets,
+    text_bytes,
+    text_slices,
+    total_bytes,
+)
 from tabflow.llm.texts import Texts
 from tabflow.sources.frames import as_schema
 
@@ -68,6 +78,9 @@ MIXER_RATE = 0.005
 MAP_RATE = 0.002
 MAP_CELLS = 8
 
+# Grams are made for this many bytes at a time, which keeps the working set in the CPU cache.
+_GRAMS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class ContextMixer:
@@ -116,24 +129,36 @@ class ContextMixer:
         carried = [f"kept_{index}" for index in range(len(kept))]
         rows = docs.select(text_bytes().alias("text"), *(value.alias(name) for value, name in zip(kept, carried)))
 
-        def ask(batches: Batches) -> Iterator[Columns]:
-            for batch, texts in text_slices(batches):
-                yield batch["digest"], model.value._other_contexts(texts)
+        def figures(batch: pa.RecordBatch, texts: Texts, joined: Batches) -> Columns:
+            return [*batch.select(carried).columns, texts.sizes, model.value._read(_ended(texts), joined)]
 
         def read(batches: Batches) -> Iterator[Columns]:
             for batch, texts in text_slices(batches):
-                joined = []
-                if "rare" in batch.schema.names:
-                    joined = [pa.record_batch(batch["rare"].flatten().flatten(), names=["context", "followers"])]
-                yield [*batch.select(carried).columns, texts.sizes, model.value._read(_ended(texts), joined)]
-
-        if self.rare is not None:
-            rows = rows.withColumn("digest", F.xxhash64("text"))
-            asked = in_tasks(rows.select("digest", "text"), ask, "digest long, contexts array<long>")
-            found = asked.selectExpr("digest", "explode(contexts) as context").join(self.rare, "context")
-            answers = found.groupBy("digest").agg(F.collect_set(F.struct("context", "followers")).alias("rare"))
-            rows = rows.join(answers, "digest", "left")
-        scored = in_tasks(rows, read, StructType([*docs.select(*kept).schema, *added]))
+                yield figures(batch, texts, [])
+
+        def bundle(batches: Batches) -> Iterator[Columns]:
+            for batch, texts in text_slices(batches):
+                contexts = model.value._other_contexts(texts)
+                yield [_compressed(batch)], lists(contexts, np.array([len(contexts)]))
+
+        def read_bundles(batches: Batches) -> Iterator[Columns]:
+            for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+                batch = pa.ipc.open_stream(row["content"][0].as_buffer()).read_next_batch()
+                joined = pa.record_batch(row["rare"].flatten().flatten(), names=["context", "followers"])
+                yield figures(batch, Texts.of(batch["text"]), [joined])
+
+        schema = StructType([*docs.select(*kept).schema, *added])
+        if self.rare is None:
+            scored = in_tasks(rows, read, schema)
+        else:
+            # Texts wait in compressed bundles. A bundle asks for each context once, and only the answers are shuffled.
+            bundles = in_tasks(rows, bundle, "content binary, contexts array<long>")
+            bundles = stored_in_buckets(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundle")
+            asked = bundles.selectExpr("bundle", "explode(contexts) as context")
+            found = asked.join(self.rare.hint("merge"), "context")
+            answers = found.groupBy("bundle").agg(F.collect_list(F.struct("context", "followers")).alias("rare"))
+            answered = bundles.drop("contexts").join(answers.hint("merge"), "bundle", "left")
+            scored = in_tasks(answered, read_bundles, schema)
         return scored.withColumns(
             {"bits_per_byte": F.try_divide("bits", "n_bytes"), "log10_probability": 0 - F.col("bits") * math.log10(2)}
         )
@@ -146,22 +171,15 @@ class ContextMixer:
         """The bits needed to say that a text starts with each of these."""
         if self.rare is None:
             return self._read(texts, [])
-        wanted = pa.table({"context": self._other_contexts(texts).flatten().unique()})
+        wanted = pa.table({"context": self._other_contexts(texts)})
         found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "context", "left_semi")
         return self._read(texts, found.toArrow().to_batches())
 
-    def _other_contexts(self, texts: Texts) -> pa.ListArray:
-        """For each text, with its end, the distinct contexts in it that are not among the frequent ones."""
-        texts, keys, owner = _ended(texts), [], []
-        for grams in _grams(texts, self.contexts):
-            distinct, place = _distinct(grams >> 8)
-            other = np.flatnonzero((_nearest(self.grams, distinct << 8)[1] > 255).take(place))
-            keys.append((grams[other] >> 8).view(np.int64))
-            owner.append(texts.owner_of(other))
-        keys, owner = np.concatenate(keys), np.concatenate(owner)
-        order = np.lexsort((keys, owner))
-        order = order[runs(keys[order], owner[order])[0]]
-        return lists(keys[order], np.bincount(owner[order], minlength=len(texts)))
+    def _other_contexts(self, texts: Texts) -> np.ndarray:
+        """The distinct contexts in the texts, with their ends, that are not among the frequent ones."""
+        each = (np.right_shift(grams, 8, out=grams) for grams in _grams(_ended(texts), self.contexts))
+        keys = np.concatenate([_counted(keys)[0] for keys in each])
+        return np.unique(keys[_nearest(self.grams, keys << 8)[1] > 255]).view(np.int64)
 
     def _read(self, texts: Texts, joined: Batches) -> np.ndarray:
         """The bits of each text, given the rows of `rare` that the texts need."""
@@ -173,7 +191,8 @@ class ContextMixer:
             for known, known_odds in tables:
                 nearest, differing = _nearest(known, distinct)
                 odds += known_odds.take(nearest).view(np.int8).reshape(-1, 8) * SIGNS.take(differing, axis=0)
-            opinions[index, :, :-LONGEST_STEP] = odds.view(np.int32).take(place, axis=0).T
+            for half, cells in zip(odds.view(np.int32).T, opinions[index]):
+                half.take(place, out=cells[:-LONGEST_STEP], mode="wrap")
         ahead = np.lib.stride_tricks.sliding_window_view(opinions, LONGEST_STEP, axis=2)
         nats, longest_first = np.zeros(len(texts)), np.argsort(-texts.sizes)
         for first in range(0, len(texts), TEXTS_AT_ONCE):
@@ -207,15 +226,18 @@ class _Learner:
         count, pace = len(inside), SHORTEST_STEP / inside.shape[1]
         inputs = np.moveaxis(opinions[..., None].view(np.int8), -1, 1).astype(np.float32, order="C")
         gate = self.first_gate[:, :count] + (inputs[:, 0] != 0).sum(axis=0, dtype=np.int8)
-        mixed = np.einsum("pbhtn,phtn->bhtn", inputs, self.weights.take(gate, axis=1))
-        confidence = self.first_gain[:count] + np.minimum(np.abs(mixed), MAP_CELLS - 1).astype(np.int8)
-        against = np.exp(-np.clip(mixed * self.gains.take(confidence), -16, 16))
-        error = against / (1 + against)
+        mixed = np.einsum("pbhtn,phtn->bhtn", inputs, self.weights.take(gate, axis=1, mode="wrap"))
+        confidence = self.first_gain[:count] + np.abs(mixed.clip(1 - MAP_CELLS, MAP_CELLS - 1).astype(np.int8))
+        against = (-self.gains).take(confidence, mode="wrap")
+        against *= mixed
+        np.exp(against.clip(-16, 16, out=against), out=against)
+        total = 1 + against
+        error = np.divide(against, total, out=against)
 
         for weights, slope in zip(self.weights, np.einsum("pbhtn,bhtn->phtn", inputs, error)):
             weights += ODDS_STEP * _bounded(pace * MIXER_RATE * ODDS_STEP * _sums(gate, slope, len(weights)))
         self.gains += _bounded(pace * MAP_RATE * _sums(confidence, error * mixed, len(self.gains)))
-        return (np.log((1 + against).prod(axis=0)).sum(axis=0) * inside).sum(axis=1, dtype=np.float64)
+        return (np.log(total.prod(axis=0)).sum(axis=0) * inside).sum(axis=1, dtype=np.float64)
 
 
 def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -238,16 +260,19 @@ def _grams(texts: Texts, contexts: Sequence[int]) -> Iterator[np.ndarray]:
     foreign = (64 - 8 * ranges(0, early)).astype(np.uint64)
     history[ranges(texts.bounds[:-1], early)] &= ~np.uint64(0) << foreign
     for index, context in enumerate(contexts):
-        grams = history >> (_bits_before_word(texts) if context == WORD else 64 - 8 * context)
-        grams *= GOLDEN
-        if context == WORD or context > EXACT_BYTES:
-            grams = mix(grams + (index + 1))
-            grams &= ~np.uint64(255)
-        else:
-            grams <<= 64 - 8 * context
-            grams |= index << 8
-        grams |= texts.data
-        yield grams
+        unused, found = _bits_before_word(texts) if context == WORD else None, np.empty_like(history)
+        for start in range(0, len(history), _GRAMS_AT_ONCE):
+            part = slice(start, start + _GRAMS_AT_ONCE)
+            grams = history[part] >> (unused[part] if context == WORD else 64 - 8 * context)
+            grams *= GOLDEN
+            if context == WORD or context > EXACT_BYTES:
+                grams = mix(grams + (index + 1))
+                grams &= ~np.uint64(255)
+            else:
+                grams <<= 64 - 8 * context
+                grams |= index << 8
+            np.bitwise_or(grams, texts.data[part], out=found[part])
+        yield found
 
 
 def _bits_before_word(texts: Texts) -> np.ndarray:
@@ -261,11 +286,25 @@ def _bits_before_word(texts: Texts) -> np.ndarray:
     return 8 * unused
 
 
+def _counted(values: np.ndarray) -> Counts:
+    """The distinct values in rising order, and how often each occurs. Sorts `values` in place."""
+    values.sort()
+    starts, counts = runs(values)
+    return values.take(starts), counts
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and the place of each value among them."""
     coded = pa.array(values).dictionary_encode()
     distinct, place = np.unique(numbers(coded.dictionary), return_inverse=True)
-    return distinct, place.astype(np.int32).take(numbers(coded.indices))
+    return distinct, numbers(pa.array(place).take(coded.indices))
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _nearest(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -294,8 +333,7 @@ def _gram_table(rows: Batches) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Batches, contexts: Sequence[int], blocks: int) -> Iterator[Columns]:
     """Rows of grams and their counts by block. Gaps and counts are laid out byte by byte, which compresses well."""
     each = (grams for _, texts in text_slices(batches) for grams in _grams(_ended(texts), contexts))
-    counted = (tuple(map(numbers, pa.array(grams).value_counts().flatten())) for grams in each)
-    for grams, counts in _added_up(counted, HELD_GRAMS):
+    for grams, counts in _added_up(map(_counted, each), HELD_GRAMS):
         block = (grams >> 32) * blocks >> 32
         for start, size in zip(*runs(block)):
             own = slice(start, start + size)
@@ -325,7 +363,8 @@ def _added_up(parts: Iterable[Counts], most: float = math.inf) -> Iterator[Count
 
 def _merged(parts: list[Counts]) -> Counts:
     grams, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(grams)
+    # The parts are in order already, which a stable sort makes use of.
+    order = np.argsort(grams, kind="stable")
     starts = runs(grams := grams[order])[0]
     return grams[starts], np.add.reduceat(counts[order], starts)
 

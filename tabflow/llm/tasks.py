@@ -26,6 +26,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Array code needs some dozens of bytes for each byte of text, so it is given about this much text at a time.
 SLICE_BYTES = 1 << 20
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
+
 
 def text_bytes(name: str = "text") -> Column:
     """A text as UTF-8 bytes; null is empty."""
@@ -113,3 +115,18 @@ def stored(rows: DataFrame) -> DataFrame:
     path = fresh_folder(rows)
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `stored`, but laid out by `key`, so that a join on it shuffles only the other side.
+
+    It suits rows of a megabyte or so, which are written and read a few at a time.
+    """
+    spark, name = rows.sparkSession, f"tabflow_{uuid.uuid4().hex}"
+    options = {"path": fresh_folder(rows), "compression": "zstd", **_SMALL_ROW_GROUPS}
+    rows.write.bucketBy(shuffle_width(rows), key).options(**options).saveAsTable(name, "parquet")
+    try:
+        return spark.table(name)
+    finally:
+        # The frame keeps the layout, and dropping an external table leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import string
 from collections import Counter
 from functools import partial
@@ -100,6 +101,21 @@ def test_scores_are_the_same_however_many_contexts_are_joined(odd_docs, no_docs,
     assert bounded.score(no_docs).collect() == []
 
 
+def test_joining_rare_contexts_shuffles_no_text_and_leaves_no_table(spark, odd_docs, scattered, capsys):
+    tables = spark.catalog.listTables()
+    ContextMixer.fit(odd_docs, max_model_bytes=0).score(odd_docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(text|content)#", columns) for columns in shuffled)
+    assert spark.catalog.listTables() == tables
+
+
+def test_scores_do_not_depend_on_how_many_grams_are_made_at_once(mixer, corpus, monkeypatch):
+    texts = texts_of(corpus[1][:5])
+    expected = mixer.bits(texts)
+    monkeypatch.setattr(context_mixing, "_GRAMS_AT_ONCE", 37)
+    assert np.array_equal(mixer.bits(texts), expected)
+
+
 def test_every_odd_row_is_scored_as_it_would_be_alone(mixer, odd_docs):
     scored = mixer.score(odd_docs, keep=["doc_id", "text", "bits"]).collect()
     assert_same_rows([row[:2] for row in scored], ODD_TEXTS)
