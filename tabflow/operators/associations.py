@@ -8,11 +8,12 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import constant, quoted
-from tabflow.functions.numbers import clip, finite, variance_or_null
+from tabflow.functions.matrices import to_matrix
+from tabflow.functions.numbers import clip
 from tabflow.operators.cells import as_array, name_at
 from tabflow.session import cut_lineage
 from tabflow.sources.frames import local_table
@@ -22,6 +23,9 @@ from tabflow.sources.shipping import ship_package
 # many-valued columns would have about as many cells as there are rows.
 COUNTED_BYTES = 1 << 26
 
+# What a batch tells about a pair of columns. Products and squares are those of the distances from the batch's means.
+_MOMENTS = ["products", *(f"{figure}_{side}" for side in "ab" for figure in ("mean", "squares", "low", "high"))]
+
 
 def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, keep: Sequence[str] = ()) -> DataFrame:
     """For every pair of indexes `a` <= `b` into the array `values`, a row with `value_a` and `value_b`."""
@@ -34,17 +38,50 @@ def column_pairs(rows: DataFrame, values: Column, width: int, with_self: bool, k
 
 
 def _pearson(rows: DataFrame, columns: Sequence[str], with_self: bool) -> DataFrame:
-    pairs = column_pairs(rows, as_array(columns, "double"), len(columns), with_self)
-    x, y = finite(F.col("value_a")), finite(F.col("value_b"))
-    pairs = pairs.select("a", "b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
-    # `corr` raises on a constant column in ANSI mode; its parts do not.
-    spread = F.sqrt(variance_or_null(F.col("x")) * variance_or_null(F.col("y")))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), spread)
-    found = pairs.groupBy("a", "b").agg(F.count("x").alias("pair_rows"), coefficient.alias("correlation"))
+    ship_package(rows.sparkSession)
+    pairs = list((combinations_with_replacement if with_self else combinations)(range(len(columns)), 2))
+    schema = ", ".join(["a int, b int, n bigint", *(f"{name} double" for name in _MOMENTS)])
+    parts = rows.select(as_array(columns, "double").alias("values")).mapInArrow(partial(_pair_moments, pairs), schema)
+    pair, n = Window.partitionBy("a", "b"), F.col("n")
+    for side in "ab":
+        mean = F.col(f"mean_{side}")
+        parts = parts.withColumn(f"shift_{side}", mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair)))
+    # Rounding leaves noise in the variance of a constant column, so its extremes are compared instead.
+    variance_a, variance_b = (
+        F.expr(f"if(min(low_{s}) < max(high_{s}), sum(squares_{s} + n * shift_{s} * shift_{s}) / sum(n), null)")
+        for s in "ab"
+    )
+    covariance = F.expr("try_divide(sum(products + n * shift_a * shift_b), sum(n))")
+    coefficient = F.try_divide(covariance, F.sqrt(variance_a * variance_b))
+    found = parts.groupBy("a", "b").agg(F.zeroifnull(F.sum(n)).alias("pair_rows"), coefficient.alias("correlation"))
     exact = F.when(F.col("a") == F.col("b"), F.signum("correlation")).otherwise(clip(F.col("correlation"), -1, 1))
     return found.withColumn("correlation", exact)
 
 
+def _pair_moments(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and pair, the `n` rows in which both are finite and their `_MOMENTS`, null if there are none."""
+    indexes = np.array(pairs, np.int32).T
+    for batch in filter(len, batches) if pairs else ():
+        columns = np.ascontiguousarray(to_matrix(batch["values"]).T)
+        present, whole = np.isfinite(columns), {}
+        counts, moments = np.zeros(len(pairs), np.int64), np.zeros((len(_MOMENTS), len(pairs)))
+        for number, (a, b) in enumerate(pairs):
+            counts[number] = np.count_nonzero(both := present[a] & present[b])
+            if counts[number]:
+                sides = whole if counts[number] == len(batch) else {}
+                sides |= {index: _centred(columns[index][both]) for index in {a, b} - sides.keys()}
+                (x, *of_a), (y, *of_b) = sides[a], sides[b]
+                moments[:, number] = (x * y).sum(), *of_a, *of_b
+        figures = (pa.array(values, mask=counts == 0) for values in moments)
+        yield pa.record_batch([*indexes, counts, *figures], ["a", "b", "n", *_MOMENTS])
+
+
+def _centred(values: np.ndarray) -> tuple:
+    """The values less their mean, then that mean, the sum of the squared distances, and the extremes."""
+    distances = values - (mean := values.mean())
+    return distances, mean, (distances * distances).sum(), values.min(), values.max()
+
+
 def _named(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = (name_at(columns, side).alias(f"column_{side}") for side in "ab")
     return pairs.select(*names, "*").drop("a", "b")

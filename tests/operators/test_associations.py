@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -18,3 +20,21 @@ def test_contingency_cells_are_added_up_across_batches(monkeypatch, batches_at_o
         found[tuple(cell)] += count
     assert found == Counter(cells * 10)
     assert len(sent) == len(found) * len(range(0, 10, batches_at_once))
+
+
+def test_correlations_are_merged_from_batches_without_a_row_for_every_pair(table, setting, capsys):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    noise = np.random.default_rng(5).normal(size=(2, 200))
+    steps = np.arange(200.0)
+    data = pd.DataFrame({"far": 1e9 + steps + 30 * noise[0], "stairs": steps // 50, "gappy": noise[1], "flat": 0.1})
+    data.loc[20:90, "gappy"] = np.nan
+    data.loc[150, "stairs"] = np.inf
+    rows = table("far double, stairs double, gappy double, flat double", map(tuple, data.to_numpy().tolist()))
+    found = associations.correlated_pairs(rows, rows.columns, above=0)
+    expected = data.assign(far=data.far - 1e9).corr()
+    pairs = [("far", "stairs"), ("far", "gappy"), ("stairs", "gappy")]
+    assert {row[:2]: row[2:] for row in found.collect()} == {
+        pair: (count, pytest.approx(expected.loc[pair], abs=1e-8)) for pair, count in zip(pairs, [199, 129, 128])
+    }
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
