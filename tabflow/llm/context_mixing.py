@@ -13,13 +13,14 @@ start afresh with each text. So a score is a true probability and depends on no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,7 @@ from tabflow.llm.tasks import (
     Columns,
     in_tasks,
     shuffle_width,
+    slices,
     stored,
     stored_in_buckets,
     text_bytes,
@@ -51,6 +53,9 @@ END = 0xFF
 # bytes of context are encoded in the key one to one; longer contexts and words are hashed to its full width.
 EXACT_BYTES = 6
 
+# Contexts of up to this many bytes are so few that a table of all their followers takes the place of sorting.
+TABLED_BYTES = 2
+
 # A gram's odds are eight signed bytes: the log-odds, in steps of ODDS_STEP, of each of its byte's bits being what it
 # is. A stored context lists its `followers`, each a byte with its odds.
 FOLLOWER = np.dtype([("byte", "u1"), ("odds", "<i8")])
@@ -68,32 +73,51 @@ BLOCK_BYTES = 1 << 22
 FAN_IN = 512
 HELD_GRAMS = 1 << 21
 
-Counts = tuple[np.ndarray, np.ndarray]
+# The frequent grams are broadcast in pieces of about this many, which pass through the application one at a time.
+# A piece is a range of keys by their first RANGE_BITS bits.
+PIECE_GRAMS = 1 << 19
+RANGE_BITS = 16
+
+# Grams in rising order, with their counts or with their odds.
+Counts = GramTable = tuple[np.ndarray, np.ndarray]
 
 # The mixer and the map learn after every step, which is a quarter of what has been read of a text, within these
-# bounds. So they adapt quickly at first and then settle. This many texts are read side by side.
+# bounds. So they adapt quickly at first and then settle. Texts take a step side by side, so many bytes in all.
 SHORTEST_STEP, LONGEST_STEP = 128, 2048
-TEXTS_AT_ONCE = 32
+BYTES_AT_ONCE = 6144
 MIXER_RATE = 0.005
 MAP_RATE = 0.002
 MAP_CELLS = 8
 
-# Grams are made for this many bytes at a time, which keeps the working set in the CPU cache.
-_GRAMS_AT_ONCE = 1 << 15
+# Grams are made, and looked up, for about so many bytes at a time, which keeps the working set in the CPU cache.
+_GRAMS_AT_ONCE = 1 << 14
+_LOOKUPS_AT_ONCE = 1 << 18
+
+# A task remembers what it has looked up in a table with 2**MEMO_BITS slots.
+MEMO_BITS = 20
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """`grams`, in rising order, and their `odds` cover the frequent contexts.
+    """`pieces` are gram tables that cover the frequent contexts, in rising order.
 
     `rare` is a table of every other `context` with its `followers`, or None if there is no other.
     """
 
     contexts: tuple[int, ...]
-    grams: np.ndarray
-    odds: np.ndarray
+    pieces: tuple[Broadcast[GramTable], ...]
     rare: DataFrame | None = None
 
+    @property
+    def grams(self) -> np.ndarray:
+        """The grams of all pieces, fetched for inspection."""
+        return np.concatenate([np.empty(0, np.uint64), *(piece.value[0] for piece in self.pieces)])
+
+    @property
+    def odds(self) -> np.ndarray:
+        """The odds of `grams`."""
+        return np.concatenate([np.empty(0, np.int64), *(piece.value[1] for piece in self.pieces)])
+
     @classmethod
     def fit(cls, docs: DataFrame, contexts: Sequence[int] = CONTEXTS, max_model_bytes: int = 1 << 27) -> ContextMixer:
         """Count every bit of every `text`. Null is empty, a repeated row counts each time, and no rows give 8 bits.
@@ -108,14 +132,15 @@ class ContextMixer:
         fitted = stored(in_tasks(by_block, _block_odds, "context long, level int, followers binary"))
 
         levels = fitted.groupBy("level").agg(F.sum(F.length("followers"))).collect()
-        room, highest_rare = max_model_bytes // 16, -1
+        frequent, highest_rare = 0, -1
         for level, size in sorted(levels, reverse=True):
-            if (room := room - size // FOLLOWER.itemsize) < 0:
+            if frequent + size // FOLLOWER.itemsize > max_model_bytes // 16:
                 highest_rare = level
                 break
-        common = fitted.where(F.col("level") > highest_rare).drop("level").toArrow()
+            frequent += size // FOLLOWER.itemsize
+        common = fitted.where(F.col("level") > highest_rare).drop("level")
         rare = fitted.where(F.col("level") <= highest_rare).drop("level") if highest_rare >= 0 else None
-        return cls(contexts, *_gram_table(common.to_batches()), rare)
+        return cls(contexts, _broadcast_in_pieces(common, frequent // PIECE_GRAMS + 1), rare)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns `keep` with `n_bytes`, `bits`, `bits_per_byte` and `log10_probability` of the whole `text`.
@@ -123,29 +148,32 @@ class ContextMixer:
         Every row is scored on its own, so repeated rows and null ids pass through, and an empty table stays empty.
         A null or empty text costs only the bits of its end and has null bits per byte. Other columns are ignored.
         """
-        model = docs.sparkSession.sparkContext.broadcast(ContextMixer(self.contexts, self.grams, self.odds))
+        model = ContextMixer(self.contexts, self.pieces)
         added = as_schema("n_bytes long, bits double")
         kept = [column(name) for name in keep if name.lower() not in added.names]
         carried = [f"kept_{index}" for index in range(len(kept))]
         rows = docs.select(text_bytes().alias("text"), *(value.alias(name) for value, name in zip(kept, carried)))
 
-        def figures(batch: pa.RecordBatch, texts: Texts, joined: Batches) -> Columns:
-            return [*batch.select(carried).columns, texts.sizes, model.value._read(_ended(texts), joined)]
+        def figures(batch: pa.RecordBatch, texts: Texts, joined: Batches, memo: _Memo) -> Columns:
+            return [*batch.select(carried).columns, texts.sizes, model._read(_ended(texts), joined, memo)]
 
         def read(batches: Batches) -> Iterator[Columns]:
+            memo = _Memo()
             for batch, texts in text_slices(batches):
-                yield figures(batch, texts, [])
+                yield figures(batch, texts, [], memo)
 
         def bundle(batches: Batches) -> Iterator[Columns]:
+            memo = _Memo()
             for batch, texts in text_slices(batches):
-                contexts = model.value._other_contexts(texts)
+                contexts = model._other_contexts(texts, memo)
                 yield [_compressed(batch)], lists(contexts, np.array([len(contexts)]))
 
         def read_bundles(batches: Batches) -> Iterator[Columns]:
+            memo = _Memo()
             for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
                 batch = pa.ipc.open_stream(row["content"][0].as_buffer()).read_next_batch()
                 joined = pa.record_batch(row["rare"].flatten().flatten(), names=["context", "followers"])
-                yield figures(batch, Texts.of(batch["text"]), [joined])
+                yield figures(batch, Texts.of(batch["text"]), [joined], memo)
 
         schema = StructType([*docs.select(*kept).schema, *added])
         if self.rare is None:
@@ -170,78 +198,150 @@ class ContextMixer:
     def prefix_bits(self, texts: Texts) -> np.ndarray:
         """The bits needed to say that a text starts with each of these."""
         if self.rare is None:
-            return self._read(texts, [])
-        wanted = pa.table({"context": self._other_contexts(texts)})
+            return self._read(texts, [], _Memo())
+        wanted = pa.table({"context": self._other_contexts(texts, _Memo())})
         found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "context", "left_semi")
-        return self._read(texts, found.toArrow().to_batches())
+        return self._read(texts, found.toArrow().to_batches(), _Memo())
 
-    def _other_contexts(self, texts: Texts) -> np.ndarray:
+    def _other_contexts(self, texts: Texts, memo: _Memo) -> np.ndarray:
         """The distinct contexts in the texts, with their ends, that are not among the frequent ones."""
-        each = (np.right_shift(grams, 8, out=grams) for grams in _grams(_ended(texts), self.contexts))
-        keys = np.concatenate([_counted(keys)[0] for keys in each])
-        return np.unique(keys[_nearest(self.grams, keys << 8)[1] > 255]).view(np.int64)
-
-    def _read(self, texts: Texts, joined: Batches) -> np.ndarray:
+        each = enumerate(zip(self.contexts, _preceding(_ended(texts), self.contexts)))
+        keys = np.concatenate([_keys(_distinct(values, context), index, context) for index, (context, values) in each])
+        return (_counted(keys[memo.values(keys, self._is_other) > 0])[0] >> 8).view(np.int64)
+
+    def _is_other(self, grams: np.ndarray) -> np.ndarray:
+        """Which of the grams, in order of their first bits, have no frequent context."""
+        is_other = np.ones(len(grams), bool)
+        for (known, _), part in self._by_piece(grams):
+            is_other[part] = _nearest(known, grams[part])[1] > 255
+        return is_other
+
+    def _by_piece(self, grams: np.ndarray) -> Iterator[tuple[GramTable, slice]]:
+        """Each piece with the stretch of `grams` in its range. The grams are in order of their first bits."""
+        tables, ignored = [piece.value for piece in self.pieces], 64 - RANGE_BITS
+        starts = np.searchsorted(grams, np.array([known[0] for known, _ in tables], np.uint64) >> ignored << ignored)
+        return zip(tables, map(slice, starts, [*starts[1:], len(grams)]))
+
+    def _odds_of(self, rare: GramTable, grams: np.ndarray) -> np.ndarray:
+        """The odds of grams that are in order of their first bits."""
+        odds, differing = np.zeros(len(grams), np.int64), np.full(len(grams), 256)
+
+        def look_up(table: GramTable, part: slice | np.ndarray) -> None:
+            nearest, differing[part] = _nearest(table[0], grams[part])
+            odds[part] = table[1].take(nearest)
+
+        for table, part in self._by_piece(grams):
+            look_up(table, part)
+        if len(rare[0]):
+            look_up(rare, np.flatnonzero(differing > 255))
+        unseen = np.flatnonzero(differing > 0)
+        odds.view(np.int8).reshape(-1, 8)[unseen] *= SIGNS.take(differing[unseen], axis=0)
+        return odds
+
+    def _opinions(self, texts: Texts, rare: GramTable, memo: _Memo) -> np.ndarray:
+        """By half and context, the odds of every byte, and then zeros for a step that goes beyond the last text."""
+        opinions = np.zeros((2, len(self.contexts), len(texts.data) + LONGEST_STEP), np.int32)
+        for part in slices(texts.sizes, _LOOKUPS_AT_ONCE):
+            start, end = texts.bounds[[part.start, part.stop]]
+            some = Texts(texts.data[start:end], texts.bounds[part.start : part.stop + 1] - start)
+            for index, (context, values) in enumerate(zip(self.contexts, _preceding(some, self.contexts))):
+                odds = memo.values(_grams(values, some.data, index, context), partial(self._odds_of, rare))
+                opinions[:, index, start:end] = odds[:, None].view(np.int32).T
+        return opinions
+
+    def _read(self, texts: Texts, joined: Batches, memo: _Memo) -> np.ndarray:
         """The bits of each text, given the rows of `rare` that the texts need."""
-        tables = [table for table in ((self.grams, self.odds), _gram_table(joined)) if len(table[0])]
-        opinions = np.zeros((len(self.contexts), 2, len(texts.data) + LONGEST_STEP), np.int32)
-        for index, grams in enumerate(_grams(texts, self.contexts)):
-            distinct, place = _distinct(grams)
-            odds = np.zeros((len(distinct), 8), np.int8)
-            for known, known_odds in tables:
-                nearest, differing = _nearest(known, distinct)
-                odds += known_odds.take(nearest).view(np.int8).reshape(-1, 8) * SIGNS.take(differing, axis=0)
-            for half, cells in zip(odds.view(np.int32).T, opinions[index]):
-                half.take(place, out=cells[:-LONGEST_STEP], mode="wrap")
-        ahead = np.lib.stride_tricks.sliding_window_view(opinions, LONGEST_STEP, axis=2)
+        opinions = self._opinions(texts, _gram_table(joined), memo)
+        ahead = np.lib.stride_tricks.sliding_window_view(opinions.transpose(2, 0, 1), LONGEST_STEP, axis=0)
         nats, longest_first = np.zeros(len(texts)), np.argsort(-texts.sizes)
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            group = longest_first[first : first + TEXTS_AT_ONCE]
-            starts, sizes = texts.bounds[group], texts.sizes[group]
-            learner, done = _Learner(len(self.contexts), len(group)), 0
-            while count := np.count_nonzero(sizes > done):
-                step = min(max(done // 4, SHORTEST_STEP), LONGEST_STEP, sizes[0] - done)
-                cells = np.ascontiguousarray(ahead[:, :, starts[:count] + done, :step])
-                nats[group[:count]] += learner.read(cells, np.arange(done, done + step) < sizes[:count, None])
-                done += step
+        starts, sizes = texts.bounds[longest_first], texts.sizes[longest_first]
+        learner, done = _Learner(len(self.contexts), len(texts)), 0
+        while count := np.count_nonzero(sizes > done):
+            step = min(max(done // 4, SHORTEST_STEP), LONGEST_STEP)
+            for first in range(0, count, together := BYTES_AT_ONCE // step):
+                group = slice(first, min(first + together, count))
+                cells = np.ascontiguousarray(ahead[starts[group] + done, ..., : min(step, sizes[first] - done)])
+                nats[longest_first[group]] += learner.read(group, cells, sizes[group] - done)
+            done += step
         return nats / math.log(2)
 
 
+class _Memo:
+    """A number for each of the grams that were seen lately. A slot keeps the last whole gram that was hashed to it."""
+
+    def __init__(self):
+        self.slots = np.zeros((1 << MEMO_BITS, 2), np.int64)
+        # An unused slot holds a gram that belongs elsewhere.
+        self.slots[0, 0] = 1
+
+    def values(self, grams: np.ndarray, look_up: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The number of every gram. Those that are not remembered go to `look_up`, in order of their first bits."""
+        values, is_missed = np.empty(len(grams), np.int64), np.empty(len(grams), bool)
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            part = slice(start, start + _GRAMS_AT_ONCE)
+            held, values[part] = self.slots.take(self._places(grams[part]), axis=0, mode="clip").T
+            np.not_equal(held, grams[part].view(np.int64), out=is_missed[part])
+        if len(missed := np.flatnonzero(is_missed)):
+            distinct, order, sizes = _grouped(grams.take(missed))
+            fresh = np.column_stack([distinct.view(np.int64), look_up(distinct)])
+            values[missed.take(order)] = fresh[:, 1].repeat(sizes)
+            # A gram and its number are written as one item, so they stay together where two grams want one slot.
+            self.slots.view(complex)[:, 0][self._places(distinct)] = fresh.view(complex)[:, 0]
+        return values
+
+    @staticmethod
+    def _places(grams: np.ndarray) -> np.ndarray:
+        return (grams * GOLDEN >> 64 - MEMO_BITS).view(np.int64)
+
+
 class _Learner:
-    """The mixer weights and the probability map of each of several texts."""
+    """The mixer weights, by text, half, gate and predictor, and the probability map of each of several texts."""
 
     def __init__(self, predictors: int, texts: int):
         # At first, each predictor that knows its context counts three times as much as the more general one before it.
-        trust = 3.0 ** np.minimum(np.arange(predictors)[:, None] + 1 - np.arange(predictors + 1), 0)
-        self.weights = np.tile(0.5 * ODDS_STEP * trust, 2 * texts).astype(np.float32)
-        self.first_gate = (predictors + 1) * np.arange(2 * texts).reshape(2, texts, 1)
-        self.gains = np.ones(texts * MAP_CELLS, np.float32)
-        self.first_gain = MAP_CELLS * np.arange(texts)[:, None]
+        trust = 3.0 ** np.minimum(np.arange(predictors) + 1 - np.arange(predictors + 1)[:, None], 0)
+        self.weights = np.tile((0.5 * ODDS_STEP * trust).astype(np.float32), (texts, 2, 1, 1))
+        self.gains = np.ones((texts, MAP_CELLS), np.float32)
 
-    def read(self, opinions: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """The cost in nats of the next step of the first texts, given cells by predictor, half, text and byte.
+    def read(self, texts: slice, opinions: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The cost in nats of the next step of some texts, given cells by text, half, predictor and byte.
 
-        Bytes beyond a text's end cost nothing. What they teach is never used, since that step is the text's last.
+        The texts have so many bytes `left`. Bytes beyond a text's end cost nothing. What they teach is never used,
+        since that step is the text's last.
+
+        Mostly all predictors know their context, and that gate is a matrix product. The other cells are set apart.
         """
-        count, pace = len(inside), SHORTEST_STEP / inside.shape[1]
-        inputs = np.moveaxis(opinions[..., None].view(np.int8), -1, 1).astype(np.float32, order="C")
-        gate = self.first_gate[:, :count] + (inputs[:, 0] != 0).sum(axis=0, dtype=np.int8)
-        mixed = np.einsum("pbhtn,phtn->bhtn", inputs, self.weights.take(gate, axis=1, mode="wrap"))
-        confidence = self.first_gain[:count] + np.abs(mixed.clip(1 - MAP_CELLS, MAP_CELLS - 1).astype(np.int8))
-        against = (-self.gains).take(confidence, mode="wrap")
+        count, _, predictors, step = opinions.shape
+        weights, gains = self.weights[texts].reshape(-1, predictors), self.gains[texts].ravel()
+        opinions, all_know = opinions.reshape(-1, predictors, step), slice(predictors, None, predictors + 1)
+        row, byte = np.divmod(np.flatnonzero((opinions & 255).min(axis=1) == 0), step)
+        apart = opinions[row, :, byte][..., None].view(np.int8).astype(np.float32)
+        gate = (predictors + 1) * row + (apart[..., 0] != 0).sum(axis=1)
+        opinions[row, :, byte] = 0
+        inputs = opinions.view(np.int8).astype(np.float32)
+
+        mixed = (weights[all_know, None] @ inputs).reshape(count, -1)
+        mixed.reshape(-1, step, 4)[row, byte] = np.einsum("cp,cpb->cb", weights[gate], apart)
+        confidence = np.abs(mixed.clip(1 - MAP_CELLS, MAP_CELLS - 1).astype(np.int32))
+        confidence += np.arange(0, len(gains), MAP_CELLS, np.int32)[:, None]
+        confidence = confidence.astype(np.intp)
+        against = (-gains).take(confidence, mode="wrap")
         against *= mixed
         np.exp(against.clip(-16, 16, out=against), out=against)
         total = 1 + against
         error = np.divide(against, total, out=against)
 
-        for weights, slope in zip(self.weights, np.einsum("pbhtn,bhtn->phtn", inputs, error)):
-            weights += ODDS_STEP * _bounded(pace * MIXER_RATE * ODDS_STEP * _sums(gate, slope, len(weights)))
-        self.gains += _bounded(pace * MAP_RATE * _sums(confidence, error * mixed, len(self.gains)))
-        return (np.log(total.prod(axis=0)).sum(axis=0) * inside).sum(axis=1, dtype=np.float64)
-
+        slopes, pulls, pace = np.zeros_like(weights), np.zeros_like(gains), SHORTEST_STEP / step
+        slopes[all_know] = (inputs @ error.reshape(2 * count, -1, 1))[..., 0]
+        slopes_apart = np.einsum("cpb,cb->cp", apart, error.reshape(-1, step, 4)[row, byte])
+        np.add.at(slopes.ravel(), (predictors * gate[:, None] + np.arange(predictors)).ravel(), slopes_apart.ravel())
+        weights += ODDS_STEP * _bounded(pace * MIXER_RATE * ODDS_STEP * slopes)
+        np.add.at(pulls, confidence.ravel(), np.multiply(error, mixed, out=mixed).ravel())
+        gains += _bounded(pace * MAP_RATE * pulls)
 
-def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(index.ravel(), values.ravel(), size)
+        for text in np.flatnonzero(left < step):
+            total[text].reshape(2, step, 4)[:, left[text] :] = 1
+        return np.log(total[:, : 4 * step] * total[:, 4 * step :]).sum(axis=1, dtype=np.float64)
 
 
 def _bounded(change: np.ndarray) -> np.ndarray:
@@ -253,26 +353,58 @@ def _ended(texts: Texts) -> Texts:
     return Texts(np.insert(texts.data, texts.bounds[1:], END), texts.bounds + np.arange(len(texts) + 1))
 
 
-def _grams(texts: Texts, contexts: Sequence[int]) -> Iterator[np.ndarray]:
-    """For each context, the gram of every byte."""
+def _preceding(texts: Texts, contexts: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each context, the bytes that make it up before every byte, as one number."""
     history = texts.octets(before=8).copy()
     early = np.minimum(texts.sizes, 8)
     foreign = (64 - 8 * ranges(0, early)).astype(np.uint64)
     history[ranges(texts.bounds[:-1], early)] &= ~np.uint64(0) << foreign
-    for index, context in enumerate(contexts):
-        unused, found = _bits_before_word(texts) if context == WORD else None, np.empty_like(history)
-        for start in range(0, len(history), _GRAMS_AT_ONCE):
-            part = slice(start, start + _GRAMS_AT_ONCE)
-            grams = history[part] >> (unused[part] if context == WORD else 64 - 8 * context)
-            grams *= GOLDEN
-            if context == WORD or context > EXACT_BYTES:
-                grams = mix(grams + (index + 1))
-                grams &= ~np.uint64(255)
-            else:
-                grams <<= 64 - 8 * context
-                grams |= index << 8
-            np.bitwise_or(grams, texts.data[part], out=found[part])
-        yield found
+    for context in contexts:
+        yield history >> (_bits_before_word(texts) if context == WORD else 64 - 8 * context)
+
+
+def _keys(values: np.ndarray, index: int, context: int) -> np.ndarray:
+    """For the `_preceding` values of the context at `index`, their grams with a zero byte."""
+    if context == WORD or context > EXACT_BYTES:
+        return mix(values * GOLDEN + (index + 1)) & ~np.uint64(255)
+    return values * (GOLDEN << 64 - 8 * context) | index << 8
+
+
+def _grams(values: np.ndarray, data: np.ndarray, index: int, context: int) -> np.ndarray:
+    """The gram of every byte of `data`, written over its `_preceding` value."""
+    for start in range(0, len(values), _GRAMS_AT_ONCE):
+        part = slice(start, start + _GRAMS_AT_ONCE)
+        np.bitwise_or(_keys(values[part], index, context), data[part], out=values[part])
+    return values
+
+
+def _is_tabled(context: int) -> bool:
+    return context != WORD and context <= TABLED_BYTES
+
+
+def _tabled_counts(values: np.ndarray, data: np.ndarray, index: int, context: int) -> Counts:
+    """Count grams in a table with 256 cells for each context that occurs."""
+    seen = _distinct(values, context)
+    seen = seen[np.argsort(_keys(seen, index, context))]
+    first_cell = np.zeros(1 << 8 * context, np.intp)
+    first_cell[seen] = 256 * np.arange(len(seen))
+    cells = first_cell.take(values.view(np.int64), mode="wrap")
+    counts = np.bincount(np.add(cells, data, out=cells))
+    used = np.flatnonzero(counts > 0)
+    return _keys(seen[used >> 8], index, context) | used.astype(np.uint8), counts[used]
+
+
+def _grouped(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of equal grams in order of their first bits: each one's gram, the places of all, and each one's size.
+
+    Places are sorted along in the last bits of the key. Grams that differ only there may form several groups each.
+    """
+    bits, places = len(grams).bit_length(), np.arange(len(grams), dtype=np.uint64)
+    places |= grams >> bits + 8 << bits + 8 | (grams & 255) << bits
+    places.sort()
+    places &= (1 << bits) - 1
+    starts, sizes = runs(grams := grams.take(places.view(np.int64), mode="wrap"))
+    return grams.take(starts), places.view(np.int64), sizes
 
 
 def _bits_before_word(texts: Texts) -> np.ndarray:
@@ -293,11 +425,13 @@ def _counted(values: np.ndarray) -> Counts:
     return values.take(starts), counts
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in rising order, and the place of each value among them."""
-    coded = pa.array(values).dictionary_encode()
-    distinct, place = np.unique(numbers(coded.dictionary), return_inverse=True)
-    return distinct, numbers(pa.array(place).take(coded.indices))
+def _distinct(values: np.ndarray, context: int) -> np.ndarray:
+    """The distinct ones among the `_preceding` values of a context. Unless it is tabled, their order may be lost."""
+    if _is_tabled(context):
+        seen = np.zeros(1 << 8 * context, bool)
+        seen[values.view(np.int64)] = True
+        return np.flatnonzero(seen).astype(np.uint64)
+    return _counted(values.astype(np.uint32) if 0 < context <= 4 else values)[0].astype(np.uint64)
 
 
 def _compressed(batch: pa.RecordBatch) -> bytes:
@@ -309,14 +443,27 @@ def _compressed(batch: pa.RecordBatch) -> bytes:
 
 def _nearest(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which `known` gram shares the most leading bits with each gram, and the differing bits: 256 beyond the byte."""
-    if not len(known):
-        return np.zeros(len(grams), np.int64), np.full(len(grams), 256)
     above = np.minimum(np.searchsorted(known, grams), len(known) - 1)
     lower, upper = known[above - 1] ^ grams, known[above] ^ grams
     return above - (lower < upper), np.minimum(np.minimum(lower, upper), 256).view(np.int64)
 
 
-def _gram_table(rows: Batches) -> tuple[np.ndarray, np.ndarray]:
+def _broadcast_in_pieces(contexts: DataFrame, pieces: int) -> tuple[Broadcast[GramTable], ...]:
+    """Have tasks sort stored contexts into so many gram tables, and pass each on as it arrives."""
+
+    def sort(batches: Batches) -> Iterator[Columns]:
+        yield [[values.tobytes()] for values in _gram_table(batches)]
+
+    piece = F.shiftright(F.shiftright("context", 56 - RANGE_BITS) * pieces, RANGE_BITS).cast("int")
+    tables = in_tasks(contexts.repartitionById(pieces, piece), sort, "grams binary, odds binary")
+    return tuple(
+        contexts.sparkSession.sparkContext.broadcast((np.frombuffer(grams, np.uint64), np.frombuffer(odds, np.int64)))
+        for grams, odds in tables.toLocalIterator(prefetchPartitions=True)
+        if grams
+    )
+
+
+def _gram_table(rows: Batches) -> GramTable:
     """The grams of stored contexts in rising order, and their odds."""
     grams, odds = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for batch in rows:
@@ -330,10 +477,18 @@ def _gram_table(rows: Batches) -> tuple[np.ndarray, np.ndarray]:
     return grams, odds
 
 
+def _gram_counts(texts: Texts, contexts: Sequence[int]) -> Iterator[Counts]:
+    for index, (context, values) in enumerate(zip(contexts, _preceding(texts, contexts))):
+        if _is_tabled(context):
+            yield _tabled_counts(values, texts.data, index, context)
+        else:
+            yield _counted(_grams(values, texts.data, index, context))
+
+
 def _count_grams(batches: Batches, contexts: Sequence[int], blocks: int) -> Iterator[Columns]:
     """Rows of grams and their counts by block. Gaps and counts are laid out byte by byte, which compresses well."""
-    each = (grams for _, texts in text_slices(batches) for grams in _grams(_ended(texts), contexts))
-    for grams, counts in _added_up(map(_counted, each), HELD_GRAMS):
+    each = (counts for _, texts in text_slices(batches) for counts in _gram_counts(_ended(texts), contexts))
+    for grams, counts in _added_up(each, HELD_GRAMS):
         block = (grams >> 32) * blocks >> 32
         for start, size in zip(*runs(block)):
             own = slice(start, start + size)

@@ -2,6 +2,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 from functools import partial
 
@@ -145,3 +146,25 @@ def test_unigram_scores_are_exact_however_many_tokens_are_joined(table, odd_docs
     assert (model.total, model.distinct) == (counts.total(), len(counts))
     scored = model.score(odd_docs).select("key.doc_id", "n_tokens", "n_known", "log10_probability")
     assert_same_rows(scored.collect(), expected)
+
+
+def test_the_frequent_grams_pass_through_the_application_in_small_pieces(mixer, corpus, monkeypatch):
+    monkeypatch.setattr(context_mixing, "PIECE_GRAMS", len(mixer.grams) // 16, raising=False)
+    tracemalloc.start()
+    try:
+        pieced = ContextMixer.fit(corpus[0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < mixer.grams.nbytes + mixer.odds.nbytes
+    assert np.array_equal(pieced.grams, mixer.grams) and np.array_equal(pieced.odds, mixer.odds)
+    assert np.array_equal(pieced.bits(texts_of(corpus[1])), mixer.bits(texts_of(corpus[1])))
+
+
+@pytest.mark.parametrize("memo_bits", [1, 10])
+def test_scores_do_not_depend_on_what_a_task_remembers(mixer, corpus, monkeypatch, memo_bits):
+    texts = texts_of([*corpus[1][:20], "\0\1\0\0", *corpus[1][:20]])
+    expected = mixer.bits(texts)
+    monkeypatch.setattr(context_mixing, "MEMO_BITS", memo_bits)
+    monkeypatch.setattr(context_mixing, "_LOOKUPS_AT_ONCE", 500)
+    assert np.array_equal(mixer.bits(texts), expected)
