@@ -97,3 +97,22 @@ def test_a_deep_forest_stays_in_a_table_and_equals_one_grown_level_by_level(exam
         np.testing.assert_allclose(outputs(found, examples), outputs(expected, examples), atol=1e-12)
     assert len(found.crowns) < len(expected.feature) / 2
     assert found.transform(examples.rows.limit(0)).count() == 0
+
+
+def test_shallow_forests_are_cut_from_a_deep_one_of_the_same_grid(examples, monkeypatch):
+    shallow = grid(RandomForest(), trees=[2, 4], max_depth=[1, 5])
+    expected = RandomForest.fit_many(shallow, examples)
+    planted, grow_crowns = [], trees.grow_crowns
+
+    def counting(chunks, roots, *args):
+        planted.append(len(roots))
+        return grow_crowns(chunks, roots, *args)
+
+    monkeypatch.setattr(trees, "grow_crowns", counting)
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 600)
+    found = RandomForest.fit_many([*shallow, RandomForest(trees=5, max_depth=None)], examples)
+    assert planted == [5]
+    for (cut,), (grown,) in zip(found, expected):
+        for name in ("roots", "children", "values"):
+            np.testing.assert_array_equal(getattr(cut, name), getattr(grown, name))
+        np.testing.assert_array_equal(outputs(cut, examples), outputs(grown, examples))
