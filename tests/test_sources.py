@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabflow.session import shared_folder
+from tabflow.sources import csv_files
 from tabflow.sources.csv_files import read_csv, write_csv
 from tabflow.sources.databases import Database
 from tabflow.sources.workspace import Execution
@@ -95,6 +96,30 @@ def test_csv_types_are_inferred_without_losing_anything(spark, workspace, table)
     assert rows_of(loaded) == [(None, -1, 2.0, "8", "?", None), (1, 5000000000, 1.5, "007", "250.80", None)]
 
 
+def test_csv_types_rest_on_all_rows_but_known_text_is_not_scanned(spark, workspace, table, monkeypatch):
+    last = {
+        "word": ("1", "string"),
+        "code": ("1", "string"),
+        "small": ("-2147483648", "int"),
+        "big": ("2147483648", "bigint"),
+        "real": ("+1", "double"),
+        "zeros": ("-01", "string"),
+        "late": ("0", "int"),
+    }
+    rows = [("one", "1", "1", "1", "1", "1", "NA")] * 3000 + [tuple(cell for cell, _ in last.values())]
+    write_csv(table(", ".join(f"{name} string" for name in last), rows).coalesce(1), workspace.path("late"))
+    scanned, narrowest_types = [], csv_files._narrowest_types
+
+    def noting(cells, columns, missing):
+        scanned.append((cells.count(), columns))
+        return narrowest_types(cells, columns, missing)
+
+    monkeypatch.setattr(csv_files, "_narrowest_types", noting)
+    loaded = read_csv(spark, workspace.path("late"), keep_text=["code"])
+    assert loaded.dtypes == [(name, data_type) for name, (_, data_type) in last.items()]
+    assert [columns for count, columns in scanned if count == len(rows)] == [list(last)[2:]]
+
+
 def test_database_reload_replaces_rows_and_keeps_every_value(spark, table):
     database, schema = Database.embedded(spark), "id bigint, cell string"
     rows = table(schema, [(2**62 + index, cell) for index, cell in enumerate([*AWKWARD, "", None, "x" * 50_000])])
