@@ -57,3 +57,8 @@ def test_a_network_keeps_its_blocks_apart(spark, cached, monkeypatch):
     monkeypatch.setattr(layout, "BLOCK_ROWS", 40)
     NeuralNetwork(hidden=(2,), max_iter=1).fit(arranged(spark, 1000, 4))
     assert cached[0][:2] == (32, 8)
+
+
+def test_a_boosting_pass_reads_less_than_a_byte_for_each_feature_with_few_values(spark, cached):
+    BOOSTING.fit(arranged(spark, 8000, 40))
+    assert cached[0].size < 8000 * 40
